@@ -18,8 +18,9 @@ from searoom.config import Search
 from searoom.functions import motion
 from searoom.functions.clock import MINUTE_S, seconds_between, time_slot
 from searoom.functions.geo import KNOT_IN_METRES_PER_SECOND
+from searoom.operators.grid import within_metres
 from searoom.operators.positions import POINT
-from searoom.operators.range_joins import globe_axes, overlap_join, within_metres
+from searoom.operators.range_joins import globe_axes, overlap_join
 from searoom.operators.ranking import first_per_group
 from searoom.operators.timeline import Timeline
 from searoom.operators.tracks import continues

@@ -19,7 +19,7 @@ from searoom.functions.geo import distance_km, km_from, knots, plane_cell
 from searoom.operators.joins import lookup_join
 from searoom.operators.positions import in_area
 from searoom.operators.ranking import numbered
-from searoom.workspace import materialize
+from searoom.workspace import materialize, measure, renamed
 
 CELL_KM = 1.0
 SPACING_CELLS = 4
@@ -63,7 +63,7 @@ def _nearest_centres(cells: DataFrame) -> DataFrame:
     )
     near = uncovered = materialize(around.join(cells, "cell", "left_semi"))
     centres = []
-    while not centres or not uncovered.isEmpty():
+    while not centres or measure(uncovered, "rows"):
         best = uncovered.groupBy("cell").agg(F.max("rank")["cell"].alias("other"))
         centres.append(materialize(best.where("cell = other").select("other")))
         covered = near.join(centres[-1], "other", "left_semi").select("cell")
@@ -90,7 +90,7 @@ def learn_lanes(steps: DataFrame, episodes: DataFrame, area: Area, min_vessels:
 
     placed = lookup_join(transits, belongs, ["cell"])
     lanes = materialize(
-        lookup_join(placed, belongs.toDF("last_cell", "from_waypoint"), ["last_cell"])
+        lookup_join(placed, renamed(belongs, "last_cell", "from_waypoint"), ["last_cell"])
         .where("from_waypoint != waypoint")
         .groupBy("from_waypoint", F.col("waypoint").alias("to_waypoint"))
         .agg(

@@ -11,7 +11,7 @@ from searoom.config import Area
 from searoom.functions.geo import east_km, north_km
 from searoom.operators.positions import in_area
 from searoom.operators.tracks import SEGMENT_KEY, track_segments
-from searoom.workspace import materialize
+from searoom.workspace import materialize, measure
 
 
 def route_clusters(segmented: DataFrame, area: Area, routes: int = 20, min_length_km: float = 5.0) -> DataFrame:
@@ -28,7 +28,7 @@ def route_clusters(segmented: DataFrame, area: Area, routes: int = 20, min_lengt
         .withColumns(ends)
         .select(*SEGMENT_KEY, *ends)
     )
-    if segments.isEmpty():
+    if not measure(segments, "rows"):
         return segments.withColumn("route_id", F.lit(1))
     described = segments.withColumn("features", array_to_vector(F.array(*ends)))
     model = KMeans(k=routes, maxIter=100, tol=0.01, seed=17).fit(described)

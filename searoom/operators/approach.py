@@ -20,12 +20,11 @@ from searoom.functions.geo import (
     velocity,
     wrap_degrees,
 )
-from searoom.operators.encounters import SIDES, VESSEL_PAIR, as_side
+from searoom.operators.grid import MARGIN_M
+from searoom.operators.pairing import VESSEL_PAIR, pair_join
 from searoom.operators.positions import POINT
-from searoom.operators.range_joins import MARGIN_M, Axis, overlap_join
 from searoom.operators.ranking import first_per_group
 from searoom.operators.timeline import Timeline
-from searoom.workspace import materialize
 
 # Between points further apart in time than this, a vessel's position is not known.
 MAX_LEG_S = 180
@@ -45,7 +44,7 @@ def _leg_pieces(points: DataFrame, max_leg_s: int) -> DataFrame:
     bridged = duration <= max_leg_s
     legs = (
         Timeline()
-        .with_neighbours(materialize(points), POINT)
+        .with_neighbours(points, POINT)
         .select(
             "mmsi",
             "latitude",
@@ -67,7 +66,6 @@ def _leg_pieces(points: DataFrame, max_leg_s: int) -> DataFrame:
         .selectExpr(
             *legs.columns,
             "top_speed",
-            f"floor(start / {PIECE_SLOT_S}) AS slot",
             "greatest(start, origin) AS first",
             "least(start + piece_s, origin + duration) - 1 AS last",
         )
@@ -84,22 +82,19 @@ def closest_approach(points: DataFrame, radius_m: float, max_leg_s: int = MAX_LE
 
     Pieces of track are paired by their bounding boxes, and only those pairs are followed second by second.
     """
-    pieces = materialize(_leg_pieces(points, max_leg_s))
-
-    def box(side: str) -> list[tuple[Column, Column]]:
-        reach = F.expr(f"(top_speed_{side} * (last_{side} - first_{side}) + {radius_m + MARGIN_M}) / 2")
-        middle = _place_on_piece(side, f"(first_{side} + last_{side}) / 2")
-        return [(centre - reach, centre + reach) for centre in cartesian_m(*middle)]
+    reach = F.expr(f"(top_speed * (last - first) + {radius_m + MARGIN_M}) / 2")
+    halfway = "((first + last) / 2 - origin) / duration"
+    middle = cartesian_m(f"latitude + northward * {halfway}", f"longitude + eastward * {halfway}")
+    box = [(3 * (PIECE_M + radius_m), (centre - reach, centre + reach)) for centre in middle]
 
     def apart_m(second: str) -> Column:
         return distance_m(*_place_on_piece("a", second), *_place_on_piece("b", second))
 
     first, last = "greatest(first_a, first_b)", "least(last_a, last_b)"
     can_close_m = F.expr(f"(top_speed_a + top_speed_b) * ({last} - {first}) / 2 + {radius_m + MARGIN_M}")
-    may_meet = F.expr(f"mmsi_a < mmsi_b AND {first} <= {last}") & (apart_m(f"({first} + {last}) / 2") <= can_close_m)
-    axes = [Axis(3 * (PIECE_M + radius_m), a, b) for a, b in zip(box("a"), box("b"))]
+    may_meet = F.expr(f"{first} <= {last}") & (apart_m(f"({first} + {last}) / 2") <= can_close_m)
     return (
-        overlap_join(*(as_side(pieces, side, ["slot"]) for side in SIDES), axes, may_meet, on=["slot"])
+        pair_join(_leg_pieces(points, max_leg_s), [(PIECE_SLOT_S, F.col("first")), *box], may_meet)
         .selectExpr("*", f"explode(sequence({first}, {last})) AS second")
         .select(*VESSEL_PAIR, to_millimetre(apart_m("second")).alias("metres"), F.timestamp_seconds("second").alias("ts"))
         .where(F.col("metres") <= radius_m)
@@ -140,12 +135,11 @@ def collision_course_warnings(
 
     ``tcpa_seconds`` and ``dcpa_m`` are the time to, and the distance at, the closest point of approach.
     """
-    states = materialize(_states_at_minutes(points, area))
-    reach = lookout_m + MARGIN_M
-    axes = [Axis(4 * reach, F.col(f"{axis}_a"), (F.col(f"{axis}_b") - reach, F.col(f"{axis}_b") + reach)) for axis in "xy"]
-    in_sight = F.expr(f"mmsi_a < mmsi_b AND sqrt(pow(x_b - x_a, 2) + pow(y_b - y_a, 2)) <= {lookout_m}")
+    reach = (lookout_m + MARGIN_M) / 2
+    box = [(4 * lookout_m, (F.col(axis) - reach, F.col(axis) + reach)) for axis in "xy"]
+    in_sight = F.expr(f"sqrt(pow(x_b - x_a, 2) + pow(y_b - y_a, 2)) <= {lookout_m}")
     return (
-        overlap_join(*(as_side(states, side, ["minute_ts"]) for side in SIDES), axes, in_sight, on=["minute_ts"])
+        pair_join(_states_at_minutes(points, area), box, in_sight, by=["minute_ts"])
         .selectExpr("minute_ts", *VESSEL_PAIR, *(f"{name}_b - {name}_a AS {name}" for name in ("x", "y", "vx", "vy")))
         .selectExpr("*", "hypot(x, y) AS range_m", "try_divide(-(x * vx + y * vy), vx * vx + vy * vy) AS tcpa_seconds")
         .where(f"tcpa_seconds > 0 AND tcpa_seconds <= {horizon_s}")

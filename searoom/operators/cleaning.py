@@ -16,7 +16,8 @@ from searoom.functions.geo import km_from, knots
 from searoom.functions.text import mentions_any
 from searoom.operators.positions import POINT, POSITION_KEY, tie_columns
 from searoom.operators.ranking import first_per_group
-from searoom.operators.timeline import Timeline
+from searoom.operators.sequencing import in_sequence
+from searoom.operators.timeline import BLOCK, Timeline
 
 # What the rules look at, besides vessel, time and position.
 JUDGED_COLUMNS = ("sog", "nav_status")
@@ -44,29 +45,23 @@ def drop_repeats(positions: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     return first_per_group(positions, [*by, *POSITION_KEY], order)
 
 
-def with_steps(points: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """Measure each distinct point against its vessel's previous one.
+def _measured(neighboured: DataFrame) -> DataFrame:
+    dt_prev, step_km = seconds_between("prev.ts", "ts"), km_from("prev")
+    measures = {"prev_ts": F.col("prev.ts"), "next_ts": F.col("next.ts"), "dt_prev": dt_prev, "step_km": step_km}
+    return neighboured.withColumns(measures | {"implied_sog": knots(step_km, dt_prev)}).drop("prev", "next", BLOCK)
+
+
+def track_diagnostics(positions: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """The distinct points of ``positions``, each measured against its vessel's previous one.
 
     Adds ``prev_ts``, ``next_ts``, ``dt_prev`` (seconds), ``step_km`` and ``implied_sog`` (knots).
     """
-    measures = {
-        "prev_ts": F.col("prev.ts"),
-        "next_ts": F.col("next.ts"),
-        "dt_prev": seconds_between("prev.ts", "ts"),
-        "step_km": km_from("prev"),
-    }
-    return (
-        position_timeline(by)
-        .with_neighbours(points, POINT)
-        .withColumns(measures)
-        .withColumn("implied_sog", knots(F.col("step_km"), F.col("dt_prev")))
-        .drop("prev", "next")
-    )
+    return _measured(in_sequence(positions, POINT, by))
 
 
-def track_diagnostics(positions: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """The distinct points of ``positions``, measured by :func:`with_steps`."""
-    return with_steps(drop_repeats(positions, by), by)
+def with_steps(points: DataFrame) -> DataFrame:
+    """:func:`track_diagnostics` for points that are known to be distinct. They are read only once."""
+    return _measured(position_timeline().with_neighbours(points, POINT))
 
 
 def with_verdicts(diagnosed: DataFrame, rules: Cleaning) -> DataFrame:

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from searoom.kernels.union_find import label_nodes
 from searoom.operators.joins import lookup_join
-from searoom.workspace import materialize
+from searoom.workspace import materialize, measure, renamed
 
 # A contracted graph with at most this many edges is finished by one task.
 FINISH_EDGES = 200_000
@@ -27,7 +27,7 @@ def connected_components(links: DataFrame, first: str, second: str, finish_edges
     """``node, component`` for every bigint node that is linked to another. A component is named after some member."""
     edges = _distinct_edges(links, first, second)
     renamings: list[DataFrame] = []
-    while not renamings or edges.count() > finish_edges:
+    while not renamings or measure(edges, "rows") > finish_edges:
         names = materialize(
             edges.selectExpr("stack(4, low, low, low, high, high, low, high, high) AS (node, near)")
             .groupBy("node")
@@ -35,17 +35,17 @@ def connected_components(links: DataFrame, first: str, second: str, finish_edges
         )
         renamings.append(names)
         for end in ("low", "high"):
-            edges = lookup_join(edges, names.toDF(end, f"{end}_name"), [end])
+            edges = lookup_join(edges, renamed(names, end, f"{end}_name"), [end])
         edges = _distinct_edges(edges, "low_name", "high_name")
 
     labels = materialize(edges.coalesce(1).mapInArrow(label_nodes, "node BIGINT, component BIGINT"))
     for names in reversed(renamings):
-        labelled = lookup_join(names, labels.toDF("name", "component"), ["name"], how="left")
+        labelled = lookup_join(names, renamed(labels, "name", "component"), ["name"], how="left")
         labels = materialize(labelled.select("node", F.coalesce("component", "name").alias("component")))
     return labels
 
 
 def with_component(rows: DataFrame, labels: DataFrame, node: str) -> DataFrame:
     """Add the ``component`` of each row's ``node``. A node without links is a component of its own."""
-    labelled = lookup_join(rows, labels.toDF(node, "component"), [node], how="left")
+    labelled = lookup_join(rows, renamed(labels, node, "component"), [node], how="left")
     return labelled.withColumn("component", F.coalesce("component", node))

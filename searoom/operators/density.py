@@ -16,11 +16,11 @@ from pyspark.sql import functions as F
 
 from searoom.functions.geo import EARTH_RADIUS_M, cartesian_m, distance_m, to_millimetre
 from searoom.operators.components import connected_components, with_component
-from searoom.operators.encounters import SIDES, as_side
 from searoom.operators.joins import equi_join, lookup_join
+from searoom.operators.pairing import SIDES, as_side
 from searoom.operators.range_joins import Axis, globe_axes, overlap_join
 from searoom.operators.ranking import numbered
-from searoom.workspace import materialize
+from searoom.workspace import materialize, measure
 
 PLACE = ("latitude", "longitude")
 _XYZ = ("x", "y", "z")
@@ -72,7 +72,7 @@ def _linked_cells(cores: DataFrame, radius_m: float, cell_m: float) -> DataFrame
         pairs = materialize(
             judged.join(links[-1], ["cell_a", "cell_b"], "left_anti").selectExpr("box_a AS parent_a", "box_b AS parent_b")
         )
-        if pairs.isEmpty():
+        if not measure(pairs, "rows"):
             break
         finer = _boxes(cores, level)
         for side in SIDES:

@@ -8,14 +8,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from searoom.config import Thresholds
-from searoom.functions.clock import seconds_between
-from searoom.functions.geo import distance_m, middle_longitude, to_millimetre
-from searoom.operators.range_joins import near_join
+from searoom.functions.geo import middle_longitude, to_millimetre
+from searoom.operators.pairing import VESSEL_PAIR, near_pairs
 from searoom.operators.ranking import top
-from searoom.workspace import materialize
 
-SIDES = ("a", "b")
-VESSEL_PAIR = ("mmsi_a", "mmsi_b")
 ENCOUNTER_KEY = (*VESSEL_PAIR, "ts_a", "ts_b")
 ENCOUNTER_SCHEMA = """mmsi_a BIGINT, name_a STRING, mmsi_b BIGINT, name_b STRING, event_timestamp TIMESTAMP,
     event_latitude DOUBLE, event_longitude DOUBLE, ts_a TIMESTAMP, ts_b TIMESTAMP, time_gap_seconds BIGINT,
@@ -29,57 +25,21 @@ HEADLINE = (*VESSEL_PAIR, "event_timestamp", "time_gap_seconds", "separation_m")
 # After the separation, these rank encounters. No two encounters are equal in all of them.
 RANKING_TIES = ("time_gap_seconds", "event_timestamp", *ENCOUNTER_KEY)
 
-_SHORT_NAMES = {"latitude": "lat", "longitude": "lon", "vessel_name": "name"}
 
+def encounter_pairs(points: DataFrame, thresholds: Thresholds, by: Sequence[str] = ()) -> DataFrame:
+    """Every encounter among ``points``, once. Its event lies halfway between the points, at the earlier time.
 
-def as_side(points: DataFrame, side: str, by: Sequence[str] = ()) -> DataFrame:
-    """Name the columns, except ``by``, for one side of a pair: ``mmsi_a``, ``ts_a``, ``lat_a`` and so on."""
-    return points.toDF(*(name if name in by else f"{_SHORT_NAMES.get(name, name)}_{side}" for name in points.columns))
-
-
-def per_vessel(pairs: DataFrame, *stems: str) -> DataFrame:
-    """Two rows for each pair, one per vessel, adding ``side``, ``mmsi`` and that side's value for each of ``stems``."""
-    sides = (
-        f"struct('{side}' AS side, {', '.join(f'{stem}_{side} AS {stem}' for stem in ('mmsi', *stems))})"
-        for side in SIDES
-    )
-    return pairs.selectExpr("*", f"inline(array({', '.join(sides)}))")
-
-
-def encounters_between(
-    points_a: DataFrame, points_b: DataFrame, thresholds: Thresholds, by: Sequence[str] = ()
-) -> DataFrame:
-    """The encounters whose lower vessel number has its point in ``points_a`` and whose higher one in ``points_b``.
-
-    All columns of the points are kept under their side's names. ``points_a`` is read twice.
+    All columns of the points are kept under their side's names.
     """
-    pairs = near_join(
-        as_side(points_a, "a", by),
-        as_side(points_b, "b", by),
-        ("ts_a", "lat_a", "lon_a"),
-        ("ts_b", "lat_b", "lon_b"),
-        thresholds.radius_m,
-        thresholds.tolerance_s,
-        where="mmsi_a < mmsi_b",
-        on=by,
-    )
-    return pairs.withColumns(
+    return near_pairs(points, thresholds.radius_m, thresholds.tolerance_s, by).withColumns(
         {
             "event_timestamp": F.least("ts_a", "ts_b"),
             "event_latitude": F.expr("(lat_a + lat_b) / 2"),
             "event_longitude": middle_longitude("lon_a", "lon_b"),
-            "time_gap_seconds": F.abs(seconds_between("ts_a", "ts_b")),
-            "separation_m": distance_m("lat_a", "lon_a", "lat_b", "lon_b"),
         }
     )
 
 
-def encounter_pairs(points: DataFrame, thresholds: Thresholds, by: Sequence[str] = ()) -> DataFrame:
-    """Every encounter among ``points``, once. Its event lies halfway between the points, at the earlier time."""
-    points = materialize(points)
-    return encounters_between(points, points, thresholds, by)
-
-
 def ranking_order() -> list[Column | str]:
     """Closest first, to the millimetre."""
     return [to_millimetre(F.col("separation_m")), *RANKING_TIES]

@@ -8,7 +8,8 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from searoom.functions.clock import time_slot
-from searoom.operators.encounters import VESSEL_PAIR, as_ranked
+from searoom.operators.encounters import as_ranked
+from searoom.operators.pairing import VESSEL_PAIR
 
 # Two vessels have parted once they go this long without an encounter.
 EPISODE_GAP_S = 600

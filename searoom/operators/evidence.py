@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from searoom.config import Cleaning
 from searoom.functions.geo import angle_between, distance_km, on_globe, usable_direction, velocity
 from searoom.operators.cleaning import plausible_speed
-from searoom.operators.encounters import per_vessel
 from searoom.operators.episodes import EPISODE_KEY
+from searoom.operators.pairing import per_vessel
 from searoom.operators.range_joins import points_around, points_during
 from searoom.operators.ranking import first_per_group
 from searoom.workspace import materialize

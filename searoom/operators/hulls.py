@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from searoom.config import Area
 from searoom.functions.geo import east_km, north_km, to_millimetre, usable_direction
-from searoom.operators.encounters import ENCOUNTER_KEY, SIDES, per_vessel
+from searoom.operators.encounters import ENCOUNTER_KEY
+from searoom.operators.pairing import SIDES, per_vessel
 from searoom.operators.ranking import first_per_group
 from searoom.operators.timeline import as_of_join
 from searoom.workspace import materialize

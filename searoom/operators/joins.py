@@ -1,7 +1,7 @@
 """Equi-joins that stay balanced when one key holds a large share of the rows.
 
-The two sides of a join share the names of their key columns and no others. Each function looks at the data before
-it chooses a plan, so the side that it measures should be stored, or a cheap projection of something stored.
+The two sides of a join share the names of their key columns and no others. Nothing is broadcast on an estimate: a
+side is stored and measured first, and beyond ``BROADCAST_BYTES`` it is shuffled.
 """
 
 from __future__ import annotations
@@ -12,9 +12,8 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DataType, StringType, StructType
 
-from searoom.workspace import materialize
+from searoom.workspace import materialize, measure
 
 BROADCAST_BYTES = 32 << 20
 # Rows of one key that go to one task: where each meets many partners, and where each meets about one.
@@ -22,26 +21,9 @@ PAIRING_SLICE_ROWS = 1_000
 LOOKUP_SLICE_ROWS = 250_000
 
 
-def _size_sql(column: str, kind: DataType) -> str:
-    """A SQL expression for the bytes that a value takes in a row."""
-    if isinstance(kind, StringType):
-        return f"16 + coalesce(octet_length({column}), 0)"
-    if isinstance(kind, StructType):
-        return " + ".join(["16", *(_size_sql(f"{column}.`{field.name}`", field.dataType) for field in kind)])
-    if isinstance(kind, ArrayType):
-        return f"coalesce(aggregate({column}, 24L, (bytes, item) -> bytes + {_size_sql('item', kind.elementType)}), 8)"
-    return "8"
-
-
-def size_in_bytes(rows: DataFrame) -> int:
-    """The measured, uncompressed size of ``rows``."""
-    row_size = " + ".join(["16", *(_size_sql(f"`{field.name}`", field.dataType) for field in rows.schema)])
-    return rows.selectExpr(f"coalesce(sum({row_size}), 0)").first()[0]
-
-
-def fits_broadcast(rows: DataFrame) -> bool:
-    """Whether ``rows`` is small enough for every executor to hold a copy."""
-    return size_in_bytes(rows) <= BROADCAST_BYTES
+def fits_broadcast(stored: DataFrame) -> bool:
+    """Whether a stored frame is small enough for every executor to hold a copy."""
+    return measure(stored, "bytes") <= BROADCAST_BYTES
 
 
 def equi_join(
@@ -67,15 +49,14 @@ def spread_join(
 
     The left rows of such a key are dealt into slices of about ``slice_rows``, and its right rows are copied to every
     slice, so each pair still meets exactly once. Adaptive execution would not do this by itself: it splits
-    partitions by their bytes, and a key can make billions of pairs out of a few megabytes.
+    partitions by their bytes, and a key can make billions of pairs out of a few megabytes. ``left`` is read twice.
     """
     slices = F.ceil(F.count("*") / (slice_rows or PAIRING_SLICE_ROWS)).cast("int")
     crowded = materialize(left.groupBy(*keys).agg(slices.alias("_slices")).where("_slices > 1"))
-    crowded_bytes = size_in_bytes(crowded)
-    if not crowded_bytes:
+    if not measure(crowded, "rows"):
         return equi_join(left, right.hint("merge"), keys, condition, how)
 
-    crowded = F.broadcast(crowded) if crowded_bytes <= BROADCAST_BYTES else crowded.hint("merge")
+    crowded = F.broadcast(crowded) if fits_broadcast(crowded) else crowded.hint("merge")
     n_slices = F.coalesce("_slices", F.lit(1))
     # The salt depends on a row's values alone, so a task that is run again deals its rows to the same slices.
     dealt = (
@@ -92,16 +73,23 @@ def spread_join(
 
 
 def lookup_join(
-    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], condition: Column | None = None, how: str = "inner"
+    rows: DataFrame,
+    lookup: DataFrame,
+    keys: Sequence[str],
+    condition: Column | None = None,
+    how: str = "inner",
+    slice_rows: int | None = None,
 ) -> DataFrame:
     """Join ``rows`` with a much smaller table: by broadcast while it fits, else by a salted shuffle."""
+    lookup = materialize(lookup)
     if fits_broadcast(lookup):
         return equi_join(rows, F.broadcast(lookup), keys, condition, how)
-    return spread_join(rows, lookup, keys, condition, how, LOOKUP_SLICE_ROWS)
+    return spread_join(rows, lookup, keys, condition, how, slice_rows or LOOKUP_SLICE_ROWS)
 
 
 def probe_join(rows: DataFrame, probes: DataFrame, keys: Sequence[str], condition: Column | None = None) -> DataFrame:
     """Like an inner :func:`lookup_join`, where ``rows`` is thin at every key and the ``probes`` may pile up."""
+    probes = materialize(probes)
     if fits_broadcast(probes):
         return equi_join(rows, F.broadcast(probes), keys, condition)
     return spread_join(probes, rows, keys, condition)

@@ -2,45 +2,50 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from functools import partial
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from searoom.functions.clock import HOUR_S, seconds_between
 from searoom.functions.geo import METRES_PER_NAUTICAL_MILE, distance_m, to_millimetre
-from searoom.operators.encounters import SIDES, VESSEL_PAIR, as_side
 from searoom.operators.episodes import EPISODE_KEY
-from searoom.operators.positions import POINT, POSITION_KEY
-from searoom.operators.range_joins import MARGIN_M, Axis, globe_axes, near_join, overlap_join, within_metres
+from searoom.operators.grid import MARGIN_M, within_metres
+from searoom.operators.joins import PAIRING_SLICE_ROWS, lookup_join
+from searoom.operators.pairing import BOTH_POSITIONS, VESSEL_PAIR, globe_box, near_pairs, pair_join
+from searoom.operators.range_joins import Axis, globe_axes, overlap_join
 from searoom.operators.ranking import top
 from searoom.workspace import materialize
 
 
+def _nearness(metres: Column, tie: Column, ties: int) -> Column:
+    """One bigint that sorts by distance to the millimetre, then by a ``tie`` from 0 to below ``ties``.
+
+    The least of a number is found by hashing. For the least of a struct, Spark would sort all pairs.
+    """
+    return F.floor(metres * 1000 + 0.5) * ties + tie
+
+
 def nearest_vessel(points: DataFrame, tolerance_s: int, radius_m: float = 500.0) -> DataFrame:
     """For every point, the number of other vessels within reach and the nearest point of any of them.
 
-    Each point is also paired with itself, so that one without neighbours needs no outer join. All pairs of a point
-    arise in one task, where they are reduced to one row per neighbouring vessel before they are shuffled.
+    The pairs of a point are reduced to one row per neighbouring vessel in the task where they arise.
     """
-    points = materialize(points).select(*POSITION_KEY)
-    others = points.toDF("other", "other_ts", "other_lat", "other_lon")
-    other_point = ("other_ts", "other_lat", "other_lon")
-    pairs = near_join(points, others, POINT, other_point, radius_m, tolerance_s, "mmsi != other OR ts = other_ts")
-    separation_m = distance_m("latitude", "longitude", "other_lat", "other_lon")
-    neighbour = F.struct(
-        to_millimetre(separation_m),
-        F.abs(seconds_between("ts", "other_ts")),
-        F.col("other").alias("nearest_mmsi"),
-        F.col("other_ts").alias("nearest_ts"),
-        separation_m.alias("separation_m"),
-    )
-    return (
-        pairs.select("mmsi", "ts", "other", F.when(F.expr("mmsi != other"), neighbour).alias("nearest"))
+    points = materialize(points)
+    both_ways = "stack(2, mmsi_a, ts_a, mmsi_b, ts_b, mmsi_b, ts_b, mmsi_a, ts_a) AS (mmsi, ts, other, other_ts)"
+    nearness = _nearness(F.col("separation_m"), F.expr("2 * time_gap_seconds + int(other_ts > ts)"), 2 * tolerance_s + 2)
+    neighbour = "struct(nearness div 2, other AS nearest_mmsi, other_ts AS nearest_ts, separation_m)"
+    nearest = (
+        near_pairs(points, radius_m, tolerance_s)
+        .selectExpr("separation_m", "time_gap_seconds", both_ways)
+        .withColumn("nearness", nearness)
         .groupBy("mmsi", "ts", "other")
-        .agg(F.min("nearest").alias("nearest"))
+        .agg(*(F.min_by(name, "nearness").alias(name) for name in ("nearness", "other_ts", "separation_m")))
         .groupBy("mmsi", "ts")
-        .agg(F.count("nearest").alias("n_near_vessels"), F.min("nearest").alias("nearest"))
+        .agg(F.count("*").alias("n_near_vessels"), F.min(F.expr(neighbour)).alias("nearest"))
         .select("mmsi", "ts", "n_near_vessels", "nearest.nearest_mmsi", "nearest.nearest_ts", "nearest.separation_m")
     )
+    return points.select("mmsi", "ts").join(nearest, ["mmsi", "ts"], "left").fillna(0, ["n_near_vessels"])
 
 
 def encounter_witnesses(
@@ -51,22 +56,24 @@ def encounter_witnesses(
     tolerance_s: int = 120,
 ) -> DataFrame:
     """The ``count`` other vessels that came nearest to each episode's closest moment, each with its nearest fix."""
-    sightings = materialize(fixes).select(*POSITION_KEY).toDF("witness_mmsi", "witness_ts", "witness_lat", "witness_lon")
-    nearby = near_join(
-        sightings,
-        episodes.select(*EPISODE_KEY, "closest_ts", "latitude", "longitude"),
-        ("witness_ts", "witness_lat", "witness_lon"),
-        ("closest_ts", "latitude", "longitude"),
-        radius_m + MARGIN_M,
-        tolerance_s,
-        where="witness_mmsi NOT IN (mmsi_a, mmsi_b)",
-    )
+    sightings = materialize(fixes).selectExpr("mmsi AS witness_mmsi", "ts AS witness_ts", "latitude", "longitude")
+    events = episodes.selectExpr(*EPISODE_KEY, "closest_ts", "latitude AS event_lat", "longitude AS event_lon")
+    seen, event = ("latitude", "longitude"), ("event_lat", "event_lon")
+    second, closest = F.unix_seconds("witness_ts"), F.unix_seconds("closest_ts")
+    # Episodes are few beside the fixes, so they can afford to be filed under many small cells.
+    axes = [
+        Axis(max(2 * tolerance_s, 1), second, (closest - tolerance_s, closest + tolerance_s)),
+        *globe_axes(seen, event, radius_m + MARGIN_M, cell_m=3 * radius_m),
+    ]
+    is_third = F.expr("witness_mmsi NOT IN (mmsi_a, mmsi_b)")
+    near = is_third & (F.abs(second - closest) <= tolerance_s) & within_metres(seen, event, radius_m + MARGIN_M)
+    nearness = _nearness(F.col("distance_m"), second - closest + tolerance_s, 2 * tolerance_s + 1)
     witnesses = (
-        nearby.withColumn("distance_m", to_millimetre(distance_m("latitude", "longitude", "witness_lat", "witness_lon")))
+        overlap_join(sightings, events, axes, near, join=partial(lookup_join, slice_rows=PAIRING_SLICE_ROWS))
+        .withColumn("distance_m", to_millimetre(distance_m(*event, *seen)))
         .where(F.col("distance_m") <= radius_m)
         .groupBy(*EPISODE_KEY, "witness_mmsi")
-        .agg(F.min(F.struct("distance_m", "witness_ts")).alias("nearest"))
-        .select(*EPISODE_KEY, "witness_mmsi", "nearest.*")
+        .agg(F.min("distance_m").alias("distance_m"), F.min_by("witness_ts", nearness).alias("witness_ts"))
     )
     ranked = top(witnesses, count, ["distance_m", "witness_mmsi"], "witness_rank", by=EPISODE_KEY)
     return ranked.select(*EPISODE_KEY, "witness_rank", "witness_mmsi", "witness_ts", "distance_m")
@@ -74,17 +81,15 @@ def encounter_witnesses(
 
 def rendezvous(stops: DataFrame, radius_m: float = 500.0, min_overlap_s: int = 1200) -> DataFrame:
     """Pairs of stops of different vessels within ``radius_m`` that share at least ``min_overlap_s``."""
-    stops = materialize(stops.where(seconds_between("stop_start", "stop_end") >= min_overlap_s))
-    a, b = (("lat_a", "lon_a"), ("lat_b", "lon_b"))
-    spans = [(F.unix_seconds(f"stop_start_{side}"), F.unix_seconds(f"stop_end_{side}") - min_overlap_s) for side in SIDES]
+    long_enough = stops.where(seconds_between("stop_start", "stop_end") >= min_overlap_s)
+    span = (F.unix_seconds("stop_start"), F.unix_seconds("stop_end") - min_overlap_s)
     overlap_s = seconds_between("greatest(stop_start_a, stop_start_b)", "least(stop_end_a, stop_end_b)")
-    together = F.expr("mmsi_a < mmsi_b") & (overlap_s >= min_overlap_s) & within_metres(a, b, radius_m)
-    axes = [Axis(2 * HOUR_S, *spans), *globe_axes(a, b, radius_m)]
-    return overlap_join(*(as_side(stops, side) for side in SIDES), axes, together).select(
+    together = (overlap_s >= min_overlap_s) & within_metres(*BOTH_POSITIONS, radius_m)
+    return pair_join(long_enough, [(2 * HOUR_S, span), *globe_box(radius_m)], together).select(
         *VESSEL_PAIR,
         "stop_start_a",
         "stop_start_b",
         F.greatest("stop_start_a", "stop_start_b").alias("overlap_start"),
         overlap_s.alias("overlap_seconds"),
-        distance_m(*a, *b).alias("distance_m"),
+        distance_m("lat_a", "lon_a", "lat_b", "lon_b").alias("distance_m"),
     )

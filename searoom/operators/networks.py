@@ -7,10 +7,10 @@ from pyspark.sql import functions as F
 
 from searoom.functions.clock import time_slot
 from searoom.operators.components import connected_components, with_component
-from searoom.operators.encounters import SIDES, VESSEL_PAIR, per_vessel
 from searoom.operators.episodes import EPISODE_GAP_S, EPISODE_KEY, follows_a_gap
 from searoom.operators.joins import lookup_join
-from searoom.workspace import materialize
+from searoom.operators.pairing import SIDES, VESSEL_PAIR, per_vessel
+from searoom.workspace import materialize, renamed
 
 
 def encounter_groups(pairs: DataFrame) -> DataFrame:
@@ -47,7 +47,7 @@ def multi_vessel_situations(episodes: DataFrame, min_vessels: int = 3, gap_s: in
     edges = materialize(episodes.withColumn("slot", time_slot("start_ts", gap_s)))
     spells = _busy_spells(edges, gap_s)
     for side in SIDES:
-        edges = lookup_join(edges, spells.toDF(f"mmsi_{side}", "slot", f"spell_{side}"), [f"mmsi_{side}", "slot"])
+        edges = lookup_join(edges, renamed(spells, f"mmsi_{side}", "slot", f"spell_{side}"), [f"mmsi_{side}", "slot"])
     edges = materialize(edges)
     return (
         per_vessel(with_component(edges, connected_components(edges, "spell_a", "spell_b"), "spell_a"))

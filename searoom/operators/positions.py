@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from searoom.config import Area, Period
+from searoom.config import Area, Period, Search
 from searoom.functions.clock import during
 from searoom.functions.geo import KM_PER_DEGREE_NORTH, distance_km, km_per_degree_east, on_globe
 
@@ -66,3 +66,8 @@ def valid_positions(reports: DataFrame, period: Period) -> DataFrame:
 def area_points(positions: DataFrame, area: Area) -> DataFrame:
     """The positions inside ``area``, with their ``distance_to_center_km``. Repeats stay."""
     return positions.where(in_area(area)).withColumn("distance_to_center_km", km_from_centre(area))
+
+
+def search_positions(reports: DataFrame, search: Search) -> DataFrame:
+    """The reports that take part in ``search``: valid, of its period and inside its area."""
+    return valid_positions(reports, search.period).where(in_area(search.area))

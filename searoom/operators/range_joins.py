@@ -1,4 +1,4 @@
-"""Joins on nearness in space and time, turned into equi-joins on the cells of a grid."""
+"""Joins of two tables on nearness in space and time."""
 
 from __future__ import annotations
 
@@ -8,18 +8,14 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from searoom.functions.geo import METRES_PER_ARC_DEGREE, cartesian_m, distance_m
+from searoom.config import Period
+from searoom.functions.geo import cartesian_m
+from searoom.operators.grid import CELL, CELLS_PER_RADIUS, MARGIN_M, Extent, Position, with_cells
 from searoom.operators.joins import probe_join, spread_join
 
-Extent = Column | tuple[Column, Column]
-Position = tuple[str, str]
 Join = Callable[[DataFrame, DataFrame, Sequence[str], Column], DataFrame]
 
-# Cells are wider than the reach of a row, so most rows touch a single cell on each axis.
-CELLS_PER_RADIUS = 8
-CELLS_PER_TOLERANCE = 4
-# Added to every radius on the grid, against floating-point error. The exact condition has no such margin.
-MARGIN_M = 0.01
+TRACK_CELL_S = 1200
 
 
 @dataclass(frozen=True)
@@ -31,18 +27,6 @@ class Axis:
     right: Extent
 
 
-def _with_cells(rows: DataFrame, side: str, axes: Sequence[Axis]) -> DataFrame:
-    """One copy of each row for every cell that it touches."""
-    for number, axis in enumerate(axes):
-        extent = getattr(axis, side)
-        if isinstance(extent, tuple):
-            cells = F.sequence(*(F.floor(end / axis.cell_size) for end in extent))
-            rows = rows.select("*", F.posexplode(cells).alias(f"_{side}_step{number}", f"_cell{number}"))
-        else:
-            rows = rows.withColumn(f"_cell{number}", F.floor(extent / axis.cell_size))
-    return rows
-
-
 def overlap_join(
     left: DataFrame,
     right: DataFrame,
@@ -55,15 +39,11 @@ def overlap_join(
 
     ``condition`` must imply that the two rows overlap on every axis; only rows that share a cell are compared.
     """
-    steps = []
-    for number, axis in enumerate(axes):
-        steps += [f"_left_step{number}", f"_right_step{number}"]
-        if isinstance(axis.left, tuple) and isinstance(axis.right, tuple):
-            # Two intervals may share several cells. They are paired in the first, where one of them begins.
-            condition = F.expr(f"_left_step{number} = 0 OR _right_step{number} = 0") & condition
-    cells = [f"_cell{number}" for number in range(len(axes))]
-    joined = join(_with_cells(left, "left", axes), _with_cells(right, "right", axes), [*on, *cells], condition)
-    return joined.drop(*cells, *steps)
+    left = with_cells(left, [(axis.cell_size, axis.left) for axis in axes], "_left_continued")
+    right = with_cells(right, [(axis.cell_size, axis.right) for axis in axes], "_right_continued")
+    if any(isinstance(axis.left, tuple) and isinstance(axis.right, tuple) for axis in axes):
+        condition = F.expr("_left_continued & _right_continued = 0") & condition
+    return join(left, right, [*on, CELL], condition).drop(CELL, "_left_continued", "_right_continued")
 
 
 def globe_axes(left: Position, right: Position, radius_m: float | Column, cell_m: float | None = None) -> list[Axis]:
@@ -78,58 +58,36 @@ def globe_axes(left: Position, right: Position, radius_m: float | Column, cell_m
     ]
 
 
-def within_metres(left: Position, right: Position, radius_m: float | Column) -> Column:
-    """Whether two positions are at most ``radius_m`` apart. Most misses are told by their latitudes alone."""
-    latitudes_close = F.expr(f"abs({left[0]} - {right[0]})") <= (radius_m + MARGIN_M) / METRES_PER_ARC_DEGREE
-    return latitudes_close & (distance_m(*left, *right) <= radius_m)
-
-
-def near_join(
-    left: DataFrame,
-    right: DataFrame,
-    left_point: tuple[str, str, str],
-    right_point: tuple[str, str, str],
-    radius_m: float,
-    tolerance_s: int,
-    where: str = "true",
-    on: Sequence[str] = (),
-    join: Join = spread_join,
-) -> DataFrame:
-    """The pairs of rows at most ``radius_m`` and ``tolerance_s`` apart for which ``where`` holds.
-
-    A point names the time, latitude and longitude columns of its side. Left rows are shuffled once and right rows
-    about three times each.
-    """
-    (left_time, *left_position), (right_time, *right_position) = left_point, right_point
-    moment, centre = F.unix_seconds(left_time), F.unix_seconds(right_time)
-    time_axis = Axis(max(CELLS_PER_TOLERANCE * tolerance_s, 1), moment, (centre - tolerance_s, centre + tolerance_s))
-    close = (F.abs(moment - centre) <= tolerance_s) & within_metres(left_position, right_position, radius_m)
-    axes = [time_axis, *globe_axes(left_position, right_position, radius_m)]
-    return overlap_join(left, right, axes, F.expr(where) & close, on, join)
-
-
 def points_during(
-    points: DataFrame,
-    periods: DataFrame,
-    first_second: Column,
-    last_second: Column,
-    on: Sequence[str] = ("mmsi",),
-    cell_s: int = 1200,
+    points: DataFrame, periods: DataFrame, first_second: Column, last_second: Column, on: Sequence[str] = ("mmsi",)
 ) -> DataFrame:
     """Each row of ``periods`` with the points of its vessel whose ``ts`` lies in it, both ends included.
 
-    ``points`` has at most one row per vessel and second. ``periods`` is measured before it is joined.
+    ``points`` has at most one row per vessel and second.
     """
     second = F.unix_seconds("ts")
-    axis = Axis(cell_s, second, (first_second, last_second))
+    axis = Axis(TRACK_CELL_S, second, (first_second, last_second))
     periods = periods.where(first_second <= last_second)
     return overlap_join(points, periods, [axis], second.between(first_second, last_second), on, probe_join)
 
 
 def points_around(
-    points: DataFrame, events: DataFrame, moment: str, window_s: int | Column, on: Sequence[str] = ("mmsi",)
+    points: DataFrame,
+    events: DataFrame,
+    moment: str,
+    window_s: int | Column,
+    on: Sequence[str] = ("mmsi",),
+    within: Period | None = None,
 ) -> DataFrame:
-    """Each event with the points of its vessel within ``window_s`` of ``moment``, and their ``offset_seconds``."""
+    """Each event with the points of its vessel within ``window_s`` of ``moment``, and their ``offset_seconds``.
+
+    Where the windows come from data, ``within`` names a period that holds all points. A window of a thousand years
+    then costs no more than one that covers the period.
+    """
     centre = F.unix_seconds(moment)
-    joined = points_during(points, events, centre - window_s, centre + window_s, on)
+    first_second, last_second = centre - window_s, centre + window_s
+    if within is not None:
+        first_second = F.greatest(first_second, F.unix_seconds(F.lit(within.start)))
+        last_second = F.least(last_second, F.unix_seconds(F.lit(within.end)))
+    joined = points_during(points, events.where(F.isnotnull(moment)), first_second, last_second, on)
     return joined.withColumn("offset_seconds", F.unix_seconds("ts") - centre)

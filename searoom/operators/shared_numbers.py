@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 from searoom.config import Cleaning
 from searoom.functions.clock import DAY_S, time_slot, utc_day
 from searoom.kernels.strands import number_strands
-from searoom.operators.cleaning import with_steps
+from searoom.operators.cleaning import STEP_COLUMNS
 from searoom.operators.joins import lookup_join
+from searoom.operators.positions import POSITION_KEY
 from searoom.workspace import materialize
 
 # A flip is an impossible step longer than this. A day is shared if it has this many, and one in every five points.
@@ -20,27 +21,26 @@ MIN_FLIPS = 10
 MAX_POINTS_PER_FLIP = 5
 
 
-def shared_days(points: DataFrame, rules: Cleaning) -> DataFrame:
+def shared_days(diagnosed: DataFrame, rules: Cleaning) -> DataFrame:
     """The vessel numbers and UTC days whose distinct points flip too often to come from one craft."""
     flip = f"step_km > {MIN_FLIP_KM} AND (dt_prev = 0 OR implied_sog > {rules.max_implied_knots})"
     return (
-        with_steps(points)
-        .withColumn("flip_km", F.expr(f"if({flip}, step_km, NULL)"))
+        diagnosed.withColumn("flip_km", F.expr(f"if({flip}, step_km, NULL)"))
         .groupBy("mmsi", utc_day("ts").alias("report_date"))
         .agg(F.count("*").alias("n_points"), F.count("flip_km").alias("n_flips"), F.max("flip_km").alias("max_flip_km"))
         .where(f"n_flips >= {MIN_FLIPS} AND {MAX_POINTS_PER_FLIP} * n_flips >= n_points")
     )
 
 
-def split_into_strands(points: DataFrame, rules: Cleaning) -> DataFrame:
+def split_into_strands(diagnosed: DataFrame, rules: Cleaning) -> DataFrame:
     """The points of the shared days, each with the number and the size of its strand.
 
     A point continues the nearest strand that could have reached it, or else opens a new one. Each choice depends on
     all earlier ones of that day, so one number's day is a single sequence. It is streamed, never held in memory.
     """
     day = ["mmsi", "day"]
-    points = materialize(points)
-    shared = materialize(shared_days(points, rules).select("mmsi", F.unix_date("report_date").cast("bigint").alias("day")))
+    points = materialize(diagnosed.select(*POSITION_KEY, *STEP_COLUMNS))
+    shared = shared_days(points, rules).selectExpr("mmsi", "bigint(unix_date(report_date)) AS day")
     dated = points.select(
         "mmsi", time_slot("ts", DAY_S).alias("day"), F.unix_seconds("ts").alias("second"), "latitude", "longitude"
     )

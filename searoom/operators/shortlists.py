@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from searoom.config import Thresholds
 from searoom.functions.clock import utc_day
-from searoom.operators.encounters import HEADLINE, VESSEL_PAIR, as_ranked, ranking_order
+from searoom.operators.encounters import HEADLINE, as_ranked, ranking_order
+from searoom.operators.pairing import VESSEL_PAIR
 from searoom.operators.ranking import numbered, top
 from searoom.operators.support import encounter_support
 from searoom.operators.vessels import with_both_vessels

@@ -7,10 +7,10 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from searoom.config import Thresholds
+from searoom.config import Period, Thresholds
 from searoom.functions.clock import HOUR_S, utc_text
 from searoom.functions.text import name_or_unknown
-from searoom.operators.encounters import SIDES, VESSEL_PAIR, per_vessel
+from searoom.operators.pairing import SIDES, VESSEL_PAIR, per_vessel
 from searoom.operators.range_joins import points_around
 from searoom.operators.ranking import first_per_group
 from searoom.workspace import materialize
@@ -35,7 +35,11 @@ def _judged(counted: DataFrame, thresholds: Thresholds) -> DataFrame:
 
 
 def count_candidate_support(
-    candidates: DataFrame, points: DataFrame, window_s: int | Column, by: Sequence[str] = ()
+    candidates: DataFrame,
+    points: DataFrame,
+    window_s: int | Column,
+    by: Sequence[str] = (),
+    within: Period | None = None,
 ) -> DataFrame:
     """Add ``SUPPORT_COLUMNS`` to a short list of candidates, which is joined to the points where they lie.
 
@@ -45,7 +49,8 @@ def count_candidate_support(
     key = [*by, "candidate_id"]
     track = [*(column for column in by if column in points.columns), "mmsi"]
     vessels = per_vessel(candidates.select(*key, *VESSEL_PAIR, "event_timestamp", F.lit(window_s).alias("_window_s")))
-    nearby = points_around(points.select(*track, "ts", "sog"), vessels, "event_timestamp", F.col("_window_s"), track)
+    speeds = points.select(*track, "ts", "sog")
+    nearby = points_around(speeds, vessels, "event_timestamp", F.col("_window_s"), track, within)
     measures = {
         "points": "count(*)",
         "before": "count_if(offset_seconds < 0)",

@@ -10,12 +10,24 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from searoom.functions.clock import HOUR_S, time_slot
+from searoom.functions.clock import HOUR_S
 
 BLOCK = "_block"
+BLOCK_S = 6 * HOUR_S
+
+
+def block_of(moment: str, length_s: int) -> Column:
+    """The first second, counted from 1970, of the block that holds ``moment``."""
+    # Were this nullable, a join on it would push a null check into one branch, which then could not share a shuffle.
+    return F.expr(f"coalesce(unix_seconds({moment}) - pmod(unix_seconds({moment}), {length_s}), 0)")
+
+
+def neighbour(columns: Sequence[str], rows_back: int, window: WindowSpec) -> Column:
+    """A struct of ``columns`` from another row of the window. Where there is no such row, its fields are null."""
+    return F.struct(*(F.lag(column, rows_back).over(window).alias(column) for column in columns))
 
 
 @dataclass(frozen=True)
@@ -24,10 +36,11 @@ class Timeline:
 
     keys: Sequence[str] = ("mmsi",)
     order: Sequence[str] = ("ts",)
-    block_s: int = 2 * HOUR_S
+    block_s: int = BLOCK_S
 
     def blocked(self, rows: DataFrame) -> DataFrame:
-        return rows.withColumn(BLOCK, time_slot(self.order[0], self.block_s))
+        """Add ``BLOCK``. Rows that are in blocks already keep them, and with them their partitioning."""
+        return rows if BLOCK in rows.columns else rows.withColumn(BLOCK, block_of(self.order[0], self.block_s))
 
     @property
     def within_block(self) -> WindowSpec:
@@ -67,6 +80,7 @@ def as_of_join(probes: DataFrame, facts: DataFrame, moment: str, name: str, on:
     ``facts`` has one row per ``on`` and ``ts``. Probes and facts are sorted into one sequence instead of being
     paired, and each block that holds a probe is seeded with the last fact before it. Both inputs are read twice.
     """
+    probes = probes.drop(BLOCK)
     timeline = Timeline(on, ("_moment", "_is_probe"))
     fact = F.struct("ts", *(column for column in facts.columns if column not in (*on, "ts")))
     sequence = timeline.blocked(

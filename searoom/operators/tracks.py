@@ -11,10 +11,10 @@ from searoom.config import Cleaning, Period
 from searoom.functions.clock import MINUTE_S, seconds_between
 from searoom.functions.geo import distance_km, km_from, knots, position_between
 from searoom.operators.cleaning import plausible_speed
-from searoom.operators.positions import POINT, tie_columns
+from searoom.operators.positions import POINT
 from searoom.operators.range_joins import points_around, points_during
-from searoom.operators.ranking import first_per_group
-from searoom.operators.timeline import BLOCK, Timeline, as_of_join
+from searoom.operators.sequencing import in_sequence
+from searoom.operators.timeline import BLOCK, Timeline, as_of_join, neighbour
 from searoom.workspace import materialize
 
 SEGMENT_KEY = ("mmsi", "segment_start")
@@ -24,12 +24,6 @@ DEFAULT_REQUEST_MINUTES = 10
 RUN_CHUNK_FIXES = 8192
 
 
-def one_per_second(positions: DataFrame) -> DataFrame:
-    """One report for each vessel and second: the southernmost, then the westernmost, then by the usual tie order."""
-    order = ["latitude", "longitude", *(F.asc_nulls_last(column) for column in tie_columns(positions))]
-    return first_per_group(positions, ["mmsi", "ts"], order)
-
-
 def _too_fast(first: str, second: str, rules: Cleaning) -> Column:
     """Whether no vessel could get from one point to the other. Both are prefixes: ``"prev."``, or ``""`` for the row."""
     km = distance_km(f"{first}latitude", f"{first}longitude", f"{second}latitude", f"{second}longitude")
@@ -45,69 +39,74 @@ def continues(first: str, second: str, rules: Cleaning) -> Column:
 def track_fixes(positions: DataFrame, rules: Cleaning) -> DataFrame:
     """One position per vessel and second, without spikes: positions too far from both of their neighbours."""
     spike = F.coalesce(_too_fast("prev.", "", rules) & _too_fast("", "next.", rules), F.lit(False))
-    return Timeline().with_neighbours(one_per_second(positions), POINT).where(~spike).drop("prev", "next")
+    return in_sequence(positions, ["ts"]).where(~spike).drop("prev", "next")
+
+
+def _end_point(which: str) -> Column:
+    """The aggregate for a group's earliest (``min``) or latest (``max``) fix, in a form that needs no sort."""
+    fields = f"{which}(ts) AS ts, {which}_by(latitude, ts) AS latitude, {which}_by(longitude, ts) AS longitude"
+    return F.expr(f"struct({fields})")
 
 
 def with_segments(fixes: DataFrame, rules: Cleaning) -> DataFrame:
     """Cut tracks wherever a vessel is silent for too long or moves too fast.
 
     Adds ``segment_start``, the vessel's running numbers ``segment_no`` and ``fix_no``, and the struct ``prev``: the
-    previous fix of the same segment. Each block of time is summed up in one row, a window over those rows works out
-    what every block inherits from the ones before it, and the blocks are then labelled independently.
+    previous fix of the same segment, or null. Each block of time is labelled on its own and summed up in one row. A
+    window over those rows works out what every block inherits from the ones before it.
     """
     timeline = Timeline()
-    within_block = timeline.within_block
-    so_far = within_block.rowsBetween(Window.unboundedPreceding, 0)
-    earlier_blocks = timeline.across_blocks.rowsBetween(Window.unboundedPreceding, -1)
-    opens = ~continues("prev.", "fix.", rules)
-    blocked = timeline.blocked(fixes).repartition("mmsi", BLOCK).withColumn("fix", F.struct(*fixes.columns))
+    opens = ~continues("prev.", "", rules)
+    local = (
+        timeline.blocked(fixes)
+        .withColumn("prev", neighbour(POINT, 1, timeline.within_block))
+        .withColumn("opening", F.when(F.isnotnull("prev.ts") & opens, F.col("ts")))
+    )
 
+    across_blocks = timeline.across_blocks
+    through_here, before_here = (across_blocks.rowsBetween(Window.unboundedPreceding, end) for end in (0, -1))
     inherited = (
-        blocked.withColumn("prev", F.lag("fix").over(within_block))
-        .withColumn("opening", F.when(F.isnotnull("prev") & opens, F.col("ts")))
-        .groupBy("mmsi", BLOCK)
+        local.groupBy("mmsi", BLOCK)
         .agg(
-            F.min_by("fix", "ts").alias("fix"),
-            F.max_by("fix", "ts").alias("last_fix"),
-            F.count("*").alias("n_fixes"),
-            F.count("opening").alias("n_inner_openings"),
-            F.max("opening").alias("last_inner_opening"),
+            _end_point("min").alias("first"),
+            _end_point("max").alias("last"),
+            *map(F.expr, ("count(*) AS n_fixes", "count(opening) AS n_inner", "max(opening) AS last_inner")),
         )
-        .withColumn("prev", F.lag("last_fix").over(timeline.across_blocks))
-        .withColumn("opening", F.when(opens, F.col("fix.ts")))
+        .select("*", "first.*", F.lag("last").over(across_blocks).alias("prev"))
+        .withColumn("opening", F.when(opens, F.col("ts")))
         .select(
             "mmsi",
             BLOCK,
-            F.col("prev").alias("_fix_before"),
-            F.max(F.coalesce("last_inner_opening", "opening")).over(earlier_blocks).alias("_start_before"),
-            F.sum(F.expr("n_inner_openings + int(opening IS NOT NULL)")).over(earlier_blocks).alias("_segments_before"),
-            F.sum("n_fixes").over(earlier_blocks).alias("_fixes_before"),
+            F.expr("if(opening IS NULL, prev, NULL) AS _first_prev"),
+            F.greatest(F.max("opening").over(through_here), F.max("last_inner").over(before_here)).alias("_first_start"),
+            (F.expr("sum(n_inner + int(opening IS NOT NULL))").over(through_here) - F.col("n_inner")).alias("_first_no"),
+            (F.sum("n_fixes").over(through_here) - F.col("n_fixes")).alias("_fixes_before"),
         )
-        .fillna(0, ["_segments_before", "_fixes_before"])
     )
+
+    so_far = timeline.within_block.rowsBetween(Window.unboundedPreceding, 0)
+    running = {"_start": F.max("opening"), "_openings": F.count("opening"), "_fixes": F.count("*")}
     return (
-        blocked.join(inherited, ["mmsi", BLOCK])
-        .withColumn("prev", F.coalesce(F.lag("fix").over(within_block), "_fix_before"))
-        .withColumn("opening", F.when(opens, F.col("ts")))
-        .select(
-            *fixes.columns,
-            F.coalesce(F.max("opening").over(so_far), "_start_before").alias("segment_start"),
-            (F.count("opening").over(so_far) + F.col("_segments_before")).alias("segment_no"),
-            (F.count("*").over(so_far) + F.col("_fixes_before")).alias("fix_no"),
-            F.expr("if(opening IS NULL, prev, NULL) AS prev"),
+        local.withColumns({name: total.over(so_far) for name, total in running.items()})
+        .join(inherited.hint("merge"), ["mmsi", BLOCK])
+        .selectExpr(
+            *(column for column in fixes.columns if column != BLOCK),
+            "coalesce(_start, _first_start) AS segment_start",
+            "_first_no + _openings AS segment_no",
+            "_fixes_before + _fixes AS fix_no",
+            "CASE WHEN prev.ts IS NULL THEN _first_prev WHEN opening IS NULL THEN prev END AS prev",
         )
     )
 
 
 def track_segments(segmented: DataFrame, *more: Column) -> DataFrame:
     """One row per segment, with its length, the structs ``first`` and ``last``, and any ``more`` aggregates."""
-    point = F.struct(*POINT)
     segments = segmented.groupBy(*SEGMENT_KEY, "segment_no").agg(
         F.max("ts").alias("segment_end"),
         F.count("*").alias("n_fixes"),
         F.coalesce(F.sum(km_from("prev")), F.lit(0.0)).alias("distance_km"),
-        F.min(point).alias("first"),
-        F.max(point).alias("last"),
+        _end_point("min").alias("first"),
+        _end_point("max").alias("last"),
         *more,
     )
     return segments.withColumn(
@@ -179,8 +178,7 @@ def reporting_gaps(positions: DataFrame, period: Period, min_silence_s: int) ->
     """The silences of more than ``min_silence_s``. After a vessel's last position, one runs to the period's end."""
     gap_seconds = F.coalesce(F.unix_seconds("next.ts"), F.unix_seconds(F.lit(period.end))) - F.unix_seconds("ts")
     return (
-        Timeline()
-        .with_neighbours(one_per_second(positions.select("mmsi", *POINT)), POINT)
+        in_sequence(positions.select("mmsi", *POINT), ["ts"])
         .where(gap_seconds > min_silence_s)
         .select(
             "mmsi",
@@ -214,10 +212,10 @@ def resampled_tracks(segmented: DataFrame) -> DataFrame:
     )
 
 
-def requested_trajectories(requests: DataFrame, fixes: DataFrame) -> DataFrame:
+def requested_trajectories(requests: DataFrame, fixes: DataFrame, period: Period) -> DataFrame:
     """Each request with its vessel's fixes within ``window_minutes`` of ``event_ts``, and their ``offset_seconds``."""
     window_s = F.expr(f"bigint(coalesce(window_minutes, {DEFAULT_REQUEST_MINUTES})) * {MINUTE_S}")
-    return points_around(fixes, requests, "event_ts", window_s)
+    return points_around(fixes, requests, "event_ts", window_s, within=period)
 
 
 def position_at_time(requests: DataFrame, fixes: DataFrame, rules: Cleaning, moment: str = "event_ts") -> DataFrame:

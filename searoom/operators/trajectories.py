@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from searoom.functions.text import name_or_unknown
-from searoom.operators.encounters import per_vessel
+from searoom.operators.pairing import per_vessel
 from searoom.operators.range_joins import points_around
 from searoom.workspace import materialize
 

@@ -7,13 +7,15 @@ import math
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from searoom.config import Cleaning, Thresholds
+from searoom.config import Cleaning, Period, Thresholds
 from searoom.functions.geo import EARTH_RADIUS_M, METRES_PER_NAUTICAL_MILE
 from searoom.operators.cleaning import moving_points
-from searoom.operators.encounters import HEADLINE, RANKING_TIES, VESSEL_PAIR, encounter_pairs, ranked_encounters
+from searoom.operators.encounters import HEADLINE, RANKING_TIES, encounter_pairs, ranked_encounters
+from searoom.operators.grid import within_metres
 from searoom.operators.joins import lookup_join
+from searoom.operators.pairing import VESSEL_PAIR
 from searoom.operators.positions import POSITION_KEY, has_position
-from searoom.operators.range_joins import Axis, globe_axes, overlap_join, within_metres
+from searoom.operators.range_joins import Axis, globe_axes, overlap_join
 from searoom.operators.support import candidate_support, count_candidate_support, is_supported, selected_event
 from searoom.workspace import materialize
 
@@ -45,7 +47,7 @@ def multi_area_search(reports: DataFrame, areas: DataFrame, rules: Cleaning, thr
     )
 
 
-def threshold_sweep(points: DataFrame, settings: DataFrame) -> DataFrame:
+def threshold_sweep(points: DataFrame, settings: DataFrame, period: Period) -> DataFrame:
     """Per set of thresholds: its encounters, its supported candidates and its selected event.
 
     The points are paired once, at the widest radius and tolerance, and each setting picks its share of those pairs.
@@ -70,7 +72,7 @@ def threshold_sweep(points: DataFrame, settings: DataFrame) -> DataFrame:
     )
     candidates = ranked_encounters(admitted, widest.max_candidates, by).where("candidate_id <= max_candidates")
     events = (
-        count_candidate_support(candidates, points, F.expr("window_minutes * 60L"), by)
+        count_candidate_support(candidates, points, F.expr("window_minutes * 60L"), by, period)
         .where(is_supported(F.col("min_points"), F.col("min_before"), F.col("min_after")))
         .groupBy(*by)
         .agg(F.count("*").alias("n_supported"), F.min(F.struct("candidate_id", *HEADLINE)).alias("event"))

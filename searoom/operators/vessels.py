@@ -9,10 +9,10 @@ from searoom.config import Cleaning
 from searoom.functions.clock import HOUR_S
 from searoom.functions.text import UNKNOWN_NAME, UNKNOWN_TYPE, clean_name, clean_type
 from searoom.kernels.sphere import KM_PER_NAUTICAL_MILE
-from searoom.operators.encounters import SIDES, VESSEL_PAIR, per_vessel
 from searoom.operators.joins import lookup_join
+from searoom.operators.pairing import SIDES, VESSEL_PAIR, per_vessel
 from searoom.operators.ranking import exact_median
-from searoom.workspace import materialize
+from searoom.workspace import materialize, renamed
 
 # Quantiles are off by at most the number of values divided by this.
 QUANTILE_ACCURACY = 2000
@@ -47,14 +47,14 @@ def vessel_directory(positions: DataFrame) -> DataFrame:
 
 def with_vessel_types(rows: DataFrame, directory: DataFrame) -> DataFrame:
     """Add the ``vessel_type`` of each row's vessel."""
-    return lookup_join(rows, materialize(directory).select("mmsi", "vessel_type"), ["mmsi"])
+    return lookup_join(rows, directory.select("mmsi", "vessel_type"), ["mmsi"])
 
 
 def with_both_vessels(pairs: DataFrame, directory: DataFrame) -> DataFrame:
     """Add ``name_a``, ``type_a``, ``name_b`` and ``type_b`` from the directory."""
-    directory = materialize(directory).select("mmsi", "vessel_name", "vessel_type")
+    directory = materialize(directory.select("mmsi", "vessel_name", "vessel_type"))
     for side in SIDES:
-        pairs = lookup_join(pairs, directory.toDF(f"mmsi_{side}", f"name_{side}", f"type_{side}"), [f"mmsi_{side}"])
+        pairs = lookup_join(pairs, renamed(directory, f"mmsi_{side}", f"name_{side}", f"type_{side}"), [f"mmsi_{side}"])
     return pairs
 
 
@@ -109,7 +109,7 @@ def ship_type_matrix(episodes: DataFrame, directory: DataFrame) -> DataFrame:
     """Per unordered pair of vessel types: episodes, vessel pairs, vessels and the exact median separation."""
     types = ["type_low", "type_high"]
     typed = materialize(
-        with_both_vessels(materialize(episodes), directory).selectExpr(
+        with_both_vessels(episodes, directory).selectExpr(
             "least(type_a, type_b) AS type_low", "greatest(type_a, type_b) AS type_high", *VESSEL_PAIR, "min_separation_m"
         )
     )

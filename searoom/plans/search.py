@@ -7,7 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from searoom.config import STANDARD, Search
 from searoom.operators import charts, cleaning, funnel, positions, support, trajectories, variants
 from searoom.operators.cleaning import JUDGED_COLUMNS, STEP_COLUMNS, VERDICTS
-from searoom.operators.encounters import ENCOUNTER_COLUMNS, ENCOUNTER_DETAILS, VESSEL_PAIR
+from searoom.operators.encounters import ENCOUNTER_COLUMNS, ENCOUNTER_DETAILS
+from searoom.operators.pairing import VESSEL_PAIR
 from searoom.operators.positions import POSITION_KEY, REPORT_COLUMNS
 from searoom.operators.support import SUPPORT_COLUMNS
 from searoom.operators.trajectories import TRAJECTORY_COLUMNS
@@ -139,4 +140,4 @@ def multi_area_search(spark: SparkSession, data_dir: str, search: Search = STAND
 def threshold_sweep(spark: SparkSession, data_dir: str, search: Search = STANDARD) -> DataFrame:
     """The search under every set of thresholds in ``search_settings``, to show how robust its result is."""
     stages = Stages(spark, data_dir, search)
-    return variants.threshold_sweep(stages.moving("sog"), stages.table("search_settings"))
+    return variants.threshold_sweep(stages.moving("sog"), stages.table("search_settings"), search.period)

@@ -34,7 +34,7 @@ class Stages:
         return positions.valid_positions(self.reports(*columns), self.search.period)
 
     def in_area(self, *columns: str) -> DataFrame:
-        return self.valid(*columns).where(positions.in_area(self.search.area))
+        return positions.search_positions(self.reports(*columns), self.search)
 
     def diagnosed(self, *columns: str) -> DataFrame:
         return cleaning.track_diagnostics(self.in_area(*columns))
@@ -59,7 +59,8 @@ class Stages:
         return tracks.track_fixes(self.valid(*columns), self.search.cleaning).select(*POSITION_KEY, *columns)
 
     def segmented(self, *columns: str) -> DataFrame:
-        return tracks.with_segments(self.fixes(*columns), self.search.cleaning)
+        rules = self.search.cleaning
+        return tracks.with_segments(tracks.track_fixes(self.valid(*columns), rules), rules)
 
     def gaps(self) -> DataFrame:
         return tracks.reporting_gaps(self.valid(), self.search.period, self.search.cleaning.max_gap_s)

@@ -54,7 +54,7 @@ def harbour_flows(spark: SparkSession, data_dir: str, search: Search = STANDARD)
 def requested_trajectories(spark: SparkSession, data_dir: str, search: Search = STANDARD) -> DataFrame:
     """The track around the requested moment, for every request in ``track_requests``."""
     stages = Stages(spark, data_dir, search)
-    found = tracks.requested_trajectories(stages.table("track_requests"), stages.fixes("sog", "cog"))
+    found = tracks.requested_trajectories(stages.table("track_requests"), stages.fixes("sog", "cog"), search.period)
     return found.select("request_id", *POSITION_KEY, "sog", "cog", "offset_seconds")
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from searoom.config import STANDARD, Search
 from searoom.operators import cleaning, shared_numbers, vessels
-from searoom.operators.encounters import VESSEL_PAIR
+from searoom.operators.pairing import VESSEL_PAIR
 from searoom.plans.stages import Stages
 
 
@@ -43,11 +43,11 @@ def approx_track_quantiles(spark: SparkSession, data_dir: str, search: Search =
 
 def shared_mmsi_days(spark: SparkSession, data_dir: str, search: Search = STANDARD) -> DataFrame:
     """The days on which a vessel number was used by several craft at once."""
-    points = cleaning.drop_repeats(Stages(spark, data_dir, search).valid())
-    return shared_numbers.shared_days(points, search.cleaning)
+    diagnosed = cleaning.track_diagnostics(Stages(spark, data_dir, search).valid())
+    return shared_numbers.shared_days(diagnosed, search.cleaning)
 
 
 def split_shared_mmsi(spark: SparkSession, data_dir: str, search: Search = STANDARD) -> DataFrame:
     """The points of those days, untangled into strands that one craft each could have sailed."""
-    points = cleaning.drop_repeats(Stages(spark, data_dir, search).valid())
-    return shared_numbers.split_into_strands(points, search.cleaning)
+    diagnosed = cleaning.track_diagnostics(Stages(spark, data_dir, search).valid())
+    return shared_numbers.split_into_strands(diagnosed, search.cleaning)

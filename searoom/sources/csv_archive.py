@@ -1,7 +1,8 @@
 """Position reports from a folder of CSV files whose headers and time formats vary.
 
-Spark's CSV reader applies one header to all the files it is given. So the files are first sorted by their header
-line, and each kind is read with its own schema. Large files are split between tasks as usual.
+Spark's CSV reader applies one header to all the files it is given. So lines are cut into fields by position, and
+a small table of layouts says where each file keeps each column. However many kinds of header there are, the archive
+is scanned once, and large files are split between tasks as usual.
 
 A CSV file is anything whose name ends in ``.csv``: a plain file, or a folder of part files as Spark writes them.
 """
@@ -10,11 +11,12 @@ from __future__ import annotations
 
 import csv
 import logging
-from collections import defaultdict
+import re
 from collections.abc import Sequence
 from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -46,10 +48,13 @@ PARSERS = {
 # The end of the path of a part file in a folder named like a CSV file.
 PART_SUFFIX = r"(?<=\.csv)/part-\d+[^/]*\.csv$"
 
+_SPELLINGS = [name for names in HEADER_NAMES.values() for name in names]
 _DIALECT = {"quote": '"', "escape": '"', "mode": "PERMISSIVE"}
 # With no quoting, and a separator that cannot occur within a line, every line is a single field.
 _WHOLE_LINES = {"quote": "", "sep": "\r"}
 _HEADER_READERS = 16
+# This bounds the table of layouts that a scan broadcasts.
+FILES_PER_SCAN = 10_000
 
 Headers = dict[str, tuple[str, ...]]
 
@@ -72,50 +77,51 @@ def read_headers(folder: Folder, names: Sequence[str] | None = None) -> Headers:
         return {name: tuple(next(csv.reader([line]))) for name, line in zip(names, pool.map(folder.first_line, names))}
 
 
-def _path_below(folder: Folder) -> Column:
-    """The path, relative to ``folder``, of the file that a row was read from."""
-    relative = F.regexp_replace("_metadata.file_path", f"^[^/]*(//[^/]*)?(/[^/]+){{{folder.depth}}}/", "")
-    return F.url_decode(F.replace(F.regexp_replace(relative, PART_SUFFIX, ""), F.lit("+"), F.lit("%2B")))
-
-
-def _read_alike(
-    spark: SparkSession, folder: Folder, names: Sequence[str], header: Sequence[str], keep_lines: bool
-) -> DataFrame:
-    """:func:`read_fields` for files that have the same header."""
-    known = {name for spellings in HEADER_NAMES.values() for name in spellings}
-    schema = ", ".join(
-        f"`{name}` STRING" if name in known and header.index(name) == place else f"unused{place} STRING"
-        for place, name in enumerate(header)
+def file_path_of(name: str) -> str:
+    """The CSV file that a name stands for: itself, or the folder that it is a part of."""
+    return re.sub(PART_SUFFIX, "", name)
+
+
+def _layouts(spark: SparkSession, folder: Folder, headers: Headers) -> DataFrame:
+    """For each file, the ``places`` in its lines of the fields in ``_SPELLINGS``; null where its header lacks one."""
+    places = [[header.index(name) if name in header else None for name in _SPELLINGS] for header in headers.values()]
+    layouts = {
+        "uri": pa.array(map(folder.uri, headers), pa.string()),
+        "file_path": pa.array(map(file_path_of, headers), pa.string()),
+        "places": pa.array(places, pa.list_(pa.int32())),
+    }
+    return spark.createDataFrame(pa.table(layouts))
+
+
+def _scan(spark: SparkSession, folder: Folder, headers: Headers) -> DataFrame:
+    paths = [literal_path(folder / name) for name in headers]
+    lines = spark.read.csv(paths, "line_text STRING", header=True, **_WHOLE_LINES)
+    fields = [f"field{place}" for place in range(max([1, *map(len, headers.values())]))]
+    # Only a line with quotes needs the CSV parser. Cutting the others at their commas is much faster.
+    has_quotes = F.col("line_text").contains('"')
+    parsed = F.from_csv("line_text", ", ".join(f"{field} STRING" for field in fields), _DIALECT)
+    as_array = f"if(parsed IS NULL, split(line_text, ','), array({', '.join(f'parsed.{field}' for field in fields)}))"
+
+    def text_of(spelling: str) -> str:
+        return f"nullif(get(fields, places[{_SPELLINGS.index(spelling)}]), '')"
+
+    texts = (f"coalesce({', '.join(map(text_of, names))}) AS {column}" for column, names in HEADER_NAMES.items())
+    return (
+        lines.select("line_text", F.col("_metadata.file_path").alias("uri"), F.when(has_quotes, parsed).alias("parsed"))
+        .withColumn("fields", F.expr(as_array))
+        .join(F.broadcast(_layouts(spark, folder, headers)), "uri")
+        .selectExpr("file_path", "line_text", *texts)
     )
-    paths = [literal_path(folder / name) for name in names]
-    file_path = _path_below(folder).alias("file_path")
-    if keep_lines:
-        lines = spark.read.csv(paths, "line_text STRING", header=True, **_WHOLE_LINES)
-        fields = lines.select(file_path, "line_text", F.inline(F.array(F.from_csv("line_text", schema, _DIALECT))))
-    else:
-        fields = spark.read.csv(paths, schema, header=True, **_DIALECT).select(file_path, "*")
-
-    texts = []
-    for column, spellings in HEADER_NAMES.items():
-        sources = [f"nullif(`{name}`, '')" for name in spellings if name in header] or ["CAST(NULL AS STRING)"]
-        texts.append(f"coalesce({', '.join(sources)}) AS {column}")
-    return fields.selectExpr("file_path", *(["line_text"] if keep_lines else []), *texts)
 
 
-def read_fields(spark: SparkSession, folder: Folder, headers: Headers, keep_lines: bool = False) -> DataFrame:
-    """One row per line that is not blank: ``file_path`` and the ten report columns, still as text.
+def read_fields(spark: SparkSession, folder: Folder, headers: Headers) -> DataFrame:
+    """One row per line that is not blank: ``file_path``, ``line_text`` and the ten report columns, still as text.
 
-    Fields that are absent or empty are null. With ``keep_lines``, ``line_text`` holds the line as it was written.
+    Fields that are absent or empty are null.
     """
-    alike = defaultdict(list)
-    for name, header in headers.items():
-        if header:
-            alike[header].append(name)
-    if not alike:
-        columns = ["file_path", *(["line_text"] if keep_lines else []), *HEADER_NAMES]
-        return spark.range(0).selectExpr(*(f"CAST(NULL AS STRING) AS {column}" for column in columns))
-    parts = [_read_alike(spark, folder, names, header, keep_lines) for header, names in alike.items()]
-    return reduce(DataFrame.union, parts)
+    files = list(headers.items())
+    batches = (dict(files[start : start + FILES_PER_SCAN]) for start in range(0, len(files) or 1, FILES_PER_SCAN))
+    return reduce(DataFrame.union, (_scan(spark, folder, batch) for batch in batches))
 
 
 def typed_value(column: str) -> Column:
@@ -134,4 +140,4 @@ def parse_fields(fields: DataFrame) -> DataFrame:
 def load_period(spark: SparkSession, archive_dir: str, period: Period) -> DataFrame:
     """The typed reports of ``period`` in an archive. Repeats and impossible positions stay."""
     folder = Folder(spark, archive_dir)
-    return parse_fields(read_fields(spark, folder, read_headers(folder)).drop("file_path")).where(during(period))
+    return parse_fields(read_fields(spark, folder, read_headers(folder)).select(*HEADER_NAMES)).where(during(period))

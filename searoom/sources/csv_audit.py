@@ -2,19 +2,17 @@
 
 from __future__ import annotations
 
-import re
-
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from searoom.sources.csv_archive import HEADER_NAMES, PART_SUFFIX, Headers, read_fields, read_headers, typed_value
+from searoom.sources.csv_archive import HEADER_NAMES, Headers, file_path_of, read_fields, read_headers, typed_value
 from searoom.sources.folders import Folder
 
 
 def _header_coverage(spark: SparkSession, headers: Headers) -> DataFrame:
     """For each file and report column, whether the file's header has a source for it."""
-    by_file = {re.sub(PART_SUFFIX, "", name): header for name, header in headers.items()}
+    by_file = {file_path_of(name): header for name, header in headers.items()}
     rows = [
         {"file_path": path, "field_name": column, "in_header": any(name in header for name in spellings)}
         for path, header in by_file.items()
@@ -28,19 +26,17 @@ def quality_report(spark: SparkSession, archive_dir: str) -> DataFrame:
     """Per file and report column: whether the header has it, and in how many lines it is missing or unreadable."""
     folder = Folder(spark, archive_dir)
     headers = read_headers(folder)
-    tallies = [
-        F.struct(
-            F.lit(column).alias("field_name"),
-            F.count("*").alias("n_lines"),
-            (F.count("*") - F.count(column)).alias("n_missing"),
-            (F.count(column) - F.count(typed_value(column))).alias("n_unparsable"),
-        )
+    flags = {f"{column}_is_typed": F.isnotnull(typed_value(column)) for column in HEADER_NAMES}
+    tallies = ", ".join(
+        f"""struct('{column}' AS field_name, count(*) AS n_lines, count(*) - count({column}) AS n_missing,
+                   count({column}) - count_if({column}_is_typed) AS n_unparsable)"""
         for column in HEADER_NAMES
-    ]
+    )
     counts = (
         read_fields(spark, folder, headers)
+        .withColumns(flags)
         .groupBy("file_path")
-        .agg(F.array(*tallies).alias("tallies"))
+        .agg(F.expr(f"array({tallies}) AS tallies"))
         .select("file_path", F.inline("tallies"))
     )
     return _header_coverage(spark, headers).join(counts, ["file_path", "field_name"], "left").fillna(0)

@@ -10,6 +10,7 @@ from searoom.operators.encounters import ENCOUNTER_COLUMNS
 from searoom.operators.support import event_summary
 from searoom.operators.trajectories import TRAJECTORY_COLUMNS
 from searoom.sources.folders import Folder
+from searoom.workspace import materialize, measure
 
 log = logging.getLogger(__name__)
 
@@ -42,20 +43,20 @@ def write_csv(rows: DataFrame, output_dir: str, name: str) -> None:
 
 def write_candidates(candidates: DataFrame, output_dir: str) -> None:
     """Write the ranked candidates, best first, to a single file."""
-    in_order = candidates.repartition(1).sortWithinPartitions("candidate_id")
+    in_order = materialize(candidates).coalesce(1).sortWithinPartitions("candidate_id")
     write_csv(in_order.select(*ENCOUNTER_COLUMNS), output_dir, CANDIDATES)
 
 
 class EventExports:
-    """The outputs that describe the selected event, given as a stored frame of one row or none.
+    """The outputs that describe the selected event, given as a frame of one row or none.
 
     Without an event no output is created, and one that an earlier run left is overwritten with an empty one.
     """
 
     def __init__(self, event: DataFrame, output_dir: str) -> None:
-        self._event = event
+        self._event = materialize(event)
         self._output = Folder(event.sparkSession, output_dir)
-        self.found = not event.isEmpty()
+        self.found = measure(self._event, "rows") > 0
         if not self.found:
             log.warning("no candidate has enough track support, so no event is selected")
 
@@ -69,10 +70,11 @@ class EventExports:
 
     def write_trajectory(self, trajectory: DataFrame) -> None:
         """Write both vessels' tracks to a single file. They hold at most two points per second of the window."""
-        if self.found and trajectory.isEmpty():
+        trajectory = materialize(trajectory)
+        if self.found and not measure(trajectory, "rows"):
             raise EmptyTrajectoryError("the selected event has no track points around it")
         if self._is_due(EVENT_TRAJECTORY):
-            in_order = trajectory.select(*TRAJECTORY_COLUMNS).repartition(1).sortWithinPartitions("mmsi", "ts")
+            in_order = trajectory.select(*TRAJECTORY_COLUMNS).coalesce(1).sortWithinPartitions("mmsi", "ts")
             write_csv(in_order, self._output.path, EVENT_TRAJECTORY)
 
     def write_chart(self, chart: DataFrame) -> None:

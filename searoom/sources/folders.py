@@ -28,6 +28,10 @@ class Folder:
     def __truediv__(self, name: str) -> str:
         return f"{self.path}/{name}"
 
+    def uri(self, name: str) -> str:
+        """A file's address as Spark's ``_metadata.file_path`` spells it."""
+        return self._new_path(self / name).toUri().toString()
+
     def exists(self, name: str = "") -> bool:
         return self._file_system.exists(self._new_path(self / name))
 

@@ -11,7 +11,7 @@ from searoom.operators.joins import lookup_join
 from searoom.sources.folders import Folder
 from searoom.workspace import materialize, new_folder
 
-LINES_PER_PART = 2_000_000
+LINES_PER_PART = 500_000
 
 
 class PackedArchive:
@@ -41,7 +41,7 @@ class PackedArchive:
     def _write(self, files: DataFrame, lines: DataFrame) -> None:
         headers = files.selectExpr("file_id", "explode(sequence(0, n_parts - 1)) AS part", "header_line AS line_text")
         share = "(double(line_id) - first_id) / (double(last_id) - first_id + 1)"
-        body = lookup_join(lines, files.select("file_id", "n_parts", "first_id", "last_id"), ["file_id"]).selectExpr(
+        body = lookup_join(lines, files, ["file_id"]).selectExpr(
             "file_id", f"least(floor({share} * n_parts), n_parts - 1) AS part", "line_text", "line_id"
         )
         (

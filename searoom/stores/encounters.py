@@ -2,86 +2,95 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import math
+import operator
+from collections.abc import Sequence
+from datetime import date, datetime, timedelta
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from searoom.config import STANDARD, Search
-from searoom.operators.cleaning import moving_points, track_diagnostics, with_verdicts
+from searoom.config import STANDARD, Period, Search, utc
+from searoom.functions.clock import DAY_S, HOUR_S, during, utc_day
+from searoom.operators.cleaning import moving_points
 from searoom.operators.encounters import (
     ENCOUNTER_COLUMNS,
     ENCOUNTER_DETAILS,
     ENCOUNTER_KEY,
     ENCOUNTER_SCHEMA,
-    SIDES,
     encounter_pairs,
-    encounters_between,
 )
-from searoom.operators.positions import POSITION_KEY, area_points, narrowed, valid_positions
+from searoom.operators.positions import POSITION_KEY, narrowed, search_positions
 from searoom.stores.table import PartitionedTable, by_day
 from searoom.workspace import materialize
 
-_POINT_COLUMNS = (*POSITION_KEY, *ENCOUNTER_DETAILS)
-
 
 def _packed(pairs: DataFrame, name: str) -> DataFrame:
     return pairs.select(*ENCOUNTER_KEY, F.struct(*ENCOUNTER_COLUMNS).alias(name))
 
 
+def _around(days: Sequence[date], before_s: int, after_s: int) -> Column:
+    """Whether ``ts`` lies in or near one of ``days``, as a few plain ranges that reach the scan."""
+    spans: list[list[datetime]] = []
+    for day in sorted(days):
+        midnight = utc(day.year, day.month, day.day)
+        start, end = midnight - timedelta(seconds=before_s), midnight + timedelta(days=1, seconds=after_s)
+        if spans and start <= spans[-1][1]:
+            spans[-1][1] = end
+        else:
+            spans.append([start, end])
+    return reduce(operator.or_, (during(Period(*span)) for span in spans), F.lit(False))
+
+
 class EncounterStore:
     """All encounters of a search, partitioned by the UTC day of the event."""
 
     def __init__(self, spark: SparkSession, path: str, search: Search = STANDARD) -> None:
         self._table = PartitionedTable(spark, path, ENCOUNTER_SCHEMA, by_day("event_timestamp"))
         self._search = search
+        # After this long, any step within the area is plausible and none counts as movement. An older predecessor
+        # has the same effect on a point as none at all.
+        crossing_s = 2 * search.area.radius_nm / search.cleaning.max_implied_knots * HOUR_S
+        self._memory_s = max(search.cleaning.max_gap_s, math.ceil(crossing_s)) + 1
 
     def read(self) -> DataFrame:
         return self._table.read()
 
-    def _positions(self, reports: DataFrame) -> DataFrame:
-        return area_points(valid_positions(narrowed(reports, *ENCOUNTER_DETAILS), self._search.period), self._search.area)
+    def _encounters(self, reports: DataFrame) -> DataFrame:
+        positions = search_positions(narrowed(reports, *ENCOUNTER_DETAILS), self._search)
+        points = moving_points(positions, self._search.cleaning).select(*POSITION_KEY, *ENCOUNTER_DETAILS)
+        return encounter_pairs(points, self._search.thresholds)
 
     def fill(self, reports: DataFrame) -> None:
-        """Write the encounters among ``reports`` to a store that is still empty."""
-        points = moving_points(self._positions(reports), self._search.cleaning).select(*_POINT_COLUMNS)
-        self._table.replace(encounter_pairs(points, self._search.thresholds))
+        """Make the encounters among ``reports`` the whole content of the store."""
+        self._table.overwrite(self._encounters(reports))
 
     def changes(self, reports: DataFrame, delayed: DataFrame) -> DataFrame:
         """How the stored encounters differ from those of ``reports``, of which only ``delayed`` are new to the store.
 
-        Returns the encounter's key, its ``change_kind``, and the structs ``before`` and ``after``. A delayed report
-        can alter its vessel's point in its own second and in the next second with a report. Only the points of those
-        seconds are paired again, and only their stored encounters are compared.
+        Returns the encounter's key, its ``change_kind``, and the structs ``before`` and ``after``. Only the days on
+        which a delayed report can have an effect are read, searched again and compared.
         """
-        verdicts = with_verdicts(track_diagnostics(self._positions(reports)), self._search.cleaning)
-        verdicts = materialize(verdicts.select(*_POINT_COLUMNS, "next_ts", "kept"))
-        touched = materialize(
-            verdicts.join(self._positions(delayed).select("mmsi", "ts").distinct(), ["mmsi", "ts"], "left_semi")
-            .select("mmsi", F.explode(F.array("ts", "next_ts")).alias("ts"))
-            .dropna()
-            .distinct()
-        )
-        points = verdicts.where("kept").select(*_POINT_COLUMNS)
-        renewed = materialize(points.join(touched, ["mmsi", "ts"], "left_semi"))
-        thresholds = self._search.thresholds
-        after = encounters_between(points, renewed, thresholds).unionByName(
-            encounters_between(renewed, points.join(touched, ["mmsi", "ts"], "left_anti"), thresholds)
+        tolerance_s = self._search.thresholds.tolerance_s
+        first_day, last_day = (f"floor((unix_seconds(ts) + {s}) / {DAY_S})" for s in (-tolerance_s, self._memory_s))
+        days = self._table.partitions_of(
+            search_positions(delayed, self._search)
+            .selectExpr(f"explode(sequence({first_day}, {last_day})) AS day")
+            .selectExpr(f"timestamp_seconds(day * {DAY_S}) AS event_timestamp")
         )
-
-        before = self.read()
-        for side in SIDES:
-            point = [f"mmsi_{side}", f"ts_{side}"]
-            before = before.join(touched.toDF(*point).withColumn(f"touched_{side}", F.lit(True)), point, "left")
-        before = before.where("touched_a OR touched_b")
+        found = self._encounters(reports.where(_around(days, self._memory_s, tolerance_s)))
+        before = _packed(self._table.read(days), "before")
+        after = _packed(found.where(utc_day("event_timestamp").isin(days)), "after")
 
         kind = "CASE WHEN before IS NULL THEN 'added' WHEN after IS NULL THEN 'removed' ELSE 'changed' END"
-        compared = _packed(before, "before").join(_packed(after, "after"), list(ENCOUNTER_KEY), "full")
-        return materialize(compared.where("NOT before <=> after").withColumn("change_kind", F.expr(kind)))
+        differing = before.join(after, list(ENCOUNTER_KEY), "full").where("NOT before <=> after")
+        return materialize(differing.withColumn("change_kind", F.expr(kind)))
 
     def apply(self, changes: DataFrame) -> None:
         """Carry out the result of :meth:`changes` on the days that it concerns. Doing so twice does no harm."""
         days = self._table.partitions_of(changes.select(F.least("ts_a", "ts_b").alias("event_timestamp")))
-        if not days:
-            return
-        unchanged = self._table.read(days).join(changes, list(ENCOUNTER_KEY), "left_anti")
-        rows = materialize(unchanged.unionByName(changes.where("after IS NOT NULL").select("after.*")))
-        self._table.replace(rows, emptied=sorted(set(days) - set(self._table.partitions_of(rows))))
+        if days:
+            unchanged = self._table.read(days).join(changes, list(ENCOUNTER_KEY), "left_anti")
+            rows = materialize(unchanged.unionByName(changes.where("after IS NOT NULL").select("after.*")))
+            self._table.replace(rows, emptied=sorted(set(days) - set(self._table.partitions_of(rows))))

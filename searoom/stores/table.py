@@ -57,10 +57,17 @@ class PartitionedTable:
         rows = read_parquet(self._spark, self._folder.path, self._schema)
         return (rows if partitions is None else rows.where(F.col(self._column).isin(partitions))).drop(self._column)
 
+    def _write(self, rows: DataFrame, mode: str) -> None:
+        writer = self._partitioned(rows).hint("rebalance", self._column).write.option("partitionOverwriteMode", "static")
+        writer.parquet(self._folder.path, mode, self._column)
+
     def append(self, rows: DataFrame) -> None:
         self._publish()
-        rows = self._partitioned(rows).hint("rebalance", self._column)
-        rows.write.mode("append").partitionBy(self._column).parquet(self._folder.path)
+        self._write(rows, "append")
+
+    def overwrite(self, rows: DataFrame) -> None:
+        """Start the table afresh with ``rows``, which must not derive from it."""
+        self._write(rows, "overwrite")
 
     def replace(self, rows: DataFrame, emptied: Sequence = ()) -> None:
         """Make ``rows`` the whole content of the partitions they fall in. They may derive from the table itself.

@@ -95,7 +95,7 @@ class ArchiveIngest(FolderIngest):
             .otherwise("bad_position")
         )
         lines = (
-            parse_fields(read_fields(self.spark, self.archive, headers, keep_lines=True))
+            parse_fields(read_fields(self.spark, self.archive, headers))
             .withColumns({"outcome": outcome, "line_text": F.when(outcome != "loaded", F.col("line_text"))})
             .persist()
         )

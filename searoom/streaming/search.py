@@ -21,7 +21,7 @@ from pyspark.sql.types import StructType
 from searoom.functions.ordering import nulls_last
 from searoom.operators import episodes
 from searoom.operators.cleaning import JUDGED_COLUMNS, STEP_COLUMNS, keep_moving, with_steps
-from searoom.operators.encounters import RANKING_TIES, encounters_between, ranked_encounters
+from searoom.operators.encounters import RANKING_TIES, encounter_pairs, ranked_encounters
 from searoom.operators.positions import POINT, POSITION_KEY, narrowed, tie_columns
 from searoom.operators.ranking import first_per_group
 from searoom.operators.support import candidate_support
@@ -107,7 +107,7 @@ class SlicedJob(FeedJob):
 
     def new_encounters(self, recent: DataFrame, now: Slice) -> DataFrame:
         """The encounters whose later point belongs to this slice."""
-        pairs = encounters_between(recent, recent, self.search.thresholds)
+        pairs = encounter_pairs(recent, self.search.thresholds)
         return pairs.where(F.unix_seconds(F.greatest("ts_a", "ts_b")) > now.since)
 
     def append(self, rows: DataFrame, now: Slice) -> None:

@@ -5,11 +5,14 @@ from __future__ import annotations
 import tempfile
 import uuid
 from pathlib import Path
-from weakref import WeakSet
+from typing import Any
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, DataType, StringType, StructType
 
-_materialized: WeakSet[DataFrame] = WeakSet()
+_measures: WeakKeyDictionary[DataFrame, dict[str, Any]] = WeakKeyDictionary()
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -31,13 +34,43 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex[:12]}"
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def _size_sql(value: str, kind: DataType) -> str:
+    """A SQL expression for the bytes that a value takes in a row."""
+    if isinstance(kind, StringType):
+        return f"16 + coalesce(octet_length({value}), 0)"
+    if isinstance(kind, StructType):
+        return " + ".join(["16", *(_size_sql(f"{value}.`{field.name}`", field.dataType) for field in kind)])
+    if isinstance(kind, ArrayType):
+        return f"coalesce(aggregate({value}, 24L, (bytes, item) -> bytes + {_size_sql('item', kind.elementType)}), 8)"
+    return "8"
+
+
+def materialize(rows: DataFrame, **aggregates: str) -> DataFrame:
     """Compute ``rows`` now and cut their lineage, for a result that is read more than once.
 
-    A frame that this function has returned is passed through as it is.
+    The rows are measured while they are written, so :func:`measure` needs no job of its own. ``aggregates`` are
+    further numbers to take on the way, in SQL. A frame that is already stored is passed through as it is.
     """
-    if rows not in _materialized:
-        shared_folder(rows.sparkSession)
-        rows = rows.checkpoint()
-        _materialized.add(rows)
-    return rows
+    if rows in _measures and not aggregates:
+        return rows
+    shared_folder(rows.sparkSession)
+    row_size = " + ".join(["16", *(_size_sql(f"`{field.name}`", field.dataType) for field in rows.schema)])
+    aggregates |= {"rows": "count(*)", "bytes": f"coalesce(sum({row_size}), 0)"}
+    observed = rows.observe("measures", *(F.expr(f"{sql} AS `{name}`") for name, sql in aggregates.items()))
+    stored = observed.checkpoint()
+    # An Observation would wait for the listener bus, which may drop events on a busy cluster.
+    values = observed._jdf.queryExecution().observedMetrics().apply("measures")
+    _measures[stored] = {name: values.get(place) for place, name in enumerate(aggregates)}
+    return stored
+
+
+def measure(stored: DataFrame, name: str) -> Any:
+    """The ``rows``, the uncompressed ``bytes`` or another aggregate of a frame that :func:`materialize` returned."""
+    return _measures[stored][name]
+
+
+def renamed(stored: DataFrame, *names: str) -> DataFrame:
+    """A stored frame under other column names. It still counts as stored, and keeps its measures."""
+    view = stored.toDF(*names)
+    _measures[view] = _measures[stored]
+    return view
