@@ -19,7 +19,8 @@ DECIMAL_NUMBER = r"^\s*([+-]?(\d+\.?\d*|\.\d+)|NaN)\s*$"
 def parse_time(text: Column) -> Column:
     """A timestamp; in UTC unless the text gives an offset."""
     in_utc = F.concat(text, F.lit("Z"))
-    to_the_minute = F.concat(F.left(text, F.lit(16)), F.lit(":00"), F.regexp_extract(in_utc, f"^.{{16}}{ISO_OFFSET}", 1))
+    offset = F.regexp_extract(in_utc, f"^.{{16}}{ISO_OFFSET}", 1)
+    to_the_minute = F.concat(F.left(text, F.lit(16)), F.lit(":00"), offset)
     return (
         F.when(text.rlike(f"^{DAY_FIRST}$"), F.try_to_timestamp(in_utc, F.lit(DAY_FIRST_FORMAT + "X")))
         .when(text.rlike(f"^{ISO_DATE}{ISO_TIME}$"), in_utc.try_cast("timestamp"))

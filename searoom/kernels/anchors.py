@@ -100,7 +100,7 @@ def true_anchors(rows: Columns, opens: np.ndarray) -> Columns:
 
 
 def verdicts(max_knots: float, max_gap_s: int, rows: Columns, opens: np.ndarray) -> Columns:
-    """Judge the points of blocks whose first row is their true anchor or, in a vessel's first block, its first point."""
+    """Judge the points of blocks that begin with their true anchor, or with their vessel's very first point."""
     _, accepted = _Chains(max_knots, max_gap_s, rows, opens).follow(np.flatnonzero(opens))
     anchor = np.roll(latest_flagged(accepted), 1)
     judged = {

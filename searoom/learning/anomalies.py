@@ -30,7 +30,8 @@ def _observations(segmented: DataFrame, area: Area, rules: Cleaning, cell_km: fl
     knots = F.expr(f"hypot(velocity.east, velocity.north) / {KNOT_IN_METRES_PER_SECOND}D")
     sector = F.expr(f"pmod(floor(atan2(velocity.east, velocity.north) / (2 * pi()) * {BINS} + 0.5), {BINS})")
     cell = plane_cell(area, cell_km)
-    bins = {"speed": F.least(F.floor(knots / BAND_KNOTS), F.lit(BINS - 1)), "course": F.when(knots >= BAND_KNOTS, sector)}
+    band = F.least(F.floor(knots / BAND_KNOTS), F.lit(BINS - 1))
+    bins = {"speed": band, "course": F.when(knots >= BAND_KNOTS, sector)}
     return (
         segmented.withColumn("velocity", F.coalesce(motion.reported_velocity(rules), motion.step_velocity("prev.", "")))
         .where("velocity IS NOT NULL")
@@ -55,12 +56,16 @@ def anomalous_tracks(
     votes = seen.groupBy("mmsi", *place, "bin").agg(F.sum("n").alias("n"))
     votes = votes.withColumn("vote", F.col("n") / F.sum("n").over(Window.partitionBy("mmsi", *place))).drop("n")
     votes = materialize(with_vessel_types(votes, directory))
-    totals = {"of_type": ["vessel_type"], "in_bin": ["bin"], "of_all": []}
+    totals = {
+        "of_type": Window.partitionBy(*place, "vessel_type"),
+        "in_bin": Window.partitionBy(*place, "bin"),
+        "of_all": Window.partitionBy(*place),
+    }
     normal = materialize(
         votes.groupBy(*place, "vessel_type", "bin")
         .agg(F.sum("vote").alias("of_type_in_bin"))
         .repartition(*place)
-        .withColumns({name: F.sum("of_type_in_bin").over(Window.partitionBy(*place, *by)) for name, by in totals.items()})
+        .withColumns({name: F.sum("of_type_in_bin").over(among) for name, among in totals.items()})
     )
     among_all = f"(in_bin - vote + {EVEN_VOTES / BINS}D) / (of_all - 1 + {EVEN_VOTES})"
     among_type = f"(of_type_in_bin - vote + {CELL_VOTES} * {among_all}) / (of_type - 1 + {CELL_VOTES})"

@@ -14,10 +14,11 @@ import math
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from searoom.config import Search
+from searoom.config import Cleaning, Search
 from searoom.functions import motion
 from searoom.functions.clock import MINUTE_S, seconds_between, time_slot
 from searoom.functions.geo import KNOT_IN_METRES_PER_SECOND
+from searoom.functions.projection import with_columns_once
 from searoom.operators.grid import within_metres
 from searoom.operators.positions import POINT
 from searoom.operators.range_joins import globe_axes, overlap_join
@@ -33,6 +34,8 @@ TRIAL_S = 1200
 DEFAULT_WANDER = 0.02
 
 _WAYS = ("east", "north")
+# The logistic curve of this steepness stays within 0.01 of the normal distribution function.
+_LOGISTIC_SCALE = 1.702
 
 
 def learn_wander(fixes: DataFrame) -> float:
@@ -44,15 +47,20 @@ def learn_wander(fixes: DataFrame) -> float:
     trials = (
         fixes.groupBy("mmsi", time_slot("ts", TRIAL_S))
         .agg(F.min(end).alias("first"), F.max(end).alias("last"))
-        .withColumns({"seconds": seconds_between("first.ts", "last.ts"), "made": motion.step_velocity("first.", "last.")})
+        .withColumn("seconds", seconds_between("first.ts", "last.ts"))
         .where(F.col("seconds") >= TRIAL_S / 2)
+        .withColumn("made", motion.step_velocity("first.", "last."))
     )
-    (quartile,) = trials.agg(F.percentile_approx(motion.difference("made", "first.velocity") / F.sqrt("seconds"), 0.75)).first()
-    return float(f"{max(quartile / math.sqrt(-2 * math.log(0.25)), 0.001):.2g}") if quartile is not None else DEFAULT_WANDER
+    scaled_error = motion.difference("made", "first.velocity") / F.sqrt("seconds")
+    (quartile,) = trials.agg(F.percentile_approx(scaled_error, 0.75)).first()
+    if quartile is None:
+        return DEFAULT_WANDER
+    # Two digits are plenty, and keep the result from depending on how the approximate quartile was merged.
+    return float(f"{max(quartile / math.sqrt(-2 * math.log(0.25)), 0.001):.2g}")
 
 
 def _expected_paths(fixes: DataFrame, search: Search, wander: float, max_error_m: float) -> DataFrame:
-    """A dark vessel's expected position, velocity and ``error_m`` at each whole minute at which the error is bearable."""
+    """A dark vessel's expected position, velocity and ``error_m`` at each whole minute with a bearable error."""
     period_end = F.unix_seconds(F.lit(search.period.end))
     gaps = (
         fixes.withColumns({"t0": F.unix_seconds("ts"), "t1": F.coalesce(F.unix_seconds("next.ts"), period_end)})
@@ -70,72 +78,85 @@ def _expected_paths(fixes: DataFrame, search: Search, wander: float, max_error_m
         + coalesce(way.{0} * u * u * (3 - 2 * u) - next_velocity.{0} * t * u * (1 - u), 0)"""
     velocity = """velocity.{0} * (1 - u) * (1 - 3 * u)
         + coalesce(way.{0} * 6 * u * (1 - u) / (t1 - t0) - next_velocity.{0} * u * (2 - 3 * u), 0) AS {0}"""
-    latitude, longitude = motion.displaced(*(F.expr(offset.format(way)) for way in _WAYS))
-    return (
+    moments = (
         gaps.selectExpr("*", "explode(array_union({}, {})) AS minute".format(*minutes))
         .selectExpr("*", f"minute * {MINUTE_S} - t0 AS t")
+        .where("t > 0 AND t < t1 - t0")
         .selectExpr("*", "if(next IS NULL, 0, t / (t1 - t0)) AS u")
-        .withColumn("error_m", F.expr(f"hypot({FIX_ERROR_M}, {wander} * pow(t * (1 - u), 1.5))"))
-        .where(f"t > 0 AND t < t1 - t0 AND error_m <= {max_error_m}")
-        .select(
-            F.col("mmsi").alias("dark_mmsi"),
-            F.col("ts").alias("gap_start"),
-            F.col("next.ts").alias("gap_end"),
-            "minute",
-            "error_m",
-            F.struct(latitude.alias("latitude"), longitude.alias("longitude")).alias("dark"),
-            F.struct(*(F.expr(velocity.format(way)) for way in _WAYS)).alias("dark_velocity"),
+    )
+    expected = {
+        **{way: F.expr(offset.format(way)) for way in _WAYS},
+        "dark_velocity": F.struct(*(F.expr(velocity.format(way)) for way in _WAYS)),
+        "error_m": F.expr(f"hypot({FIX_ERROR_M}, {wander} * pow(t * (1 - u), 1.5))"),
+    }
+    latitude, longitude = motion.displaced(F.col("east"), F.col("north"))
+    return materialize(
+        with_columns_once(moments, expected)
+        .where(F.col("error_m") <= max_error_m)
+        .withColumn("dark", F.struct(latitude.alias("latitude"), longitude.alias("longitude")))
+        .selectExpr(
+            "mmsi AS dark_mmsi", "ts AS gap_start", "next.ts AS gap_end", "minute", "error_m", "dark", "dark_velocity"
         )
     )
 
 
 def _chance_within(radius_m: float, expected_m: Column, error_m: Column) -> Column:
     """The chance that a normally distributed passing distance is below ``radius_m``, by the logistic approximation."""
-    return (F.tanh(0.851 * (expected_m + radius_m) / error_m) - F.tanh(0.851 * (expected_m - radius_m) / error_m)) / 2
+    far, near = (F.tanh(_LOGISTIC_SCALE / 2 * (expected_m + edge) / error_m) for edge in (radius_m, -radius_m))
+    return (far - near) / 2
 
 
-def dark_encounters(fixes: DataFrame, search: Search, min_likelihood: float = MIN_LIKELIHOOD) -> DataFrame:
-    """Per silence and other vessel: the ``likelihood`` that they passed within the encounter radius, when and where."""
-    rules, radius_m = search.cleaning, search.thresholds.radius_m
+def _with_velocities(fixes: DataFrame, rules: Cleaning) -> DataFrame:
+    """Each fix with the ``next`` one and the velocity at both: as reported, else as sailed, else none."""
 
     def known_velocity(point: str, *steps: tuple[str, str]) -> Column:
         sailed = (F.when(continues(*step, rules), motion.step_velocity(*step)) for step in steps)
         return F.coalesce(f"{point}reported", *sailed, motion.standstill())
 
     reporting = fixes.select("mmsi", *POINT, motion.reported_velocity(rules).alias("reported"))
-    fixes = materialize(
-        Timeline()
-        .with_neighbours(reporting, [*POINT, "reported"], reach=2)
-        .select(
-            "mmsi",
-            *POINT,
-            "next",
-            known_velocity("", ("prev.", ""), ("", "next.")).alias("velocity"),
-            known_velocity("next.", ("next.", "next2.")).alias("next_velocity"),
-        )
-    )
-    # With a greater error than this, not even a vessel right on the expected path reaches the least likelihood.
-    max_error_m = 0.851 * radius_m / min_likelihood
-    paths = _expected_paths(fixes, search, learn_wander(fixes), max_error_m)
+    fixes = Timeline().with_neighbours(reporting, [*POINT, "reported"], reach=2)
+    fixes = with_columns_once(fixes, {"velocity": known_velocity("", ("prev.", ""), ("", "next."))})
+    fixes = with_columns_once(fixes, {"next_velocity": known_velocity("next.", ("next.", "next2."))})
+    return fixes.select("mmsi", *POINT, F.col("next").dropFields("reported").alias("next"), "velocity", "next_velocity")
+
 
+def _sightings_near(paths: DataFrame, fixes: DataFrame, reach_m: Column, cell_m: float) -> DataFrame:
+    """Each expected position with the other vessels within ``reach_m``, by their first fix around that minute."""
     nearest_minute = F.expr(f"floor(unix_seconds(ts) / {MINUTE_S} + 0.5D)")
     sightings = fixes.select("mmsi", *POINT, "velocity", nearest_minute.alias("minute"))
     sightings = materialize(first_per_group(sightings, ["mmsi", "minute"], ["ts"]))
-    closing_m = 2 * rules.max_implied_knots * KNOT_IN_METRES_PER_SECOND * MINUTE_S
-    reach_m = F.col("error_m") * (-math.log(min_likelihood) / 1.702) + radius_m + closing_m
     heard, dark = ("latitude", "longitude"), ("dark.latitude", "dark.longitude")
-    axes = globe_axes(heard, dark, reach_m, cell_m=4 * (max_error_m + closing_m))
-    near = overlap_join(sightings, paths, axes, F.expr("mmsi != dark_mmsi") & within_metres(heard, dark, reach_m), ["minute"])
+    near = F.expr("mmsi != dark_mmsi") & within_metres(heard, dark, reach_m)
+    return overlap_join(sightings, paths, globe_axes(heard, dark, reach_m, cell_m), near, ["minute"])
 
+
+def _with_closest_pass(near: DataFrame) -> DataFrame:
+    """Add ``wait_s`` and ``expected_distance_m``: when, up to a minute either way, they are closest, and how close."""
     lead_s = f"(minute * {MINUTE_S} - unix_seconds(ts))"
-    passes = (
-        near.withColumn("apart", motion.offset_m("dark.", ""))
-        .withColumns({way: F.expr(f"apart.{way} + velocity.{way} * {lead_s}") for way in _WAYS})
-        .withColumns({f"d_{way}": F.expr(f"velocity.{way} - dark_velocity.{way}") for way in _WAYS})
-        .withColumn("wait_s", F.expr("-(east * d_east + north * d_north) / (d_east * d_east + d_north * d_north + 1e-9)"))
-        .withColumn("wait_s", F.expr(f"greatest(-{MINUTE_S}, least({MINUTE_S}, wait_s))"))
+    relative = {way: F.expr(f"apart.{way} + velocity.{way} * {lead_s}") for way in _WAYS}
+    relative |= {f"d_{way}": F.expr(f"velocity.{way} - dark_velocity.{way}") for way in _WAYS}
+    wait_s = "-(east * d_east + north * d_north) / (d_east * d_east + d_north * d_north + 1e-9)"
+    return (
+        with_columns_once(near.withColumn("apart", motion.offset_m("dark.", "")), relative)
+        .withColumn("wait_s", F.expr(f"greatest(-{MINUTE_S}, least({MINUTE_S}, {wait_s}))"))
         .withColumn("expected_distance_m", F.expr("hypot(east + d_east * wait_s, north + d_north * wait_s)"))
-        .withColumn("likelihood", _chance_within(radius_m, F.col("expected_distance_m"), F.col("error_m")))
+    )
+
+
+def dark_encounters(fixes: DataFrame, search: Search, min_likelihood: float = MIN_LIKELIHOOD) -> DataFrame:
+    """Per silence and other vessel: the ``likelihood`` that they passed within the encounter radius, when and where."""
+    rules, radius_m = search.cleaning, search.thresholds.radius_m
+    fixes = materialize(_with_velocities(fixes, rules))
+    # With a greater error than this, not even a vessel right on the expected path reaches the least likelihood.
+    max_error_m = _LOGISTIC_SCALE / 2 * radius_m / min_likelihood
+    paths = _expected_paths(fixes, search, learn_wander(fixes), max_error_m)
+
+    closing_m = 2 * rules.max_implied_knots * KNOT_IN_METRES_PER_SECOND * MINUTE_S
+    reach_m = F.col("error_m") * (-math.log(min_likelihood) / _LOGISTIC_SCALE) + radius_m + closing_m
+    passes = _with_closest_pass(_sightings_near(paths, fixes, reach_m, cell_m=4 * (max_error_m + closing_m)))
+    likelihood = _chance_within(radius_m, F.col("expected_distance_m"), F.col("error_m"))
+    likely = (
+        with_columns_once(passes, {"likelihood": likelihood})
         .where(F.col("likelihood") >= min_likelihood)
         .selectExpr(
             "dark_mmsi",
@@ -150,4 +171,5 @@ def dark_encounters(fixes: DataFrame, search: Search, min_likelihood: float = MI
             "likelihood",
         )
     )
-    return first_per_group(passes, ["dark_mmsi", "gap_start", "other_mmsi"], [F.desc("likelihood"), "likely_ts", "error_m"])
+    likeliest_first = [F.desc("likelihood"), "likely_ts", "error_m"]
+    return first_per_group(likely, ["dark_mmsi", "gap_start", "other_mmsi"], likeliest_first)

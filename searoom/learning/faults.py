@@ -10,8 +10,10 @@ from pyspark.sql import functions as F
 from searoom.config import Cleaning
 from searoom.functions import motion
 from searoom.functions.clock import seconds_between
+from searoom.functions.projection import with_columns_once
 from searoom.learning.forests import Forest
 from searoom.operators.cleaning import position_timeline
+from searoom.operators.joins import lookup_join
 from searoom.operators.positions import POINT, POSITION_KEY
 from searoom.workspace import materialize
 
@@ -34,52 +36,49 @@ def _relative_to_point(neighbour: str) -> Column:
     )
 
 
-def _unexplained_m(neighbour: str) -> str:
-    """How far the neighbour is from where the reported velocity puts it."""
-    misses = (f"{neighbour}.offset.{way} - {neighbour}.velocity.{way} * {neighbour}.seconds" for way in ("east", "north"))
-    return "hypot({}, {})".format(*misses)
+def _length(component: str) -> str:
+    """The length of a vector, given the formula of its components with ``{way}`` for east or north."""
+    return f"hypot({component.format(way='east')}, {component.format(way='north')})"
 
 
-def _off_line_m(before: str, after: str) -> str:
-    """How far the point is from the position interpolated between two neighbours."""
-    misses = (
-        f"{before}.offset.{way} * {after}.seconds - {after}.offset.{way} * {before}.seconds" for way in ("east", "north")
-    )
-    return "try_divide(hypot({}, {}), ".format(*misses) + f"{after}.seconds - {before}.seconds)"
+def _misfits() -> dict[str, str]:
+    """Measures of how badly a point fits between the neighbours ``before`` and ``after``."""
+    sides = ("before", "after")
+    unexplained = ", ".join(_length(f"{s}.offset.{{way}} - {s}.velocity.{{way}} * {s}.seconds") for s in sides)
+    speeds = ", ".join(_length(f"{s}.offset.{{way}}") + f" / (abs({s}.seconds) + 0.5D)" for s in sides)
+    off_line = _length("before.offset.{way} * after.seconds - after.offset.{way} * before.seconds")
+    return {
+        "least_unexplained": f"least({unexplained})",
+        "most_unexplained": f"greatest({unexplained})",
+        "least_speed": f"least({speeds})",
+        "off_line": f"try_divide({off_line}, after.seconds - before.seconds)",
+    }
 
 
-def fault_features(points: DataFrame, rules: Cleaning) -> DataFrame:
-    """The key of each distinct point, and measures of how badly it fits between the points around it."""
-    neighbours = [name for pair in _NEIGHBOURS for name in pair]
-    features = {
-        "reported_speed": "hypot(velocity.east, velocity.north)",
-        "seconds_to_nearest": "least(-prev.seconds, next.seconds)",
-        "seconds_to_farthest": "greatest(-prev.seconds, next.seconds)",
+def _with_features(neighboured: DataFrame) -> tuple[DataFrame, list[str]]:
+    """Add the features of points that have their ``_NEIGHBOURS``. Also returns the features' names."""
+    own = {
+        "reported_speed": motion.length("velocity"),
+        "seconds_to_nearest": F.least(seconds_between("prev.ts", "ts"), seconds_between("ts", "next.ts")),
+        "seconds_to_farthest": F.greatest(seconds_between("prev.ts", "ts"), seconds_between("ts", "next.ts")),
     }
+    described, names = neighboured.withColumns(own), list(own)
     for reach, (before, after) in enumerate(_NEIGHBOURS, start=1):
-        misses = f"{_unexplained_m(before)}, {_unexplained_m(after)}"
-        speeds = ", ".join(f"hypot({n}.offset.east, {n}.offset.north) / (abs({n}.seconds) + 0.5)" for n in (before, after))
-        features |= {
-            f"least_unexplained_{reach}": f"least({misses})",
-            f"most_unexplained_{reach}": f"greatest({misses})",
-            f"least_speed_{reach}": f"least({speeds})",
-            f"off_line_{reach}": _off_line_m(before, after),
-        }
-    points = points.select(*POSITION_KEY, motion.reported_velocity(rules).alias("velocity"))
-    return (
-        position_timeline()
-        .with_neighbours(points, [*POINT, "velocity"], reach=len(_NEIGHBOURS))
-        .withColumns({name: _relative_to_point(name) for name in neighbours})
-        .selectExpr(*POSITION_KEY, *(f"{expression} AS {name}" for name, expression in features.items()))
-    )
+        sides = {"before": _relative_to_point(before), "after": _relative_to_point(after)}
+        misfits = {f"{name}_{reach}": F.expr(misfit) for name, misfit in _misfits().items()}
+        described = with_columns_once(described.withColumns(sides), misfits)
+        names += misfits
+    return described, names
 
 
 def score_faults(points: DataFrame, reviews: DataFrame, rules: Cleaning, split: datetime) -> DataFrame:
     """Learn from the reviewed points before ``split``, and give every later point its verdict and a ``fault_score``."""
-    described = fault_features(points, rules)
-    features = [column for column in described.columns if column not in POSITION_KEY]
-    labelled = materialize(described.join(latest_verdicts(reviews), list(POSITION_KEY), "left"))
     is_early = F.col("ts") < F.lit(split)
-    forest = Forest(labelled.where(is_early), features, "is_faulty")
-    scored = forest.with_probability(labelled.where(~is_early), True, "fault_score")
+    points = points.select(*POSITION_KEY, motion.reported_velocity(rules).alias("velocity"))
+    points = lookup_join(points, latest_verdicts(reviews), POSITION_KEY, how="left")
+    neighboured = position_timeline().with_neighbours(points, [*POINT, "velocity"], reach=len(_NEIGHBOURS))
+    described, features = _with_features(neighboured.where(~is_early | F.isnotnull("is_faulty")))
+    described = materialize(described.select(*POSITION_KEY, "is_faulty", *features))
+    forest = Forest(described.where(is_early), features, "is_faulty")
+    scored = forest.with_probability(described.where(~is_early), True, "fault_score")
     return scored.select(*POSITION_KEY, "is_faulty", "fault_score")

@@ -54,7 +54,8 @@ def velocity_estimates(points: DataFrame, rules: Cleaning) -> DataFrame:
 
     own_block = f"floor(unix_seconds(ts) / {_BLOCK_S})"
     last_block = f"floor((unix_seconds(ts) + {LONGER_S + MAX_STEP_S}) / {_BLOCK_S})"
-    credible = (F.col("step_s") <= MAX_STEP_S) & (motion.length("sailed") <= rules.max_implied_knots * KNOT_IN_METRES_PER_SECOND)
+    top_speed = rules.max_implied_knots * KNOT_IN_METRES_PER_SECOND
+    credible = (F.col("step_s") <= MAX_STEP_S) & (motion.length("sailed") <= top_speed)
     estimated = (
         points.select(*POSITION_KEY, motion.reported_velocity(rules).alias("reported"))
         .selectExpr("*", "unix_seconds(ts) AS second", f"explode(sequence({own_block}, {last_block})) AS block")
@@ -102,7 +103,8 @@ def fit_blend(examples: DataFrame) -> np.ndarray:
     trust = 1 / (motion.difference("blend", "actual") + 0.03)
     weights = np.tile(_PRIOR, (REGIMES, 1))
     for _ in range(FITTING_PASSES):
-        for regime, sums in _with_blend(examples, weights).withColumn("trust", trust).groupBy("regime").agg(products).collect():
+        trusted = _with_blend(examples, weights).withColumn("trust", trust)
+        for regime, sums in trusted.groupBy("regime").agg(products).collect():
             equations = np.reshape(sums, (size, size + 1)) + _PRIOR_WEIGHT * np.c_[np.eye(size), _PRIOR]
             weights[regime] = np.linalg.solve(equations[:, :size], equations[:, size])
     return weights

@@ -37,9 +37,11 @@ class LaneNetwork(NamedTuple):
         table = self.lanes
         details = [column for column in self.waypoints.columns if column != "waypoint"]
         for end in ("from", "to"):
-            table = table.join(self.waypoints.toDF(*(f"{end}_{name}" for name in self.waypoints.columns)), f"{end}_waypoint")
+            at_end = self.waypoints.toDF(*(f"{end}_{name}" for name in self.waypoints.columns))
+            table = table.join(at_end, f"{end}_waypoint")
         length_km = distance_km("from_latitude", "from_longitude", "to_latitude", "to_longitude").alias("length_km")
-        return table.select(*self.lanes.columns, length_km, *(f"{end}_{name}" for end in ("from", "to") for name in details))
+        about_ends = (f"{end}_{name}" for end in ("from", "to") for name in details)
+        return table.select(*self.lanes.columns, length_km, *about_ends)
 
 
 def _cell(area: Area, point: str = "") -> Column:
@@ -67,7 +69,8 @@ def _nearest_centres(cells: DataFrame) -> DataFrame:
         best = uncovered.groupBy("cell").agg(F.max("rank")["cell"].alias("other"))
         centres.append(materialize(best.where("cell = other").select("other")))
         covered = near.join(centres[-1], "other", "left_semi").select("cell")
-        uncovered = materialize(uncovered.join(covered, "cell", "left_anti").join(covered.toDF("other"), "other", "left_anti"))
+        uncovered = uncovered.join(covered, "cell", "left_anti").join(covered.toDF("other"), "other", "left_anti")
+        uncovered = materialize(uncovered)
     reachable = near.join(reduce(DataFrame.union, centres), "other", "left_semi")
     return reachable.groupBy("cell").agg(F.min(F.struct("apart", "other"))["other"].alias("centre"))
 
@@ -106,11 +109,12 @@ def learn_lanes(steps: DataFrame, episodes: DataFrame, area: Area, min_vessels:
         .agg(F.count_distinct("other").alias("n_lanes"))
     )
     met = materialize(episodes.groupBy(_cell(area).alias("cell")).count())
+    mean_position = [F.avg(name).alias(name) for name in ("latitude", "longitude")]
     waypoints = (
         placed.groupBy("waypoint", "mmsi")
-        .agg(F.avg("latitude").alias("latitude"), F.avg("longitude").alias("longitude"))
+        .agg(*mean_position)
         .groupBy("waypoint")
-        .agg(F.avg("latitude").alias("latitude"), F.avg("longitude").alias("longitude"), F.count("*").alias("n_vessels"))
+        .agg(*mean_position, F.count("*").alias("n_vessels"))
         .join(degrees, "waypoint")
         .join(met.join(belongs, "cell").groupBy("waypoint").agg(F.sum("count").alias("n_episodes")), "waypoint", "left")
         .fillna(0, ["n_episodes"])

@@ -32,15 +32,14 @@ def risk_features(episodes: DataFrame, fixes: DataFrame, rules: Cleaning) -> Dat
         "fixes_kept": "n_after / (n_before + 1)",
         "turn": "turn_deg",
     }
-    aftermath = (
-        evidence.encounter_reactions(episodes, fixes, rules)
-        .groupBy(*EPISODE_KEY)
-        .agg(*(F.expr(f"{end}({value}) AS {end}_{name}") for name, value in behaviour.items() for end in ("min", "max")))
-    )
+    extremes = (f"{end}({value}) AS {end}_{name}" for name, value in behaviour.items() for end in ("min", "max"))
+    aftermath = evidence.encounter_reactions(episodes, fixes, rules).groupBy(*EPISODE_KEY).agg(*map(F.expr, extremes))
     return meeting.join(aftermath, list(EPISODE_KEY))
 
 
-def score_risk(episodes: DataFrame, fixes: DataFrame, incidents: DataFrame, rules: Cleaning, split: datetime) -> DataFrame:
+def score_risk(
+    episodes: DataFrame, fixes: DataFrame, incidents: DataFrame, rules: Cleaning, split: datetime
+) -> DataFrame:
     """Learn from the episodes that start before ``split``, and give each later one ``reported`` and a ``risk_score``.
 
     The episodes' closest pairs need the columns in :data:`searoom.operators.evidence.MOTION`.

@@ -96,7 +96,7 @@ def closest_approach(points: DataFrame, radius_m: float, max_leg_s: int = MAX_LE
     return (
         pair_join(_leg_pieces(points, max_leg_s), [(PIECE_SLOT_S, F.col("first")), *box], may_meet)
         .selectExpr("*", f"explode(sequence({first}, {last})) AS second")
-        .select(*VESSEL_PAIR, to_millimetre(apart_m("second")).alias("metres"), F.timestamp_seconds("second").alias("ts"))
+        .withColumns({"metres": to_millimetre(apart_m("second")), "ts": F.timestamp_seconds("second")})
         .where(F.col("metres") <= radius_m)
         .groupBy(*VESSEL_PAIR, utc_day("ts").alias("event_date"))
         .agg(

@@ -65,13 +65,10 @@ def _linked_cells(cores: DataFrame, radius_m: float, cell_m: float) -> DataFrame
     pairs = overlap_join(*(as_side(cells, side) for side in SIDES), axes, F.expr("cell_a < cell_b"), join=equi_join)
     links = []
     for level in range(1, _LEVELS + 1):
-        judged = materialize(
-            pairs.where(may_touch).select("cell_a", "cell_b", "box_a", "box_b", (_apart_m() <= radius_m).alias("linked"))
-        )
+        judged = pairs.where(may_touch).withColumn("linked", _apart_m() <= radius_m)
+        judged = materialize(judged.selectExpr("cell_a", "cell_b", "box_a AS parent_a", "box_b AS parent_b", "linked"))
         links.append(judged.where("linked").select("cell_a", "cell_b"))
-        pairs = materialize(
-            judged.join(links[-1], ["cell_a", "cell_b"], "left_anti").selectExpr("box_a AS parent_a", "box_b AS parent_b")
-        )
+        pairs = materialize(judged.join(links[-1], ["cell_a", "cell_b"], "left_anti").select("parent_a", "parent_b"))
         if not measure(pairs, "rows"):
             break
         finer = _boxes(cores, level)

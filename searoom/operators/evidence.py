@@ -96,7 +96,8 @@ def incident_corroboration(incidents: DataFrame, episodes: DataFrame, tolerance_
         "closest_ts AS ts",
         "stack(3, mmsi_a, mmsi_b, mmsi_a, mmsi_a, mmsi_b, mmsi_b) AS (low, high)",
     )
-    fitting = points_around(first_per_group(filed, [*named, "ts"], EPISODE_KEY), reports, "occurred_at", tolerance_s, named)
+    one_per_second = first_per_group(filed, [*named, "ts"], EPISODE_KEY)
+    fitting = points_around(one_per_second, reports, "occurred_at", tolerance_s, named)
     matches = first_per_group(fitting, ["incident_id"], [F.abs("offset_seconds"), *EPISODE_KEY])
     return (
         relevant.select("incident_id")

@@ -2,19 +2,22 @@
 
 from __future__ import annotations
 
+from itertools import product
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from searoom.config import Area
 from searoom.functions.geo import east_km, north_km, to_millimetre, usable_direction
+from searoom.functions.projection import with_columns_once
 from searoom.operators.encounters import ENCOUNTER_KEY
-from searoom.operators.pairing import SIDES, per_vessel
+from searoom.operators.pairing import SIDES, as_side, per_vessel
 from searoom.operators.ranking import first_per_group
 from searoom.operators.timeline import as_of_join
 from searoom.workspace import materialize
 
-# The corners of a hull: metres ahead of the antenna, and to starboard of it.
-_CORNERS = [(ahead, abeam) for ahead in ("{}.to_bow", "-{}.to_stern") for abeam in ("{}.to_starboard", "-{}.to_port")]
+# The axes of a vessel's own frame: towards its bow, and to starboard.
+_WAYS = ("ahead", "abeam")
 
 
 def known_hulls(static_reports: DataFrame) -> DataFrame:
@@ -27,41 +30,56 @@ def known_hulls(static_reports: DataFrame) -> DataFrame:
     return first_per_group(usable, ["mmsi", "ts"], [F.desc("message_id")]).select("mmsi", "ts", "hull")
 
 
-def _corners_seen_from(own: str, other: str) -> dict[str, Column]:
-    """The other vessel's corners in the own vessel's frame, as columns ``ahead_<own><n>`` and ``abeam_<own><n>``."""
-    east, north = f"(east_{other} - east_{own})", f"(north_{other} - north_{own})"
-    bow, turn = f"bow_{own}", f"bow_{other} - bow_{own}"
-    columns = {}
-    for number, corner in enumerate(_CORNERS):
-        ahead, abeam = (f"({part.format(f'hull_{other}')})" for part in corner)
-        columns[f"ahead_{own}{number}"] = F.expr(
-            f"{east} * sin({bow}) + {north} * cos({bow}) + {ahead} * cos({turn}) - {abeam} * sin({turn})"
+def _outlines(points: DataFrame, static_reports: DataFrame, area: Area) -> DataFrame:
+    """Each point's hull as a rectangle on the local plane: its middle, the direction of its bow and half its size."""
+    return (
+        as_of_join(points, known_hulls(static_reports), "ts", "sent")
+        .select(
+            "mmsi",
+            "ts",
+            "sent.hull.*",
+            (east_km(area, "lon") * 1000).alias("east"),
+            (north_km(area, "lat") * 1000).alias("north"),
+            F.radians(F.coalesce(usable_direction("heading"), usable_direction("cog"))).alias("bow"),
         )
-        columns[f"abeam_{own}{number}"] = F.expr(
-            f"{east} * cos({bow}) - {north} * sin({bow}) + {ahead} * sin({turn}) + {abeam} * cos({turn})"
+        .selectExpr("*", "(to_bow - to_stern) / 2 AS ahead", "(to_starboard - to_port) / 2 AS abeam")
+        .selectExpr(
+            "mmsi",
+            "ts",
+            "try_add(to_bow, to_stern) AS length",
+            "east + ahead * sin(bow) + abeam * cos(bow) AS east",
+            "north + ahead * cos(bow) - abeam * sin(bow) AS north",
+            "bow",
+            "to_bow / 2 + to_stern / 2 AS half_ahead",
+            "to_port / 2 + to_starboard / 2 AS half_abeam",
         )
-    return columns
+    )
 
 
-def _beyond_sides(own: str, corner: int) -> list[str]:
-    """How far a corner of the other vessel lies beyond the own bow, stern, starboard side and port side."""
-    ahead, abeam, hull = f"ahead_{own}{corner}", f"abeam_{own}{corner}", f"hull_{own}"
-    return [
-        f"{ahead} - {hull}.to_bow",
-        f"-{ahead} - {hull}.to_stern",
-        f"{abeam} - {hull}.to_starboard",
-        f"-{abeam} - {hull}.to_port",
-    ]
+def _seen_from(own: str, other: str) -> dict[str, Column]:
+    """The other hull in the own frame: the way to its ``middle``, and from there to its ``end`` and its ``side``."""
+    east, north = f"(east_{other} - east_{own})", f"(north_{other} - north_{own})"
+    bow, turn = f"bow_{own}", f"bow_{other} - bow_{own}"
+    ways = {
+        "middle_ahead": f"{east} * sin({bow}) + {north} * cos({bow})",
+        "middle_abeam": f"{east} * cos({bow}) - {north} * sin({bow})",
+        "end_ahead": f"half_ahead_{other} * cos({turn})",
+        "end_abeam": f"half_ahead_{other} * sin({turn})",
+        "side_ahead": f"-half_abeam_{other} * sin({turn})",
+        "side_abeam": f"half_abeam_{other} * cos({turn})",
+    }
+    return {name: F.expr(way) for name, way in ways.items()}
 
 
-def _clearance_m() -> Column:
-    """Two rectangles are apart exactly if one lies wholly beyond a side of the other, and then a corner is nearest."""
-    gaps, corner_distances = [], []
-    for own in SIDES:
-        corners = [_beyond_sides(own, corner) for corner in range(len(_CORNERS))]
-        gaps += [f"least({', '.join(side)})" for side in zip(*corners)]
-        corner_distances += ["hypot(greatest(0, {}, {}), greatest(0, {}, {}))".format(*corner) for corner in corners]
-    return F.expr(f"if(greatest({', '.join(gaps)}) > 0, least({', '.join(corner_distances)}), 0)")
+def _distances_from(own: str) -> dict[str, Column]:
+    """How far the whole other hull lies beyond a side of the own one, and how far its nearest corner is."""
+    gaps = (f"abs(middle_{way}) - abs(end_{way}) - abs(side_{way}) - half_{way}_{own}" for way in _WAYS)
+    beyond = "greatest(0, abs(middle_{way} {end} end_{way} {side} side_{way}) - half_{way}_{own})"
+    corners = (
+        f"hypot({', '.join(beyond.format(way=way, end=end, side=side, own=own) for way in _WAYS)})"
+        for end, side in product("+-", repeat=2)
+    )
+    return {f"gap_{own}": F.greatest(*map(F.expr, gaps)), f"corner_{own}": F.least(*map(F.expr, corners))}
 
 
 def hull_clearance(pairs: DataFrame, static_reports: DataFrame, area: Area) -> DataFrame:
@@ -71,20 +89,15 @@ def hull_clearance(pairs: DataFrame, static_reports: DataFrame, area: Area) -> D
     failing that, the course. The clearance is null if a hull or a direction is unknown.
     """
     pairs = materialize(pairs)
-    moments = materialize(per_vessel(pairs, "ts").select("mmsi", "ts").distinct())
-    hulls = materialize(as_of_join(moments, known_hulls(static_reports), "ts", "sent").select("mmsi", "ts", "sent.hull"))
+    point = ("ts", "lat", "lon", "heading", "cog")
+    points = materialize(per_vessel(pairs, *point).select("mmsi", *point).distinct())
+    outlines = materialize(_outlines(points, static_reports, area))
+    pairs = pairs.select(*ENCOUNTER_KEY)
     for side in SIDES:
-        bow = F.coalesce(usable_direction(f"heading_{side}"), usable_direction(f"cog_{side}"))
-        pose = {
-            f"east_{side}": east_km(area, f"lon_{side}") * 1000,
-            f"north_{side}": north_km(area, f"lat_{side}") * 1000,
-            f"bow_{side}": F.radians(bow),
-        }
-        point = [f"mmsi_{side}", f"ts_{side}"]
-        pairs = pairs.join(hulls.toDF(*point, f"hull_{side}"), point).withColumns(pose)
-    known = F.expr("hull_a IS NOT NULL AND hull_b IS NOT NULL AND bow_a IS NOT NULL AND bow_b IS NOT NULL")
-    return pairs.withColumns(_corners_seen_from("a", "b") | _corners_seen_from("b", "a")).select(
-        *ENCOUNTER_KEY,
-        *(F.try_add(f"hull_{side}.to_bow", f"hull_{side}.to_stern").alias(f"length_{side}_m") for side in SIDES),
-        F.when(known, to_millimetre(_clearance_m())).alias("clearance_m"),
-    )
+        pairs = pairs.join(as_side(outlines, side), [f"mmsi_{side}", f"ts_{side}"])
+    for own, other in (SIDES, SIDES[::-1]):
+        pairs = with_columns_once(pairs.withColumns(_seen_from(own, other)), _distances_from(own))
+    # Two rectangles are apart exactly if one lies wholly beyond a side of the other, and then a corner is nearest.
+    clearance = F.expr("least(corner_a, corner_b) * int(greatest(gap_a, gap_b) > 0)")
+    lengths = (F.col(f"length_{side}").alias(f"length_{side}_m") for side in SIDES)
+    return pairs.select(*ENCOUNTER_KEY, *lengths, to_millimetre(clearance).alias("clearance_m"))

@@ -51,25 +51,19 @@ def spread_join(
     slice, so each pair still meets exactly once. Adaptive execution would not do this by itself: it splits
     partitions by their bytes, and a key can make billions of pairs out of a few megabytes. ``left`` is read twice.
     """
-    slices = F.ceil(F.count("*") / (slice_rows or PAIRING_SLICE_ROWS)).cast("int")
-    crowded = materialize(left.groupBy(*keys).agg(slices.alias("_slices")).where("_slices > 1"))
+    salts = F.expr(f"int(ceil(count(*) / {slice_rows or PAIRING_SLICE_ROWS})) AS _salts")
+    crowded = materialize(left.groupBy(*keys).agg(salts).where("_salts > 1"))
     if not measure(crowded, "rows"):
         return equi_join(left, right.hint("merge"), keys, condition, how)
-
     crowded = F.broadcast(crowded) if fits_broadcast(crowded) else crowded.hint("merge")
-    n_slices = F.coalesce("_slices", F.lit(1))
+
+    def salted(rows: DataFrame, salt: Column) -> DataFrame:
+        return rows.join(crowded, list(keys), "left").select(*rows.columns, salt.alias("_salt"))
+
     # The salt depends on a row's values alone, so a task that is run again deals its rows to the same slices.
-    dealt = (
-        left.join(crowded, list(keys), "left")
-        .withColumn("_slice", F.pmod(F.hash(*left.columns), n_slices))
-        .drop("_slices")
-    )
-    copied = (
-        right.join(crowded, list(keys), "left")
-        .withColumn("_slice", F.explode(F.sequence(F.lit(0), n_slices - 1)))
-        .drop("_slices")
-    )
-    return equi_join(dealt, copied.hint("merge"), [*keys, "_slice"], condition, how).drop("_slice")
+    dealt = salted(left, F.pmod(F.hash(*left.columns), F.expr("coalesce(_salts, 1)")))
+    copied = salted(right, F.expr("explode(sequence(0, coalesce(_salts, 1) - 1))"))
+    return equi_join(dealt, copied.hint("merge"), [*keys, "_salt"], condition, how).drop("_salt")
 
 
 def lookup_join(

@@ -33,7 +33,8 @@ def nearest_vessel(points: DataFrame, tolerance_s: int, radius_m: float = 500.0)
     """
     points = materialize(points)
     both_ways = "stack(2, mmsi_a, ts_a, mmsi_b, ts_b, mmsi_b, ts_b, mmsi_a, ts_a) AS (mmsi, ts, other, other_ts)"
-    nearness = _nearness(F.col("separation_m"), F.expr("2 * time_gap_seconds + int(other_ts > ts)"), 2 * tolerance_s + 2)
+    closer_then_earlier = F.expr("2 * time_gap_seconds + int(other_ts > ts)")
+    nearness = _nearness(F.col("separation_m"), closer_then_earlier, 2 * tolerance_s + 2)
     neighbour = "struct(nearness div 2, other AS nearest_mmsi, other_ts AS nearest_ts, separation_m)"
     nearest = (
         near_pairs(points, radius_m, tolerance_s)

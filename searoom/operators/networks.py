@@ -17,7 +17,7 @@ def encounter_groups(pairs: DataFrame) -> DataFrame:
     """Each vessel that met another, with its partners and its group, which is named after its smallest number."""
     links = materialize(pairs.select(*VESSEL_PAIR).distinct())
     labels = connected_components(links, *VESSEL_PAIR)
-    groups = materialize(labels.groupBy("component").agg(F.min("node").alias("group_id"), F.count("*").alias("group_size")))
+    groups = labels.groupBy("component").agg(F.min("node").alias("group_id"), F.count("*").alias("group_size"))
     partners = per_vessel(links).groupBy("mmsi").agg(F.count("*").alias("n_partners"))
     members = lookup_join(labels.withColumnRenamed("node", "mmsi"), groups, ["component"])
     return members.join(partners, "mmsi").drop("component")

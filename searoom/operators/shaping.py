@@ -17,10 +17,8 @@ STIFFNESS = 2500.0
 
 def _map_chunks(segmented: DataFrame, kernel: Kernel, chunk_fixes: int, lead_in: int, lead_out: int) -> DataFrame:
     """Run ``kernel`` on chunks that, besides their own fixes, see some fixes before and after them."""
-    chunks = segmented.selectExpr(
-        "*",
-        f"explode(sequence(floor((fix_no - {lead_out}) / {chunk_fixes}), (fix_no + {lead_in}) div {chunk_fixes})) AS chunk",
-    ).where("chunk >= 0")
+    first, last = f"floor((fix_no - {lead_out}) / {chunk_fixes})", f"(fix_no + {lead_in}) div {chunk_fixes}"
+    chunks = segmented.selectExpr("*", f"explode(sequence({first}, {last})) AS chunk").where("chunk >= 0")
     rows = chunks.selectExpr(
         "mmsi",
         "unix_seconds(segment_start) AS segment_second",

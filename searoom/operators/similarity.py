@@ -46,12 +46,13 @@ def _bucket_delegates(shapes: DataFrame, seekers: DataFrame) -> DataFrame:
         ", ".join(f"array_min(transform(cells, cell -> xxhash64(cell, {band}, {row})))" for row in range(width))
         for band, width in enumerate(BAND_WIDTHS)
     )
-    buckets = f"explode(array({', '.join(f'xxhash64({band})' for band in bands)})) AS bucket"
-    filed = materialize(shapes.selectExpr("shape", "low.mmsi AS low", "high.mmsi AS high", buckets))
+    each_bucket = f"explode(array({', '.join(f'xxhash64({band})' for band in bands)})) AS bucket"
+    filed = materialize(shapes.selectExpr("shape", "low.mmsi AS low", "high.mmsi AS high", each_bucket))
     delegates = F.array(F.min(F.struct("low", "shape"))["shape"], F.max(F.struct("high", "shape"))["shape"])
-    mixed = filed.groupBy("bucket").agg(delegates.alias("delegates"), F.expr("min(low) < max(high) AS mixed")).where("mixed")
+    buckets = filed.groupBy("bucket").agg(delegates.alias("delegates"), F.expr("min(low) < max(high) AS is_mixed"))
     seeking = filed.join(seekers, "shape", "left_semi")
-    return lookup_join(seeking, materialize(mixed), ["bucket"]).select("shape", F.explode("delegates").alias("other"))
+    found = lookup_join(seeking, buckets.where("is_mixed"), ["bucket"])
+    return found.select("shape", F.explode("delegates").alias("other"))
 
 
 def _prefix_candidates(shapes: DataFrame, wanted: DataFrame, min_similarity: float) -> DataFrame:
@@ -59,7 +60,8 @@ def _prefix_candidates(shapes: DataFrame, wanted: DataFrame, min_similarity: flo
 
     With cells ordered rarest first, such a pair must share a cell early enough for the rest to make up the overlap.
     """
-    cells = shapes.selectExpr("shape", "low.mmsi AS low", "high.mmsi AS high", "size(cells) AS n", "explode(cells) AS cell")
+    owners = ("low.mmsi AS low", "high.mmsi AS high")
+    cells = shapes.selectExpr("shape", *owners, "size(cells) AS n", "explode(cells) AS cell")
     frequency = materialize(cells.groupBy("cell").count())
     rarest_first = Window.partitionBy("shape").orderBy("count", "cell")
     index = materialize(
@@ -106,7 +108,8 @@ def similar_tracks(segments: DataFrame, min_similarity: float = 0.5, slack: floa
         .withColumn("shape", F.col("low"))
     )
     seekers = shapes.where("low.mmsi = high.mmsi").select("shape")
-    quick = materialize(_scored(_bucket_delegates(shapes, seekers), shapes).where(f"match.similarity >= {min_similarity}"))
+    good_enough = f"match.similarity >= {min_similarity}"
+    quick = materialize(_scored(_bucket_delegates(shapes, seekers), shapes).where(good_enough))
     wanted = (
         seekers.join(quick, "shape", "left")
         .selectExpr("shape", f"coalesce(match.similarity + {slack}, {min_similarity}) AS target")
@@ -119,8 +122,7 @@ def similar_tracks(segments: DataFrame, min_similarity: float = 0.5, slack: floa
     return (
         lookup_join(segments, materialize(shapes.join(best, "shape", "left")), ["cells"])
         .withColumn("match", F.when(F.expr("low.mmsi != high.mmsi"), twin).otherwise(F.col("match")))
-        .where(f"match.similarity >= {min_similarity}")
-        .selectExpr(
-            *SEGMENT_KEY, "match.owner.mmsi AS match_mmsi", "match.owner.segment_start AS match_start", "match.similarity"
-        )
+        .where(good_enough)
+        .select(*SEGMENT_KEY, "match.*")
+        .selectExpr(*SEGMENT_KEY, "owner.mmsi AS match_mmsi", "owner.segment_start AS match_start", "similarity")
     )

@@ -25,7 +25,7 @@ RUN_CHUNK_FIXES = 8192
 
 
 def _too_fast(first: str, second: str, rules: Cleaning) -> Column:
-    """Whether no vessel could get from one point to the other. Both are prefixes: ``"prev."``, or ``""`` for the row."""
+    """Whether no vessel could get from one point to the other. Both are prefixes, such as ``"prev."`` or ``""``."""
     km = distance_km(f"{first}latitude", f"{first}longitude", f"{second}latitude", f"{second}longitude")
     return knots(km, seconds_between(f"{first}ts", f"{second}ts")) > rules.max_implied_knots
 
@@ -65,6 +65,8 @@ def with_segments(fixes: DataFrame, rules: Cleaning) -> DataFrame:
 
     across_blocks = timeline.across_blocks
     through_here, before_here = (across_blocks.rowsBetween(Window.unboundedPreceding, end) for end in (0, -1))
+    first_start = F.greatest(F.max("opening").over(through_here), F.max("last_inner").over(before_here))
+    segments_so_far = F.expr("sum(n_inner + int(opening IS NOT NULL))").over(through_here)
     inherited = (
         local.groupBy("mmsi", BLOCK)
         .agg(
@@ -78,8 +80,8 @@ def with_segments(fixes: DataFrame, rules: Cleaning) -> DataFrame:
             "mmsi",
             BLOCK,
             F.expr("if(opening IS NULL, prev, NULL) AS _first_prev"),
-            F.greatest(F.max("opening").over(through_here), F.max("last_inner").over(before_here)).alias("_first_start"),
-            (F.expr("sum(n_inner + int(opening IS NOT NULL))").over(through_here) - F.col("n_inner")).alias("_first_no"),
+            first_start.alias("_first_start"),
+            (segments_so_far - F.col("n_inner")).alias("_first_no"),
             (F.sum("n_fixes").over(through_here) - F.col("n_fixes")).alias("_fixes_before"),
         )
     )
@@ -196,10 +198,11 @@ def resampled_tracks(segmented: DataFrame) -> DataFrame:
     """Each segment's position at every whole minute. A fix supplies the minutes since the fix before it."""
     first_minute = F.expr(f"ceil(coalesce(unix_seconds(prev.ts) + 1, unix_seconds(ts)) / {MINUTE_S})")
     last_minute = F.expr(f"floor(unix_seconds(ts) / {MINUTE_S})")
+    minutes = F.when(first_minute <= last_minute, F.sequence(first_minute, last_minute))
     latitude, longitude = position_between("prev", "fix", "minute_ts")
     interpolated = F.expr("minute_ts < ts")
     return (
-        segmented.withColumn("minute", F.explode(F.when(first_minute <= last_minute, F.sequence(first_minute, last_minute))))
+        segmented.withColumn("minute", F.explode(minutes))
         .withColumns({"minute_ts": F.timestamp_seconds(F.col("minute") * MINUTE_S), "fix": F.struct(*POINT)})
         .select(
             "mmsi",

@@ -18,7 +18,9 @@ BUCKET_KM = 0.125
 SKETCH_PRECISION = 14
 
 
-def space_time_cells(points: DataFrame, area: Area, bucket_s: int = BUCKET_S, bucket_km: float = BUCKET_KM) -> DataFrame:
+def space_time_cells(
+    points: DataFrame, area: Area, bucket_s: int = BUCKET_S, bucket_km: float = BUCKET_KM
+) -> DataFrame:
     """Add a point's place on the local plane, ``x_km`` and ``y_km``, and the ``BUCKETS`` that it falls in."""
     x_km, y_km = east_km(area), north_km(area)
     return points.withColumns(
@@ -92,6 +94,6 @@ def roll_up_sketches(sketches: DataFrame) -> DataFrame:
     return (
         sketches.selectExpr("concat(cell_x, ',', cell_y) AS cell", "string(day) AS report_day", "n_reports", "vessels")
         .cube("cell", "report_day")
-        .agg(F.sum("n_reports").alias("n_reports"), F.hll_sketch_estimate(F.hll_union_agg("vessels")).alias("n_vessels"))
+        .agg(F.expr("sum(n_reports) AS n_reports"), F.expr("hll_sketch_estimate(hll_union_agg(vessels)) AS n_vessels"))
         .fillna("all", ["cell", "report_day"])
     )

@@ -108,11 +108,8 @@ def vessel_exposure(points: DataFrame, episodes: DataFrame, rules: Cleaning) ->
 def ship_type_matrix(episodes: DataFrame, directory: DataFrame) -> DataFrame:
     """Per unordered pair of vessel types: episodes, vessel pairs, vessels and the exact median separation."""
     types = ["type_low", "type_high"]
-    typed = materialize(
-        with_both_vessels(episodes, directory).selectExpr(
-            "least(type_a, type_b) AS type_low", "greatest(type_a, type_b) AS type_high", *VESSEL_PAIR, "min_separation_m"
-        )
-    )
+    in_order = ("least(type_a, type_b) AS type_low", "greatest(type_a, type_b) AS type_high")
+    typed = materialize(with_both_vessels(episodes, directory).selectExpr(*in_order, *VESSEL_PAIR, "min_separation_m"))
     counts = (
         per_vessel(typed.groupBy(*types, *VESSEL_PAIR).count())
         .groupBy(*types)
@@ -131,7 +128,8 @@ def track_quantiles(diagnosed: DataFrame, directory: DataFrame) -> DataFrame:
     for metric in ("sog", "implied_sog", "dt_prev"):
         finite = F.expr(f"if(abs({metric}) < double('inf'), double({metric}), NULL)")
         quantiles = F.percentile_approx(finite, [0.5, 0.95, 0.99], QUANTILE_ACCURACY)
-        summaries.append(F.struct(F.lit(metric).alias("metric"), F.count(finite).alias("n_values"), quantiles.alias("q")))
+        n_values = F.count(finite).alias("n_values")
+        summaries.append(F.struct(F.lit(metric).alias("metric"), n_values, quantiles.alias("q")))
     return (
         with_vessel_types(diagnosed, directory)
         .groupBy("vessel_type")

@@ -55,7 +55,10 @@ def _join_zones(positions: DataFrame, zones: DataFrame, how: str) -> DataFrame:
         f"""longitude >= _west AND longitude <= _east
             AND (size(filter(_edges, e -> {_EDGE_TO_THE_EAST})) % 2 = 1 OR exists(_edges, e -> {_ON_EDGE}))"""
     )
-    cell = {"_strip": F.floor(F.col("latitude") / STRIP_DEGREES), "_sector": F.floor(F.col("longitude") / SECTOR_DEGREES)}
+    cell = {
+        "_strip": F.floor(F.col("latitude") / STRIP_DEGREES),
+        "_sector": F.floor(F.col("longitude") / SECTOR_DEGREES),
+    }
     joined = lookup_join(positions.withColumns(cell), _strips(zones), list(cell), inside, how)
     return joined.drop(*cell, "_edges", "_west", "_east")
 

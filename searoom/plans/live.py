@@ -7,6 +7,7 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 
 from searoom.config import STANDARD, Search
+from searoom.operators.positions import narrowed
 from searoom.sources.tables import read_table
 from searoom.streaming.feed import Feed
 from searoom.streaming.monitors import AreaTraffic, DistinctReports, FeedJob, LatestPositions, SilenceAlerts
@@ -17,11 +18,14 @@ from searoom.workspace import new_folder
 RUN_OUT = timedelta(days=365)
 
 
-def _replayed(kind: type[FeedJob], spark: SparkSession, data_dir: str, search: Search, output_dir: str | None) -> DataFrame:
+def _replayed(
+    kind: type[FeedJob], spark: SparkSession, data_dir: str, search: Search, output_dir: str | None
+) -> DataFrame:
     """Run a job over the feed. It is stopped after each delivery and resumed from its checkpoint for the next."""
     feed = Feed(spark, new_folder(spark, "feed"))
     job = kind(feed.read(), output_dir or new_folder(spark, "stream"), search)
-    for _ in feed.replay(read_table(spark, data_dir, "ais_reports"), search.period.end + RUN_OUT):
+    recording = narrowed(read_table(spark, data_dir, "ais_reports"), *kind.NEEDS)
+    for _ in feed.replay(recording, search.period.end + RUN_OUT):
         job.catch_up()
     return job.read()
 

@@ -1,5 +1,6 @@
+-- Unicode's upper case of ß is SS, which DuckDB does not apply by itself.
 WITH cleaned AS (
-  SELECT mmsi, ts, nullif(trim(upper(vessel_name), ' @'), '') AS name,
+  SELECT mmsi, ts, nullif(trim(upper(replace(vessel_name, 'ß', 'SS')), ' @'), '') AS name,
     nullif(nullif(trim(lower(ship_type), ' '), ''), 'undefined') AS kind
   FROM valid_positions
 ), counted AS (

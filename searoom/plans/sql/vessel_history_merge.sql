@@ -1,5 +1,6 @@
+-- Unicode's upper case of ß is SS, which DuckDB does not apply by itself.
 WITH statements AS (
-  SELECT mmsi, ts, nullif(trim(upper(vessel_name), ' @'), '') AS vessel_name,
+  SELECT mmsi, ts, nullif(trim(upper(replace(vessel_name, 'ß', 'SS')), ' @'), '') AS vessel_name,
     nullif(greatest(hull.to_bow + hull.to_stern, 0), 0) AS length_m,
     nullif(greatest(hull.to_port + hull.to_starboard, 0), 0) AS width_m
   FROM static_reports

@@ -66,7 +66,7 @@ def position_at_time(spark: SparkSession, data_dir: str, search: Search = STANDA
 
 
 def reanchored_tracks(spark: SparkSession, data_dir: str, search: Search = STANDARD) -> DataFrame:
-    """The area's points judged against the last accepted one, so that a burst of jumps goes and the next point stays."""
+    """The area's points judged against the last accepted one, so a burst of jumps goes and the next point stays."""
     points = cleaning.drop_repeats(Stages(spark, data_dir, search).in_area())
     return anchoring.reanchored_tracks(points, search.cleaning)
 

@@ -40,7 +40,7 @@ def late_report_merge(
     cuts: Sequence[datetime] = POSITION_BATCHES,
 ) -> DataFrame:
     """Merge the valid reports, late and repeated ones included, into a store without duplicates, and return it."""
-    store = PositionStore(spark, output_dir or new_folder(spark, "positions"))
+    store = PositionStore(spark, f"{output_dir or new_folder(spark, 'upkeep')}/positions")
     for batch in arrival_batches(valid_positions(read_table(spark, data_dir, "ais_reports"), search.period), cuts):
         store.merge(batch)
     return store.read()
@@ -52,7 +52,7 @@ def encounter_refresh(
     """Store the encounters of the prompt reports, correct them for the delayed ones, and list what changed."""
     reports = read_table(spark, data_dir, "ais_reports")
     is_delayed = seconds_between("ts", "received_at") > MAX_DELAY_S
-    store = EncounterStore(spark, output_dir or new_folder(spark, "encounters"), search)
+    store = EncounterStore(spark, f"{output_dir or new_folder(spark, 'upkeep')}/encounters", search)
     store.fill(reports.where(~is_delayed))
     changes = store.changes(reports, reports.where(is_delayed))
     store.apply(changes)
@@ -68,7 +68,7 @@ def vessel_history_merge(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, cuts: Sequence[datetime] = STATIC_BATCHES
 ) -> DataFrame:
     """Merge the static messages into a history of each vessel's name and size, and return it."""
-    history = VesselHistory(spark, output_dir or new_folder(spark, "vessels"))
+    history = VesselHistory(spark, output_dir or new_folder(spark, "upkeep"))
     for batch in arrival_batches(read_table(spark, data_dir, "static_reports"), cuts):
         history.merge(batch)
     return history.read()

@@ -9,6 +9,10 @@ from pyspark.sql import SparkSession
 DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
+    # Unlike the default INT96, these timestamps have statistics, so filters on time can skip row groups.
+    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # One search generates more classes than the default cache holds, and a stream needs them again in every batch.
+    "spark.sql.codegen.cache.maxEntries": "1000",
     # Checkpoints go once no DataFrame refers to them.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording the Python call site of every column costs more than planning the query.

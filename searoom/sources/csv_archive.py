@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from searoom.config import Period
 from searoom.functions.clock import during
 from searoom.functions.parsing import parse_number, parse_time, parse_whole_number
+from searoom.functions.projection import with_columns_once
 from searoom.sources.folders import Folder, literal_path
 
 log = logging.getLogger(__name__)
@@ -131,10 +132,7 @@ def typed_value(column: str) -> Column:
 
 def parse_fields(fields: DataFrame) -> DataFrame:
     """Replace the text of the report columns with typed values."""
-    values = F.struct(*(typed_value(column).alias(column) for column in HEADER_NAMES))
-    others = [column for column in fields.columns if column not in HEADER_NAMES]
-    # Behind a generator each field is parsed once. A plain projection would be copied into every later filter.
-    return fields.select(*others, F.inline(F.array(values)))
+    return with_columns_once(fields, {column: typed_value(column) for column in HEADER_NAMES})
 
 
 def load_period(spark: SparkSession, archive_dir: str, period: Period) -> DataFrame:

@@ -10,26 +10,24 @@ from pyspark.sql.types import StructType
 
 from searoom.functions.clock import utc_day
 from searoom.sources.folders import Folder, literal_path
+from searoom.sources.parquet import parquet_writer, read_parquet
+
+# The name of the partition column, and how its value follows from a row.
+Partitioning = tuple[str, Column]
 
 _STAGED = "_staged"
 
 
-def by_day(moment: str = "ts") -> tuple[str, Column]:
+def by_day(moment: str = "ts") -> Partitioning:
     """Partitioning by the UTC day of a timestamp."""
     return "day", utc_day(moment)
 
 
-def by_vessel(buckets: int) -> tuple[str, Column]:
+def by_vessel(buckets: int) -> Partitioning:
     """Partitioning into a fixed number of groups of vessels."""
     return "bucket", F.pmod(F.xxhash64("mmsi"), F.lit(buckets)).cast("int")
 
 
-def read_parquet(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
-    """The rows below ``path``; none if nothing has been written there yet."""
-    paths = [literal_path(path)] if Folder(spark, path).exists() else []
-    return spark.read.schema(schema).parquet(*paths)
-
-
 class PartitionedTable:
     """Plain Parquet that any reader can use, written by one job at a time.
 
@@ -37,7 +35,7 @@ class PartitionedTable:
     therefore written in full to a staging folder first. If they were never published, the next access does so.
     """
 
-    def __init__(self, spark: SparkSession, path: str, schema: StructType | str, partitioning: tuple[str, Column]) -> None:
+    def __init__(self, spark: SparkSession, path: str, schema: StructType | str, partitioning: Partitioning) -> None:
         self._spark = spark
         self._folder = Folder(spark, path)
         self._column, self._value = partitioning
@@ -57,17 +55,17 @@ class PartitionedTable:
         rows = read_parquet(self._spark, self._folder.path, self._schema)
         return (rows if partitions is None else rows.where(F.col(self._column).isin(partitions))).drop(self._column)
 
-    def _write(self, rows: DataFrame, mode: str) -> None:
-        writer = self._partitioned(rows).hint("rebalance", self._column).write.option("partitionOverwriteMode", "static")
-        writer.parquet(self._folder.path, mode, self._column)
+    def _write(self, partitioned: DataFrame, mode: str, scope: str = "static") -> None:
+        writer = parquet_writer(partitioned.hint("rebalance", self._column)).option("partitionOverwriteMode", scope)
+        writer.mode(mode).partitionBy(self._column).save(self._folder.path)
 
     def append(self, rows: DataFrame) -> None:
         self._publish()
-        self._write(rows, "append")
+        self._write(self._partitioned(rows), "append")
 
     def overwrite(self, rows: DataFrame) -> None:
         """Start the table afresh with ``rows``, which must not derive from it."""
-        self._write(rows, "overwrite")
+        self._write(self._partitioned(rows), "overwrite")
 
     def replace(self, rows: DataFrame, emptied: Sequence = ()) -> None:
         """Make ``rows`` the whole content of the partitions they fall in. They may derive from the table itself.
@@ -75,7 +73,7 @@ class PartitionedTable:
         ``emptied`` names further partitions that are to hold nothing. All others are left untouched.
         """
         self._publish()
-        self._partitioned(rows).write.mode("overwrite").parquet(self._folder / _STAGED)
+        parquet_writer(self._partitioned(rows)).mode("overwrite").save(self._folder / _STAGED)
         for partition in emptied:
             self._folder.touch(f"{_STAGED}/_emptied/{partition}")
         self._folder.touch(f"{_STAGED}/_complete")
@@ -85,8 +83,7 @@ class PartitionedTable:
         if not self._folder.exists(f"{_STAGED}/_complete") or self._folder.exists(f"{_STAGED}/_published"):
             return
         staged = self._spark.read.schema(self._schema).parquet(f"{literal_path(self._folder / _STAGED)}/part-*")
-        writer = staged.hint("rebalance", self._column).write.option("partitionOverwriteMode", "dynamic")
-        writer.mode("overwrite").partitionBy(self._column).parquet(self._folder.path)
+        self._write(staged, "overwrite", "dynamic")
         for partition in self._folder.names(f"{_STAGED}/_emptied"):
             self._empty.write.mode("overwrite").parquet(self._folder / f"{self._column}={partition}")
         self._folder.touch(f"{_STAGED}/_published")

@@ -19,8 +19,9 @@ from searoom.functions.geo import on_globe
 from searoom.operators.positions import REPORT_COLUMNS, REPORT_SCHEMA, in_area, valid_positions
 from searoom.sources.csv_archive import Headers, parse_fields, read_fields, read_headers
 from searoom.sources.folders import Folder, literal_path
-from searoom.stores.table import read_parquet
+from searoom.sources.parquet import parquet_writer, read_parquet
 from searoom.streaming.job import StreamingJob
+from searoom.workspace import materialize
 
 FILES_PER_BATCH = 2000
 
@@ -28,7 +29,9 @@ FILES_PER_BATCH = 2000
 class FolderIngest(StreamingJob):
     """A job that is given the new CSV files below ``archive_dir`` and appends reports to ``table``."""
 
-    def __init__(self, spark: SparkSession, archive_dir: str, output_dir: str, files_per_batch: int = FILES_PER_BATCH) -> None:
+    def __init__(
+        self, spark: SparkSession, archive_dir: str, output_dir: str, files_per_batch: int = FILES_PER_BATCH
+    ) -> None:
         super().__init__(spark, output_dir)
         self.archive = Folder(spark, archive_dir)
         self._files_per_batch = files_per_batch
@@ -53,16 +56,18 @@ class FolderIngest(StreamingJob):
         return {"table": listing.select("path").writeStream.foreachBatch(self._on_batch)}
 
     def write_batch(self, rows: DataFrame, name: str, partition: str, batch_id: int) -> None:
-        writer = rows.hint("rebalance", partition).withColumn("batch", F.lit(batch_id)).write
-        writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(
-            self.output / name, partitionBy=[partition, "batch"]
-        )
+        """Write a batch's share of the table ``name``, replacing what an earlier attempt at it left."""
+        writer = parquet_writer(rows.hint("rebalance", partition).withColumn("batch", F.lit(batch_id)))
+        writer = writer.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        writer.partitionBy(partition, "batch").save(self.output / name)
 
     def append(self, reports: DataFrame, batch_id: int) -> None:
-        self.write_batch(reports.select("file_path", *REPORT_COLUMNS, utc_day("ts").alias("day")), "table", "day", batch_id)
+        dated = reports.select("file_path", *REPORT_COLUMNS, utc_day("ts").alias("day"))
+        self.write_batch(dated, "table", "day", batch_id)
 
     def read(self) -> DataFrame:
-        return read_parquet(self.spark, self.output / "table", f"file_path STRING, {REPORT_SCHEMA}").drop("day", "batch")
+        schema = f"file_path STRING, {REPORT_SCHEMA}"
+        return read_parquet(self.spark, self.output / "table", schema).drop("day", "batch")
 
 
 class AreaIngest(FolderIngest):
@@ -94,17 +99,11 @@ class ArchiveIngest(FolderIngest):
             .when(on_globe(), "loaded")
             .otherwise("bad_position")
         )
-        lines = (
-            parse_fields(read_fields(self.spark, self.archive, headers))
-            .withColumns({"outcome": outcome, "line_text": F.when(outcome != "loaded", F.col("line_text"))})
-            .persist()
-        )
-        try:
-            self.append(lines.where("outcome = 'loaded'"), batch_id)
-            rejected = lines.where("outcome != 'loaded'").select("file_path", "line_text", "ts", "outcome")
-            self.write_batch(rejected, "quarantine", "outcome", batch_id)
-        finally:
-            lines.unpersist()
+        parsed = parse_fields(read_fields(self.spark, self.archive, headers)).withColumn("outcome", outcome)
+        lines = materialize(parsed.withColumn("line_text", F.expr("if(outcome = 'loaded', NULL, line_text)")))
+        self.append(lines.where("outcome = 'loaded'"), batch_id)
+        rejected = lines.where("outcome != 'loaded'").select("file_path", "line_text", "ts", "outcome")
+        self.write_batch(rejected, "quarantine", "outcome", batch_id)
 
     def read_quarantine(self) -> DataFrame:
         schema = "file_path STRING, line_text STRING, ts TIMESTAMP, outcome STRING"

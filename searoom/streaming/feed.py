@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import math
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from datetime import datetime, timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from searoom.functions.clock import HOUR_S, seconds_between
 from searoom.sources.folders import Folder, literal_path
+from searoom.sources.parquet import parquet_writer
 from searoom.sources.tables import SCHEMAS
 
 # A report is on time if it arrives no earlier than its position's time, and at most this much later.
@@ -36,6 +37,16 @@ def watermarked(feed: DataFrame, wanted: Column) -> DataFrame:
     return feed.where(F.col("is_heartbeat") | (on_time() & wanted)).withWatermark("ts", f"{WATERMARK_DELAY_S} seconds")
 
 
+def _cuts_passed(value: str, cuts: Sequence[int], passed: int = 0) -> str:
+    """SQL for how many of the sorted ``cuts`` lie below ``value``, found by bisection."""
+    if not cuts:
+        return str(passed)
+    middle = len(cuts) // 2
+    lower = _cuts_passed(value, cuts[:middle], passed)
+    upper = _cuts_passed(value, cuts[middle + 1 :], passed + middle + 1)
+    return f"if({value} > {cuts[middle]}, {upper}, {lower})"
+
+
 class Feed:
     """A folder with one subfolder of Parquet files per delivery. A delivery appears whole or not at all."""
 
@@ -58,16 +69,17 @@ class Feed:
     def _heartbeats(self, clock: datetime) -> DataFrame:
         """One row that moves the watermark, and one on the new watermark, which tells a sink how far it has moved."""
         moments = F.array(F.lit(clock), F.lit(clock - timedelta(seconds=WATERMARK_DELAY_S)))
-        return self._spark.range(1, numPartitions=1).select(F.explode(moments).alias("ts"), F.lit(True).alias("is_heartbeat"))
+        one_row = self._spark.range(1, numPartitions=1)
+        return one_row.select(F.explode(moments).alias("ts"), F.lit(True).alias("is_heartbeat"))
 
     def deliver(self, reports: DataFrame) -> None:
         """Add reports, none of which arrived before a report of an earlier delivery."""
         staged = self._new_staging()
-        reports.write.parquet(staged)
+        parquet_writer(reports).save(staged)
         self._publish(staged)
 
     def heartbeat(self, clock: datetime) -> None:
-        """Declare that everything received before ``clock`` has been delivered, so that a quiet feed's time moves on."""
+        """Declare that everything received before ``clock`` has been delivered. This moves a quiet feed's time on."""
         self.deliver(self._heartbeats(clock))
 
     def replay(self, reports: DataFrame, final_clock: datetime, deliveries: int | None = None) -> Iterator[int]:
@@ -79,13 +91,13 @@ class Feed:
         if deliveries is None:
             capacity = REPLAY_ROWS_PER_CORE * self._spark.sparkContext.defaultParallelism
             deliveries = max(2, math.ceil(reports.count() / capacity))
-        arrival = F.unix_seconds("received_at")
+        arrival = "unix_seconds(received_at)"
         shares = [(number + 1) / deliveries for number in range(deliveries)]
-        cuts = (reports.agg(F.percentile_approx(arrival, shares, 100 * deliveries)).first()[0] or [])[:-1]
-        delivery = F.size(F.filter(F.lit(cuts).cast("array<bigint>"), lambda cut: cut < arrival))
+        cuts = (reports.agg(F.percentile_approx(F.expr(arrival), shares, 100 * deliveries)).first()[0] or [])[:-1]
 
         staged = Folder(self._spark, self._new_staging())
-        reports.withColumn("delivery", delivery).write.partitionBy("delivery").parquet(staged.path)
+        numbered = reports.withColumn("delivery", F.expr(_cuts_passed(arrival, cuts)))
+        parquet_writer(numbered).partitionBy("delivery").save(staged.path)
         self._heartbeats(final_clock).write.mode("append").parquet(staged / f"delivery={len(cuts)}")
         for number in range(len(cuts) + 1):
             if staged.exists(f"delivery={number}"):

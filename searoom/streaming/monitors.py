@@ -11,9 +11,10 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from searoom.config import STANDARD, Search
 from searoom.functions.clock import during, shifted
 from searoom.operators.cleaning import plausible_speed
-from searoom.operators.positions import POSITION_KEY, has_position, in_area, tie_columns
+from searoom.operators.positions import POSITION_KEY, TIE_ORDER, has_position, in_area, tie_columns
 from searoom.operators.ranking import first_per_group
-from searoom.stores.table import PartitionedTable, by_vessel, read_parquet
+from searoom.sources.parquet import read_parquet
+from searoom.stores.table import PartitionedTable, by_vessel
 from searoom.streaming.feed import on_time, watermarked
 from searoom.streaming.job import StreamingJob
 from searoom.workspace import materialize
@@ -22,6 +23,9 @@ from searoom.workspace import materialize
 class FeedJob(StreamingJob):
     """A job over a stream with the columns of :meth:`searoom.streaming.feed.Feed.read`."""
 
+    # The report columns that the job's results depend on, beyond vessel, time and position.
+    NEEDS: tuple[str, ...] = TIE_ORDER
+
     def __init__(self, feed: DataFrame, output_dir: str, search: Search = STANDARD) -> None:
         super().__init__(feed.sparkSession, output_dir)
         self.feed = feed
@@ -79,6 +83,8 @@ class AreaTraffic(AppendingJob):
     Vessels are counted exactly by two chained aggregations, so no state row holds a set of vessels.
     """
 
+    NEEDS = ("sog",)
+
     def rows(self) -> DataFrame:
         sog = plausible_speed(self.search.cleaning)
         return (
@@ -102,6 +108,8 @@ class SilenceAlerts(AppendingJob):
     A vessel's reports form a session window. The watermark closes it, whether or not the vessel ever reports again.
     """
 
+    NEEDS = ("sog",)
+
     def rows(self) -> DataFrame:
         rules = self.search.cleaning
         under_way = F.coalesce(plausible_speed(rules) >= rules.min_moving_knots, F.lit(False))
@@ -132,11 +140,11 @@ class SilenceAlerts(AppendingJob):
 class LatestPositions(FeedJob):
     """A table with each vessel's newest valid report, however late or early it arrived."""
 
-    COLUMNS = (*POSITION_KEY, "sog", "cog", "nav_status", "vessel_name")
+    NEEDS = ("sog", "cog", "nav_status", "vessel_name")
 
     def __init__(self, feed: DataFrame, output_dir: str, search: Search = STANDARD, buckets: int = 8) -> None:
         super().__init__(feed, output_dir, search)
-        self._positions = feed.where(self.is_valid()).select(*self.COLUMNS)
+        self._positions = feed.where(self.is_valid()).select(*POSITION_KEY, *self.NEEDS)
         self._table = PartitionedTable(self.spark, self.output / "table", self._positions.schema, by_vessel(buckets))
 
     def upsert(self, positions: DataFrame) -> None:

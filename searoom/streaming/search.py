@@ -5,7 +5,7 @@ through a watermarked aggregation by position. It settles repeats, and it holds
 report can come before it. What leaves it is the feed in consecutive slices of time.
 
 Each slice then goes through the very operators of the batch search, together with a small carry-over from the
-slices before it: the last point of each vessel, the last minutes of moving points, the open episodes, the board.
+slices before it: the last minutes of points and each vessel's point before those, the open episodes, the board.
 """
 
 from __future__ import annotations
@@ -20,13 +20,12 @@ from pyspark.sql.types import StructType
 
 from searoom.functions.ordering import nulls_last
 from searoom.operators import episodes
-from searoom.operators.cleaning import JUDGED_COLUMNS, STEP_COLUMNS, keep_moving, with_steps
+from searoom.operators.cleaning import JUDGED_COLUMNS, STEP_COLUMNS, with_steps, with_verdicts
 from searoom.operators.encounters import RANKING_TIES, encounter_pairs, ranked_encounters
-from searoom.operators.positions import POINT, POSITION_KEY, narrowed, tie_columns
-from searoom.operators.ranking import first_per_group
+from searoom.operators.positions import POSITION_KEY, narrowed, tie_columns
 from searoom.operators.support import candidate_support
 from searoom.sources.folders import Folder
-from searoom.stores.table import read_parquet
+from searoom.sources.parquet import parquet_writer, read_parquet
 from searoom.streaming.feed import watermarked
 from searoom.streaming.monitors import FeedJob
 from searoom.workspace import materialize
@@ -55,18 +54,24 @@ class Slice:
 
 
 class SlicedJob(FeedJob):
-    """A job that is given the moving points of the on-time reports, slice by slice, and appends to ``table``."""
+    """A job that is given the moving points of the on-time reports, slice by slice, and writes to ``table``."""
 
     SCHEMA: str
-    # The columns of a moving point that the job needs beyond vessel, time and position.
+    NEEDS = JUDGED_COLUMNS
+    # The columns of a moving point that :meth:`process` is given, beyond vessel, time and position.
     POINT_COLUMNS: tuple[str, ...] = ()
 
+    @property
+    def overlap_s(self) -> int:
+        """For how long before a slice the job needs to see the points again."""
+        return self.search.thresholds.tolerance_s
+
     @abstractmethod
     def process(self, points: DataFrame, now: Slice) -> None:
-        """Handle the moving points of one slice."""
+        """Handle the moving points of one slice and of the overlap before it."""
 
     def writers(self) -> dict[str, DataStreamWriter]:
-        positions = narrowed(watermarked(self.feed, self.is_in_area()), *JUDGED_COLUMNS, *self.POINT_COLUMNS)
+        positions = narrowed(watermarked(self.feed, self.is_in_area()), *self.NEEDS)
         ties = tie_columns(positions)
         settled = (
             positions.groupBy(*POSITION_KEY)
@@ -82,7 +87,7 @@ class SlicedJob(FeedJob):
 
     def _on_batch(self, batch: DataFrame, batch_id: int) -> None:
         # The stateful part of the query is run once, by this write, however often the slice is read afterwards.
-        batch.write.mode("overwrite").parquet(self.output / "slice")
+        parquet_writer(batch).mode("overwrite").save(self.output / "slice")
         settled = read_parquet(self.spark, self.output / "slice", batch.schema.toDDL())
         (until,) = settled.agg(F.max(F.unix_seconds("ts"))).first()
         if until is None:
@@ -94,25 +99,27 @@ class SlicedJob(FeedJob):
         Folder(self.spark, now.handed_on).touch(f"finished/{batch_id}_{until}")
 
     def _moving_points(self, settled: DataFrame, now: Slice) -> DataFrame:
-        points = now.with_inherited("last_points", settled)
-        now.hand_on("last_points", first_per_group(points, ["mmsi"], [F.desc(column) for column in POINT]))
-        measured = with_steps(points).where(F.unix_seconds("ts") > now.since)
-        return keep_moving(measured, self.search.cleaning).select(*POSITION_KEY, *self.POINT_COLUMNS)
-
-    def with_recent(self, points: DataFrame, now: Slice, keep_s: int) -> DataFrame:
-        """The slice's points and those of the ``keep_s`` before it."""
-        recent = now.with_inherited("recent_points", materialize(points))
-        now.hand_on("recent_points", recent.where(F.unix_seconds("ts") > now.until - keep_s))
-        return recent
-
-    def new_encounters(self, recent: DataFrame, now: Slice) -> DataFrame:
+        judged = with_verdicts(with_steps(now.with_inherited("points", settled)), self.search.cleaning)
+        roles = {
+            "is_given": F.expr(f"kept AND unix_seconds(ts) > {now.since - self.overlap_s}"),
+            "is_carried": F.expr(f"next_ts IS NULL OR unix_seconds(next_ts) > {now.until - self.overlap_s}"),
+        }
+        columns = dict.fromkeys((*settled.columns, *self.POINT_COLUMNS, *roles))
+        points = materialize(judged.withColumns(roles).where("is_given OR is_carried").select(*columns))
+        now.hand_on("points", points.where("is_carried").select(*settled.columns))
+        return points.where("is_given").select(*POSITION_KEY, *self.POINT_COLUMNS)
+
+    def new_encounters(self, points: DataFrame, now: Slice) -> DataFrame:
         """The encounters whose later point belongs to this slice."""
-        pairs = encounter_pairs(recent, self.search.thresholds)
+        pairs = encounter_pairs(points, self.search.thresholds)
         return pairs.where(F.unix_seconds(F.greatest("ts_a", "ts_b")) > now.since)
 
+    def write(self, rows: DataFrame, name: str) -> None:
+        parquet_writer(rows.to(StructType.fromDDL(self.SCHEMA))).mode("overwrite").save(self.output / name)
+
     def append(self, rows: DataFrame, now: Slice) -> None:
         """Add the slice's rows to the table as a partition of their own, which a second attempt overwrites."""
-        rows.to(StructType.fromDDL(self.SCHEMA)).write.mode("overwrite").parquet(self.output / f"table/batch={now.batch_id}")
+        self.write(rows, f"table/batch={now.batch_id}")
 
     def read(self) -> DataFrame:
         return read_parquet(self.spark, self.output / "table", self.SCHEMA).drop("batch")
@@ -123,8 +130,13 @@ class MovingPoints(SlicedJob):
 
     SCHEMA = """mmsi BIGINT, ts TIMESTAMP, latitude DOUBLE, longitude DOUBLE, sog DOUBLE, cog DOUBLE, dt_prev BIGINT,
         step_km DOUBLE, implied_sog DOUBLE"""
+    NEEDS = (*JUDGED_COLUMNS, "cog")
     POINT_COLUMNS = ("sog", "cog", *STEP_COLUMNS)
 
+    @property
+    def overlap_s(self) -> int:
+        return 0
+
     def process(self, points: DataFrame, now: Slice) -> None:
         self.append(points, now)
 
@@ -136,8 +148,7 @@ class EncounterAlerts(SlicedJob):
         event_latitude DOUBLE, event_longitude DOUBLE, time_gap_seconds BIGINT, separation_m DOUBLE"""
 
     def process(self, points: DataFrame, now: Slice) -> None:
-        recent = self.with_recent(points, now, self.search.thresholds.tolerance_s)
-        self.append(self.new_encounters(recent, now), now)
+        self.append(self.new_encounters(points, now), now)
 
 
 class EncounterEpisodes(SlicedJob):
@@ -147,11 +158,10 @@ class EncounterEpisodes(SlicedJob):
         closest_ts TIMESTAMP, min_separation_m DOUBLE, latitude DOUBLE, longitude DOUBLE"""
 
     def process(self, points: DataFrame, now: Slice) -> None:
-        tolerance_s = self.search.thresholds.tolerance_s
-        fragments = episodes.as_fragments(self.new_encounters(self.with_recent(points, now, tolerance_s), now))
+        fragments = episodes.as_fragments(self.new_encounters(points, now))
         merged = materialize(episodes.merge_fragments(now.with_inherited("open_episodes", fragments)))
         # A later slice can still bring an encounter whose earlier point, and so its time, lies in this one.
-        still_open = F.unix_seconds("end_ts") + episodes.EPISODE_GAP_S > now.until - tolerance_s
+        still_open = F.unix_seconds("end_ts") + episodes.EPISODE_GAP_S > now.until - self.overlap_s
         now.hand_on("open_episodes", merged.where(still_open))
         self.append(episodes.with_closest_moment(merged.where(~still_open)), now)
 
@@ -163,13 +173,16 @@ class CandidateBoard(SlicedJob):
         separation_m DOUBLE, points_a BIGINT, points_b BIGINT, supported BOOLEAN, selected BOOLEAN"""
     POINT_COLUMNS = ("sog",)
 
+    @property
+    def overlap_s(self) -> int:
+        return 2 * self.search.thresholds.window_s + self.search.thresholds.tolerance_s
+
     def process(self, points: DataFrame, now: Slice) -> None:
         thresholds = self.search.thresholds
         encounter = ["separation_m", *RANKING_TIES]
-        recent = self.with_recent(points, now, 2 * thresholds.window_s + thresholds.tolerance_s)
-        unchecked = F.lit(None).cast("STRUCT<points_a: BIGINT, points_b: BIGINT, supported: BOOLEAN>")
-        contenders = now.with_inherited("board", self.new_encounters(recent, now).select(*encounter, unchecked.alias("final")))
-        checked = candidate_support(ranked_encounters(contenders, thresholds.max_candidates), recent, thresholds)
+        unchecked = F.lit(None).cast("STRUCT<points_a: BIGINT, points_b: BIGINT, supported: BOOLEAN>").alias("final")
+        contenders = now.with_inherited("board", self.new_encounters(points, now).select(*encounter, unchecked))
+        checked = candidate_support(ranked_encounters(contenders, thresholds.max_candidates), points, thresholds)
 
         # Once a candidate's window has passed its support is final, and the window's points need not be kept.
         support = F.coalesce("final", F.struct("points_a", "points_b", "supported"))
@@ -179,4 +192,4 @@ class CandidateBoard(SlicedJob):
 
         best_supported = "min(if(supported, candidate_id, NULL)) OVER ()"
         shown = board.select("*", "support.*").withColumn("selected", F.expr(f"candidate_id <=> {best_supported}"))
-        shown.to(StructType.fromDDL(self.SCHEMA)).write.mode("overwrite").parquet(self.output / "table")
+        self.write(shown, "table")
