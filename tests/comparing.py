@@ -1,30 +1,17 @@
 """Compare a job's result with its SQL definition, or two results with each other."""
 
-import importlib
-import inspect
 import math
-import pkgutil
+from contextlib import contextmanager, redirect_stdout
+from io import StringIO
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-import searoom.plans
 from searoom.plans import sql
 
 
-def all_jobs():
-    """The public functions of the plan modules that take a session and a data folder, by name."""
-    jobs = {}
-    for found in pkgutil.iter_modules(searoom.plans.__path__, "searoom.plans."):
-        for name, job in inspect.getmembers(importlib.import_module(found.name), inspect.isfunction):
-            takes_tables = list(inspect.signature(job).parameters)[:2] == ["spark", "data_dir"]
-            if takes_tables and job.__module__ == found.name and not name.startswith("_"):
-                jobs[name] = job
-    return jobs
-
-
 def run_sql(data_dir, statement):
     """The result of a DuckDB statement over the tables in a folder."""
     with duckdb.connect() as database:
@@ -40,7 +27,7 @@ def defined(data_dir, name):
 
 def _plain(result):
     table = result.toArrow() if isinstance(result, DataFrame) else result
-    types = {field.name: "timestamp" if pa.types.is_timestamp(field.type) else str(field.type) for field in table.schema}
+    types = {field.name: str(field.type).partition("[")[0] for field in table.schema}
     columns = [column.cast(pa.int64()) if pa.types.is_timestamp(column.type) else column for column in table.columns]
     return types, list(zip(*(column.to_pylist() for column in columns)))
 
@@ -65,3 +52,23 @@ def assert_same_rows(actual, expected):
 
     for got, wanted in zip(sorted(actual_rows, key=order), sorted(expected_rows, key=order)):
         assert all(map(_same, got, wanted)), f"{got} instead of {wanted}"
+
+
+def executed_plan(result):
+    """The text of the physical plan as it stands after the query has run."""
+    result.collect()
+    with redirect_stdout(StringIO()) as printed:
+        result.explain()
+    return printed.getvalue().partition("== Initial Plan ==")[0]
+
+
+@contextmanager
+def spark_settings(spark, settings):
+    before = {name: spark.conf.get(name) for name in settings}
+    for name, value in settings.items():
+        spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)

@@ -4,6 +4,7 @@ import os
 
 import pytest
 
+from searoom.operators import joins, sequencing
 from searoom.session import build_session
 
 
@@ -13,6 +14,8 @@ def spark(tmp_path_factory):
         {
             "spark.master": "local[*]",
             "spark.driver.memory": "6g",
+            # The tests are many short queries, for which the optimising compiler costs more than it gains.
+            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
             "spark.sql.shuffle.partitions": "8",
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints")),
             "spark.ui.showConsoleProgress": "false",
@@ -38,3 +41,12 @@ def tables():
 @pytest.fixture(scope="session")
 def large_tables():
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
+
+
+@pytest.fixture
+def cramped(monkeypatch):
+    """Limits so low that a few rows take the ways meant for big data: no broadcasts, and hot keys everywhere."""
+    monkeypatch.setattr(joins, "BROADCAST_BYTES", 0)
+    monkeypatch.setattr(joins, "PAIRING_SLICE_ROWS", 7)
+    monkeypatch.setattr(joins, "LOOKUP_SLICE_ROWS", 20)
+    monkeypatch.setattr(sequencing, "MAX_BLOCK_ROWS", 60)
