@@ -26,7 +26,8 @@ def earliest_flagged(flags: np.ndarray) -> np.ndarray:
     return len(flags) - 1 - latest_flagged(flags[::-1])[::-1]
 
 
-def _opens_group(rows: pa.Table | pa.RecordBatch, keys: Sequence[str]) -> np.ndarray:
+def opens_group(rows: pa.Table | pa.RecordBatch, keys: Sequence[str]) -> np.ndarray:
+    """A flag on the first row, and on each row whose ``keys`` differ from those of the row before."""
     changes = [values[1:] != values[:-1] for values in as_columns(rows.select(keys)).values()]
     return np.r_[True, np.logical_or.reduce(changes)]
 
@@ -34,7 +35,7 @@ def _opens_group(rows: pa.Table | pa.RecordBatch, keys: Sequence[str]) -> np.nda
 def _whole_groups(batches: Iterable[pa.RecordBatch], keys: Sequence[str]) -> Iterator[pa.Table]:
     held: list[pa.RecordBatch] = []
     for batch in filter(len, batches):
-        last_opening = np.flatnonzero(_opens_group(batch, keys))[-1]
+        last_opening = np.flatnonzero(opens_group(batch, keys))[-1]
         if last_opening:
             yield pa.Table.from_batches([*held, batch.slice(0, last_opening)])
             held = []
@@ -46,4 +47,4 @@ def _whole_groups(batches: Iterable[pa.RecordBatch], keys: Sequence[str]) -> Ite
 def apply_to_groups(kernel: Kernel, keys: Sequence[str], batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Run ``kernel`` over batches that are sorted by ``keys``, without ever splitting a group."""
     for rows in _whole_groups(batches, keys):
-        yield pa.record_batch(kernel(as_columns(rows), _opens_group(rows, keys)))
+        yield pa.record_batch(kernel(as_columns(rows), opens_group(rows, keys)))

@@ -3,44 +3,67 @@
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 
+from searoom.kernels.batches import as_columns, opens_group
 from searoom.kernels.sphere import distance_km, knots
 
+# The distances of this many points are worked out at once.
+_STRIDE = 48
+# A cost has millimetres in its upper half and a strand's number, which settles ties, in its lower half.
+_HALF = 31
+_NEVER = 1 << 61
+
 
 class _OpenStrands:
-    """The latest point of each strand that can still be continued, in order of opening."""
+    """The latest point of each strand that can still be continued."""
 
     def __init__(self, max_knots: float, max_gap_s: int) -> None:
         self.max_knots, self.max_gap_s = max_knots, max_gap_s
-        self.heads = np.empty((0, 4))
+        self.heads, self.numbers = np.empty((0, 3)), np.empty(0, dtype=np.int64)
         self.opened = 0
 
-    def assign(self, second: int, latitude: float, longitude: float) -> int:
-        """Continue the nearest strand from which the point is within reach, or open one. Returns its number."""
-        number, head_second, head_latitude, head_longitude = self.heads.T
-        km, seconds = distance_km(head_latitude, head_longitude, latitude, longitude), second - head_second
-        alive = seconds <= self.max_gap_s
-        (in_reach,) = np.nonzero(alive & (knots(km, seconds) <= self.max_knots))
-        if len(in_reach):
-            nearest = in_reach[np.floor(km[in_reach] * 1e6 + 0.5).argmin()]
-            self.heads[nearest, 1:] = second, latitude, longitude
-            return int(number[nearest])
-        self.opened += 1
-        self.heads = np.vstack([self.heads[alive], (self.opened, second, latitude, longitude)])
-        return self.opened
+    def _costs(self, points: np.ndarray, earlier: np.ndarray) -> np.ndarray:
+        """What it costs each point to follow each earlier one."""
+        (second, *place), (earlier_second, *earlier_place) = points.T[:, :, None], earlier.T
+        km, seconds = distance_km(*earlier_place, *place), second - earlier_second
+        in_reach = (seconds <= self.max_gap_s) & (knots(km, seconds) <= self.max_knots)
+        return np.where(in_reach, (km * 1e6 + 0.5).astype(np.int64) << _HALF, _NEVER)
+
+    def assign(self, points: np.ndarray) -> list[int]:
+        """The strand of each row of ``second, latitude, longitude``: the nearest one in reach, or a new one."""
+        earlier = np.vstack([self.heads, points])
+        # The strand whose latest point each of them is, if any.
+        head_of = np.r_[self.numbers, np.full(len(points), _NEVER)]
+        assigned = []
+        for own, costs in enumerate(self._costs(points, earlier), start=len(self.heads)):
+            costs += head_of
+            nearest = costs.argmin()
+            if costs[nearest] < _NEVER:
+                head_of[own], head_of[nearest] = head_of[nearest], _NEVER
+            else:
+                head_of[own] = self.opened = self.opened + 1
+            assigned.append(head_of[own])
+        still_open = (head_of < _NEVER) & (points[-1, 0] - earlier[:, 0] <= self.max_gap_s)
+        self.heads, self.numbers = earlier[still_open], head_of[still_open]
+        return assigned
 
 
 def number_strands(max_knots: float, max_gap_s: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Add ``strand_no`` to points that are sorted by number, day and time. Only the open strands are remembered."""
     current_day, strands = None, None
-    for batch in batches:
-        numbers = []
-        columns = batch.select(["mmsi", "day", "second", "latitude", "longitude"]).columns
-        for mmsi, day, *point in zip(*(column.to_numpy().tolist() for column in columns)):
-            if (mmsi, day) != current_day:
-                current_day, strands = (mmsi, day), _OpenStrands(max_knots, max_gap_s)
-            numbers.append(strands.assign(*point))
-        yield batch.append_column("strand_no", pa.array(numbers, pa.int32()))
+    for batch in filter(len, batches):
+        rows = as_columns(batch)
+        points = np.c_[rows["second"], rows["latitude"], rows["longitude"]]
+        starts = opens_group(batch, ["mmsi", "day"])
+        starts[::_STRIDE] = True
+        numbers = np.empty(len(batch), dtype=np.int32)
+        for start, end in pairwise([*np.flatnonzero(starts), len(batch)]):
+            day = rows["mmsi"][start], rows["day"][start]
+            if day != current_day:
+                current_day, strands = day, _OpenStrands(max_knots, max_gap_s)
+            numbers[start:end] = strands.assign(points[start:end])
+        yield batch.append_column("strand_no", pa.array(numbers))

@@ -17,11 +17,12 @@ from pyspark.sql import functions as F
 from searoom.config import Cleaning, Search
 from searoom.functions import motion
 from searoom.functions.clock import MINUTE_S, seconds_between, time_slot
-from searoom.functions.geo import KNOT_IN_METRES_PER_SECOND
+from searoom.functions.geo import KNOT_IN_METRES_PER_SECOND, cartesian_m
 from searoom.functions.projection import with_columns_once
 from searoom.operators.grid import within_metres
+from searoom.operators.joins import spread_out
 from searoom.operators.positions import POINT
-from searoom.operators.range_joins import globe_axes, overlap_join
+from searoom.operators.range_joins import Axis, overlap_join
 from searoom.operators.ranking import first_per_group
 from searoom.operators.timeline import Timeline
 from searoom.operators.tracks import continues
@@ -60,12 +61,16 @@ def learn_wander(fixes: DataFrame) -> float:
 
 
 def _expected_paths(fixes: DataFrame, search: Search, wander: float, max_error_m: float) -> DataFrame:
-    """A dark vessel's expected position, velocity and ``error_m`` at each whole minute with a bearable error."""
+    """A dark vessel's expected position, velocity and ``error_m`` at whole minutes.
+
+    Minutes are left out where the error is too great, or where no vessel could keep up with the path.
+    """
     period_end = F.unix_seconds(F.lit(search.period.end))
     gaps = (
         fixes.withColumns({"t0": F.unix_seconds("ts"), "t1": F.coalesce(F.unix_seconds("next.ts"), period_end)})
         .where(f"t1 - t0 > {search.cleaning.max_gap_s}")
         .withColumn("way", motion.offset_m("", "next."))
+        .transform(spread_out, "mmsi", "ts")
     )
     # This far from both ends of a silence the error is too great, so the minutes there are not even listed.
     reach_s = math.ceil(2 * (max_error_m / wander) ** (2 / 3))
@@ -90,9 +95,10 @@ def _expected_paths(fixes: DataFrame, search: Search, wander: float, max_error_m
         "error_m": F.expr(f"hypot({FIX_ERROR_M}, {wander} * pow(t * (1 - u), 1.5))"),
     }
     latitude, longitude = motion.displaced(F.col("east"), F.col("north"))
-    return materialize(
+    top_speed = search.cleaning.max_implied_knots * KNOT_IN_METRES_PER_SECOND
+    return (
         with_columns_once(moments, expected)
-        .where(F.col("error_m") <= max_error_m)
+        .where((F.col("error_m") <= max_error_m) & (motion.length("dark_velocity") <= top_speed))
         .withColumn("dark", F.struct(latitude.alias("latitude"), longitude.alias("longitude")))
         .selectExpr(
             "mmsi AS dark_mmsi", "ts AS gap_start", "next.ts AS gap_end", "minute", "error_m", "dark", "dark_velocity"
@@ -113,21 +119,32 @@ def _with_velocities(fixes: DataFrame, rules: Cleaning) -> DataFrame:
         sailed = (F.when(continues(*step, rules), motion.step_velocity(*step)) for step in steps)
         return F.coalesce(f"{point}reported", *sailed, motion.standstill())
 
-    reporting = fixes.select("mmsi", *POINT, motion.reported_velocity(rules).alias("reported"))
+    reporting = fixes.withColumn("reported", motion.reported_velocity(rules))
     fixes = Timeline().with_neighbours(reporting, [*POINT, "reported"], reach=2)
     fixes = with_columns_once(fixes, {"velocity": known_velocity("", ("prev.", ""), ("", "next."))})
     fixes = with_columns_once(fixes, {"next_velocity": known_velocity("next.", ("next.", "next2."))})
     return fixes.select("mmsi", *POINT, F.col("next").dropFields("reported").alias("next"), "velocity", "next_velocity")
 
 
-def _sightings_near(paths: DataFrame, fixes: DataFrame, reach_m: Column, cell_m: float) -> DataFrame:
-    """Each expected position with the other vessels within ``reach_m``, by their first fix around that minute."""
+def _sightings_near(paths: DataFrame, fixes: DataFrame, doubt_m: Column, cell_m: float) -> DataFrame:
+    """Each expected position with the other vessels that can come within ``doubt_m`` of it in a minute either way.
+
+    A vessel is taken at its first fix within half a minute of the expected position's time.
+    """
     nearest_minute = F.expr(f"floor(unix_seconds(ts) / {MINUTE_S} + 0.5D)")
     sightings = fixes.select("mmsi", *POINT, "velocity", nearest_minute.alias("minute"))
-    sightings = materialize(first_per_group(sightings, ["mmsi", "minute"], ["ts"]))
+    sightings = first_per_group(sightings, ["mmsi", "minute"], ["ts"])
+    sightings = materialize(sightings.withColumn("reach_m", motion.length("velocity") * 1.5 * MINUTE_S))
+    paths = materialize(paths.withColumn("dark_reach_m", motion.length("dark_velocity") * MINUTE_S + doubt_m))
+
     heard, dark = ("latitude", "longitude"), ("dark.latitude", "dark.longitude")
-    near = F.expr("mmsi != dark_mmsi") & within_metres(heard, dark, reach_m)
-    return overlap_join(sightings, paths, globe_axes(heard, dark, reach_m, cell_m), near, ["minute"])
+    reach, dark_reach = F.col("reach_m"), F.col("dark_reach_m")
+    axes = [
+        Axis(cell_m, (here - reach, here + reach), (there - dark_reach, there + dark_reach))
+        for here, there in zip(cartesian_m(*heard), cartesian_m(*dark))
+    ]
+    near = F.expr("mmsi != dark_mmsi") & within_metres(heard, dark, reach + dark_reach)
+    return overlap_join(sightings, paths, axes, near, ["minute"])
 
 
 def _with_closest_pass(near: DataFrame) -> DataFrame:
@@ -151,9 +168,8 @@ def dark_encounters(fixes: DataFrame, search: Search, min_likelihood: float = MI
     max_error_m = _LOGISTIC_SCALE / 2 * radius_m / min_likelihood
     paths = _expected_paths(fixes, search, learn_wander(fixes), max_error_m)
 
-    closing_m = 2 * rules.max_implied_knots * KNOT_IN_METRES_PER_SECOND * MINUTE_S
-    reach_m = F.col("error_m") * (-math.log(min_likelihood) / _LOGISTIC_SCALE) + radius_m + closing_m
-    passes = _with_closest_pass(_sightings_near(paths, fixes, reach_m, cell_m=4 * (max_error_m + closing_m)))
+    doubt_m = F.col("error_m") * (-math.log(min_likelihood) / _LOGISTIC_SCALE) + radius_m
+    passes = _with_closest_pass(_sightings_near(paths, fixes, doubt_m, cell_m=6 * max(max_error_m, 1000.0)))
     likelihood = _chance_within(radius_m, F.col("expected_distance_m"), F.col("error_m"))
     likely = (
         with_columns_once(passes, {"likelihood": likelihood})

@@ -16,13 +16,14 @@ from pyspark.sql import functions as F
 
 from searoom.config import Cleaning
 from searoom.functions import motion
-from searoom.functions.clock import HOUR_S, shifted
+from searoom.functions.clock import HOUR_S, seconds_between, shifted
 from searoom.functions.geo import KNOT_IN_METRES_PER_SECOND
 from searoom.operators.positions import POINT, POSITION_KEY
-from searoom.operators.tracks import position_at_time
 from searoom.workspace import materialize
 
 HORIZON_S = 300
+# An example may span this much more than the horizon.
+HORIZON_SLACK_S = 60
 ESTIMATES = ("reported", "reported_lately", "sailed_lately", "sailed_longer")
 # How far back the estimates look, and the longest step that counts as sailed.
 LATELY_S, LONGER_S, MAX_STEP_S = 60, 180, 600
@@ -38,8 +39,12 @@ _BLOCK_S = 6 * HOUR_S
 _PRIOR, _PRIOR_WEIGHT = np.eye(len(ESTIMATES))[0], 5.0
 
 
-def velocity_estimates(points: DataFrame, rules: Cleaning) -> DataFrame:
-    """Each point's key, ``regime`` and ``ESTIMATES``, from itself and earlier points only. No estimate is null."""
+def velocity_estimates(points: DataFrame, rules: Cleaning, horizon_s: int) -> DataFrame:
+    """Each point's key, ``regime`` and ``ESTIMATES``, from itself and earlier points only. No estimate is null.
+
+    The struct ``origin`` has the same for the vessel's point about ``horizon_s`` earlier, if there is one. The two
+    together make an example to learn from.
+    """
     in_order = Window.partitionBy("mmsi", "block").orderBy("second")
 
     def since(seconds: int, value: str) -> Column:
@@ -53,7 +58,7 @@ def velocity_estimates(points: DataFrame, rules: Cleaning) -> DataFrame:
         return F.when(total > 0, F.struct(*parts))
 
     own_block = f"floor(unix_seconds(ts) / {_BLOCK_S})"
-    last_block = f"floor((unix_seconds(ts) + {LONGER_S + MAX_STEP_S}) / {_BLOCK_S})"
+    last_block = f"floor((unix_seconds(ts) + {horizon_s + HORIZON_SLACK_S + LONGER_S + MAX_STEP_S}) / {_BLOCK_S})"
     top_speed = rules.max_implied_knots * KNOT_IN_METRES_PER_SECOND
     credible = (F.col("step_s") <= MAX_STEP_S) & (motion.length("sailed") <= top_speed)
     estimated = (
@@ -69,7 +74,6 @@ def velocity_estimates(points: DataFrame, rules: Cleaning) -> DataFrame:
                 "sailed_longer": mean("sailed", "step_s", LONGER_S),
             }
         )
-        .where(f"block = {own_block}")
     )
     disagreement = motion.difference("reported", "sailed_longer")
     regime = (
@@ -78,7 +82,14 @@ def velocity_estimates(points: DataFrame, rules: Cleaning) -> DataFrame:
         .otherwise(sum((disagreement > limit).cast("int") for limit in DISAGREEMENTS))
     )
     filled = (F.coalesce(name, *ESTIMATES, motion.standstill()).alias(name) for name in ESTIMATES)
-    return estimated.select(*POSITION_KEY, regime.alias("regime"), *filled)
+    a_horizon_ago = in_order.rangeBetween(Window.unboundedPreceding, -horizon_s)
+    is_recent = seconds_between("origin.ts", "ts") <= horizon_s + HORIZON_SLACK_S
+    return (
+        estimated.select(*POSITION_KEY, "block", "second", regime.alias("regime"), *filled)
+        .withColumn("origin", F.last(F.struct(*POINT, "regime", *ESTIMATES)).over(a_horizon_ago))
+        .where(f"block = {own_block}")
+        .select(*POSITION_KEY, "regime", *ESTIMATES, F.when(is_recent, F.col("origin")).alias("origin"))
+    )
 
 
 def _with_blend(estimates: DataFrame, weights: np.ndarray) -> DataFrame:
@@ -110,18 +121,14 @@ def fit_blend(examples: DataFrame) -> np.ndarray:
     return weights
 
 
-def forecast_positions(
-    points: DataFrame, early_fixes: DataFrame, rules: Cleaning, split: datetime, horizon_s: int = HORIZON_S
-) -> DataFrame:
-    """A forecast for each moving point from ``split`` on, learned from where ``early_fixes`` show earlier ones went."""
-    estimates = materialize(velocity_estimates(points, rules)).withColumn("target_ts", shifted("ts", horizon_s))
+def forecast_positions(points: DataFrame, rules: Cleaning, split: datetime, horizon_s: int = HORIZON_S) -> DataFrame:
+    """A forecast for each moving point from ``split`` on, learned from where vessels went before that."""
+    estimates = materialize(velocity_estimates(points, rules, horizon_s))
     is_early = F.col("ts") < F.lit(split)
-    examples = (
-        position_at_time(estimates.where(is_early), early_fixes, rules, "target_ts")
-        .where("position.basis IN ('reported', 'interpolated')")
-        .withColumn("position", F.col("position").withField("ts", F.col("target_ts")))
-        .select("regime", *ESTIMATES, motion.step_velocity("", "position.").alias("actual"))
+    examples = estimates.where(is_early & F.isnotnull("origin")).select(
+        *(f"origin.{name}" for name in ("regime", *ESTIMATES)), motion.step_velocity("origin.", "").alias("actual")
     )
+    later = estimates.where(~is_early).withColumn("target_ts", shifted("ts", horizon_s))
+    blended = _with_blend(later, fit_blend(materialize(examples)))
     latitude, longitude = motion.displaced(*(F.col(f"blend.{way}") * horizon_s for way in _WAYS))
-    blended = _with_blend(estimates.where(~is_early), fit_blend(materialize(examples)))
     return blended.select("mmsi", "ts", "target_ts", latitude.alias("forecast_lat"), longitude.alias("forecast_lon"))

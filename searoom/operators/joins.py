@@ -26,6 +26,16 @@ def fits_broadcast(stored: DataFrame) -> bool:
     return measure(stored, "bytes") <= BROADCAST_BYTES
 
 
+def spread_out(rows: DataFrame, *keys: str) -> DataFrame:
+    """Partition by ``keys`` over all cores, ahead of a step that is far heavier than the rows' bytes suggest.
+
+    Adaptive execution goes by bytes alone, and would leave such a step to a few tasks.
+    """
+    spark = rows.sparkSession
+    partitions = max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
+    return rows.repartition(partitions, *keys)
+
+
 def equi_join(
     left: DataFrame, right: DataFrame, keys: Sequence[str], condition: Column | None = None, how: str = "inner"
 ) -> DataFrame:

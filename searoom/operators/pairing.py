@@ -58,7 +58,10 @@ def per_vessel(pairs: DataFrame, *stems: str) -> DataFrame:
 
 
 def _tiled(filed: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Deal each row to one of its cell's slices, and copy it to the tiles of that slice with every slice."""
+    """Deal each row to one of its cell's slices, and copy it to the tiles of that slice with every slice.
+
+    ``_half`` is -1 or 1 for the two slices of a tile, and 0 in the tile of a slice with itself.
+    """
     # The slice depends on a row's values alone, so a task that is run again deals its rows the same way.
     return (
         filed.withColumn("_slice", F.pmod(F.hash(*columns), "_slices"))
@@ -91,7 +94,8 @@ def pair_join(
 
     once = "mmsi_a < mmsi_b AND _continued_a & _continued_b = 0"
     if measure(shared, "crowded"):
-        filed, keys = _tiled(filed, rows.columns), [*keys, "_tile"]
+        keys.append("_tile")
+        filed = joins.spread_out(_tiled(filed, rows.columns), *keys)
         once += " AND _half_a + _half_b = 0"
     a, b = (as_side(filed, side) for side in SIDES)
     same_keys = " AND ".join(f"{key}_a = {key}_b" for key in keys)

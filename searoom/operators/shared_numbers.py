@@ -11,7 +11,7 @@ from searoom.config import Cleaning
 from searoom.functions.clock import DAY_S, time_slot, utc_day
 from searoom.kernels.strands import number_strands
 from searoom.operators.cleaning import STEP_COLUMNS
-from searoom.operators.joins import lookup_join
+from searoom.operators.joins import lookup_join, spread_out
 from searoom.operators.positions import POSITION_KEY
 from searoom.workspace import materialize
 
@@ -45,8 +45,7 @@ def split_into_strands(diagnosed: DataFrame, rules: Cleaning) -> DataFrame:
         "mmsi", time_slot("ts", DAY_S).alias("day"), F.unix_seconds("ts").alias("second"), "latitude", "longitude"
     )
     stranded = materialize(
-        lookup_join(dated, shared, day)
-        .repartition(int(points.sparkSession.conf.get("spark.sql.shuffle.partitions")), *day)
+        spread_out(lookup_join(dated, shared, day), *day)
         .sortWithinPartitions(*dated.columns)
         .mapInArrow(
             partial(number_strands, rules.max_implied_knots, rules.max_gap_s),

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from searoom.config import Area
 from searoom.functions.geo import plane_cell
-from searoom.operators.joins import lookup_join, spread_join
+from searoom.operators.joins import lookup_join, spread_join, spread_out
 from searoom.operators.tracks import SEGMENT_KEY
 from searoom.workspace import materialize
 
@@ -106,6 +106,7 @@ def similar_tracks(segments: DataFrame, min_similarity: float = 0.5, slack: floa
         segments.groupBy("cells")
         .agg(F.min(segment).alias("low"), F.max(segment).alias("high"))
         .withColumn("shape", F.col("low"))
+        .transform(spread_out, "shape")
     )
     seekers = shapes.where("low.mmsi = high.mmsi").select("shape")
     good_enough = f"match.similarity >= {min_similarity}"

@@ -226,7 +226,7 @@ def position_at_time(requests: DataFrame, fixes: DataFrame, rules: Cleaning, mom
 
     The basis is ``reported``, ``interpolated`` within a segment, ``last_known`` beyond its end, or ``none``.
     """
-    legs = Timeline().with_neighbours(fixes.select("mmsi", *POINT), POINT)
+    legs = Timeline().with_neighbours(fixes, POINT)
     legs = materialize(legs.select("mmsi", *POINT, F.when(continues("", "next.", rules), F.col("next")).alias("next")))
     basis = F.expr(
         f"""CASE WHEN leg IS NULL THEN 'none' WHEN leg.ts = {moment} THEN 'reported'

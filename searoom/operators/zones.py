@@ -20,12 +20,13 @@ STRIP_DEGREES = 1 / 512
 SECTOR_DEGREES = 16
 MAX_TRIP_S = 12 * HOUR_S
 
-# Positive if the position lies to the left of the edge, looking along it; zero if it lies on its line.
-_SIDE_OF_EDGE = "(e.lon2 - e.lon1) * (latitude - e.lat1) - (e.lat2 - e.lat1) * (longitude - e.lon1)"
-_ON_EDGE = f"""{_SIDE_OF_EDGE} = 0
-    AND latitude BETWEEN least(e.lat1, e.lat2) AND greatest(e.lat1, e.lat2)
-    AND longitude BETWEEN least(e.lon1, e.lon2) AND greatest(e.lon1, e.lon2)"""
-_EDGE_TO_THE_EAST = f"(e.lat1 > latitude) != (e.lat2 > latitude) AND ({_SIDE_OF_EDGE} > 0) = (e.lat2 > e.lat1)"
+# Every edge ``e`` runs from south to north. This is positive for a position west of its line, and zero for one on it.
+_WEST_OF_EDGE = "(e.lon2 - e.lon1) * (latitude - e.lat1) - (e.lat2 - e.lat1) * (longitude - e.lon1)"
+# The number of edges that cross the position's parallel to the east of it; null if the position lies on an edge.
+_CROSSINGS = f"""aggregate(_edges, 0, (crossings, e) -> CASE
+    WHEN longitude > e.east OR latitude < e.lat1 OR latitude > e.lat2 THEN crossings
+    WHEN longitude < e.west OR {_WEST_OF_EDGE} > 0 THEN if(latitude < e.lat2, crossings + 1, crossings)
+    WHEN {_WEST_OF_EDGE} < 0 THEN crossings END)"""
 
 
 def _covered(low: Column, high: Column, size: float) -> Column:
@@ -34,27 +35,22 @@ def _covered(low: Column, high: Column, size: float) -> Column:
 
 def _strips(zones: DataFrame) -> DataFrame:
     """For each zone and strip its edges, listed under every sector of longitude that they span."""
-    edges = """transform(outline, (corner, i) -> named_struct(
-        'lat1', corner.latitude, 'lon1', corner.longitude,
-        'lat2', outline[(i + 1) % size(outline)].latitude, 'lon2', outline[(i + 1) % size(outline)].longitude))"""
-    return materialize(
-        zones.selectExpr("zone_id", "zone_kind", f"inline({edges})")
-        .withColumn("_strip", _covered(F.least("lat1", "lat2"), F.greatest("lat1", "lat2"), STRIP_DEGREES))
+    ends = "transform(outline, (corner, i) -> sort_array(array(corner, outline[(i + 1) % size(outline)])))"
+    edge = """struct(
+        ends[0].latitude AS lat1, ends[0].longitude AS lon1, ends[1].latitude AS lat2, ends[1].longitude AS lon2,
+        array_min(ends.longitude) AS west, array_max(ends.longitude) AS east)"""
+    return (
+        zones.selectExpr("zone_id", "zone_kind", f"explode({ends}) AS ends")
+        .withColumn("edge", F.expr(edge))
+        .withColumn("_strip", _covered(F.col("edge.lat1"), F.col("edge.lat2"), STRIP_DEGREES))
         .groupBy("zone_id", "zone_kind", "_strip")
-        .agg(
-            F.collect_list(F.struct("lat1", "lon1", "lat2", "lon2")).alias("_edges"),
-            F.min(F.least("lon1", "lon2")).alias("_west"),
-            F.max(F.greatest("lon1", "lon2")).alias("_east"),
-        )
+        .agg(*map(F.expr, ("collect_list(edge) AS _edges", "min(edge.west) AS _west", "max(edge.east) AS _east")))
         .withColumn("_sector", _covered(F.col("_west"), F.col("_east"), SECTOR_DEGREES))
     )
 
 
 def _join_zones(positions: DataFrame, zones: DataFrame, how: str) -> DataFrame:
-    inside = F.expr(
-        f"""longitude >= _west AND longitude <= _east
-            AND (size(filter(_edges, e -> {_EDGE_TO_THE_EAST})) % 2 = 1 OR exists(_edges, e -> {_ON_EDGE}))"""
-    )
+    inside = F.expr(f"longitude >= _west AND longitude <= _east AND coalesce({_CROSSINGS} % 2 = 1, true)")
     cell = {
         "_strip": F.floor(F.col("latitude") / STRIP_DEGREES),
         "_sector": F.floor(F.col("longitude") / SECTOR_DEGREES),

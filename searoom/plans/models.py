@@ -5,7 +5,6 @@ from __future__ import annotations
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from searoom.config import STANDARD, Search, utc
 from searoom.learning import anomalies, dark, faults, forecast, lanes, risk, routes, ship_types
@@ -37,9 +36,7 @@ def position_forecast(
     spark: SparkSession, data_dir: str, search: Search = STANDARD, split: datetime = SPLIT
 ) -> DataFrame:
     """Where the vessel of each moving point will be five minutes later."""
-    stages = Stages(spark, data_dir, search)
-    early_fixes = tracks.track_fixes(stages.valid().where(F.col("ts") < F.lit(split)), search.cleaning)
-    return forecast.forecast_positions(stages.moving("sog", "cog"), early_fixes, search.cleaning, split)
+    return forecast.forecast_positions(Stages(spark, data_dir, search).moving("sog", "cog"), search.cleaning, split)
 
 
 def incident_risk_model(

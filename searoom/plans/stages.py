@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from searoom.config import Search
 from searoom.operators import cleaning, encounters, episodes, positions, tracks, vessels
 from searoom.operators.positions import POSITION_KEY, REPORT_COLUMNS
+from searoom.operators.timeline import BLOCK
 from searoom.sources.tables import read_table
 from searoom.workspace import materialize
 
@@ -56,11 +57,11 @@ class Stages:
         return episodes.encounter_episodes(self.pairs(self.moving() if points is None else points))
 
     def fixes(self, *columns: str) -> DataFrame:
-        return tracks.track_fixes(self.valid(*columns), self.search.cleaning).select(*POSITION_KEY, *columns)
+        """The fixes come with their ``BLOCK``, so that further windows along the track need no shuffle."""
+        return tracks.track_fixes(self.valid(*columns), self.search.cleaning).select(*POSITION_KEY, *columns, BLOCK)
 
     def segmented(self, *columns: str) -> DataFrame:
-        rules = self.search.cleaning
-        return tracks.with_segments(tracks.track_fixes(self.valid(*columns), rules), rules)
+        return tracks.with_segments(self.fixes(*columns), self.search.cleaning)
 
     def gaps(self) -> DataFrame:
         return tracks.reporting_gaps(self.valid(), self.search.period, self.search.cleaning.max_gap_s)

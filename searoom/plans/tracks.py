@@ -7,13 +7,14 @@ from pyspark.sql import DataFrame, SparkSession
 from searoom.config import STANDARD, Search
 from searoom.operators import anchoring, cleaning, shaping, similarity, tracks, zones
 from searoom.operators.positions import POSITION_KEY
+from searoom.operators.timeline import BLOCK
 from searoom.plans.stages import Stages
 from searoom.workspace import materialize
 
 
 def track_fixes(spark: SparkSession, data_dir: str, search: Search = STANDARD) -> DataFrame:
     """Worldwide tracks that keep stationary positions, and lose an isolated jump but not the point after it."""
-    return Stages(spark, data_dir, search).fixes("nav_status", "sog", "cog")
+    return Stages(spark, data_dir, search).fixes("nav_status", "sog", "cog").drop(BLOCK)
 
 
 def track_segments(spark: SparkSession, data_dir: str, search: Search = STANDARD) -> DataFrame:

@@ -7,6 +7,7 @@ from abc import ABC, abstractmethod
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from searoom.session import with_settings
 from searoom.sources.folders import Folder
 
 
@@ -28,12 +29,19 @@ class StreamingJob(ABC):
     def read(self) -> DataFrame:
         """What the job has written so far."""
 
+    def settings(self) -> dict[str, str]:
+        """The settings that the job's queries start with, beyond those of the session."""
+        partitions = "spark.sql.shuffle.partitions"
+        # Adaptive execution cannot resize a query's state, so unless a number was chosen it follows the cluster.
+        return {partitions: self.spark.conf.get(partitions, None) or str(self.spark.sparkContext.defaultParallelism)}
+
     def start(self, **trigger: str | bool) -> list[StreamingQuery]:
         """Start the queries with the given trigger, such as ``processingTime="1 minute"``."""
-        return [
-            writer.option("checkpointLocation", self.output / f"checkpoints/{name}").trigger(**trigger).start()
-            for name, writer in self.writers().items()
-        ]
+        with with_settings(self.spark, self.settings()):
+            return [
+                writer.option("checkpointLocation", self.output / f"checkpoints/{name}").trigger(**trigger).start()
+                for name, writer in self.writers().items()
+            ]
 
     def catch_up(self) -> None:
         """Process whatever is waiting, then stop."""

@@ -6,7 +6,7 @@ from abc import abstractmethod
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.streaming import DataStreamWriter
 
 from searoom.config import STANDARD, Search
 from searoom.functions.clock import during, shifted
@@ -126,15 +126,9 @@ class SilenceAlerts(AppendingJob):
             .select("mmsi", "last_ts", "alert_ts", "last.latitude", "last.longitude")
         )
 
-    def start(self, **trigger: str | bool) -> list[StreamingQuery]:
-        """Start with sessions merged before the shuffle, so that a busy vessel's reports never meet in one task."""
-        setting = "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition"
-        before = self.spark.conf.get(setting)
-        self.spark.conf.set(setting, "true")
-        try:
-            return super().start(**trigger)
-        finally:
-            self.spark.conf.set(setting, before)
+    def settings(self) -> dict[str, str]:
+        """Sessions are merged before the shuffle, so that a busy vessel's reports never meet in one task."""
+        return super().settings() | {"spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true"}
 
 
 class LatestPositions(FeedJob):

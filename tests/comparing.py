@@ -1,7 +1,7 @@
 """Compare a job's result with its SQL definition, or two results with each other."""
 
 import math
-from contextlib import contextmanager, redirect_stdout
+from contextlib import redirect_stdout
 from io import StringIO
 from pathlib import Path
 
@@ -60,15 +60,3 @@ def executed_plan(result):
     with redirect_stdout(StringIO()) as printed:
         result.explain()
     return printed.getvalue().partition("== Initial Plan ==")[0]
-
-
-@contextmanager
-def spark_settings(spark, settings):
-    before = {name: spark.conf.get(name) for name in settings}
-    for name, value in settings.items():
-        spark.conf.set(name, value)
-    try:
-        yield
-    finally:
-        for name, value in before.items():
-            spark.conf.set(name, value)

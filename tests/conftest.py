@@ -18,6 +18,9 @@ def spark(tmp_path_factory):
             "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
             "spark.sql.shuffle.partitions": "8",
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints")),
+            # Without its native library Hadoop starts a process for every local file, so the tests write fewer.
+            "spark.hadoop.fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
+            "spark.sql.streaming.checkpoint.fileChecksum.enabled": "false",
             "spark.ui.showConsoleProgress": "false",
             # Far from UTC and off the full hour, so that any dependence on the session's zone shows.
             "spark.sql.session.timeZone": "Asia/Kathmandu",

@@ -9,9 +9,10 @@ from pyspark.sql import functions as F
 from searoom.operators.joins import equi_join, lookup_join
 from searoom.operators.ranking import exact_median, numbered
 from searoom.operators.timeline import Timeline, as_of_join
+from searoom.session import with_settings
 from searoom.workspace import materialize, measure, new_folder
 from tests.building import at, frame, rows_of, second_of, wander
-from tests.comparing import assert_same_rows, executed_plan, spark_settings
+from tests.comparing import assert_same_rows, executed_plan
 
 
 @pytest.fixture(scope="module")
@@ -46,7 +47,7 @@ def test_a_salted_join_equals_a_plain_one(spark, skewed, cramped, how):
 def test_numbering_across_the_cluster_equals_row_number(spark, skewed, by):
     rows = skewed.dropna()
     number = F.row_number().over(Window.partitionBy(*by).orderBy("value", "id")).cast("bigint")
-    with spark_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+    with with_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
         assert_same_rows(numbered(rows, ["value", "id"], "place", by), rows.withColumn("place", number))
 
 

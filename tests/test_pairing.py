@@ -11,9 +11,10 @@ from searoom.operators import joins
 from searoom.operators.encounters import ENCOUNTER_KEY, encounter_pairs, ranked_encounters
 from searoom.operators.positions import POSITION_KEY
 from searoom.plans import search
+from searoom.session import with_settings
 from tests import brute
 from tests.building import CENTRE, METRES_PER_DEGREE, at, frame, report, rows_of
-from tests.comparing import executed_plan, spark_settings
+from tests.comparing import executed_plan
 
 # The search area, longitude 180, the origin of both axes, the far north, and 150 m from the pole.
 ORIGINS = [CENTRE, (-31.0, 180.0), (0.0, 0.0), (83.0, -20.0), (90 - 150 / METRES_PER_DEGREE, 0.0)]
@@ -60,8 +61,7 @@ def test_crowded_cells_and_a_list_too_big_to_broadcast_change_nothing(spark, mon
 
 def test_the_pairs_of_one_crowded_cell_are_shared_between_tasks(spark, cramped):
     one_spot = points_of(spark, [report(mmsi, 90) for mmsi in range(200)])
-    with spark_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
-        per_task = encounter_pairs(one_spot, Thresholds()).groupBy(F.spark_partition_id()).count().collect()
+    per_task = encounter_pairs(one_spot, Thresholds()).groupBy(F.spark_partition_id()).count().collect()
     counts = [count for _, count in per_task]
     assert sum(counts) == 200 * 199 / 2
     assert max(counts) < sum(counts) / 4
@@ -88,7 +88,7 @@ def test_the_join_shuffles_its_input_once_and_ranks_without_a_full_sort(spark):
 
 
 def test_period_and_box_reach_the_scan_and_unused_columns_are_not_read(spark, small_tables):
-    with spark_settings(spark, {"spark.sql.maxMetadataStringLength": "2000"}):
+    with with_settings(spark, {"spark.sql.maxMetadataStringLength": "2000"}):
         plan = executed_plan(search.cleaning_verdicts(spark, small_tables))
     assert "GreaterThanOrEqual(ts," in plan and "GreaterThanOrEqual(latitude,54.38" in plan
     assert "vessel_name" not in plan and "received_at" not in plan

@@ -1,7 +1,7 @@
 """Operators along whole tracks against plain Python, with blocks and chunks so small that tracks span many."""
 
 import random
-from itertools import pairwise
+from itertools import pairwise, product
 
 import numpy as np
 import pytest
@@ -9,12 +9,15 @@ import pytest
 from searoom.config import Cleaning
 from searoom.operators import anchoring, shaping, similarity, tracks
 from searoom.operators.positions import POSITION_KEY
+from searoom.operators.zones import inside_zones
 from searoom.plans.catalogue import jobs
 from searoom.plans.tracks import similar_tracks
 from searoom.plans.vessels import split_shared_mmsi
+from searoom.session import with_settings
+from searoom.sources.tables import SCHEMAS
 from tests import brute
 from tests.building import NAN, at, frame, place, report, rows_of, sail, second_of, wander, write_tables
-from tests.comparing import assert_same_rows, defined, spark_settings
+from tests.comparing import assert_same_rows, defined
 
 RULES = Cleaning()
 
@@ -48,7 +51,7 @@ def test_reanchoring_equals_the_walk_along_the_whole_track(spark, block_s):
     shared = [report(0, dice.randrange(9000), north=dice.choice([0, 900, 40_000, 80_000])) for _ in range(900)]
     reports = [*in_bursts, *shared, report(2, 0), report(3, 0), report(3, 0, 1)]
 
-    with spark_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "64"}):
+    with with_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "64"}):
         points = frame(spark, reports).select(*POSITION_KEY).distinct()
         found = rows_of(anchoring.reanchored_tracks(points, RULES, block_s))
     expected = brute.reanchored(reports)
@@ -146,3 +149,13 @@ def test_runs_are_joined_up_across_blocks_and_chunks(spark, tmp_path, monkeypatc
     expected = defined(folder, name)
     assert expected.num_rows > 1
     assert_same_rows(jobs()[name](spark, folder), expected)
+
+
+@pytest.mark.parametrize("winding", [1, -1])
+def test_corners_and_edges_of_a_concave_zone_count_as_inside(spark, winding):
+    corners = [(0.0, 14.0), (0.0, 18.0), (2.0, 18.0), (1.0, 16.0), (2.0, 14.0)][::winding]
+    zone = frame(spark, [(1, "lane", [{"latitude": y, "longitude": x} for y, x in corners])], SCHEMAS["sea_zones"])
+    grid = list(product(np.arange(-0.5, 3, 0.5).tolist(), np.arange(13, 19.5, 0.5).tolist()))
+    expected = [(y, x) for y, x in grid if 14 <= x <= 18 and 0 <= y <= 1 + abs(x - 16) / 2]
+    inside = inside_zones(frame(spark, grid, "latitude DOUBLE, longitude DOUBLE"), zone)
+    assert sorted(inside.select("latitude", "longitude").collect()) == expected
