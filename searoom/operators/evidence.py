@@ -2,14 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from searoom.config import Cleaning
 from searoom.functions.geo import angle_between, distance_km, on_globe, usable_direction, velocity
 from searoom.operators.cleaning import plausible_speed
 from searoom.operators.episodes import EPISODE_KEY
-from searoom.operators.pairing import per_vessel
+from searoom.operators.pairing import SIDES, per_vessel
 from searoom.operators.range_joins import points_around, points_during
 from searoom.operators.ranking import first_per_group
 from searoom.workspace import materialize
@@ -19,6 +19,8 @@ MOTION = ("sog_a", "cog_a", "sog_b", "cog_b")
 # Differences of course, in degrees, that separate same-way from crossing and crossing from head-on.
 SAME_WAY_BELOW = 67.5
 HEAD_ON_ABOVE = 170
+# A vessel that comes up from more than this many degrees off another's bow is overtaking it.
+OVERTAKING_BEYOND = 112.5
 ENCOUNTER_INCIDENTS = ("collision", "near miss")
 
 
@@ -36,6 +38,34 @@ def with_geometry(episodes: DataFrame) -> DataFrame:
     )
 
 
+def give_way_roles(episodes: DataFrame) -> DataFrame:
+    """Per episode, the steering ``rule`` for power-driven vessels that fits, and which vessel had to keep clear.
+
+    Two vessels that end up this close have approached each other along their relative velocity. That gives the
+    bearing, clockwise from its own course, on which each saw the other coming. Head-on, both have to give way.
+    """
+    east_a, north_a = velocity("closest.sog_a", "closest.cog_a")
+    east_b, north_b = velocity("closest.sog_b", "closest.cog_b")
+    towards_b = F.degrees(F.atan2(east_a - east_b, north_a - north_b))
+
+    def bearing(direction: Column, side: str) -> Column:
+        hundredths = F.pmod(F.floor((direction - F.col(f"closest.cog_{side}")) * 100 + 0.5), 36_000)
+        return F.when(F.col("relative_speed_kn") > 0, hundredths / 100)
+
+    astern_of_a, astern_of_b = (f"abs(bearing_{side}_deg - 180) < {180 - OVERTAKING_BEYOND}" for side in SIDES)
+    b_comes_from_starboard = "pmod(closest.cog_a - closest.cog_b, 360) < 180"
+    rule = f"""CASE WHEN bearing_a_deg IS NULL THEN 'unknown' WHEN situation = 'head_on' THEN 'head_on'
+                    WHEN {astern_of_a} OR {astern_of_b} THEN 'overtaking' ELSE 'crossing' END"""
+    gives_way = f"""CASE WHEN rule = 'overtaking' THEN if({astern_of_a}, mmsi_b, mmsi_a)
+                         WHEN rule = 'crossing' THEN if({b_comes_from_starboard}, mmsi_a, mmsi_b) END"""
+    return (
+        with_geometry(episodes)
+        .withColumns({"bearing_a_deg": bearing(towards_b, "a"), "bearing_b_deg": bearing(towards_b + 180, "b")})
+        .withColumn("rule", F.expr(rule))
+        .selectExpr(*EPISODE_KEY, "bearing_a_deg", "bearing_b_deg", "rule", f"{gives_way} AS give_way_mmsi")
+    )
+
+
 def encounter_reactions(episodes: DataFrame, fixes: DataFrame, rules: Cleaning, window_s: int = 600) -> DataFrame:
     """For both vessels of each episode: fixes and mean speed before and after its closest moment, and the turn made.
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from searoom.config import Area
+from searoom.config import Area, Search
 from searoom.functions.clock import time_slot, utc_day
 from searoom.functions.geo import east_km, north_km, plane_cell
 from searoom.operators.range_joins import Axis, overlap_join
@@ -74,6 +74,27 @@ def encounter_hotspots(points: DataFrame, episodes: DataFrame, area: Area, cell_
     )
 
 
+def search_coverage(points: DataFrame, search: Search, cell_km: float = 10.0) -> DataFrame:
+    """Per cell: the distance sailed in it, and the share of that on which an encounter could have been seen.
+
+    A vessel that passes close by shows up only near a reported position. So of each step, no more than one encounter
+    radius at either end counts as watched. A step belongs to the cell in which it ends.
+    """
+    cell = plane_cell(search.area, cell_km)
+    return (
+        points.where(F.col("dt_prev") <= search.cleaning.max_gap_s)
+        .withColumns(cell)
+        .groupBy(*cell)
+        .agg(
+            F.count("*").alias("n_steps"),
+            F.avg("dt_prev").alias("mean_interval_s"),
+            F.sum("step_km").alias("sailed_km"),
+            F.sum(F.least("step_km", F.lit(2 * search.thresholds.radius_m / 1000))).alias("watched_km"),
+        )
+        .withColumn("watched_share", F.try_divide("watched_km", "sailed_km"))
+    )
+
+
 def vessel_sketches(positions: DataFrame, area: Area, cell_km: float = 10.0) -> DataFrame:
     """Per cell and UTC day, the number of reports and a HyperLogLog sketch of the vessels.
 

@@ -9,7 +9,6 @@ from searoom.operators import (
     approach,
     cleaning,
     density,
-    episodes,
     evidence,
     hulls,
     neighbours,
@@ -98,11 +97,15 @@ def hull_clearance(spark: SparkSession, data_dir: str, search: Search = STANDARD
 
 def encounter_geometry(spark: SparkSession, data_dir: str, search: Search = STANDARD) -> DataFrame:
     """Whether the vessels of each episode met head-on, crossed or went the same way, and how fast they closed."""
-    stages = Stages(spark, data_dir, search)
-    met = episodes.encounter_episodes(stages.pairs(stages.moving("sog", "cog")), evidence.MOTION)
+    met = Stages(spark, data_dir, search).episodes_with_motion()
     return evidence.with_geometry(met).select(*EPISODE_KEY, "course_diff_deg", "situation", "relative_speed_kn")
 
 
+def give_way_roles(spark: SparkSession, data_dir: str, search: Search = STANDARD) -> DataFrame:
+    """Which vessel of each episode had to keep clear under the steering rules, as a first lead for an inquiry."""
+    return evidence.give_way_roles(Stages(spark, data_dir, search).episodes_with_motion())
+
+
 def encounter_reactions(spark: SparkSession, data_dir: str, search: Search = STANDARD) -> DataFrame:
     """Whether each vessel of an episode slowed down or turned afterwards, a sign of impact or of evasion."""
     stages = Stages(spark, data_dir, search)

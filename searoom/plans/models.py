@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from searoom.config import STANDARD, Search, utc
 from searoom.learning import anomalies, dark, faults, forecast, lanes, risk, routes, ship_types
-from searoom.operators import cleaning, episodes, evidence, tracks
+from searoom.operators import cleaning, tracks
 from searoom.plans.stages import Stages
 
 SPLIT = utc(2021, 12, 22)
@@ -44,7 +44,7 @@ def incident_risk_model(
 ) -> DataFrame:
     """How likely each episode is to be reported as an incident, so that the worst are looked at first."""
     stages = Stages(spark, data_dir, search)
-    met = episodes.encounter_episodes(stages.pairs(stages.moving("sog", "cog")), evidence.MOTION)
+    met = stages.episodes_with_motion()
     return risk.score_risk(met, stages.fixes("sog", "cog"), stages.table("incident_reports"), search.cleaning, split)
 
 

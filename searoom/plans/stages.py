@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from searoom.config import Search
 from searoom.operators import cleaning, encounters, episodes, positions, tracks, vessels
+from searoom.operators.evidence import MOTION
 from searoom.operators.positions import POSITION_KEY, REPORT_COLUMNS
 from searoom.operators.timeline import BLOCK
 from searoom.sources.tables import read_table
@@ -56,6 +57,10 @@ class Stages:
     def episodes(self, points: DataFrame | None = None) -> DataFrame:
         return episodes.encounter_episodes(self.pairs(self.moving() if points is None else points))
 
+    def episodes_with_motion(self) -> DataFrame:
+        """Episodes whose closest pair has both vessels' speed and course."""
+        return episodes.encounter_episodes(self.pairs(self.moving("sog", "cog")), MOTION)
+
     def fixes(self, *columns: str) -> DataFrame:
         """The fixes come with their ``BLOCK``, so that further windows along the track need no shuffle."""
         return tracks.track_fixes(self.valid(*columns), self.search.cleaning).select(*POSITION_KEY, *columns, BLOCK)

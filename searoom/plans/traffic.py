@@ -27,6 +27,11 @@ def encounter_hotspots(spark: SparkSession, data_dir: str, search: Search = STAN
     return traffic.encounter_hotspots(points, stages.episodes(points), search.area)
 
 
+def search_coverage(spark: SparkSession, data_dir: str, search: Search = STANDARD) -> DataFrame:
+    """Where reports lie too far apart for encounters to show, so that a quiet map is not taken for a safe one."""
+    return traffic.search_coverage(Stages(spark, data_dir, search).moving("dt_prev", "step_km"), search)
+
+
 def approx_vessel_counts(
     spark: SparkSession, data_dir: str, search: Search = STANDARD, output_dir: str | None = None
 ) -> DataFrame:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from searoom.config import STANDARD, Search
-from searoom.operators import cleaning, shared_numbers, vessels
+from searoom.operators import cleaning, echoes, shared_numbers, vessels
 from searoom.operators.pairing import VESSEL_PAIR
 from searoom.plans.stages import Stages
 
@@ -51,3 +51,8 @@ def split_shared_mmsi(spark: SparkSession, data_dir: str, search: Search = STAND
     """The points of those days, untangled into strands that one craft each could have sailed."""
     diagnosed = cleaning.track_diagnostics(Stages(spark, data_dir, search).valid())
     return shared_numbers.split_into_strands(diagnosed, search.cleaning)
+
+
+def echo_numbers(spark: SparkSession, data_dir: str, search: Search = STANDARD) -> DataFrame:
+    """Garbled numbers that only repeat another vessel's positions, and so pose as very close encounters."""
+    return echoes.echo_numbers(Stages(spark, data_dir, search).fixes())
