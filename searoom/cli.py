@@ -15,6 +15,7 @@ from searoom.config import STANDARD, Search
 from searoom.plans.catalogue import jobs
 from searoom.search import search_archive
 from searoom.session import build_session
+from searoom.sources.folders import Folder
 from searoom.streaming.csv_ingest import ArchiveIngest
 from searoom.streaming.feed import Feed
 from searoom.streaming.job import StreamingJob
@@ -82,11 +83,14 @@ def _search(spark: SparkSession, options: argparse.Namespace, search: Search) ->
 
 def _run(spark: SparkSession, options: argparse.Namespace, search: Search) -> None:
     """Run a ready-made job over a folder of tables, and write its result as Parquet."""
+    output = Folder(spark, options.output)
+    if output.exists("result") and not options.overwrite:
+        raise SystemExit(f"{output / 'result'} exists already; pass --overwrite to replace it")
     job = jobs()[options.job]
     offered = {"search": search, "output_dir": options.output}
     taken = {name: value for name, value in offered.items() if name in inspect.signature(job).parameters}
-    job(spark, options.input, **taken).write.mode("overwrite").parquet(f"{options.output}/result")
-    print(f"The result is in {options.output}/result")
+    job(spark, options.input, **taken).write.mode("overwrite").parquet(output / "result")
+    print(f"The result is in {output / 'result'}")
 
 
 def _keep_up(job: StreamingJob, every: str | None) -> None:
@@ -124,6 +128,8 @@ def _parser() -> argparse.ArgumentParser:
         command.add_argument("input", help="the folder to read")
         command.add_argument("output", help="the folder to write to")
         command.add_argument("--conf", type=_setting, action="append", default=[], help="a Spark setting, NAME=VALUE")
+        if action is _run:
+            command.add_argument("--overwrite", action="store_true", help="replace the result of an earlier run")
         if action in (_ingest, _watch):
             command.add_argument("--every", help="keep running and look for input this often, such as '1 minute'")
         if action is not _ingest:

@@ -64,7 +64,7 @@ class EncounterStore:
 
     def fill(self, reports: DataFrame) -> None:
         """Make the encounters among ``reports`` the whole content of the store."""
-        self._table.overwrite(self._encounters(reports))
+        self._table.replace(self._encounters(reports), covering=self._table.partitions_of(self.read()))
 
     def changes(self, reports: DataFrame, delayed: DataFrame) -> DataFrame:
         """How the stored encounters differ from those of ``reports``, of which only ``delayed`` are new to the store.
@@ -92,5 +92,4 @@ class EncounterStore:
         days = self._table.partitions_of(changes.select(F.least("ts_a", "ts_b").alias("event_timestamp")))
         if days:
             unchanged = self._table.read(days).join(changes, list(ENCOUNTER_KEY), "left_anti")
-            rows = materialize(unchanged.unionByName(changes.where("after IS NOT NULL").select("after.*")))
-            self._table.replace(rows, emptied=sorted(set(days) - set(self._table.partitions_of(rows))))
+            self._table.replace(unchanged.unionByName(changes.where("after IS NOT NULL").select("after.*")), days)

@@ -9,13 +9,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from searoom.functions.clock import utc_day
-from searoom.sources.folders import Folder, literal_path
+from searoom.sources.folders import Folder
 from searoom.sources.parquet import parquet_writer, read_parquet
 
 # The name of the partition column, and how its value follows from a row.
 Partitioning = tuple[str, Column]
 
-_STAGED = "_staged"
+# Readers of the table pass over folders that start with an underscore.
+_STAGED = "_staging/rows"
 
 
 def by_day(moment: str = "ts") -> Partitioning:
@@ -55,35 +56,35 @@ class PartitionedTable:
         rows = read_parquet(self._spark, self._folder.path, self._schema)
         return (rows if partitions is None else rows.where(F.col(self._column).isin(partitions))).drop(self._column)
 
-    def _write(self, partitioned: DataFrame, mode: str, scope: str = "static") -> None:
-        writer = parquet_writer(partitioned.hint("rebalance", self._column)).option("partitionOverwriteMode", scope)
+    def _write(self, partitioned: DataFrame, mode: str) -> None:
+        writer = parquet_writer(partitioned.hint("rebalance", self._column)).option("partitionOverwriteMode", "dynamic")
         writer.mode(mode).partitionBy(self._column).save(self._folder.path)
 
     def append(self, rows: DataFrame) -> None:
+        """Add ``rows`` to what the table holds."""
         self._publish()
         self._write(self._partitioned(rows), "append")
 
-    def overwrite(self, rows: DataFrame) -> None:
-        """Start the table afresh with ``rows``, which must not derive from it."""
-        self._write(self._partitioned(rows), "overwrite")
-
-    def replace(self, rows: DataFrame, emptied: Sequence = ()) -> None:
+    def replace(self, rows: DataFrame, covering: Sequence = ()) -> None:
         """Make ``rows`` the whole content of the partitions they fall in. They may derive from the table itself.
 
-        ``emptied`` names further partitions that are to hold nothing. All others are left untouched.
+        Partitions in ``covering`` that get no rows are emptied. All others are left untouched.
         """
         self._publish()
         parquet_writer(self._partitioned(rows)).mode("overwrite").save(self._folder / _STAGED)
-        for partition in emptied:
-            self._folder.touch(f"{_STAGED}/_emptied/{partition}")
+        if covering:
+            for partition in set(covering) - set(self.partitions_of(self._staged())):
+                self._folder.touch(f"{_STAGED}/_emptied/{partition}")
         self._folder.touch(f"{_STAGED}/_complete")
         self._publish()
 
+    def _staged(self) -> DataFrame:
+        return read_parquet(self._spark, self._folder / _STAGED, self._schema)
+
     def _publish(self) -> None:
         if not self._folder.exists(f"{_STAGED}/_complete") or self._folder.exists(f"{_STAGED}/_published"):
             return
-        staged = self._spark.read.schema(self._schema).parquet(f"{literal_path(self._folder / _STAGED)}/part-*")
-        self._write(staged, "overwrite", "dynamic")
+        self._write(self._staged(), "overwrite")
         for partition in self._folder.names(f"{_STAGED}/_emptied"):
             self._empty.write.mode("overwrite").parquet(self._folder / f"{self._column}={partition}")
         self._folder.touch(f"{_STAGED}/_published")

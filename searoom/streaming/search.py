@@ -30,6 +30,9 @@ from searoom.streaming.feed import watermarked
 from searoom.streaming.monitors import FeedJob
 from searoom.workspace import materialize
 
+# The mark of a complete carry-over lies in the table that is handed on first, so it goes as soon as that is rewritten.
+_FINISHED = "points/_finished"
+
 
 @dataclass(frozen=True)
 class Slice:
@@ -82,7 +85,7 @@ class SlicedJob(FeedJob):
 
     def _finished_slices(self) -> list[tuple[int, int, int]]:
         """Batch, last second and folder number of each complete carry-over, oldest first."""
-        marks = ((name, turn) for turn in (0, 1) for name in self.output.names(f"carry/{turn}/finished"))
+        marks = ((name, turn) for turn in (0, 1) for name in self.output.names(f"carry/{turn}/{_FINISHED}"))
         return sorted((*map(int, name.split("_")), turn) for name, turn in marks)
 
     def _on_batch(self, batch: DataFrame, batch_id: int) -> None:
@@ -96,7 +99,7 @@ class SlicedJob(FeedJob):
         _, since, turn = earlier[-1] if earlier else (None, int(self.search.period.start.timestamp()) - 1, 1)
         now = Slice(batch_id, since, until, self.output / f"carry/{turn}", self.output / f"carry/{1 - turn}")
         self.process(self._moving_points(settled.where("mmsi IS NOT NULL"), now), now)
-        Folder(self.spark, now.handed_on).touch(f"finished/{batch_id}_{until}")
+        Folder(self.spark, now.handed_on).touch(f"{_FINISHED}/{batch_id}_{until}")
 
     def _moving_points(self, settled: DataFrame, now: Slice) -> DataFrame:
         judged = with_verdicts(with_steps(now.with_inherited("points", settled)), self.search.cleaning)

@@ -123,6 +123,8 @@ def test_the_command_line_lists_and_runs_jobs(spark, small_tables, tmp_path, cap
     assert [line.split()[0] for line in capsys.readouterr().out.splitlines()] == list(jobs())
     cli.main(["run", "vessel_directory", small_tables, str(tmp_path)])
     assert_same_rows(pq.read_table(tmp_path / "result"), defined(small_tables, "vessel_directory"))
+    with pytest.raises(SystemExit, match="--overwrite"):
+        cli.main(["run", "vessel_directory", small_tables, str(tmp_path)])
 
 
 def test_the_command_line_refuses_senseless_parameters(capsys):

@@ -23,7 +23,7 @@ def test_a_replacement_that_was_staged_before_a_stop_is_published_on_the_next_ac
     table = PartitionedTable(spark, str(tmp_path), "mmsi BIGINT, ts TIMESTAMP", by_day())
     table.append(frame(spark, [report(1, -1), report(2, 0), report(3, 86_400)]))
     with stopping_after(Folder, "touch", lambda name: name.endswith("_complete")), pytest.raises(Stop):
-        table.replace(frame(spark, [report(4, 0)]), emptied=[date(2021, 12, 11)])
+        table.replace(frame(spark, [report(4, 0)]), covering=[date(2021, 12, 10), date(2021, 12, 11)])
     assert sorted(row.mmsi for row in table.read().collect()) == [1, 4]
 
 
