@@ -138,6 +138,7 @@ def _parser() -> argparse.ArgumentParser:
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
+    """Parse the arguments, by default those of the process, and run the command."""
     parser = _parser()
     options = parser.parse_args(arguments)
     if options.command == "jobs":
@@ -150,4 +151,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
         parser.error(str(error))
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("searoom").setLevel(logging.INFO)
-    options.action(SparkSession.getActiveSession() or build_session(dict(options.conf)), options, search)
+    try:
+        options.action(SparkSession.getActiveSession() or build_session(dict(options.conf)), options, search)
+    except FileNotFoundError as error:
+        raise SystemExit(str(error)) from error

@@ -21,6 +21,7 @@ def _offset_sql(first: str, second: str) -> tuple[str, str]:
 
 
 def standstill() -> Column:
+    """The velocity of a vessel at rest."""
     return F.expr("struct(0D AS east, 0D AS north)")
 
 
@@ -46,6 +47,7 @@ def reported_velocity(rules: Cleaning) -> Column:
 
 
 def length(vector: str) -> Column:
+    """The length of a vector."""
     return F.expr(f"hypot({vector}.east, {vector}.north)")
 
 

@@ -13,6 +13,7 @@ Kernel = Callable[[Columns, np.ndarray], Columns]
 
 
 def as_columns(rows: pa.Table | pa.RecordBatch) -> Columns:
+    """Arrow rows as one NumPy array per column."""
     return {name: rows.column(name).to_numpy(zero_copy_only=False) for name in rows.column_names}
 
 

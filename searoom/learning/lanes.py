@@ -29,6 +29,8 @@ JUNCTION_LANES = 3
 
 
 class LaneNetwork(NamedTuple):
+    """Waypoints, and the directed lanes between them."""
+
     waypoints: DataFrame
     lanes: DataFrame
 

@@ -50,6 +50,7 @@ def in_box(area: Area) -> Column:
 
 
 def km_from_centre(area: Area) -> Column:
+    """Great-circle distance between a row's position and the centre of ``area``."""
     return distance_km("latitude", "longitude", area.latitude, area.longitude)
 
 

@@ -44,6 +44,7 @@ class Timeline:
 
     @property
     def within_block(self) -> WindowSpec:
+        """For frames that :meth:`blocked` has returned."""
         return Window.partitionBy(*self.keys, BLOCK).orderBy(*self.order)
 
     @property

@@ -70,6 +70,7 @@ def outside_zones(positions: DataFrame, zones: DataFrame) -> DataFrame:
 
 
 def of_kind(zones: DataFrame, *kinds: str) -> DataFrame:
+    """The zones whose ``zone_kind`` is one of ``kinds``."""
     return zones.where(F.col("zone_kind").isin(*kinds))
 
 

@@ -27,34 +27,44 @@ class Stages:
     search: Search
 
     def table(self, name: str) -> DataFrame:
+        """One of the input tables."""
         return read_table(self.spark, self.data_dir, name)
 
     def reports(self, *columns: str) -> DataFrame:
+        """The raw feed."""
         return positions.narrowed(self.table("ais_reports").select(*REPORT_COLUMNS), *columns)
 
     def valid(self, *columns: str) -> DataFrame:
+        """The period's reports with a vessel and a position, worldwide."""
         return positions.valid_positions(self.reports(*columns), self.search.period)
 
     def in_area(self, *columns: str) -> DataFrame:
+        """The valid reports inside the search area."""
         return positions.search_positions(self.reports(*columns), self.search)
 
     def diagnosed(self, *columns: str) -> DataFrame:
+        """The area's distinct points, measured against their predecessors."""
         return cleaning.track_diagnostics(self.in_area(*columns))
 
     def moving(self, *columns: str) -> DataFrame:
+        """The points that pass cleaning."""
         points = cleaning.moving_points(self.in_area(*cleaning.JUDGED_COLUMNS, *columns), self.search.cleaning)
         return points.select(*dict.fromkeys((*POSITION_KEY, *columns)))
 
     def stored_moving(self, *columns: str) -> DataFrame:
+        """The moving points, for a job that reads them more than once."""
         return materialize(self.moving(*columns))
 
     def pairs(self, points: DataFrame) -> DataFrame:
+        """All encounters among ``points``."""
         return encounters.encounter_pairs(points, self.search.thresholds)
 
     def candidates(self, points: DataFrame) -> DataFrame:
+        """The best encounters among ``points``, ranked."""
         return encounters.ranked_encounters(self.pairs(points), self.search.thresholds.max_candidates)
 
     def episodes(self, points: DataFrame | None = None) -> DataFrame:
+        """The meetings among ``points``, which are the moving points unless given."""
         return episodes.encounter_episodes(self.pairs(self.moving() if points is None else points))
 
     def episodes_with_motion(self) -> DataFrame:
@@ -66,10 +76,13 @@ class Stages:
         return tracks.track_fixes(self.valid(*columns), self.search.cleaning).select(*POSITION_KEY, *columns, BLOCK)
 
     def segmented(self, *columns: str) -> DataFrame:
+        """The fixes, labelled with their segments."""
         return tracks.with_segments(self.fixes(*columns), self.search.cleaning)
 
     def gaps(self) -> DataFrame:
+        """The silences of all vessels."""
         return tracks.reporting_gaps(self.valid(), self.search.period, self.search.cleaning.max_gap_s)
 
     def directory(self) -> DataFrame:
+        """One name and type per vessel."""
         return vessels.vessel_directory(self.valid("vessel_name", "ship_type"))

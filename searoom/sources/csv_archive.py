@@ -1,8 +1,8 @@
 """Position reports from a folder of CSV files whose headers and time formats vary.
 
 Spark's CSV reader applies one header to all the files it is given. So lines are cut into fields by position, and
-a small table of layouts says where each file keeps each column. However many kinds of header there are, the archive
-is scanned once, and large files are split between tasks as usual.
+a small table of layouts says where each file keeps each column. However many kinds of header there are, one
+piece of generated code parses all lines, and large files are split between tasks as usual.
 
 A CSV file is anything whose name ends in ``.csv``: a plain file, or a folder of part files as Spark writes them.
 """
@@ -12,13 +12,16 @@ from __future__ import annotations
 import csv
 import logging
 import re
+from collections import defaultdict
 from collections.abc import Sequence
 from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
+from itertools import starmap
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from searoom.config import Period
 from searoom.functions.clock import during
@@ -57,11 +60,14 @@ _HEADER_READERS = 16
 # This bounds the table of layouts that a scan broadcasts.
 FILES_PER_SCAN = 10_000
 
-Headers = dict[str, tuple[str, ...]]
+# The header line of each file, by the file's name below the archive folder.
+Headers = dict[str, str]
 
 
 def csv_files(folder: Folder) -> list[str]:
     """The CSV files at any depth, except those that Spark's readers treat as hidden."""
+    if not folder.exists():
+        raise FileNotFoundError(f"there is no folder {folder.path}")
     names = []
     for name in sorted(name for name in folder.walk() if name.endswith(".csv")):
         if any(step.startswith((".", "_")) for step in name.split("/")):
@@ -72,10 +78,15 @@ def csv_files(folder: Folder) -> list[str]:
 
 
 def read_headers(folder: Folder, names: Sequence[str] | None = None) -> Headers:
-    """The field names of the given files, or of all. This reads one line of each."""
+    """The headers of the given files, or of all. This reads one line of each."""
     names = csv_files(folder) if names is None else names
     with ThreadPoolExecutor(_HEADER_READERS) as pool:
-        return {name: tuple(next(csv.reader([line]))) for name, line in zip(names, pool.map(folder.first_line, names))}
+        return dict(zip(names, pool.map(folder.first_line, names)))
+
+
+def field_names(header: str) -> list[str]:
+    """The names in a header line, in order."""
+    return next(csv.reader([header]))
 
 
 def file_path_of(name: str) -> str:
@@ -85,7 +96,10 @@ def file_path_of(name: str) -> str:
 
 def _layouts(spark: SparkSession, folder: Folder, headers: Headers) -> DataFrame:
     """For each file, the ``places`` in its lines of the fields in ``_SPELLINGS``; null where its header lacks one."""
-    places = [[header.index(name) if name in header else None for name in _SPELLINGS] for header in headers.values()]
+    places = [
+        [names.index(spelling) if spelling in names else None for spelling in _SPELLINGS]
+        for names in map(field_names, headers.values())
+    ]
     layouts = {
         "uri": pa.array(map(folder.uri, headers), pa.string()),
         "file_path": pa.array(map(file_path_of, headers), pa.string()),
@@ -94,23 +108,38 @@ def _layouts(spark: SparkSession, folder: Folder, headers: Headers) -> DataFrame
     return spark.createDataFrame(pa.table(layouts))
 
 
+def _lines(spark: SparkSession, folder: Folder, headers: Headers) -> DataFrame:
+    """``line_text`` and the file's ``uri`` for the lines below the headers, except blank ones."""
+    paths_by_header = defaultdict(list)
+    for name, header in headers.items():
+        paths_by_header[header].append(literal_path(folder / name))
+
+    def read(header: str, paths: list[str]) -> DataFrame:
+        # The only column is named like the whole header, or Spark would log a warning for every file.
+        lines = spark.read.csv(paths, StructType().add(header, "string"), header=True, **_WHOLE_LINES)
+        return lines.selectExpr("*", "_metadata.file_path").toDF("line_text", "uri")
+
+    return reduce(DataFrame.union, starmap(read, paths_by_header.items() or [("none", [])]))
+
+
+def _field_text(spellings: Sequence[str]) -> str:
+    texts = (f"nullif(get(fields, places[{_SPELLINGS.index(spelling)}]), '')" for spelling in spellings)
+    return f"coalesce({', '.join(texts)})"
+
+
 def _scan(spark: SparkSession, folder: Folder, headers: Headers) -> DataFrame:
-    paths = [literal_path(folder / name) for name in headers]
-    lines = spark.read.csv(paths, "line_text STRING", header=True, **_WHOLE_LINES)
-    fields = [f"field{place}" for place in range(max([1, *map(len, headers.values())]))]
+    width = max([1, *(len(field_names(header)) for header in set(headers.values()))])
+    fields = [f"field{place}" for place in range(width)]
     # Only a line with quotes needs the CSV parser. Cutting the others at their commas is much faster.
-    has_quotes = F.col("line_text").contains('"')
     parsed = F.from_csv("line_text", ", ".join(f"{field} STRING" for field in fields), _DIALECT)
     as_array = f"if(parsed IS NULL, split(line_text, ','), array({', '.join(f'parsed.{field}' for field in fields)}))"
-
-    def text_of(spelling: str) -> str:
-        return f"nullif(get(fields, places[{_SPELLINGS.index(spelling)}]), '')"
-
-    texts = (f"coalesce({', '.join(map(text_of, names))}) AS {column}" for column, names in HEADER_NAMES.items())
+    texts = (f"{_field_text(spellings)} AS {column}" for column, spellings in HEADER_NAMES.items())
     return (
-        lines.select("line_text", F.col("_metadata.file_path").alias("uri"), F.when(has_quotes, parsed).alias("parsed"))
+        _lines(spark, folder, headers)
+        .join(F.broadcast(_layouts(spark, folder, headers)), "uri", "left")
+        .withColumn("places", F.coalesce("places", F.raise_error(F.concat(F.lit("no header was read for "), "uri"))))
+        .withColumn("parsed", F.when(F.col("line_text").contains('"'), parsed))
         .withColumn("fields", F.expr(as_array))
-        .join(F.broadcast(_layouts(spark, folder, headers)), "uri")
         .selectExpr("file_path", "line_text", *texts)
     )
 

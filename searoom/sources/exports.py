@@ -37,8 +37,9 @@ class EmptyTrajectoryError(RuntimeError):
 
 def write_csv(rows: DataFrame, output_dir: str, name: str) -> None:
     """Write a CSV folder with a header and one file per partition of ``rows``."""
-    rows.write.mode("overwrite").options(**CSV_DIALECT).csv(f"{output_dir}/{name}")
-    log.info("wrote %s/%s", output_dir, name)
+    path = Folder(rows.sparkSession, output_dir) / name
+    rows.write.mode("overwrite").options(**CSV_DIALECT).csv(path)
+    log.info("wrote %s", path)
 
 
 def write_candidates(candidates: DataFrame, output_dir: str) -> None:

@@ -33,6 +33,7 @@ class Folder:
         return self._new_path(self / name).toUri().toString()
 
     def exists(self, name: str = "") -> bool:
+        """Whether there is such a file or folder; without a name, this folder itself."""
         return self._file_system.exists(self._new_path(self / name))
 
     def names(self, subfolder: str = "") -> list[str]:
@@ -61,6 +62,7 @@ class Folder:
             stream.close()
 
     def create(self, subfolder: str = "") -> None:
+        """Make the folder, or one below it, if it is not there yet."""
         self._file_system.mkdirs(self._new_path(self / subfolder))
 
     def touch(self, name: str) -> None:

@@ -55,6 +55,7 @@ class EncounterStore:
         self._memory_s = max(search.cleaning.max_gap_s, math.ceil(crossing_s)) + 1
 
     def read(self) -> DataFrame:
+        """The stored encounters."""
         return self._table.read()
 
     def _encounters(self, reports: DataFrame) -> DataFrame:

@@ -18,6 +18,7 @@ class PositionStore:
         self._table = PartitionedTable(spark, path, schema, by_day())
 
     def read(self) -> DataFrame:
+        """The stored positions."""
         return self._table.read()
 
     def merge(self, positions: DataFrame) -> None:

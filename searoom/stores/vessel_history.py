@@ -65,6 +65,7 @@ class VesselHistory:
         self._history = PartitionedTable(spark, f"{path}/history", version, by_vessel(buckets))
 
     def read(self) -> DataFrame:
+        """The stored versions."""
         return self._history.read()
 
     def merge(self, static_reports: DataFrame) -> None:

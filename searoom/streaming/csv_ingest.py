@@ -62,6 +62,7 @@ class FolderIngest(StreamingJob):
         writer.partitionBy(partition, "batch").save(self.output / name)
 
     def append(self, reports: DataFrame, batch_id: int) -> None:
+        """Add a batch's reports to the table by day."""
         dated = reports.select("file_path", *REPORT_COLUMNS, utc_day("ts").alias("day"))
         self.write_batch(dated, "table", "day", batch_id)
 
@@ -106,6 +107,7 @@ class ArchiveIngest(FolderIngest):
         self.write_batch(rejected, "quarantine", "outcome", batch_id)
 
     def read_quarantine(self) -> DataFrame:
+        """The lines that were set aside, each with its file and the reason."""
         schema = "file_path STRING, line_text STRING, ts TIMESTAMP, outcome STRING"
         return read_parquet(self.spark, self.output / "quarantine", schema).drop("batch")
 

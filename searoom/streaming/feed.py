@@ -25,6 +25,7 @@ REPLAY_ROWS_PER_CORE = 250_000
 
 
 def on_time() -> Column:
+    """Whether a report arrived within ``MAX_DELAY_S`` after its position's time."""
     return seconds_between("ts", "received_at").between(0, MAX_DELAY_S)
 
 

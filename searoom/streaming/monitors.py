@@ -32,9 +32,11 @@ class FeedJob(StreamingJob):
         self.search = search
 
     def is_valid(self) -> Column:
+        """Whether a report is of the period and has a vessel and a position."""
         return during(self.search.period) & has_position()
 
     def is_in_area(self) -> Column:
+        """Whether a report is valid and inside the search area."""
         return self.is_valid() & in_area(self.search.area)
 
 
@@ -46,6 +48,7 @@ class AppendingJob(FeedJob):
         """The stream of final rows."""
 
     def sink(self, rows: DataFrame, name: str) -> DataStreamWriter:
+        """A query that appends ``rows`` to the table ``name``."""
         return rows.writeStream.format("parquet").option("path", self.output / name)
 
     def writers(self) -> dict[str, DataStreamWriter]:
@@ -74,6 +77,7 @@ class DistinctReports(AppendingJob):
         return super().writers() | {"off_time": self.sink(self._off_time(), "off_time")}
 
     def read_off_time(self) -> DataFrame:
+        """The valid reports that were set aside for arriving late or early."""
         return read_parquet(self.spark, self.output / "off_time", self._off_time().schema)
 
 

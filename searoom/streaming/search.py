@@ -53,6 +53,7 @@ class Slice:
         return rows.union(read_parquet(rows.sparkSession, f"{self.inherited}/{name}", rows.schema))
 
     def hand_on(self, name: str, rows: DataFrame) -> None:
+        """Leave ``rows`` for the next slice under ``name``."""
         rows.hint("rebalance").write.mode("overwrite").parquet(f"{self.handed_on}/{name}")
 
 
@@ -118,6 +119,7 @@ class SlicedJob(FeedJob):
         return pairs.where(F.unix_seconds(F.greatest("ts_a", "ts_b")) > now.since)
 
     def write(self, rows: DataFrame, name: str) -> None:
+        """Write the columns of ``SCHEMA`` to the folder ``name``."""
         parquet_writer(rows.to(StructType.fromDDL(self.SCHEMA))).mode("overwrite").save(self.output / name)
 
     def append(self, rows: DataFrame, now: Slice) -> None:

@@ -131,3 +131,8 @@ def test_the_command_line_refuses_senseless_parameters(capsys):
     with pytest.raises(SystemExit):
         cli.main(["search", "in", "out", "--radius-nm", "0"])
     assert "positive radius" in capsys.readouterr().err
+
+
+def test_the_command_line_names_a_missing_archive(spark, tmp_path):
+    with pytest.raises(SystemExit, match="there is no folder .*nowhere"):
+        cli.main(["search", str(tmp_path / "nowhere"), str(tmp_path / "out")])
