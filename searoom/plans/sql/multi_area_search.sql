@@ -18,8 +18,9 @@ WITH distinct_points AS (
   SELECT a.area_id, a.mmsi AS mmsi_a, b.mmsi AS mmsi_b, a.t AS t_a, b.t AS t_b,
     least(a.ts, b.ts) AS event_timestamp, abs(a.t - b.t)::BIGINT AS time_gap_seconds,
     great_circle_km(a.latitude, a.longitude, b.latitude, b.longitude) * 1000 AS separation_m
-  FROM points a JOIN points b ON b.t BETWEEN a.t - 45 AND a.t + 45
-  WHERE a.area_id - b.area_id = 0 AND b.mmsi::HUGEINT - a.mmsi > 0 AND separation_m <= 80
+  FROM (SELECT *, floor(t / 60) + unnest([-1, 0, 1]) AS near_minute FROM points) a
+  JOIN points b ON floor(b.t / 60) = near_minute AND abs(b.t - a.t) <= 45
+  WHERE a.area_id = b.area_id AND a.mmsi < b.mmsi AND separation_m <= 80
 ), candidates AS (
   SELECT *, row_number() OVER (
     PARTITION BY area_id

@@ -3,7 +3,7 @@ WITH occupied AS (
   FROM space_time_cells
   GROUP BY ALL
 )
-SELECT o.*, count(*) AS near_points, count(DISTINCT c.mmsi) AS near_vessels
-FROM occupied o JOIN space_time_cells c ON c.bucket_t BETWEEN o.bucket_t - 1 AND o.bucket_t + 1
+SELECT o.* EXCLUDE (near_t), count(*) AS near_points, count(DISTINCT c.mmsi) AS near_vessels
+FROM (SELECT *, bucket_t + unnest([-1, 0, 1]) AS near_t FROM occupied) o JOIN space_time_cells c ON c.bucket_t = near_t
 WHERE abs(c.bucket_x - o.bucket_x) <= 1 AND abs(c.bucket_y - o.bucket_y) <= 1
 GROUP BY ALL

@@ -4,8 +4,9 @@ WITH widest AS (
   SELECT a.mmsi AS mmsi_a, b.mmsi AS mmsi_b, a.t AS t_a, b.t AS t_b,
     least(a.ts, b.ts) AS event_timestamp, abs(a.t - b.t)::BIGINT AS time_gap_seconds,
     great_circle_km(a.latitude, a.longitude, b.latitude, b.longitude) * 1000 AS separation_m
-  FROM widest a JOIN widest b ON b.t BETWEEN a.t - a.reach AND a.t + a.reach
-  WHERE b.mmsi::HUGEINT - a.mmsi > 0 AND separation_m <= (SELECT max(radius_m) FROM search_settings)
+  FROM (SELECT *, floor(t / (reach + 1.0)) + unnest([-1, 0, 1]) AS near_slot FROM widest) a
+  JOIN widest b ON floor(b.t / (b.reach + 1.0)) = near_slot AND abs(b.t - a.t) <= a.reach
+  WHERE a.mmsi < b.mmsi AND separation_m <= (SELECT max(radius_m) FROM search_settings)
 ), pairs AS (
   SELECT *, row_number() OVER (
     PARTITION BY setting_id

@@ -17,5 +17,6 @@ SELECT a.mmsi AS mmsi_a, b.mmsi AS mmsi_b, a.ts AS ts_a, b.ts AS ts_b, abs(a.t -
   great_circle_km(a.latitude, a.longitude, b.latitude, b.longitude) * 1000 AS separation_m,
   (a.latitude + b.latitude) / 2 AS event_latitude,
   ((a.longitude + b.longitude) / 2 + if(abs(a.longitude - b.longitude) > 180, 360, 180)) % 360 - 180 AS event_longitude
-FROM points a JOIN points b ON b.t BETWEEN a.t - 45 AND a.t + 45
-WHERE b.mmsi::HUGEINT - a.mmsi > 0 AND separation_m <= 80
+FROM (SELECT *, floor(t / 60) + unnest([-1, 0, 1]) AS near_minute FROM points) a
+JOIN points b ON floor(b.t / 60) = near_minute AND abs(b.t - a.t) <= 45
+WHERE a.mmsi < b.mmsi AND separation_m <= 80
