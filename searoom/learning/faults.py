@@ -12,9 +12,9 @@ from searoom.functions import motion
 from searoom.functions.clock import seconds_between
 from searoom.functions.projection import with_columns_once
 from searoom.learning.forests import Forest
-from searoom.operators.cleaning import position_timeline
 from searoom.operators.joins import lookup_join
 from searoom.operators.positions import POINT, POSITION_KEY
+from searoom.operators.timeline import Timeline
 from searoom.workspace import materialize
 
 # A burst of bad positions agrees with itself, so a point is also held against neighbours further off.
@@ -74,9 +74,9 @@ def _with_features(neighboured: DataFrame) -> tuple[DataFrame, list[str]]:
 def score_faults(points: DataFrame, reviews: DataFrame, rules: Cleaning, split: datetime) -> DataFrame:
     """Learn from the reviewed points before ``split``, and give every later point its verdict and a ``fault_score``."""
     is_early = F.col("ts") < F.lit(split)
-    points = points.select(*POSITION_KEY, motion.reported_velocity(rules).alias("velocity"))
+    points = points.withColumn("velocity", motion.reported_velocity(rules))
     points = lookup_join(points, latest_verdicts(reviews), POSITION_KEY, how="left")
-    neighboured = position_timeline().with_neighbours(points, [*POINT, "velocity"], reach=len(_NEIGHBOURS))
+    neighboured = Timeline(order=POINT).with_neighbours(points, [*POINT, "velocity"], reach=len(_NEIGHBOURS))
     described, features = _with_features(neighboured.where(~is_early | F.isnotnull("is_faulty")))
     described = materialize(described.select(*POSITION_KEY, "is_faulty", *features))
     forest = Forest(described.where(is_early), features, "is_faulty")

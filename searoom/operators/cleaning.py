@@ -14,8 +14,7 @@ from searoom.config import Cleaning
 from searoom.functions.clock import seconds_between
 from searoom.functions.geo import km_from, knots
 from searoom.functions.text import mentions_any
-from searoom.operators.positions import POINT, POSITION_KEY, tie_columns
-from searoom.operators.ranking import first_per_group
+from searoom.operators.positions import POINT
 from searoom.operators.sequencing import in_sequence
 from searoom.operators.timeline import BLOCK, Timeline
 
@@ -23,26 +22,18 @@ from searoom.operators.timeline import BLOCK, Timeline
 JUDGED_COLUMNS = ("sog", "nav_status")
 STEP_COLUMNS = ("dt_prev", "step_km", "implied_sog")
 VERDICTS = ("plausible_sog", "plausible_step", "stationary_status", "moving_by_sog", "moving_by_step", "kept")
-# A shared vessel number can have any number of positions in one second, so these blocks are kept short.
+# A shared number can have any number of positions in one second, so blocks that are not measured are short.
 POSITION_BLOCK_S = 900
 
 
-def position_timeline(by: Sequence[str] = ()) -> Timeline:
-    """A vessel's distinct positions by time, and within one second by latitude and longitude."""
-    return Timeline((*by, "mmsi"), POINT, POSITION_BLOCK_S)
-
-
 def plausible_speed(rules: Cleaning, sog: str = "sog") -> Column:
     """A reported speed if a vessel can make it, else null."""
     return F.expr(f"if({sog} BETWEEN 0 AND {rules.max_reported_knots}, {sog}, NULL)")
 
 
-def drop_repeats(positions: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """One report for each vessel, time and position, always the same one."""
-    order = [F.asc_nulls_last(column) for column in tie_columns(positions)]
-    if not order:
-        return positions.select(*by, *POSITION_KEY).distinct()
-    return first_per_group(positions, [*by, *POSITION_KEY], order)
+def drop_repeats(positions: DataFrame) -> DataFrame:
+    """One report for each vessel, time and position, always the same one. The rows stay in their ``BLOCK``."""
+    return in_sequence(positions, POINT).drop("prev", "next")
 
 
 def _measured(neighboured: DataFrame) -> DataFrame:
@@ -61,7 +52,7 @@ def track_diagnostics(positions: DataFrame, by: Sequence[str] = ()) -> DataFrame
 
 def with_steps(points: DataFrame) -> DataFrame:
     """:func:`track_diagnostics` for points that are known to be distinct. They are read only once."""
-    return _measured(position_timeline().with_neighbours(points, POINT))
+    return _measured(Timeline(order=POINT, block_s=POSITION_BLOCK_S).with_neighbours(points, POINT))
 
 
 def with_verdicts(diagnosed: DataFrame, rules: Cleaning) -> DataFrame:

@@ -118,4 +118,4 @@ def density_clusters(rows: DataFrame, order: Sequence[str], radius_m: float, min
         .agg(F.min(F.struct(_apart_m(), "cluster_id_b"))["cluster_id_b"])
     )
     members = cores.withColumn("member_kind", F.lit("core")).union(borders.withColumn("member_kind", F.lit("border")))
-    return lookup_join(rows, materialize(members), PLACE, how="left").fillna("noise", ["member_kind"])
+    return lookup_join(rows, members, PLACE, how="left").fillna("noise", ["member_kind"])

@@ -96,7 +96,7 @@ def encounter_reactions(episodes: DataFrame, fixes: DataFrame, rules: Cleaning,
 
 def silence_after_encounter(episodes: DataFrame, gaps: DataFrame, within_s: int = 120) -> DataFrame:
     """The vessels whose reporting gap starts at an episode's closest moment or up to ``within_s`` after it."""
-    vessels = per_vessel(materialize(episodes).select(*EPISODE_KEY, "closest_ts", "min_separation_m"))
+    vessels = per_vessel(episodes.select(*EPISODE_KEY, "closest_ts", "min_separation_m"))
     silences = gaps.selectExpr("mmsi", "gap_start AS ts", "gap_end", "gap_seconds")
     closest = F.unix_seconds("closest_ts")
     return points_during(silences, vessels, closest, closest + within_s).selectExpr(

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from searoom.config import Period
 from searoom.functions.geo import cartesian_m
-from searoom.operators.grid import CELL, CELLS_PER_RADIUS, MARGIN_M, Extent, Position, with_cells
+from searoom.operators.grid import CELL, MARGIN_M, Extent, Position, with_cells
 from searoom.operators.joins import probe_join, spread_join
 
 Join = Callable[[DataFrame, DataFrame, Sequence[str], Column], DataFrame]
@@ -46,14 +46,14 @@ def overlap_join(
     return join(left, right, [*on, CELL], condition).drop(CELL, "_left_continued", "_right_continued")
 
 
-def globe_axes(left: Position, right: Position, radius_m: float | Column, cell_m: float | None = None) -> list[Axis]:
+def globe_axes(left: Position, right: Position, radius_m: float | Column, cell_m: float) -> list[Axis]:
     """The axes on which two positions overlap whenever they are at most ``radius_m`` apart, anywhere on Earth.
 
-    A radius that differs from row to row of the right side needs an explicit ``cell_m``.
+    The radius belongs to the right side, and may differ from row to row.
     """
     reach = radius_m + MARGIN_M
     return [
-        Axis(cell_m or CELLS_PER_RADIUS * reach, point, (centre - reach, centre + reach))
+        Axis(cell_m, point, (centre - reach, centre + reach))
         for point, centre in zip(cartesian_m(*left), cartesian_m(*right))
     ]
 

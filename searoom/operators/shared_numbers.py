@@ -52,7 +52,7 @@ def split_into_strands(diagnosed: DataFrame, rules: Cleaning) -> DataFrame:
             "mmsi BIGINT, day BIGINT, second BIGINT, latitude DOUBLE, longitude DOUBLE, strand_no INT",
         )
     )
-    sizes = materialize(stranded.groupBy(*day, "strand_no").agg(F.count("*").alias("strand_points")))
+    sizes = stranded.groupBy(*day, "strand_no").agg(F.count("*").alias("strand_points"))
     return lookup_join(stranded, sizes, [*day, "strand_no"]).selectExpr(
         "mmsi", "timestamp_seconds(second) AS ts", "latitude", "longitude", "strand_no", "strand_points"
     )

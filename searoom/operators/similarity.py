@@ -121,7 +121,7 @@ def similar_tracks(segments: DataFrame, min_similarity: float = 0.5, slack: floa
 
     twin = F.struct(F.lit(1.0).alias("similarity"), _foreign_owner("mmsi").alias("owner"))
     return (
-        lookup_join(segments, materialize(shapes.join(best, "shape", "left")), ["cells"])
+        lookup_join(segments, shapes.join(best, "shape", "left"), ["cells"])
         .withColumn("match", F.when(F.expr("low.mmsi != high.mmsi"), twin).otherwise(F.col("match")))
         .where(good_enough)
         .select(*SEGMENT_KEY, "match.*")

@@ -1,7 +1,7 @@
 """What the jobs return under the standard search, stated in plain DuckDB SQL.
 
-These definitions use no grids, blocks or state, so the tests can hold the Spark jobs against them. A definition
-reads the input tables and other definitions by name, and may call ``great_circle_km`` on four plain values.
+These definitions use no spatial grid, blocks or state, so the tests can hold the Spark jobs against them. A
+definition reads the input tables and other definitions by name, and may call ``great_circle_km`` on four plain values.
 """
 
 from __future__ import annotations

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from searoom.config import STANDARD, Search
-from searoom.operators import anchoring, cleaning, shaping, similarity, tracks, zones
+from searoom.operators import anchoring, shaping, similarity, tracks, zones
 from searoom.operators.positions import POSITION_KEY
 from searoom.operators.timeline import BLOCK
 from searoom.plans.stages import Stages
@@ -68,7 +68,7 @@ def position_at_time(spark: SparkSession, data_dir: str, search: Search = STANDA
 
 def reanchored_tracks(spark: SparkSession, data_dir: str, search: Search = STANDARD) -> DataFrame:
     """The area's points judged against the last accepted one, so a burst of jumps goes and the next point stays."""
-    points = cleaning.drop_repeats(Stages(spark, data_dir, search).in_area())
+    points = Stages(spark, data_dir, search).in_area().distinct()
     return anchoring.reanchored_tracks(points, search.cleaning)
 
 

@@ -11,7 +11,7 @@ from searoom.operators.charts import trajectory_charts
 from searoom.operators.cleaning import moving_points
 from searoom.operators.encounters import encounter_pairs, ranked_encounters
 from searoom.operators.funnel import stage_counts
-from searoom.operators.positions import area_points, narrowed, valid_positions
+from searoom.operators.positions import narrowed, search_positions
 from searoom.operators.support import candidate_support, event_summary, selected_event
 from searoom.operators.trajectories import TRAJECTORY_COLUMNS, candidate_trajectories
 from searoom.sources import exports
@@ -35,7 +35,7 @@ def search_reports(reports: DataFrame, output_dir: str, search: Search = STANDAR
     summary follow.
     """
     thresholds = search.thresholds
-    positions = area_points(valid_positions(narrowed(reports, *TRAJECTORY_COLUMNS), search.period), search.area)
+    positions = search_positions(narrowed(reports, *TRAJECTORY_COLUMNS), search)
     points = materialize(moving_points(positions, search.cleaning).select(*TRAJECTORY_COLUMNS))
     candidates = materialize(ranked_encounters(encounter_pairs(points, thresholds), thresholds.max_candidates))
     exports.write_candidates(candidates, output_dir)

@@ -67,6 +67,14 @@ def test_the_pairs_of_one_crowded_cell_are_shared_between_tasks(spark, cramped):
     assert max(counts) < sum(counts) / 4
 
 
+def test_shuffle_output_that_goes_with_a_lost_executor_is_made_again_the_same(spark, cramped):
+    pairs = encounter_pairs(points_of(spark, crowds()), Thresholds())
+    before = pairs.collect()
+    environment = spark._jvm.org.apache.spark.SparkEnv.get()
+    environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+    assert before and sorted(pairs.collect()) == sorted(before)
+
+
 def test_radius_and_tolerance_include_their_ends(spark):
     others = [report(2, 45), report(3, -46), report(4, 0, north=79.999), report(5, 0, north=-80.001), report(1, 1)]
     pairs = encounter_pairs(points_of(spark, [report(1, 0), *others]), Thresholds())
