@@ -13,6 +13,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from searoom.session import fixed_partitions
 from searoom.workspace import materialize, measure
 
 BROADCAST_BYTES = 32 << 20
@@ -31,9 +32,7 @@ def spread_out(rows: DataFrame, *keys: str) -> DataFrame:
 
     Adaptive execution goes by bytes alone, and would leave such a step to a few tasks.
     """
-    spark = rows.sparkSession
-    partitions = max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
-    return rows.repartition(partitions, *keys)
+    return rows.repartition(fixed_partitions(rows.sparkSession), *keys)
 
 
 def equi_join(

@@ -9,7 +9,8 @@ WITH per_second AS (
   FROM per_second
   WINDOW track AS (PARTITION BY mmsi ORDER BY ts)
 ), steps AS (
-  SELECT *, coalesce(great_circle_km(prev_lat, prev_lon, latitude, longitude) / (dt / 3600) / 1.852 > 75, false) AS jumps
+  SELECT *,
+    coalesce(great_circle_km(prev_lat, prev_lon, latitude, longitude) / (dt / 3600) / 1.852 > 75, false) AS jumps
   FROM linked
 )
 SELECT mmsi, ts, latitude, longitude, nav_status, sog, cog

@@ -1,4 +1,4 @@
-"""A Spark session for the command line. The library itself works with any session, in any time zone."""
+"""Sessions and their settings. The library works with any session, in any time zone."""
 
 from __future__ import annotations
 
@@ -26,6 +26,11 @@ def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     return SparkSession.builder.appName("searoom").config(map={**DEFAULTS, **(settings or {})}).getOrCreate()
 
 
+def fixed_partitions(spark: SparkSession) -> int:
+    """The partitions of a shuffle that adaptive execution cannot resize: as the session chose, else one per core."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions", None) or spark.sparkContext.defaultParallelism)
+
+
 @contextmanager
 def with_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Change settings of a session for the length of a block."""

@@ -8,10 +8,16 @@ from pyspark.sql.types import DoubleType, StructType, TimestampType
 from searoom.sources.folders import Folder, literal_path
 
 
+def no_rows(spark: SparkSession, schema: StructType | str) -> DataFrame:
+    """A frame that the optimizer knows to be empty."""
+    return spark.createDataFrame([], schema).limit(0)
+
+
 def read_parquet(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
     """The rows below ``path``; none if nothing has been written there yet."""
-    paths = [literal_path(path)] if Folder(spark, path).exists() else []
-    return spark.read.schema(schema).parquet(*paths)
+    if not Folder(spark, path).exists():
+        return no_rows(spark, schema)
+    return spark.read.schema(schema).parquet(literal_path(path))
 
 
 def parquet_writer(rows: DataFrame) -> DataFrameWriter:

@@ -10,7 +10,7 @@ from pyspark.sql.types import StructType
 
 from searoom.functions.clock import utc_day
 from searoom.sources.folders import Folder
-from searoom.sources.parquet import parquet_writer, read_parquet
+from searoom.sources.parquet import no_rows, parquet_writer, read_parquet
 
 # The name of the partition column, and how its value follows from a row.
 Partitioning = tuple[str, Column]
@@ -40,7 +40,7 @@ class PartitionedTable:
         self._spark = spark
         self._folder = Folder(spark, path)
         self._column, self._value = partitioning
-        self._empty = spark.read.schema(schema).parquet()
+        self._empty = no_rows(spark, schema)
         self._schema = self._partitioned(self._empty).schema
 
     def _partitioned(self, rows: DataFrame) -> DataFrame:

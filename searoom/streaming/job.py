@@ -7,7 +7,7 @@ from abc import ABC, abstractmethod
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from searoom.session import with_settings
+from searoom.session import fixed_partitions, with_settings
 from searoom.sources.folders import Folder
 
 
@@ -31,9 +31,7 @@ class StreamingJob(ABC):
 
     def settings(self) -> dict[str, str]:
         """The settings that the job's queries start with, beyond those of the session."""
-        partitions = "spark.sql.shuffle.partitions"
-        # Adaptive execution cannot resize a query's state, so unless a number was chosen it follows the cluster.
-        return {partitions: self.spark.conf.get(partitions, None) or str(self.spark.sparkContext.defaultParallelism)}
+        return {"spark.sql.shuffle.partitions": str(fixed_partitions(self.spark))}
 
     def start(self, **trigger: str | bool) -> list[StreamingQuery]:
         """Start the queries with the given trigger, such as ``processingTime="1 minute"``."""

@@ -1,6 +1,7 @@
 """Joins, ranks and windows that avoid big groups, held against the plain Spark that they replace."""
 
 import random
+from unittest import mock
 
 import pytest
 from pyspark.sql import Window
@@ -10,7 +11,7 @@ from searoom.operators.joins import equi_join, lookup_join
 from searoom.operators.ranking import exact_median, numbered
 from searoom.operators.timeline import Timeline, as_of_join
 from searoom.session import with_settings
-from searoom.workspace import materialize, measure, new_folder
+from searoom.workspace import materialize, measure, new_folder, shared_folder
 from tests.building import at, frame, rows_of, second_of, wander
 from tests.comparing import assert_same_rows, executed_plan
 
@@ -34,6 +35,18 @@ def test_intermediate_results_go_to_the_folder_that_the_session_names(spark):
     assert spark.conf.get("spark.checkpoint.dir") in new_folder(spark, "anything")
 
 
+def test_without_a_named_folder_only_a_single_machine_may_use_a_temporary_one():
+    def session_on(master):
+        context = mock.Mock(master=master, getCheckpointDir=lambda: None)
+        return mock.Mock(sparkContext=context, conf={})
+
+    alone, cluster = session_on("local[2]"), session_on("yarn")
+    shared_folder(alone)
+    assert alone.sparkContext.setCheckpointDir.call_args.args[0].startswith("file:")
+    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
+        shared_folder(cluster)
+
+
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_a_salted_join_equals_a_plain_one(spark, skewed, cramped, how):
     lookup = frame(spark, [(0, 2.0), (0, 7.0), (1, 5.0), (9, 1.0), (None, 1.0)], "key BIGINT, floor DOUBLE")
