@@ -49,9 +49,8 @@ def trainable_text() -> Column:
 
 def _transcripts(turns: DataFrame, trained_role: str, keep_unanswered: bool) -> DataFrame:
     """``conv_id, transcript, all_turns, cuts``: each conversation formatted whole, and where its examples end."""
-    turn = F.struct(
-        F.isnull("turn"), "turn", F.coalesce("role", F.lit("")).alias("role"), F.coalesce("text", F.lit("")).alias("text")
-    )
+    filled = (F.coalesce(name, F.lit("")).alias(name) for name in ("role", "text"))
+    turn = F.struct(F.isnull("turn"), "turn", *filled)
 
     def written(turn: Column) -> Column:
         header = F.concat(F.lit(TURN_START), F.url_encode(turn["role"]), F.lit("\n"))

@@ -7,7 +7,10 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from searoom.llm import decontamination, mixing, secrets, simhash
+from searoom.llm import decontamination, licences, mixing, passages, pii, quality_rules, secrets, simhash
+from searoom.llm.pii_examples import seed_examples
+from searoom.llm.pii_tagger import Tagger
+from searoom.llm.quality_classifier import train_classifier
 from searoom.llm.spans import listed
 from searoom.llm.tables import read_table
 
@@ -28,6 +31,41 @@ def _span_report(found: DataFrame, by_pattern: Column, kinds: Sequence[str]) ->
     )
 
 
+def _joined(labels: Column) -> Column:
+    return F.array_join(F.sort_array(F.array_distinct(labels)), ",")
+
+
+def personal_data_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each document holds personal data, by patterns and by a tagger that is trained on made-up examples."""
+    docs = read_table(spark, data_dir, "documents")
+    found = pii.find_personal_data(docs, Tagger.train(seed_examples(docs)))
+    return _span_report(found, F.filter("spans", lambda span: span["by_pattern"]), pii.PATTERN_KINDS)
+
+
+def licence_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which families of licences each document mentions and where, which licences it matches, and its best score."""
+    return licences.find_licences(read_table(spark, data_dir, "documents")).select(
+        "doc_id",
+        "n_words",
+        F.size("mentions").cast("long").alias("n_base"),
+        F.array_min("mentions.word").alias("first_word"),
+        F.array_max("mentions.word").alias("last_word"),
+        _joined(F.col("mentions.label")).alias("base_labels"),
+        _joined(F.concat("mentions.label", "licences.label")).alias("labels"),
+        F.coalesce(F.array_max("licences.score"), F.lit(0.0)).alias("score"),
+    )
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's quality, learned from the labels. A third of the ids are held out, to measure it on."""
+    docs = read_table(spark, data_dir, "documents")
+    held_out = (F.crc32(F.col("doc_id").cast("string")) % 3).eqNullSafe(1)
+    labels = read_table(spark, data_dir, "labels").where(~held_out).withColumnRenamed("quality", "label")
+    scored = train_classifier(docs, labels).score(docs)
+    predicted = (F.col("score") >= 0.5).cast("int").alias("predicted")
+    return scored.select("doc_id", held_out.alias("held_out"), "score", predicted, "n_passages", "key_passage")
+
+
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words of each document go into a mix as large as the corpus, with sources weighing 1, 2, 3 in turn."""
     return mixing.plan_mix(read_table(spark, data_dir, "documents"), STANDARD_MIX)
@@ -40,6 +78,15 @@ def secret_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     return _span_report(found, F.filter("spans", lambda span: span["kind"].isin(kinds)), kinds)
 
 
+def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's measures of length and repetition, its perplexity and band, and whether it is kept."""
+    measures = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
+    judged = quality_rules.judge_quality(read_table(spark, data_dir, "documents"))
+    return judged.select(
+        "doc_id", *measures, "base_failed", "kept", "perplexity", "min_perplexity", "max_perplexity", "monotony"
+    )
+
+
 def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's fingerprint, and the smallest id in its group of near duplicates."""
     groups = simhash.near_duplicate_groups(read_table(spark, data_dir, "documents"))
@@ -54,6 +101,11 @@ def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
         "n_words",
         "n_hit",
         F.size("item_ids").cast("long").alias("n_items"),
-        F.sha2(F.array_join(F.sort_array(F.col("item_ids").cast("array<string>")), ","), 256).alias("items_sha256"),
+        F.sha2(_joined(F.col("item_ids").cast("array<string>")), 256).alias("items_sha256"),
         (F.col("n_hit") > 0).alias("contaminated"),
     )
+
+
+def passage_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document without the passages that repeat an earlier one, and how much it shares and loses."""
+    return passages.passage_summary(read_table(spark, data_dir, "documents"))

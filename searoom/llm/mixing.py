@@ -65,7 +65,8 @@ def _sums_before(stored: DataFrame, group: Sequence[str], order: Sequence[str],
 def _weighted(sources: DataFrame, recipe: Recipe) -> DataFrame:
     if isinstance(recipe.weights, Mapping):
         named = [((name is None, name or ""), float(weight)) for name, weight in recipe.weights.items()]
-        table = sources.sparkSession.createDataFrame(named, "origin STRUCT<unnamed: BOOLEAN, name: STRING>, weight DOUBLE")
+        schema = "origin STRUCT<unnamed: BOOLEAN, name: STRING>, weight DOUBLE"
+        table = sources.sparkSession.createDataFrame(named, schema)
         return lookup_join(sources, table, ["origin"], how="left").fillna(0.0, ["weight"])
     cycle = F.lit([float(weight) for weight in recipe.weights])
     ranked = _sums_before(sources.withColumn("sources", F.lit(1)), [], ["origin"], "sources")

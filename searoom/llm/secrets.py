@@ -122,10 +122,11 @@ def _matches(text: Column, form: Form, rank: int) -> Column:
         ends = running(F.zip_with(gaps, found, lambda gap, match: F.length(gap) + F.length(match)))
         return F.zip_with(found, ends, span)
 
+    def long_enough(found: Column) -> Column:
+        return F.length(F.regexp_extract(found["match"], form.pattern, form.group)) >= form.min_length
+
     spans = let(F.regexp_extract_all(text, F.lit(form.pattern), 0), located)
-    if not form.min_length:
-        return spans
-    return F.filter(spans, lambda one: F.length(F.regexp_extract(one["match"], form.pattern, form.group)) >= form.min_length)
+    return F.filter(spans, long_enough) if form.min_length else spans
 
 
 def secret_spans(

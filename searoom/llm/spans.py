@@ -70,4 +70,5 @@ def replace_spans(text: Column, spans: Column, replacement: str = "") -> Column:
 
 def listed(spans: Column) -> Column:
     """Spans as ``kind:start:end``, joined by commas."""
-    return F.array_join(F.transform(spans, lambda span: F.concat_ws(":", span["kind"], span["start"], span["end"])), ",")
+    spelled = F.transform(spans, lambda span: F.concat_ws(":", span["kind"], span["start"], span["end"]))
+    return F.array_join(spelled, ",")

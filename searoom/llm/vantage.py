@@ -105,7 +105,9 @@ def _route(points: np.ndarray, splits: dict[str, Split]) -> Iterator[tuple[str,
         waiting += [(path + side, parts) for side, parts in below if any(map(len, parts))]
 
 
-def close_pairs(residents: np.ndarray, visitors: np.ndarray, metrics: list[Metric], radius: int) -> Iterator[np.ndarray]:
+def close_pairs(
+    residents: np.ndarray, visitors: np.ndarray, metrics: list[Metric], radius: int
+) -> Iterator[np.ndarray]:
     """Grow the tree of a shard, and yield the pairs within ``radius`` in its leaves, as blocks of two rows."""
     waiting = [(residents, visitors)] if len(residents) else []
     while waiting:
@@ -160,17 +162,17 @@ def hamming_links(fingerprints: DataFrame, radius: int, shard_rows: int = SHARD_
     one_in = max(shard_rows // SAMPLE_PER_SHARD, measure(stored, "rows") // MAX_SAMPLE + 1)
     sample = points.where(F.xxhash64("fingerprint") % one_in == 0).toArrow()["fingerprint"].to_numpy()
     metrics = tree_metrics(radius)
-    tops = stored.sparkSession.sparkContext.broadcast(
-        [{path: vars(split) for path, split in _grow_top(np.sort(sample).view(np.uint64), own).items()} for own in metrics]
-    )
+    grown = (_grow_top(np.sort(sample).view(np.uint64), own) for own in metrics)
+    tops = stored.sparkSession.sparkContext.broadcast([{path: vars(top[path]) for path in top} for top in grown])
 
     def route(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         trees = [{path: Split(**split) for path, split in top.items()} for top in tops.value]
         for block in _gathered(batch["fingerprint"].to_numpy().view(np.uint64) for batch in batches):
             for tree, splits in enumerate(trees):
                 shards, *members = zip(*_route(block, splits))
-                lists = [pa.array(part, pa.list_(pa.int64())) for part in members]
-                yield pa.record_batch([[tree] * len(shards), shards, *lists], ["tree", "shard", "residents", "visitors"])
+                residents, visitors = (pa.array(part, pa.list_(pa.int64())) for part in members)
+                names = {"tree": [tree] * len(shards), "shard": shards}
+                yield pa.record_batch(names | {"residents": residents, "visitors": visitors})
 
     def search(shard: pa.Table) -> pa.Table:
         residents, visitors = (
