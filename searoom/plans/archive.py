@@ -14,7 +14,7 @@ from searoom.sources.csv_audit import quality_report
 from searoom.sources.packed_archive import PackedArchive
 from searoom.sources.tables import read_table
 from searoom.streaming.csv_ingest import ArchiveIngest, AreaIngest, FolderIngest
-from searoom.workspace import new_folder
+from searoom.workspace import new_folder, scratch_folder
 
 # When an ingest runs, besides once more after the last file has been delivered.
 INGEST_RUNS = (utc(2021, 12, 16),)
@@ -25,7 +25,7 @@ def _packed(spark: SparkSession, data_dir: str) -> PackedArchive:
 
 
 def _unpacked(spark: SparkSession, data_dir: str) -> str:
-    archive_dir = new_folder(spark, "archive")
+    archive_dir = scratch_folder(spark, "archive")
     _packed(spark, data_dir).deliver(archive_dir)
     return archive_dir
 
@@ -58,7 +58,7 @@ def archive_ingest(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, runs: Sequence[datetime] = INGEST_RUNS
 ) -> DataFrame:
     """Load the files, as they are delivered, into a table by day and a quarantine, and tally both per file."""
-    ingest = ArchiveIngest(spark, new_folder(spark, "archive"), output_dir or new_folder(spark, "ingest"))
+    ingest = ArchiveIngest(spark, scratch_folder(spark, "archive"), output_dir or new_folder(spark, "ingest"))
     _run_as_delivered(ingest, data_dir, runs)
     return ingest.tally()
 
@@ -71,6 +71,6 @@ def stream_csv_ingest(
     runs: Sequence[datetime] = INGEST_RUNS,
 ) -> DataFrame:
     """Watch the folder while the files are delivered, and append their positions in the search area to a table."""
-    ingest = AreaIngest(spark, new_folder(spark, "archive"), output_dir or new_folder(spark, "ingest"), search)
+    ingest = AreaIngest(spark, scratch_folder(spark, "archive"), output_dir or new_folder(spark, "ingest"), search)
     _run_as_delivered(ingest, data_dir, runs)
     return ingest.read()

@@ -12,7 +12,7 @@ from searoom.sources.tables import read_table
 from searoom.streaming.feed import Feed
 from searoom.streaming.monitors import AreaTraffic, DistinctReports, FeedJob, LatestPositions, SilenceAlerts
 from searoom.streaming.search import CandidateBoard, EncounterAlerts, EncounterEpisodes, MovingPoints
-from searoom.workspace import new_folder
+from searoom.workspace import new_folder, scratch_folder
 
 # How long after the period the replay's clock stops: by then every window, silence and episode has closed.
 RUN_OUT = timedelta(days=365)
@@ -22,7 +22,7 @@ def _replayed(
     kind: type[FeedJob], spark: SparkSession, data_dir: str, search: Search, output_dir: str | None
 ) -> DataFrame:
     """Run a job over the feed. It is stopped after each delivery and resumed from its checkpoint for the next."""
-    feed = Feed(spark, new_folder(spark, "feed"))
+    feed = Feed(spark, scratch_folder(spark, "feed"))
     job = kind(feed.read(), output_dir or new_folder(spark, "stream"), search)
     recording = narrowed(read_table(spark, data_dir, "ais_reports"), *kind.NEEDS)
     for _ in feed.replay(recording, search.period.end + RUN_OUT):

@@ -10,7 +10,6 @@ A CSV file is anything whose name ends in ``.csv``: a plain file, or a folder of
 from __future__ import annotations
 
 import csv
-import logging
 import re
 from collections import defaultdict
 from collections.abc import Sequence
@@ -19,7 +18,7 @@ from functools import reduce
 from itertools import starmap
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -29,8 +28,6 @@ from searoom.functions.parsing import parse_number, parse_time, parse_whole_numb
 from searoom.functions.projection import with_columns_once
 from searoom.sources.folders import Folder, literal_path
 
-log = logging.getLogger(__name__)
-
 # The header names of each report column. Of two names, the first whose field is not empty counts.
 HEADER_NAMES = {
     "ts": ("# Timestamp", "Timestamp"),
@@ -65,16 +62,10 @@ Headers = dict[str, str]
 
 
 def csv_files(folder: Folder) -> list[str]:
-    """The CSV files at any depth, except those that Spark's readers treat as hidden."""
+    """The CSV files at any depth, whatever their names start with."""
     if not folder.exists():
         raise FileNotFoundError(f"there is no folder {folder.path}")
-    names = []
-    for name in sorted(name for name in folder.walk() if name.endswith(".csv")):
-        if any(step.startswith((".", "_")) for step in name.split("/")):
-            log.warning("skipping the hidden file %s", folder / name)
-        else:
-            names.append(name)
-    return names
+    return sorted(name for name in folder.walk() if name.endswith(".csv"))
 
 
 def read_headers(folder: Folder, names: Sequence[str] | None = None) -> Headers:
@@ -94,29 +85,29 @@ def file_path_of(name: str) -> str:
     return re.sub(PART_SUFFIX, "", name)
 
 
-def _layouts(spark: SparkSession, folder: Folder, headers: Headers) -> DataFrame:
+def _layouts(spark: SparkSession, headers: Headers, uris: Sequence[str]) -> DataFrame:
     """For each file, the ``places`` in its lines of the fields in ``_SPELLINGS``; null where its header lacks one."""
     places = [
         [names.index(spelling) if spelling in names else None for spelling in _SPELLINGS]
         for names in map(field_names, headers.values())
     ]
     layouts = {
-        "uri": pa.array(map(folder.uri, headers), pa.string()),
+        "uri": pa.array(uris, pa.string()),
         "file_path": pa.array(map(file_path_of, headers), pa.string()),
         "places": pa.array(places, pa.list_(pa.int32())),
     }
     return spark.createDataFrame(pa.table(layouts))
 
 
-def _lines(spark: SparkSession, folder: Folder, headers: Headers) -> DataFrame:
+def _lines(reader: DataFrameReader, headers: Headers, paths: Sequence[str]) -> DataFrame:
     """``line_text`` and the file's ``uri`` for the lines below the headers, except blank ones."""
     paths_by_header = defaultdict(list)
-    for name, header in headers.items():
-        paths_by_header[header].append(literal_path(folder / name))
+    for header, path in zip(headers.values(), paths):
+        paths_by_header[header].append(literal_path(path))
 
     def read(header: str, paths: list[str]) -> DataFrame:
         # The only column is named like the whole header, or Spark would log a warning for every file.
-        lines = spark.read.csv(paths, StructType().add(header, "string"), header=True, **_WHOLE_LINES)
+        lines = reader.csv(paths, StructType().add(header, "string"), header=True, **_WHOLE_LINES)
         return lines.selectExpr("*", "_metadata.file_path").toDF("line_text", "uri")
 
     return reduce(DataFrame.union, starmap(read, paths_by_header.items() or [("none", [])]))
@@ -134,9 +125,12 @@ def _scan(spark: SparkSession, folder: Folder, headers: Headers) -> DataFrame:
     parsed = F.from_csv("line_text", ", ".join(f"{field} STRING" for field in fields), _DIALECT)
     as_array = f"if(parsed IS NULL, split(line_text, ','), array({', '.join(f'parsed.{field}' for field in fields)}))"
     texts = (f"{_field_text(spellings)} AS {column}" for column, spellings in HEADER_NAMES.items())
+    aliases, links = folder.aliases(headers)
+    paths = [aliases.get(name) or folder / name for name in headers]
+    uris = [aliases.get(name) or folder.uri(name) for name in headers]
     return (
-        _lines(spark, folder, headers)
-        .join(F.broadcast(_layouts(spark, folder, headers)), "uri", "left")
+        _lines(spark.read.options(**links), headers, paths)
+        .join(F.broadcast(_layouts(spark, headers, uris)), "uri", "left")
         .withColumn("places", F.coalesce("places", F.raise_error(F.concat(F.lit("no header was read for "), "uri"))))
         .withColumn("parsed", F.when(F.col("line_text").contains('"'), parsed))
         .withColumn("fields", F.expr(as_array))

@@ -6,13 +6,21 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from searoom.sources.csv_archive import HEADER_NAMES, Headers, file_path_of, read_fields, read_headers, typed_value
+from searoom.sources.csv_archive import (
+    HEADER_NAMES,
+    Headers,
+    field_names,
+    file_path_of,
+    read_fields,
+    read_headers,
+    typed_value,
+)
 from searoom.sources.folders import Folder
 
 
 def _header_coverage(spark: SparkSession, headers: Headers) -> DataFrame:
     """For each file and report column, whether the file's header has a source for it."""
-    by_file = {file_path_of(name): header for name, header in headers.items()}
+    by_file = {file_path_of(name): field_names(header) for name, header in headers.items()}
     rows = [
         {"file_path": path, "field_name": column, "in_header": any(name in header for name in spellings)}
         for path, header in by_file.items()

@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+import uuid
+from collections.abc import Iterable, Iterator
 
 from pyspark.sql import SparkSession
 
@@ -32,6 +33,16 @@ class Folder:
         """A file's address as Spark's ``_metadata.file_path`` spells it."""
         return self._new_path(self / name).toUri().toString()
 
+    def aliases(self, names: Iterable[str]) -> tuple[dict[str, str], dict[str, str]]:
+        """Other addresses for the files that Spark would take for hidden, and the reader options that resolve them.
+
+        The aliases are links in a Hadoop view file system, so nothing is copied or renamed.
+        """
+        view = uuid.uuid4().hex
+        hidden = [name for name in names if name.rpartition("/")[2].startswith(("_", "."))]
+        links = {f"fs.viewfs.mounttable.{view}.link./{number}": self.uri(name) for number, name in enumerate(hidden)}
+        return {name: f"viewfs://{view}/{number}" for number, name in enumerate(hidden)}, links
+
     def exists(self, name: str = "") -> bool:
         """Whether there is such a file or folder; without a name, this folder itself."""
         return self._file_system.exists(self._new_path(self / name))
@@ -52,12 +63,13 @@ class Folder:
             else:
                 yield name
 
-    def first_line(self, name: str) -> str:
-        """The first line of a UTF-8 file that is not blank; empty if it has none."""
+    def first_line(self, name: str, starting_with: str = "") -> str:
+        """The first such line of a UTF-8 file that is not blank; empty if it has none."""
         stream = self._file_system.open(self._new_path(self / name))
         try:
             reader = self._jvm.java.io.BufferedReader(self._jvm.java.io.InputStreamReader(stream, "UTF-8"))
-            return next((line.removeprefix("\ufeff") for line in iter(reader.readLine, None) if line.strip()), "")
+            lines = (line.removeprefix("\ufeff") for line in iter(reader.readLine, None) if line.strip())
+            return next((line for line in lines if line.startswith(starting_with)), "")
         finally:
             stream.close()
 
@@ -69,6 +81,25 @@ class Folder:
         """Leave an empty marker file."""
         self._file_system.create(self._new_path(self / name), True).close()
 
+    def write_text(self, name: str, text: str) -> None:
+        """Write a small file in UTF-8."""
+        stream = self._file_system.create(self._new_path(self / name), True)
+        try:
+            stream.write(text.encode())
+        finally:
+            stream.close()
+
+    def set_modified(self, name: str, epoch_ms: int) -> None:
+        """Give a file another time of modification."""
+        self._file_system.setTimes(self._new_path(self / name), epoch_ms, -1)
+
+    def temporary(self, purpose: str) -> str:
+        """Make a new folder below this one, which is removed with all its content when the application ends."""
+        name = f"{purpose}-{uuid.uuid4().hex[:12]}"
+        self.create(name)
+        self._file_system.deleteOnExit(self._new_path(self / name))
+        return self / name
+
     def move_in(self, source: str, name: str) -> None:
         """Make a finished file or folder appear under ``name`` in one step. Nothing is ever replaced."""
         if self.exists(name):

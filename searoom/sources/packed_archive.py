@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from searoom.operators.joins import lookup_join
 from searoom.sources.folders import Folder
-from searoom.workspace import materialize, new_folder
+from searoom.workspace import materialize, scratch_folder
 
 LINES_PER_PART = 500_000
 
@@ -23,7 +23,7 @@ class PackedArchive:
 
     def __init__(self, files: DataFrame, lines: DataFrame, lines_per_part: int = LINES_PER_PART) -> None:
         self._spark = files.sparkSession
-        self._staging = Folder(self._spark, new_folder(self._spark, "unpacked"))
+        self._staging = Folder(self._spark, scratch_folder(self._spark, "unpacked"))
         extents = lines.groupBy("file_id").agg(
             F.ceil(F.count("*") / lines_per_part).alias("n_parts"),
             F.min("line_id").alias("first_id"),

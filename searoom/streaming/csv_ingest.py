@@ -1,27 +1,29 @@
 """Load the CSV files of a watched folder into typed tables, each file once.
 
-The stream is the folder's listing, not the files' content, because every file must be read under its own header.
-Spark's checkpoint records which files belong to which micro-batch. Tables are partitioned by UTC day and then by
-micro-batch, and a batch overwrites its own partitions, so running it again after a stop doubles nothing.
+The stream is a journal of the files' names, not their content, because every file must be read under its own header,
+and because Spark's own listing passes over names that start with ``_`` or ``.``. Spark's checkpoint records which page
+of the journal belongs to which micro-batch. Tables are partitioned by UTC day and then by micro-batch, and a batch
+overwrites its own partitions, so running it again after a stop doubles nothing.
 """
 
 from __future__ import annotations
 
+import json
 from abc import abstractmethod
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from searoom.config import STANDARD, Search
 from searoom.functions.clock import utc_day
 from searoom.functions.geo import on_globe
 from searoom.operators.positions import REPORT_COLUMNS, REPORT_SCHEMA, in_area, valid_positions
-from searoom.sources.csv_archive import Headers, parse_fields, read_fields, read_headers
+from searoom.sources.csv_archive import Headers, csv_files, parse_fields, read_fields, read_headers
 from searoom.sources.folders import Folder, literal_path
 from searoom.sources.parquet import parquet_writer, read_parquet
 from searoom.streaming.job import StreamingJob
-from searoom.workspace import materialize
+from searoom.workspace import materialize, scratch_folder
 
 FILES_PER_BATCH = 2000
 
@@ -40,20 +42,34 @@ class FolderIngest(StreamingJob):
     def load(self, headers: Headers, batch_id: int) -> None:
         """Load the files of one micro-batch."""
 
-    def _on_batch(self, listing: DataFrame, batch_id: int) -> None:
-        names = sorted(path.removeprefix(self.archive / "") for (path,) in listing.collect())
+    def _note_arrivals(self) -> None:
+        """Enter the files that the journal lacks, a batch of them to a page. A page appears whole or not at all."""
+        self.archive.create()
+        self.output.create("journal")
+        pages = self.output.names("journal")
+        noted = {name for page in pages for name in json.loads(self.output.first_line(f"journal/{page}"))}
+        arrived = [name for name in csv_files(self.archive) if name not in noted]
+        for page, first in enumerate(range(0, len(arrived), self._files_per_batch), start=len(pages)):
+            self.output.write_text("next_page.json", json.dumps(arrived[first : first + self._files_per_batch]))
+            self.output.move_in(self.output / "next_page.json", f"journal/{page:09}.json")
+
+    def _on_batch(self, pages: DataFrame, batch_id: int) -> None:
+        names = [name for (page,) in pages.collect() for name in json.loads(page)]
         self.load(read_headers(self.archive, names), batch_id)
 
     def writers(self) -> dict[str, DataStreamWriter]:
-        self.archive.create()
-        listing = (
-            self.spark.readStream.format("binaryFile")
-            .schema("path STRING, modificationTime TIMESTAMP, length BIGINT, content BINARY")
-            .options(recursiveFileLookup=True, pathGlobFilter="*.csv")
-            .options(maxFilesPerTrigger=self._files_per_batch, maxFileAge="36500d")
-            .load(literal_path(self.archive.path))
-        )
-        return {"table": listing.select("path").writeStream.foreachBatch(self._on_batch)}
+        reader = self.spark.readStream.options(maxFilesPerTrigger=1, maxFileAge="36500d")
+        return {"table": reader.text(literal_path(self.output / "journal")).writeStream.foreachBatch(self._on_batch)}
+
+    def start(self, **trigger: str | bool) -> list[StreamingQuery]:
+        """Unless it only catches up, the job has a second query, which looks for new files at every trigger."""
+        self._note_arrivals()
+        queries = super().start(**trigger)
+        if not trigger.get("availableNow"):
+            clock = self.spark.readStream.format("rate").load().writeStream.trigger(**trigger)
+            clock = clock.option("checkpointLocation", scratch_folder(self.spark, "clock"))
+            queries.append(clock.foreachBatch(lambda *_: self._note_arrivals()).start())
+        return queries
 
     def write_batch(self, rows: DataFrame, name: str, partition: str, batch_id: int) -> None:
         """Write a batch's share of the table ``name``, replacing what an earlier attempt at it left."""

@@ -12,6 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, StringType, StructType
 
+from searoom.sources.folders import Folder
+
 _measures: WeakKeyDictionary[DataFrame, dict[str, Any]] = WeakKeyDictionary()
 
 
@@ -30,10 +32,15 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def new_folder(spark: SparkSession, purpose: str) -> str:
-    """A path in the shared folder that nothing has used yet."""
+    """A path in the shared folder that nothing has used yet, for results. They outlive the application."""
     return f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex[:12]}"
 
 
+def scratch_folder(spark: SparkSession, purpose: str) -> str:
+    """Like :func:`new_folder`, for working copies. They are removed when the application ends."""
+    return f"{Folder(spark, shared_folder(spark)).temporary('scratch')}/{purpose}"
+
+
 def _size_sql(value: str, kind: DataType) -> str:
     """A SQL expression for the bytes that a value takes in a row."""
     if isinstance(kind, StringType):

@@ -1,5 +1,8 @@
 """Reading, auditing and ingesting folders of CSV files, also from the command line. All lines are made up."""
 
+import time
+from collections import Counter
+
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -13,7 +16,7 @@ from searoom.sources.csv_audit import quality_report
 from searoom.sources.packed_archive import PackedArchive
 from searoom.sources.tables import SCHEMAS
 from searoom.streaming.csv_ingest import ArchiveIngest
-from tests.building import at, frame, report, rows_of, sail, second_of
+from tests.building import at, frame, report, rows_of, sail, second_of, write_tables
 from tests.comparing import assert_same_rows, defined
 from tests.stopping import stopping_after
 
@@ -50,6 +53,43 @@ def test_every_file_is_read_under_its_own_header_at_any_depth(spark, tmp_path, m
     }
 
 
+def test_files_and_folders_count_whatever_their_names_start_with(spark, tmp_path):
+    paths = ["a.csv", "_resend.csv", "_relay/b.csv", ".c.csv", ".d e/_100% [f].csv"]
+    tracks = [sail(1 + file // 3, range(file % 3 * 9 - 90, 91, 30), (0, file // 3 * 20)) for file in range(len(paths))]
+    files = [
+        {"file_id": file, "file_path": path, "header_line": HEADER, "delivered_at": at(file * 200_000)}
+        for file, path in enumerate(paths)
+    ]
+    rows = ((file, row) for file, track in enumerate(tracks) for row in track)
+    lines = [{"line_id": line, "file_id": file, "line_text": line_of(row)} for line, (file, row) in enumerate(rows)]
+    folder, sizes = write_tables(tmp_path, ais_files=files, ais_lines=lines), dict(zip(paths, map(len, tracks)))
+
+    def run(name, *columns):
+        return jobs()[name](spark, folder).select(*columns).collect()
+
+    assert len(run("load_month", "ts")) == len(lines)
+    assert dict(run("csv_quality_report", "file_path", "n_lines")) == sizes
+    assert dict(run("archive_ingest", "file_path", "n_lines")) == sizes
+    assert Counter(path for (path,) in run("stream_csv_ingest", "file_path")) == sizes
+    assert sum(*run("closest_encounter_search", "trajectory_points_a", "trajectory_points_b")) == len(lines)
+
+
+def test_a_running_ingest_notices_new_files(spark, tmp_path):
+    ingest = ArchiveIngest(spark, str(tmp_path / "in"), str(tmp_path / "out"))
+    table, clock = ingest.start(processingTime="1 second")
+    try:
+        write_file(tmp_path, "upload", HEADER, line_of(report(1, 0)))
+        (tmp_path / "upload").rename(tmp_path / "in/_late.csv")
+        deadline = time.monotonic() + 60
+        while not ingest.output.names("journal") and time.monotonic() < deadline:
+            time.sleep(0.2)
+        table.processAllAvailable()
+    finally:
+        table.stop()
+        clock.stop()
+    assert [row.file_path for row in ingest.read().collect()] == ["_late.csv"]
+
+
 def test_no_line_stops_the_reader(spark, tmp_path):
     endings = ['1,55,14,1,"A, ""B"""', '2,"55,5",14,1,""', "3,55", "4,55,14,1, C\\ ,surplus", '5,55,14,1,"D",x,y']
     lines = (f"10/12/2021 00:00:00,{ending}" for ending in endings)
@@ -68,6 +108,11 @@ def test_the_audit_tells_absent_from_unreadable(spark, tmp_path):
     assert audit["b.csv", "ts"] == (True, 0, 0, 0)
 
 
+def test_the_audit_matches_header_names_exactly(spark, tmp_path):
+    write_file(tmp_path, "a.csv", "Received Timestamp,MMSI,SOG unit,Ship Name,True Heading")
+    assert [row.field_name for row in quality_report(spark, str(tmp_path)).where("in_header").collect()] == ["mmsi"]
+
+
 def test_a_long_file_is_unpacked_in_parts_that_read_as_one(spark, tmp_path):
     texts = [line_of(report(mmsi, mmsi)) for mmsi in range(50)]
     files = frame(spark, [(1, "x/long.csv", HEADER, at(0)), (2, "late.csv", HEADER, at(9))], SCHEMAS["ais_files"])
