@@ -24,11 +24,6 @@ def by_day(moment: str = "ts") -> Partitioning:
     return "day", utc_day(moment)
 
 
-def by_vessel(buckets: int) -> Partitioning:
-    """Partitioning into a fixed number of groups of vessels."""
-    return "bucket", F.pmod(F.xxhash64("mmsi"), F.lit(buckets)).cast("int")
-
-
 class PartitionedTable:
     """Plain Parquet that any reader can use, written by one job at a time.
 
@@ -50,11 +45,17 @@ class PartitionedTable:
         """The partitions that ``rows`` fall in."""
         return [value for (value,) in rows.select(self._value).distinct().collect()]
 
+    def _where(self, wanted: Column) -> DataFrame:
+        self._publish()
+        return read_parquet(self._spark, self._folder.path, self._schema).where(wanted).drop(self._column)
+
     def read(self, partitions: Sequence | None = None) -> DataFrame:
         """The table, or the given partitions of it."""
-        self._publish()
-        rows = read_parquet(self._spark, self._folder.path, self._schema)
-        return (rows if partitions is None else rows.where(F.col(self._column).isin(partitions))).drop(self._column)
+        return self._where(F.lit(True) if partitions is None else F.col(self._column).isin(partitions))
+
+    def since(self, first: Column) -> DataFrame:
+        """The partitions from ``first`` on."""
+        return self._where(F.col(self._column) >= first)
 
     def _write(self, partitioned: DataFrame, mode: str) -> None:
         writer = parquet_writer(partitioned.hint("rebalance", self._column)).option("partitionOverwriteMode", "dynamic")

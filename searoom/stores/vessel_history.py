@@ -2,16 +2,17 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from searoom.functions.clock import DAY_S
+from searoom.functions.clock import DAY_S, utc_day
 from searoom.functions.text import clean_name
 from searoom.operators.joins import lookup_join
 from searoom.operators.ranking import first_per_group
 from searoom.operators.timeline import Timeline
-from searoom.stores.table import PartitionedTable, by_vessel
-from searoom.workspace import materialize
+from searoom.stores.segments import SegmentedTable
+from searoom.stores.table import PartitionedTable, by_day
+from searoom.workspace import materialize, measure
 
 PARTICULARS = ("vessel_name", "length_m", "width_m")
 _PARTICULARS_SCHEMA = "vessel_name STRING, length_m INT, width_m INT"
@@ -51,31 +52,39 @@ def versions(statements: DataFrame) -> DataFrame:
     )
 
 
+def _of_newest_segment(history: DataFrame) -> DataFrame:
+    age = F.rank().over(Window.partitionBy("mmsi").orderBy(F.desc("segment")))
+    return history.withColumn("_age", age).where("_age = 1").drop("_age")
+
+
 class VesselHistory:
     """A slowly changing dimension below ``path``: the table ``history``, and the ``statements`` it rests on.
 
     The statements are needed because a late message can split a version, and the second half then starts at a
-    message that the history no longer shows. ``buckets`` must stay the same for the life of the tables.
+    message that the history no longer shows.
     """
 
-    def __init__(self, spark: SparkSession, path: str, buckets: int = 8) -> None:
+    def __init__(self, spark: SparkSession, path: str) -> None:
         statement = f"message_id BIGINT, mmsi BIGINT, ts TIMESTAMP, {_PARTICULARS_SCHEMA}"
         version = f"mmsi BIGINT, valid_from TIMESTAMP, valid_to TIMESTAMP, {_PARTICULARS_SCHEMA}"
-        self._statements = PartitionedTable(spark, f"{path}/statements", statement, by_vessel(buckets))
-        self._history = PartitionedTable(spark, f"{path}/history", version, by_vessel(buckets))
+        self._statements = PartitionedTable(spark, f"{path}/statements", statement, by_day())
+        self._history = SegmentedTable(spark, f"{path}/history", version, _of_newest_segment)
 
     def read(self) -> DataFrame:
         """The stored versions."""
         return self._history.read()
 
     def merge(self, static_reports: DataFrame) -> None:
-        """Record the messages that are new, and work out again the versions of the vessels in this batch."""
-        arrived = materialize(as_statements(static_reports))
-        buckets = self._statements.partitions_of(arrived)
-        if not buckets:
+        """Record the messages that are new, and write the versions of the vessels in this batch anew.
+
+        Only the statements from the day of the batch's earliest message on are read. Before that day nothing can
+        have changed, and each stored version stands for all its statements.
+        """
+        arrived = materialize(as_statements(static_reports), first_second="min(unix_seconds(ts))")
+        if not measure(arrived, "rows"):
             return
-        self._statements.append(arrived.join(self._statements.read(buckets), "message_id", "left_anti"))
-        vessels = materialize(arrived.select("mmsi").distinct())
-        renewed = versions(lookup_join(self._statements.read(buckets), vessels, ["mmsi"], how="left_semi"))
-        others = lookup_join(self._history.read(buckets), vessels, ["mmsi"], how="left_anti")
-        self._history.replace(others.unionByName(renewed))
+        day = F.date_from_unix_date(F.lit(measure(arrived, "first_second") // DAY_S))
+        self._statements.append(arrived.join(self._statements.since(day), ["message_id", "mmsi", "ts"], "left_anti"))
+        earlier = self.read().where(utc_day("valid_from") < day).selectExpr("mmsi", "valid_from AS ts", *PARTICULARS)
+        known = self._statements.since(day).unionByName(earlier, allowMissingColumns=True)
+        self._history.add(versions(lookup_join(known, arrived.select("mmsi").distinct(), ["mmsi"], how="left_semi")))

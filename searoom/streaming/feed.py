@@ -3,14 +3,17 @@
 from __future__ import annotations
 
 import math
+import re
+import time
 import uuid
 from collections.abc import Iterator, Sequence
-from datetime import datetime, timedelta
+from datetime import datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from searoom.functions.clock import HOUR_S, seconds_between
+from searoom.session import fixed_partitions
 from searoom.sources.folders import Folder, literal_path
 from searoom.sources.parquet import parquet_writer
 from searoom.sources.tables import SCHEMAS
@@ -21,7 +24,11 @@ MAX_DELAY_S = HOUR_S
 WATERMARK_DELAY_S = MAX_DELAY_S + 1
 FEED_SCHEMA = f"{SCHEMAS['ais_reports']}, is_heartbeat BOOLEAN"
 
-REPLAY_ROWS_PER_CORE = 250_000
+BATCH_BYTES_PER_CORE = 8 << 20
+FILE_ROWS = 250_000
+
+# Spark names a file after its task, and its number within that task.
+_PART_FILE = re.compile(r"part-(\d+)-.*-c(\d+)\..*parquet")
 
 
 def on_time() -> Column:
@@ -38,69 +45,65 @@ def watermarked(feed: DataFrame, wanted: Column) -> DataFrame:
     return feed.where(F.col("is_heartbeat") | (on_time() & wanted)).withWatermark("ts", f"{WATERMARK_DELAY_S} seconds")
 
 
-def _cuts_passed(value: str, cuts: Sequence[int], passed: int = 0) -> str:
-    """SQL for how many of the sorted ``cuts`` lie below ``value``, found by bisection."""
-    if not cuts:
-        return str(passed)
-    middle = len(cuts) // 2
-    lower = _cuts_passed(value, cuts[:middle], passed)
-    upper = _cuts_passed(value, cuts[middle + 1 :], passed + middle + 1)
-    return f"if({value} > {cuts[middle]}, {upper}, {lower})"
-
-
 class Feed:
-    """A folder with one subfolder of Parquet files per delivery. A delivery appears whole or not at all."""
+    """A folder with one subfolder of Parquet files per delivery. A delivery appears whole or not at all.
+
+    Each file holds one stretch of arrivals, and the files are dated in that order, which is the order in which Spark
+    reads them. So a micro-batch may end after any file, and a backlog is taken in batches of bounded size.
+    """
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self._spark = spark
         self._folder = Folder(spark, path)
+        self._clock_ms = 0
 
-    def read(self) -> DataFrame:
-        """The feed as a stream. Each micro-batch takes all deliveries that are waiting."""
+    def read(self, batch_bytes: int | None = None) -> DataFrame:
+        """The feed as a stream. A micro-batch takes up to ``batch_bytes`` of files, or a share for each core."""
         self._folder.create("deliveries")
+        batch_bytes = batch_bytes or BATCH_BYTES_PER_CORE * self._spark.sparkContext.defaultParallelism
         reader = self._spark.readStream.schema(FEED_SCHEMA).options(recursiveFileLookup=True, maxFileAge="36500d")
-        return reader.parquet(literal_path(self._folder / "deliveries"))
-
-    def _new_staging(self) -> str:
-        return self._folder / f"incoming/{uuid.uuid4().hex}"
-
-    def _publish(self, staged: str) -> None:
-        self._folder.move_in(staged, f"deliveries/{uuid.uuid4().hex}")
-
-    def _heartbeats(self, clock: datetime) -> DataFrame:
-        """One row that moves the watermark, and one on the new watermark, which tells a sink how far it has moved."""
-        moments = F.array(F.lit(clock), F.lit(clock - timedelta(seconds=WATERMARK_DELAY_S)))
-        one_row = self._spark.range(1, numPartitions=1)
-        return one_row.select(F.explode(moments).alias("ts"), F.lit(True).alias("is_heartbeat"))
+        return reader.option("maxBytesPerTrigger", batch_bytes).parquet(literal_path(self._folder / "deliveries"))
+
+    def _new_staging(self) -> Folder:
+        return Folder(self._spark, self._folder / f"incoming/{uuid.uuid4().hex}")
+
+    def _staged(self, reports: DataFrame, *partitions: int) -> list[str]:
+        """Write reports to files of bounded size, and return their paths in order of arrival."""
+        staging = self._new_staging()
+        in_order = reports.repartitionByRange(*partitions, "received_at").sortWithinPartitions("received_at")
+        parquet_writer(in_order).option("maxRecordsPerFile", FILE_ROWS).save(staging.path)
+        parts = filter(None, map(_PART_FILE.fullmatch, staging.names()))
+        return [staging / part[0] for part in sorted(parts, key=lambda part: (int(part[1]), int(part[2])))]
+
+    def _publish(self, files: Sequence[str]) -> None:
+        delivery = self._new_staging()
+        for file in files:
+            self._clock_ms = max(self._clock_ms + 1, time.time_ns() // 1_000_000)
+            delivery.move_in(file, f"{self._clock_ms}.parquet")
+            delivery.set_modified(f"{self._clock_ms}.parquet", self._clock_ms)
+        self._folder.move_in(delivery.path, f"deliveries/{self._clock_ms}")
+
+    def _heartbeat(self, clock: datetime) -> list[str]:
+        fields = {"ts": F.lit(clock), "received_at": F.lit(clock), "is_heartbeat": F.lit(True)}
+        return self._staged(self._spark.range(1, numPartitions=1).withColumns(fields).drop("id"), 1)
 
     def deliver(self, reports: DataFrame) -> None:
         """Add reports, none of which arrived before a report of an earlier delivery."""
-        staged = self._new_staging()
-        parquet_writer(reports).save(staged)
-        self._publish(staged)
+        self._publish(self._staged(reports))
 
     def heartbeat(self, clock: datetime) -> None:
         """Declare that everything received before ``clock`` has been delivered. This moves a quiet feed's time on."""
-        self.deliver(self._heartbeats(clock))
+        self._publish(self._heartbeat(clock))
 
-    def replay(self, reports: DataFrame, final_clock: datetime, deliveries: int | None = None) -> Iterator[int]:
-        """Deliver a recorded feed in order of ``received_at``, yielding after each delivery.
+    def replay(self, reports: DataFrame, final_clock: datetime, deliveries: int = 2) -> Iterator[int]:
+        """Deliver a recorded feed in order of ``received_at``, yielding after each of at most so many deliveries.
 
-        The last delivery carries a heartbeat at ``final_clock``. Unless their number is given, the deliveries are
-        sized to the cluster, so that the state of a job stays small however long the recording is.
+        The last one carries a heartbeat at ``final_clock``.
         """
-        if deliveries is None:
-            capacity = REPLAY_ROWS_PER_CORE * self._spark.sparkContext.defaultParallelism
-            deliveries = max(2, math.ceil(reports.count() / capacity))
-        arrival = "unix_seconds(received_at)"
-        shares = [(number + 1) / deliveries for number in range(deliveries)]
-        cuts = (reports.agg(F.percentile_approx(F.expr(arrival), shares, 100 * deliveries)).first()[0] or [])[:-1]
-
-        staged = Folder(self._spark, self._new_staging())
-        numbered = reports.withColumn("delivery", F.expr(_cuts_passed(arrival, cuts)))
-        parquet_writer(numbered).partitionBy("delivery").save(staged.path)
-        self._heartbeats(final_clock).write.mode("append").parquet(staged / f"delivery={len(cuts)}")
-        for number in range(len(cuts) + 1):
-            if staged.exists(f"delivery={number}"):
-                self._publish(staged / f"delivery={number}")
-                yield number
+        files = self._staged(reports, deliveries * math.ceil(fixed_partitions(self._spark) / deliveries))
+        size = math.ceil(len(files) / deliveries)
+        shares = [files[first : first + size] for first in range(0, len(files), size)]
+        shares[-1] += self._heartbeat(final_clock)
+        for number, share in enumerate(shares):
+            self._publish(share)
+            yield number

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 from abc import ABC, abstractmethod
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,6 +11,8 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from searoom.session import fixed_partitions, with_settings
 from searoom.sources.folders import Folder
 
+_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
 
 class StreamingJob(ABC):
     """One or more streaming queries whose tables, state and checkpoints all lie below ``output_dir``.
@@ -30,8 +33,17 @@ class StreamingJob(ABC):
         """What the job has written so far."""
 
     def settings(self) -> dict[str, str]:
-        """The settings that the job's queries start with, beyond those of the session."""
-        return {"spark.sql.shuffle.partitions": str(fixed_partitions(self.spark))}
+        """The settings that the job's queries start with, beyond those of the session. State is kept off the heap."""
+        return {
+            "spark.sql.shuffle.partitions": str(fixed_partitions(self.spark)),
+            "spark.sql.streaming.stateStore.providerClass": _ROCKSDB,
+            "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+        }
+
+    def watermark_s(self, name: str, batch_id: int) -> int:
+        """The watermark of a query's micro-batch, which the checkpoint fixes before the batch first runs."""
+        header = self.output.first_line(f"checkpoints/{name}/offsets/{batch_id}", starting_with="{")
+        return json.loads(header)["batchWatermarkMs"] // 1000
 
     def start(self, **trigger: str | bool) -> list[StreamingQuery]:
         """Start the queries with the given trigger, such as ``processingTime="1 minute"``."""

@@ -14,10 +14,9 @@ from searoom.operators.cleaning import plausible_speed
 from searoom.operators.positions import POSITION_KEY, TIE_ORDER, has_position, in_area, tie_columns
 from searoom.operators.ranking import first_per_group
 from searoom.sources.parquet import read_parquet
-from searoom.stores.table import PartitionedTable, by_vessel
+from searoom.stores.segments import SegmentedTable
 from searoom.streaming.feed import on_time, watermarked
 from searoom.streaming.job import StreamingJob
-from searoom.workspace import materialize
 
 
 class FeedJob(StreamingJob):
@@ -140,19 +139,19 @@ class LatestPositions(FeedJob):
 
     NEEDS = ("sog", "cog", "nav_status", "vessel_name")
 
-    def __init__(self, feed: DataFrame, output_dir: str, search: Search = STANDARD, buckets: int = 8) -> None:
+    def __init__(self, feed: DataFrame, output_dir: str, search: Search = STANDARD) -> None:
         super().__init__(feed, output_dir, search)
         self._positions = feed.where(self.is_valid()).select(*POSITION_KEY, *self.NEEDS)
-        self._table = PartitionedTable(self.spark, self.output / "table", self._positions.schema, by_vessel(buckets))
+        self._table = SegmentedTable(self.spark, self.output / "table", self._positions.schema, self._newest)
 
-    def upsert(self, positions: DataFrame) -> None:
-        """Merge a batch into the table. The newest report wins, so a batch that is repeated changes nothing."""
+    @staticmethod
+    def _newest(positions: DataFrame) -> DataFrame:
         ties = ("latitude", "longitude", *tie_columns(positions))
-        newest_first = [F.desc("ts"), *(F.asc_nulls_last(column) for column in ties)]
-        arrived = materialize(first_per_group(positions, ["mmsi"], newest_first))
-        buckets = self._table.partitions_of(arrived)
-        if buckets:
-            self._table.replace(first_per_group(self._table.read(buckets).union(arrived), ["mmsi"], newest_first))
+        return first_per_group(positions, ["mmsi"], [F.desc("ts"), *(F.asc_nulls_last(column) for column in ties)])
+
+    def upsert(self, positions: DataFrame) -> None:
+        """Write one row for each vessel of a batch. The newest report wins, so a repeated batch changes nothing."""
+        self._table.add(self._newest(positions))
 
     def writers(self) -> dict[str, DataStreamWriter]:
         return {"table": self._positions.writeStream.foreachBatch(lambda batch, _: self.upsert(batch))}

@@ -36,7 +36,7 @@ _FINISHED = "points/_finished"
 
 @dataclass(frozen=True)
 class Slice:
-    """One micro-batch of settled points: everything after second ``since``, up to and including ``until``.
+    """One micro-batch of settled points: everything after second ``since``, up to the watermark ``until``.
 
     The carry-over lives in two folders that take turns. A slice reads one and overwrites the other, so a slice that
     is run again after a stop finds its input unchanged, and the carry-over does not pile up.
@@ -93,11 +93,11 @@ class SlicedJob(FeedJob):
         # The stateful part of the query is run once, by this write, however often the slice is read afterwards.
         parquet_writer(batch).mode("overwrite").save(self.output / "slice")
         settled = read_parquet(self.spark, self.output / "slice", batch.schema.toDDL())
-        (until,) = settled.agg(F.max(F.unix_seconds("ts"))).first()
-        if until is None:
-            return
         earlier = [finished for finished in self._finished_slices() if finished[0] < batch_id]
         _, since, turn = earlier[-1] if earlier else (None, int(self.search.period.start.timestamp()) - 1, 1)
+        until = self.watermark_s("table", batch_id)
+        if until <= since:
+            return
         now = Slice(batch_id, since, until, self.output / f"carry/{turn}", self.output / f"carry/{1 - turn}")
         self.process(self._moving_points(settled.where("mmsi IS NOT NULL"), now), now)
         Folder(self.spark, now.handed_on).touch(f"{_FINISHED}/{batch_id}_{until}")
@@ -172,7 +172,10 @@ class EncounterEpisodes(SlicedJob):
 
 
 class CandidateBoard(SlicedJob):
-    """Keeps the best candidates, their support and the selected event in ``table``, rewriting it after each slice."""
+    """Keeps the best candidates, their support and the selected event up to date.
+
+    Each slice publishes a new edition of the board beside the earlier ones, so a reader never finds it missing.
+    """
 
     SCHEMA = """candidate_id INT, mmsi_a BIGINT, mmsi_b BIGINT, event_timestamp TIMESTAMP, time_gap_seconds BIGINT,
         separation_m DOUBLE, points_a BIGINT, points_b BIGINT, supported BOOLEAN, selected BOOLEAN"""
@@ -197,4 +200,12 @@ class CandidateBoard(SlicedJob):
 
         best_supported = "min(if(supported, candidate_id, NULL)) OVER ()"
         shown = board.select("*", "support.*").withColumn("selected", F.expr(f"candidate_id <=> {best_supported}"))
-        self.write(shown, "table")
+        edition = f"table/batch={now.batch_id:09}"
+        if not self.output.exists(edition):
+            self.write(shown, "next_board")
+            self.output.move_in(self.output / "next_board", edition)
+
+    def read(self) -> DataFrame:
+        """The latest edition of the board."""
+        latest = max(self.output.names("table"), default="")
+        return read_parquet(self.spark, self.output / f"table/{latest}", self.SCHEMA)

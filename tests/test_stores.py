@@ -1,11 +1,16 @@
 """Stores take batches in any order, more than once, and after a stop."""
 
 from datetime import date
+from functools import partial
 
+import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
+from searoom.operators.ranking import first_per_group
 from searoom.sources.folders import Folder
 from searoom.sources.tables import SCHEMAS
+from searoom.stores import segments
 from searoom.stores.encounters import EncounterStore
 from searoom.stores.positions import PositionStore
 from searoom.stores.table import PartitionedTable, by_day
@@ -65,6 +70,32 @@ def test_late_messages_split_and_rejoin_versions(spark, tmp_path):
     assert merged((3, 100, "Britta")) == whole
 
 
+def test_a_small_batch_writes_only_its_own_vessels(spark, tmp_path):
+    def messages(vessels, second, name):
+        rows = [(second + mmsi, mmsi, at(second), name, None, at(second)) for mmsi in vessels]
+        return frame(spark, rows, SCHEMAS["static_reports"])
+
+    history = VesselHistory(spark, str(tmp_path))
+    history.merge(messages(range(300), 0, "OLD"))
+    before = files_of(tmp_path / "history")
+    history.merge(messages(range(3), 200_000, "NEW"))
+    after = files_of(tmp_path / "history")
+    assert before.items() < after.items()
+    assert sum(pq.read_metadata(path).num_rows for path in after.keys() - before.keys()) == 6
+    assert history.read().count() == 303
+
+
+def test_segments_are_merged_without_changing_what_is_read(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(segments, "FAN_IN", 2)
+    newest = partial(first_per_group, by=["mmsi"], order=[F.desc("segment")])
+    table = segments.SegmentedTable(spark, str(tmp_path), "mmsi BIGINT, batch INT", newest)
+    for batch in range(5):
+        table.add(frame(spark, [(batch, batch), (9, batch)], "mmsi BIGINT, batch INT"))
+    assert dict(table.read().collect()) == {0: 0, 1: 1, 2: 2, 3: 3, 4: 4, 9: 4}
+    assert len({path.rpartition("/")[0] for path in table.read().inputFiles()}) == 2
+    assert len(table.superseded()) == 6
+
+
 def test_a_refresh_adds_changes_and_removes_encounters_also_across_midnight(spark, tmp_path):
     day = 86_400
     prompt = [report(mmsi, second) for mmsi in (1, 2) for second in (2000, 3 * day + 5, 9 * day + 40_000)]

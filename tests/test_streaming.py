@@ -4,6 +4,7 @@ import math
 import random
 from datetime import timedelta
 from itertools import pairwise
+from unittest import mock
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -119,6 +120,26 @@ def test_each_on_time_position_is_passed_on_once_and_then_forgotten(spark, tmp_p
     assert table.lastProgress["stateOperators"][0]["numRowsTotal"] == 0
 
 
+def test_an_episode_is_written_once_the_watermark_has_passed_it(spark, tmp_path):
+    feed = Feed(spark, str(tmp_path / "feed"))
+    job = EncounterEpisodes(feed.read(), str(tmp_path / "job"))
+    feed.deliver(frame(spark, [*sail(1, range(0, 91, 30)), *sail(2, range(0, 91, 30), (0, 20)), report(3, 36_000)]))
+    job.catch_up()
+    assert [(row["mmsi_a"], second_of(row["end_ts"])) for row in rows_of(job.read())] == [(1, 90)]
+
+
+def test_a_backlog_is_taken_in_bounded_batches_with_state_off_the_heap(spark, tmp_path, recording, recorded_tables):
+    feed = Feed(spark, str(tmp_path / "feed"))
+    with mock.patch("searoom.streaming.feed.FILE_ROWS", 100):
+        list(deliveries(spark, feed, recording))
+    job = AreaTraffic(feed.read(batch_bytes=1), str(tmp_path / "job"))
+    (query,) = job.start(availableNow=True)
+    query.awaitTermination()
+    assert max(batch["numInputRows"] for batch in query.recentProgress) <= 100
+    assert "rocksdbGetCount" in query.lastProgress["stateOperators"][0]["customMetrics"]
+    assert_same_rows(job.read(), defined(recorded_tables, "stream_area_traffic"))
+
+
 def test_a_replay_delivers_every_report_once_in_order_of_arrival(spark, tmp_path, recording):
     seen = []
     for _ in Feed(spark, str(tmp_path)).replay(frame(spark, recording), utc(2023, 1, 1), deliveries=5):
