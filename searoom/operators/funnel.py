@@ -7,27 +7,36 @@ from pyspark.sql import functions as F
 
 from searoom.config import Search
 from searoom.functions.clock import during
+from searoom.functions.projection import with_columns_once
 from searoom.operators.positions import has_position, in_area
 
 # The stages in order, and whether their vessels are counted.
 STAGES = {"month": True, "valid": False, "area": True, "moving": True, "candidates": False}
 
 
-def stage_counts(reports: DataFrame, points: DataFrame, candidates: DataFrame, search: Search) -> DataFrame:
-    """One row per stage, from a single pass over the raw reports, their moving points and the ranked candidates.
+def flag_stages(reports: DataFrame, search: Search) -> DataFrame:
+    """The period's reports, with a 1 or a 0 for each of the stages ``month``, ``valid`` and ``area``."""
+    passes = {"month": F.lit(True), "valid": has_position(), "area": has_position() & in_area(search.area)}
+    flags = {stage: F.when(test, 1).otherwise(0) for stage, test in passes.items()}
+    return with_columns_once(reports.where(during(search.period)), flags)
+
+
+def condensed(flagged: DataFrame) -> DataFrame:
+    """The area's distinct reports, and one row per vessel for all its others, with the flags summed up."""
+    details = [column for column in flagged.columns if column not in ("mmsi", *STAGES)]
+    kept = (F.when(F.col("area") > 0, F.col(column)).alias(column) for column in details)
+    sums = (F.sum(stage).alias(stage) for stage in STAGES if stage in flagged.columns)
+    return flagged.groupBy("mmsi", *kept).agg(*sums)
+
+
+def stage_counts(flagged: DataFrame, points: DataFrame, candidates: DataFrame) -> DataFrame:
+    """One row per stage, from a single pass over the flagged reports, their moving points and the ranked candidates.
 
     Reports without a vessel number count as one vessel.
     """
-    raw = reports.where(during(search.period)).select(
-        "mmsi",
-        F.lit(True).alias("month"),
-        has_position().alias("valid"),
-        (has_position() & in_area(search.area)).alias("area"),
-    )
-    flagged = raw.unionByName(points.selectExpr("mmsi", "true AS moving"), allowMissingColumns=True).unionByName(
-        candidates.selectExpr("true AS candidates"), allowMissingColumns=True
-    )
-    per_vessel = flagged.groupBy("mmsi").agg(*(F.count_if(stage).alias(stage) for stage in STAGES))
+    for later in (points.selectExpr("mmsi", "1 AS moving"), candidates.selectExpr("1 AS candidates")):
+        flagged = flagged.unionByName(later, allowMissingColumns=True)
+    per_vessel = flagged.groupBy("mmsi").agg(*(F.sum(stage).alias(stage) for stage in STAGES))
     totals = [
         F.struct(
             F.lit(stage).alias("stage"),

@@ -75,6 +75,20 @@ def spread_join(
     return equi_join(dealt, copied.hint("merge"), [*keys, "_salt"], condition, how).drop("_salt")
 
 
+def bloom_filtered(rows: DataFrame, stored: DataFrame, keys: Sequence[str], how: str = "left_semi") -> DataFrame:
+    """All ``rows`` whose keys occur in a stored frame of any size, and a few others; as ``left_anti``, the rest.
+
+    Each key sets three bits in one word of a Bloom filter. The filter fits a broadcast whatever the number of keys,
+    and prunes well up to some twenty times as many as would fit themselves.
+    """
+    words = max(1, min(measure(stored, "rows") // 4, BROADCAST_BYTES // 32))
+    word = F.pmod(F.xxhash64(*keys), F.lit(words)).alias("_word")
+    bits = F.expr(" | ".join(f"shiftleft(1L, hash({seed}, {', '.join(keys)}))" for seed in range(3)))
+    bloom = stored.groupBy(word).agg(F.bit_or(bits).alias("_bits"))
+    all_set = F.col("_bits").bitwiseAND(bits) == bits
+    return equi_join(rows.select("*", word), F.broadcast(bloom), ["_word"], all_set, how).drop("_word")
+
+
 def lookup_join(
     rows: DataFrame,
     lookup: DataFrame,

@@ -3,8 +3,8 @@
 Each row is given a box that reaches half the radius and half the tolerance, and is filed under the grid cells that
 the box touches, fewer than two on average. The cells are then counted before anything wide is shuffled:
 
-* A cell with a single vessel can hold no pair. While the list of the other cells fits a broadcast, such rows are
-  dropped where they lie. At sea that is nearly all of them.
+* A cell with a single vessel can hold no pair. Such rows are dropped where they lie, by a broadcast of the other
+  cells or, if there are too many, of their Bloom filter. At sea that is nearly all rows.
 * A crowded cell is dealt into slices, and every two slices make a tile of their own. No key of the join then has
   more than about two slices of rows, however busy a harbour is.
 
@@ -89,8 +89,10 @@ def pair_join(
     )
     if joins.fits_broadcast(shared):
         filed = filed.join(F.broadcast(shared), keys)
-    elif measure(shared, "crowded"):
-        filed = joins.lookup_join(filed, shared.where("_slices > 1"), keys, how="left").fillna(1, ["_slices"])
+    else:
+        filed = joins.bloom_filtered(filed, shared, keys)
+        if measure(shared, "crowded"):
+            filed = joins.lookup_join(filed, shared.where("_slices > 1"), keys, how="left").fillna(1, ["_slices"])
 
     once = "mmsi_a < mmsi_b AND _continued_a & _continued_b = 0"
     if measure(shared, "crowded"):

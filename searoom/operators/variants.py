@@ -3,15 +3,17 @@
 from __future__ import annotations
 
 import math
+import operator
+from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from searoom.config import Cleaning, Period, Thresholds
-from searoom.functions.geo import EARTH_RADIUS_M, METRES_PER_NAUTICAL_MILE
+from searoom.functions.geo import EARTH_RADIUS_M, METRES_PER_ARC_DEGREE, METRES_PER_NAUTICAL_MILE
 from searoom.operators.cleaning import moving_points
 from searoom.operators.encounters import HEADLINE, RANKING_TIES, encounter_pairs, ranked_encounters
-from searoom.operators.grid import within_metres
+from searoom.operators.grid import MARGIN_M, within_metres
 from searoom.operators.joins import lookup_join
 from searoom.operators.pairing import VESSEL_PAIR
 from searoom.operators.positions import POSITION_KEY, has_position
@@ -20,21 +22,43 @@ from searoom.operators.support import candidate_support, count_candidate_support
 from searoom.workspace import materialize
 
 
+def _in_bands(bands: list[list[int]]) -> Column:
+    """Whether the latitude lies in one of the bands, which are given by their first and last whole degree."""
+    degrees = {degree for first, last in bands for degree in range(first, last + 1)}
+    firsts, lasts = (sorted(degree for degree in degrees if degree + way not in degrees) for way in (-1, 1))
+    tests = (F.col("latitude").between(first, last + 1) for first, last in zip(firsts, lasts))
+    return reduce(operator.or_, tests, F.lit(False))
+
+
 def assign_areas(reports: DataFrame, areas: DataFrame) -> DataFrame:
-    """One row for each usable report and each area whose circle and period hold it, adding ``area_id``."""
+    """One row for each usable report and each area whose circle and period hold it, adding ``area_id``.
+
+    The time and the latitudes that the areas span between them reach the scan.
+    """
     position, centre = ("latitude", "longitude"), ("center_lat", "center_lon")
     radius_m = F.least(F.col("radius_nm") * METRES_PER_NAUTICAL_MILE, F.lit(2 * math.pi * EARTH_RADIUS_M))
-    typical_m, widest_m = (value or 1.0 for value in areas.agg(F.avg(radius_m), F.max(radius_m)).first())
-    axes = globe_axes(position, centre, radius_m, cell_m=max(2 * typical_m, widest_m / 8))
+    reach = (radius_m + MARGIN_M) / METRES_PER_ARC_DEGREE
+    edges = (F.floor(F.greatest(F.least(F.col("center_lat") + way * reach, F.lit(90)), F.lit(-90))) for way in (-1, 1))
+    typical_m, widest_m, first_second, last_second, bands = areas.agg(
+        F.avg(radius_m),
+        F.max(radius_m),
+        F.min(F.unix_seconds("start_ts")),
+        F.max(F.unix_seconds("end_ts")),
+        F.collect_set(F.array(*edges)),
+    ).first()
+    axes = globe_axes(position, centre, radius_m, cell_m=max(2 * (typical_m or 1.0), (widest_m or 1.0) / 8))
     holds = F.expr("ts >= start_ts AND ts < end_ts") & within_metres(position, centre, radius_m)
-    assigned = overlap_join(reports.where(has_position()), areas, axes, holds, join=lookup_join)
+    in_time = F.col("ts").between(*(F.timestamp_seconds(F.lit(second)) for second in (first_second, last_second)))
+    possible = reports.where(has_position() & in_time & _in_bands(bands))
+    assigned = overlap_join(possible, areas, axes, holds, join=lookup_join)
     return assigned.select("area_id", *reports.columns)
 
 
 def multi_area_search(reports: DataFrame, areas: DataFrame, rules: Cleaning, thresholds: Thresholds) -> DataFrame:
     """Per area: its moving points, its encounters and its selected event. The reports are scanned once for all."""
     by = ["area_id"]
-    points = materialize(moving_points(assign_areas(reports, areas), rules, by).select(*by, *POSITION_KEY, "sog"))
+    assigned = materialize(assign_areas(reports, areas))
+    points = materialize(moving_points(assigned, rules, by).select(*by, *POSITION_KEY, "sog"))
     pairs = materialize(encounter_pairs(points, thresholds, by).select(*by, "separation_m", *RANKING_TIES))
     candidates = ranked_encounters(pairs, thresholds.max_candidates, by)
     events = selected_event(candidate_support(candidates, points, thresholds, by), by)

@@ -127,7 +127,7 @@ def stage_counts(spark: SparkSession, data_dir: str, search: Search = STANDARD)
     """The rows and vessels that are left after each stage of the search."""
     stages = Stages(spark, data_dir, search)
     points = stages.stored_moving()
-    return funnel.stage_counts(stages.reports(), points, stages.candidates(points), search)
+    return funnel.stage_counts(funnel.flag_stages(stages.reports(), search), points, stages.candidates(points))
 
 
 def multi_area_search(spark: SparkSession, data_dir: str, search: Search = STANDARD) -> DataFrame:

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from searoom.config import Search
 from searoom.operators import cleaning, encounters, episodes, positions, tracks, vessels
 from searoom.operators.evidence import MOTION
+from searoom.operators.joins import lookup_join
 from searoom.operators.positions import POSITION_KEY, REPORT_COLUMNS
 from searoom.operators.timeline import BLOCK
 from searoom.sources.tables import read_table
@@ -71,9 +72,15 @@ class Stages:
         """Episodes whose closest pair has both vessels' speed and course."""
         return episodes.encounter_episodes(self.pairs(self.moving("sog", "cog")), MOTION)
 
-    def fixes(self, *columns: str) -> DataFrame:
-        """The fixes come with their ``BLOCK``, so that further windows along the track need no shuffle."""
-        return tracks.track_fixes(self.valid(*columns), self.search.cleaning).select(*POSITION_KEY, *columns, BLOCK)
+    def fixes(self, *columns: str, of: DataFrame | None = None) -> DataFrame:
+        """The fixes of all vessels, or of those named in ``of``.
+
+        They come with their ``BLOCK``, so that further windows along the track need no shuffle.
+        """
+        valid = self.valid(*columns)
+        if of is not None:
+            valid = lookup_join(valid, of.select("mmsi").distinct(), ["mmsi"], how="left_semi")
+        return tracks.track_fixes(valid, self.search.cleaning).select(*POSITION_KEY, *columns, BLOCK)
 
     def segmented(self, *columns: str) -> DataFrame:
         """The fixes, labelled with their segments."""

@@ -55,14 +55,16 @@ def harbour_flows(spark: SparkSession, data_dir: str, search: Search = STANDARD)
 def requested_trajectories(spark: SparkSession, data_dir: str, search: Search = STANDARD) -> DataFrame:
     """The track around the requested moment, for every request in ``track_requests``."""
     stages = Stages(spark, data_dir, search)
-    found = tracks.requested_trajectories(stages.table("track_requests"), stages.fixes("sog", "cog"), search.period)
+    requests = stages.table("track_requests")
+    found = tracks.requested_trajectories(requests, stages.fixes("sog", "cog", of=requests), search.period)
     return found.select("request_id", *POSITION_KEY, "sog", "cog", "offset_seconds")
 
 
 def position_at_time(spark: SparkSession, data_dir: str, search: Search = STANDARD) -> DataFrame:
     """Where each requested vessel was at the requested moment, and how fresh that knowledge is."""
     stages = Stages(spark, data_dir, search)
-    located = tracks.position_at_time(stages.table("track_requests"), stages.fixes(), search.cleaning)
+    requests = stages.table("track_requests")
+    located = tracks.position_at_time(requests, stages.fixes(of=requests), search.cleaning)
     return located.select("request_id", "position.*")
 
 

@@ -10,8 +10,8 @@ from searoom.config import STANDARD, Search
 from searoom.operators.charts import trajectory_charts
 from searoom.operators.cleaning import moving_points
 from searoom.operators.encounters import encounter_pairs, ranked_encounters
-from searoom.operators.funnel import stage_counts
-from searoom.operators.positions import narrowed, search_positions
+from searoom.operators.funnel import condensed, flag_stages, stage_counts
+from searoom.operators.positions import narrowed
 from searoom.operators.support import candidate_support, event_summary, selected_event
 from searoom.operators.trajectories import TRAJECTORY_COLUMNS, candidate_trajectories
 from searoom.sources import exports
@@ -23,8 +23,7 @@ log = logging.getLogger(__name__)
 
 def search_archive(spark: SparkSession, archive_dir: str, output_dir: str, search: Search = STANDARD) -> DataFrame:
     """Run :func:`search_reports` on the CSV files below ``archive_dir``, which are parsed only once."""
-    reports = narrowed(load_period(spark, archive_dir, search.period), *TRAJECTORY_COLUMNS)
-    return search_reports(materialize(reports), output_dir, search)
+    return search_reports(load_period(spark, archive_dir, search.period), output_dir, search)
 
 
 def search_reports(reports: DataFrame, output_dir: str, search: Search = STANDARD) -> DataFrame:
@@ -32,15 +31,17 @@ def search_reports(reports: DataFrame, output_dir: str, search: Search = STANDAR
 
     Returns its summary: one row, or none if no candidate is supported. The stage counts and the ranked candidates
     are written first, so that a search without a result can be looked into. The event's trajectory, chart and
-    summary follow.
+    summary follow. ``reports`` is read once, and of what lies outside the area only counts are kept.
     """
     thresholds = search.thresholds
-    positions = search_positions(narrowed(reports, *TRAJECTORY_COLUMNS), search)
+    reports = narrowed(reports, *TRAJECTORY_COLUMNS)
+    flagged = materialize(condensed(flag_stages(reports, search)))
+    positions = flagged.where("area > 0").select(*reports.columns)
     points = materialize(moving_points(positions, search.cleaning).select(*TRAJECTORY_COLUMNS))
     candidates = materialize(ranked_encounters(encounter_pairs(points, thresholds), thresholds.max_candidates))
     exports.write_candidates(candidates, output_dir)
 
-    counts = materialize(stage_counts(reports, points, candidates, search))
+    counts = materialize(stage_counts(flagged, points, candidates))
     exports.write_csv(counts, output_dir, exports.STAGE_COUNTS)
     for stage, n_rows, n_vessels in counts.collect():
         log.info("stage %s: %d rows%s", stage, n_rows, "" if n_vessels is None else f", {n_vessels} vessels")

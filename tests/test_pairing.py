@@ -10,8 +10,11 @@ from searoom.config import Thresholds
 from searoom.operators import joins
 from searoom.operators.encounters import ENCOUNTER_KEY, encounter_pairs, ranked_encounters
 from searoom.operators.positions import POSITION_KEY
+from searoom.operators.variants import assign_areas
 from searoom.plans import search
 from searoom.session import with_settings
+from searoom.sources.tables import SCHEMAS, read_table
+from searoom.workspace import materialize
 from tests import brute
 from tests.building import CENTRE, METRES_PER_DEGREE, at, frame, report, rows_of
 from tests.comparing import executed_plan
@@ -52,7 +55,7 @@ def test_no_pair_is_lost_or_doubled_anywhere_on_the_globe(spark, radius_m, toler
     assert_all_pairs_are_found_once(spark, Thresholds(radius_m, tolerance_s))
 
 
-@pytest.mark.parametrize("broadcast_bytes, slice_rows", [(0, 1000), (0, 7), (1 << 20, 7)])
+@pytest.mark.parametrize("broadcast_bytes, slice_rows", [(0, 1000), (0, 7), (500, 7), (1 << 20, 7)])
 def test_crowded_cells_and_a_list_too_big_to_broadcast_change_nothing(spark, monkeypatch, broadcast_bytes, slice_rows):
     monkeypatch.setattr(joins, "BROADCAST_BYTES", broadcast_bytes)
     monkeypatch.setattr(joins, "PAIRING_SLICE_ROWS", slice_rows)
@@ -100,3 +103,20 @@ def test_period_and_box_reach_the_scan_and_unused_columns_are_not_read(spark, sm
         plan = executed_plan(search.cleaning_verdicts(spark, small_tables))
     assert "GreaterThanOrEqual(ts," in plan and "GreaterThanOrEqual(latitude,54.38" in plan
     assert "vessel_name" not in plan and "received_at" not in plan
+
+
+def test_the_periods_and_latitudes_of_many_areas_reach_the_scan(spark, small_tables):
+    circles = [(1, 55.5, 14.0, 6.0, at(0), at(9)), (2, -31.5, 0.0, 60.0, at(5), at(99))]
+    areas = frame(spark, circles, SCHEMAS["search_areas"])
+    with with_settings(spark, {"spark.sql.maxMetadataStringLength": "2000"}):
+        plan = executed_plan(assign_areas(read_table(spark, small_tables, "ais_reports"), areas))
+    pushed = plan.partition("PushedFilters")[2].partition("ReadSchema")[0]
+    for test in ("GreaterThanOrEqual(ts,", "GreaterThanOrEqual(latitude,55.0)", "LessThanOrEqual(latitude,-30.0)"):
+        assert test in pushed
+
+
+def test_a_bloom_filter_still_prunes_at_ten_times_what_fits_a_broadcast(spark, monkeypatch):
+    monkeypatch.setattr(joins, "BROADCAST_BYTES", 24_000)
+    passed = joins.bloom_filtered(spark.range(200_000), materialize(spark.range(0, 200_000, 20)), ["id"])
+    counts = dict(passed.groupBy(F.col("id") % 20 == 0).count().collect())
+    assert counts[True] == 10_000 and counts[False] < 0.15 * 190_000

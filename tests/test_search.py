@@ -52,7 +52,8 @@ def test_the_support_window_includes_its_ends_and_the_event_is_on_neither_side(s
 
 
 def test_a_search_writes_its_outputs_and_a_rerun_leaves_none_of_them_stale(spark, tmp_path):
-    (event,) = rows_of(search_reports(frame(spark, two_meetings()), str(tmp_path)))
+    dropped = [report(5, -900_000), report(None, 0), report(6, 0, 99_000), report(6, 9, 99_000), report(4, 0, 0, 9001)]
+    (event,) = rows_of(search_reports(frame(spark, two_meetings() + dropped), str(tmp_path)))
     assert (event["vessel_name_a"], event["vessel_name_b"]) == (AWKWARD_NAME, "UNKNOWN")
     assert (event["timestamp_utc"], event["time_gap_seconds"]) == ("2021-12-10 00:00:00", 5)
     assert event["distance_meters"] == pytest.approx(30)
@@ -65,8 +66,8 @@ def test_a_search_writes_its_outputs_and_a_rerun_leaves_none_of_them_stale(spark
     assert [(row["mmsi_a"], row["name_a"]) for row in candidates] == [("3", ""), ("1", AWKWARD_NAME)]
     trajectory = [(row["mmsi"], row["ts"]) for row in only_csv(tmp_path / exports.EVENT_TRAJECTORY)]
     assert len(trajectory) == 25 and trajectory == sorted(trajectory)
-    counts = {row["stage"]: row["n_rows"] for row in only_csv(tmp_path / exports.STAGE_COUNTS)}
-    assert counts == {"month": "37", "valid": "37", "area": "37", "moving": "37", "candidates": "2"}
+    counts = {row["stage"]: "{n_rows}/{n_vessels}".format(**row) for row in only_csv(tmp_path / exports.STAGE_COUNTS)}
+    assert counts == {"month": "41/6", "valid": "40/", "area": "38/4", "moving": "37/4", "candidates": "2/"}
     chart = ElementTree.parse(tmp_path / exports.EVENT_CHART / "chart.svg")
     assert f"1 - {AWKWARD_NAME}" in [text.text for text in chart.iter(f"{SVG}text")]
 
