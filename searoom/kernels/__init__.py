@@ -1,7 +1,8 @@
 """NumPy steps for the few recurrences that SQL cannot express.
 
-Spark cuts, shuffles and sorts the work, and a kernel sees only pieces of bounded size. Kernels are sent to the
-executors along with their task, so the package need not be installed there.
+Spark cuts, shuffles and sorts the work. A kernel gets either chunks of a bounded number of fixes, or a stream of
+batches between which it keeps a few numbers for each craft. Kernels are sent to the executors along with their task,
+so the package need not be installed there.
 """
 
 import sys

@@ -2,28 +2,34 @@
 
 from __future__ import annotations
 
-from itertools import pairwise
+from collections.abc import Iterable, Iterator
 
 import numpy as np
+import pyarrow as pa
 
-from searoom.kernels.batches import Columns, earliest_flagged, latest_flagged
+from searoom.kernels.batches import Columns, as_columns, earliest_flagged, latest_flagged, opens_group
 from searoom.kernels.sphere import distance_km, knots
 
+_BLOCK = ("mmsi", "block")
 _POINT = ("second", "latitude", "longitude")
 _MAX_COMPARISONS = 1 << 20
 
 
 class _Chains:
-    """The rule that says which point may follow which, over the sorted rows of several blocks."""
+    """The rule that says which point may follow which, over the sorted rows of several blocks.
 
-    def __init__(self, max_knots: float, max_gap_s: int, rows: Columns, opens: np.ndarray) -> None:
+    Rows that were ``carried`` over from an earlier batch can be followed by others, but follow none themselves.
+    """
+
+    def __init__(self, max_knots: float, max_gap_s: int, rows: Columns, opens: np.ndarray, carried: np.ndarray) -> None:
         self.max_knots, self.max_gap_s = max_knots, max_gap_s
         self.second, self.latitude, self.longitude = (rows[name] for name in _POINT)
         closes = np.roll(opens, -1)
         index = np.arange(len(opens))
         self.block_end = earliest_flagged(closes)
-        self.run_end = earliest_flagged(closes | ~self.accepts(index, np.roll(index, -1)))
-        self.second_end = earliest_flagged(closes | (self.second != np.roll(self.second, -1)))
+        self.run_end = earliest_flagged(closes | np.roll(carried, -1) | ~self.accepts(index, np.roll(index, -1)))
+        last_of_kind = np.where(carried, ~np.roll(carried, -1), self.second != np.roll(self.second, -1))
+        self.second_end = earliest_flagged(closes | last_of_kind)
 
     def accepts(self, anchor: np.ndarray, point: np.ndarray) -> np.ndarray:
         seconds = self.second[point] - self.second[anchor]
@@ -60,53 +66,67 @@ class _Chains:
         return ends, np.cumsum(changes[:-1]) > 0
 
 
-def outcomes(max_knots: float, max_gap_s: int, rows: Columns, opens: np.ndarray) -> Columns:
+def _picked(rows: Columns, which: np.ndarray) -> Columns:
+    return {name: values[which] for name, values in rows.items()}
+
+
+def _after(carry: Columns, rows: Columns) -> tuple[Columns, np.ndarray, np.ndarray]:
+    """The rows of ``carry`` and then ``rows``, with flags on the first of each block and on those carried."""
+    together = {name: np.concatenate([carry.get(name, values[:0]), values]) for name, values in rows.items()}
+    opens = opens_group(pa.record_batch(together), _BLOCK)
+    return together, opens, np.arange(len(opens)) < len(carry.get("own", ()))
+
+
+def outcomes(max_knots: float, max_gap_s: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """For every anchor that a block could be entered with, the anchor that it is left with.
 
     The rows that are not the block's ``own`` are those shortly before it. One of them can be the last accepted only
     if it accepts none of the others. Any older anchor accepts the block's first point: that entry is ``fresh``.
+    From one batch to the next, only the entries of an unfinished block are kept, each with its anchor so far.
     """
-    chains, own = _Chains(max_knots, max_gap_s, rows, opens), rows["own"]
-    before = np.flatnonzero(~own & own[chains.block_end])
-    following = chains.successors(before)
-    first_own = np.flatnonzero(own & (opens | ~np.roll(own, 1)))
-    entries = np.r_[first_own, before[(following < 0) | own[following]]]
-    exits, _ = chains.follow(entries)
-    return {
-        "mmsi": rows["mmsi"][entries],
-        "block": rows["block"][entries],
-        "fresh": own[entries],
-        **{name: rows[name][entries] for name in _POINT},
-        **{f"exit_{name}": rows[name][exits] for name in _POINT},
-    }
-
-
-def true_anchors(rows: Columns, opens: np.ndarray) -> Columns:
-    """The anchor that each block is really entered with, from a vessel's outcomes by block and fresh entry first."""
-    entries = list(zip(*(rows[name].tolist() for name in _POINT)))
-    exits = list(zip(*(rows[f"exit_{name}"].tolist() for name in _POINT)))
-    fresh = np.flatnonzero(rows["fresh"])
-    taken: list[int] = []
-    for first, end in pairwise([*fresh.tolist(), len(opens)]):
-        anchor = None if opens[first] else exits[taken[-1]]
-        taken.append(next((row for row in range(first + 1, end) if entries[row] == anchor), first))
-    later = ~opens[fresh]
-    block, outcome_before = fresh[later], np.roll(taken, 1)[later]
-    return {
-        "mmsi": rows["mmsi"][block],
-        "block": rows["block"][block],
-        **{name: rows[f"exit_{name}"][outcome_before] for name in _POINT},
-    }
-
-
-def verdicts(max_knots: float, max_gap_s: int, rows: Columns, opens: np.ndarray) -> Columns:
+    carry: Columns = {}
+    for batch in filter(len, batches):
+        rows = as_columns(batch)
+        rows |= {"fresh": np.zeros(len(batch), bool), **{f"entry_{name}": rows[name] for name in _POINT}}
+        rows, opens, carried = _after(carry, rows)
+        chains, own = _Chains(max_knots, max_gap_s, rows, opens, carried), rows["own"]
+        before = np.flatnonzero(~own)
+        following = chains.successors(before)
+        rows["fresh"] |= own & ~carried & (opens | ~np.roll(own, 1))
+        entries = np.r_[np.flatnonzero(rows["fresh"] | (own & carried)), before[(following < 0) | own[following]]]
+        exits, _ = chains.follow(entries)
+        ends = chains.block_end[entries]
+        found = _picked(rows, entries) | {name: rows[name][exits] for name in _POINT} | {"own": own[ends]}
+        carry = _picked(found, ends == len(own) - 1)
+        yield pa.record_batch(_picked(found, own[ends] & (ends < len(own) - 1)))
+    if carry:
+        yield pa.record_batch(_picked(carry, carry["own"]))
+
+
+def true_anchors(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The anchor that each block is really entered with, from outcomes by vessel and block, the fresh entry first."""
+    vessel = entered_with = left_with = None
+    for batch in batches:
+        rows = batch.to_pydict()
+        entries, exits = (zip(*(rows[prefix + name] for name in _POINT)) for prefix in ("entry_", ""))
+        found = []
+        for mmsi, block, fresh, entry, exit_point in zip(rows["mmsi"], rows["block"], rows["fresh"], entries, exits):
+            if fresh:
+                vessel, entered_with = mmsi, left_with if mmsi == vessel else None
+                found += [(mmsi, block, *entered_with)] if entered_with else []
+            if fresh or entry == entered_with:
+                left_with = exit_point
+        if found:
+            yield pa.record_batch(list(zip(*found)), [*_BLOCK, *_POINT])
+
+
+def verdicts(max_knots: float, max_gap_s: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Judge the points of blocks that begin with their true anchor, or with their vessel's very first point."""
-    _, accepted = _Chains(max_knots, max_gap_s, rows, opens).follow(np.flatnonzero(opens))
-    anchor = np.roll(latest_flagged(accepted), 1)
-    judged = {
-        **{name: rows[name] for name in ("mmsi", *_POINT)},
-        **{f"anchor_{name}": rows[name][anchor] for name in _POINT},
-        "has_anchor": ~opens,
-        "accepted": accepted,
-    }
-    return {name: values[rows["own"]] for name, values in judged.items()}
+    carry: Columns = {}
+    for batch in filter(len, batches):
+        rows, opens, carried = _after(carry, as_columns(batch))
+        _, accepted = _Chains(max_knots, max_gap_s, rows, opens, carried).follow(np.flatnonzero(opens))
+        latest = latest_flagged(accepted)
+        anchors = {f"anchor_{name}": rows[name][np.roll(latest, 1)] for name in _POINT}
+        yield pa.record_batch(_picked(rows | anchors | {"has_anchor": ~opens, "accepted": accepted}, rows["own"]))
+        carry = _picked(rows, latest[-1:]) | {"own": np.zeros(1, bool)}

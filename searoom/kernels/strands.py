@@ -2,68 +2,119 @@
 
 from __future__ import annotations
 
+import math
+from collections import OrderedDict
 from collections.abc import Iterable, Iterator
-from itertools import pairwise
+from itertools import product
 
 import numpy as np
 import pyarrow as pa
 
-from searoom.kernels.batches import as_columns, opens_group
-from searoom.kernels.sphere import distance_km, knots
+from searoom.kernels.batches import as_columns
+from searoom.kernels.sphere import EARTH_RADIUS_KM, KM_PER_NAUTICAL_MILE
 
-# The distances of this many points are worked out at once.
-_STRIDE = 48
-# A cost has millimetres in its upper half and a strand's number, which settles ties, in its lower half.
-_HALF = 31
-_NEVER = 1 << 61
+# The radius of the finest grid, and by how much each further one is coarser.
+_FINEST_KM = 0.25
+_GROWTH = 4
+
+# Kilometres from the centre of the Earth on three axes.
+Place = list[float]
+
+
+class _Grid:
+    """The strands whose latest point may be within ``radius_km`` of a place."""
+
+    def __init__(self, radius_km: float) -> None:
+        self.radius_km = radius_km
+        self._members: dict[tuple, set[int]] = {}
+        self._cells: dict[int, tuple] = {}
+
+    def add(self, strand: int, place: Place) -> None:
+        cell = self._cells[strand] = tuple(value // (2 * self.radius_km) for value in place)
+        self._members.setdefault(cell, set()).add(strand)
+
+    def discard(self, strand: int) -> None:
+        if cell := self._cells.pop(strand, None):
+            self._members[cell].remove(strand)
+            if not self._members[cell]:
+                del self._members[cell]
+
+    def near(self, place: Place) -> Iterator[int]:
+        lowest = [(value - self.radius_km) // (2 * self.radius_km) for value in place]
+        for cell in product(*((low, low + 1) for low in lowest)):
+            yield from self._members.get(cell, ())
 
 
 class _OpenStrands:
-    """The latest point of each strand that can still be continued."""
+    """The latest point of each strand that can still be continued, on grids from fine to coarse.
+
+    A strand enters a grid only once it has been silent for long enough to have sailed beyond the radius of the grid
+    before. So a point is compared with few strands, however many craft there are.
+    """
 
     def __init__(self, max_knots: float, max_gap_s: int) -> None:
-        self.max_knots, self.max_gap_s = max_knots, max_gap_s
-        self.heads, self.numbers = np.empty((0, 3)), np.empty(0, dtype=np.int64)
-        self.opened = 0
-
-    def _costs(self, points: np.ndarray, earlier: np.ndarray) -> np.ndarray:
-        """What it costs each point to follow each earlier one."""
-        (second, *place), (earlier_second, *earlier_place) = points.T[:, :, None], earlier.T
-        km, seconds = distance_km(*earlier_place, *place), second - earlier_second
-        in_reach = (seconds <= self.max_gap_s) & (knots(km, seconds) <= self.max_knots)
-        return np.where(in_reach, (km * 1e6 + 0.5).astype(np.int64) << _HALF, _NEVER)
-
-    def assign(self, points: np.ndarray) -> list[int]:
-        """The strand of each row of ``second, latitude, longitude``: the nearest one in reach, or a new one."""
-        earlier = np.vstack([self.heads, points])
-        # The strand whose latest point each of them is, if any.
-        head_of = np.r_[self.numbers, np.full(len(points), _NEVER)]
-        assigned = []
-        for own, costs in enumerate(self._costs(points, earlier), start=len(self.heads)):
-            costs += head_of
-            nearest = costs.argmin()
-            if costs[nearest] < _NEVER:
-                head_of[own], head_of[nearest] = head_of[nearest], _NEVER
-            else:
-                head_of[own] = self.opened = self.opened + 1
-            assigned.append(head_of[own])
-        still_open = (head_of < _NEVER) & (points[-1, 0] - earlier[:, 0] <= self.max_gap_s)
-        self.heads, self.numbers = earlier[still_open], head_of[still_open]
-        return assigned
-
-
-def number_strands(max_knots: float, max_gap_s: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Add ``strand_no`` to points that are sorted by number, day and time. Only the open strands are remembered."""
-    current_day, strands = None, None
-    for batch in filter(len, batches):
+        self._km_per_s = max_knots * KM_PER_NAUTICAL_MILE / 3600
+        self._grids, self._ages = [_Grid(_FINEST_KM)], [1]
+        while self._grids[-1].radius_km < self._km_per_s * max_gap_s:
+            self._ages.append(max(1, int(self._grids[-1].radius_km / self._km_per_s)))
+            self._grids.append(_Grid(_GROWTH * self._grids[-1].radius_km))
+        self._ages.append(max_gap_s + 1)
+        # Oldest first, the strands that are yet to enter each grid, and last those that are yet to be closed.
+        self._queues: list[OrderedDict[int, None]] = [OrderedDict() for _ in self._ages]
+        self._latest: dict[int, tuple[int, Place]] = {}
+        self._opened = 0
+
+    def _forget(self, strand: int) -> None:
+        del self._latest[strand]
+        for queue in self._queues:
+            queue.pop(strand, None)
+        for grid in self._grids:
+            grid.discard(strand)
+
+    def _age(self, second: int) -> None:
+        for level, (queue, age) in enumerate(zip(self._queues, self._ages)):
+            while queue and second - self._latest[strand := next(iter(queue))][0] >= age:
+                if level == len(self._grids):
+                    self._forget(strand)
+                else:
+                    self._queues[level + 1][strand] = queue.pop(strand)
+                    self._grids[level].add(strand, self._latest[strand][1])
+
+    def _nearest(self, second: int, place: Place) -> int:
+        """The nearest strand in reach, to the millimetre and then by number; 0 if there is none."""
+        best = (math.inf, 0)
+        for grid in self._grids:
+            for strand in grid.near(place):
+                then, there = self._latest[strand]
+                km = 2 * EARTH_RADIUS_KM * math.asin(min(math.dist(place, there) / (2 * EARTH_RADIUS_KM), 1))
+                if km <= self._km_per_s * (second - then):
+                    best = min(best, (int(km * 1e6 + 0.5), strand))
+            if best[0] + 1 < grid.radius_km * 1e6:
+                break
+        return best[1]
+
+    def assign(self, second: int, place: Place) -> int:
+        """The strand that a point continues, or a new one."""
+        self._age(second)
+        if strand := self._nearest(second, place):
+            self._forget(strand)
+        else:
+            strand = self._opened = self._opened + 1
+        self._latest[strand], self._queues[0][strand] = (second, place), None
+        return strand
+
+
+def assign_strands(max_knots: float, max_gap_s: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Add ``strand``, from 1 in each ``group``, to points that are sorted by group and time."""
+    current, strands = None, None
+    for batch in batches:
         rows = as_columns(batch)
-        points = np.c_[rows["second"], rows["latitude"], rows["longitude"]]
-        starts = opens_group(batch, ["mmsi", "day"])
-        starts[::_STRIDE] = True
-        numbers = np.empty(len(batch), dtype=np.int32)
-        for start, end in pairwise([*np.flatnonzero(starts), len(batch)]):
-            day = rows["mmsi"][start], rows["day"][start]
-            if day != current_day:
-                current_day, strands = day, _OpenStrands(max_knots, max_gap_s)
-            numbers[start:end] = strands.assign(points[start:end])
-        yield batch.append_column("strand_no", pa.array(numbers))
+        north, east = np.radians(rows["latitude"]), np.radians(rows["longitude"])
+        places = EARTH_RADIUS_KM * np.c_[np.cos(north) * np.cos(east), np.cos(north) * np.sin(east), np.sin(north)]
+        groups = zip(*(rows[name].tolist() for name in ("mmsi", "day", "group")))
+        numbers = []
+        for group, second, place in zip(groups, rows["second"].tolist(), places.tolist()):
+            if group != current:
+                current, strands = group, _OpenStrands(max_knots, max_gap_s)
+            numbers.append(strands.assign(second, place))
+        yield batch.append_column("strand", pa.array(numbers, pa.int32()))

@@ -3,7 +3,7 @@
 Every verdict depends on the one before, along a whole track. To share that work between tasks and still be exact,
 it is done in three steps. Each block of time is first run from every anchor that it could be entered with, which
 is usually just one. These few outcomes per block are then linked up per vessel. Last, each block is judged from the
-anchor that it is really entered with.
+anchor that it is really entered with. All three steps stream their rows, so no block is ever held in memory.
 """
 
 from __future__ import annotations
@@ -17,7 +17,7 @@ from searoom.config import Cleaning
 from searoom.functions.clock import HOUR_S
 from searoom.functions.geo import distance_km, knots
 from searoom.kernels import anchors
-from searoom.operators.groups import map_sorted_groups
+from searoom.operators.groups import sorted_groups
 from searoom.workspace import materialize
 
 
@@ -38,17 +38,19 @@ def reanchored_tracks(points: DataFrame, rules: Cleaning, block_s: int = 2 * HOU
     with_lead_in = points.selectExpr(
         "*", f"explode(sequence({own_block}, floor((second + {rules.max_gap_s}) / {block_s}))) AS block"
     ).selectExpr("*", f"block = {own_block} AS own")
-    schema = f"mmsi BIGINT, block BIGINT, fresh BOOLEAN, {_point_schema()}, {_point_schema('exit_')}"
-    outcomes = map_sorted_groups(with_lead_in, block, order, partial(anchors.outcomes, *limits), schema)
-
-    schema = f"mmsi BIGINT, block BIGINT, {_point_schema()}"
-    entries = map_sorted_groups(outcomes, ["mmsi"], ["block", F.desc("fresh")], anchors.true_anchors, schema)
-
+    row = f"mmsi BIGINT, {_point_schema()}, block BIGINT, own BOOLEAN"
+    outcomes = sorted_groups(with_lead_in, block, order).mapInArrow(
+        partial(anchors.outcomes, *limits), f"{row}, fresh BOOLEAN, {_point_schema('entry_')}"
+    )
+    entries = sorted_groups(outcomes, ["mmsi"], ["block", F.desc("fresh")]).mapInArrow(
+        anchors.true_anchors, f"mmsi BIGINT, block BIGINT, {_point_schema()}"
+    )
     with_anchor = points.selectExpr("*", f"{own_block} AS block", "true AS own").unionByName(
         entries.selectExpr("*", "false AS own")
     )
-    schema = f"mmsi BIGINT, {_point_schema()}, {_point_schema('anchor_')}, has_anchor BOOLEAN, accepted BOOLEAN"
-    judged = map_sorted_groups(with_anchor, block, order, partial(anchors.verdicts, *limits), schema)
+    judged = sorted_groups(with_anchor, block, order).mapInArrow(
+        partial(anchors.verdicts, *limits), f"{row}, {_point_schema('anchor_')}, has_anchor BOOLEAN, accepted BOOLEAN"
+    )
 
     anchor_second = F.when(F.col("has_anchor"), F.col("anchor_second"))
     km = distance_km("anchor_latitude", "anchor_longitude", "latitude", "longitude")

@@ -36,7 +36,8 @@ def drop_repeats(positions: DataFrame) -> DataFrame:
     return in_sequence(positions, POINT).drop("prev", "next")
 
 
-def _measured(neighboured: DataFrame) -> DataFrame:
+def with_step_measures(neighboured: DataFrame) -> DataFrame:
+    """Replace the structs ``prev`` and ``next`` with the columns of :func:`track_diagnostics`."""
     dt_prev, step_km = seconds_between("prev.ts", "ts"), km_from("prev")
     measures = {"prev_ts": F.col("prev.ts"), "next_ts": F.col("next.ts"), "dt_prev": dt_prev, "step_km": step_km}
     return neighboured.withColumns(measures | {"implied_sog": knots(step_km, dt_prev)}).drop("prev", "next", BLOCK)
@@ -47,12 +48,12 @@ def track_diagnostics(positions: DataFrame, by: Sequence[str] = ()) -> DataFrame
 
     Adds ``prev_ts``, ``next_ts``, ``dt_prev`` (seconds), ``step_km`` and ``implied_sog`` (knots).
     """
-    return _measured(in_sequence(positions, POINT, by))
+    return with_step_measures(in_sequence(positions, POINT, by))
 
 
 def with_steps(points: DataFrame) -> DataFrame:
     """:func:`track_diagnostics` for points that are known to be distinct. They are read only once."""
-    return _measured(Timeline(order=POINT, block_s=POSITION_BLOCK_S).with_neighbours(points, POINT))
+    return with_step_measures(Timeline(order=POINT, block_s=POSITION_BLOCK_S).with_neighbours(points, POINT))
 
 
 def with_verdicts(diagnosed: DataFrame, rules: Cleaning) -> DataFrame:

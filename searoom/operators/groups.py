@@ -10,9 +10,13 @@ from pyspark.sql import Column, DataFrame
 from searoom.kernels.batches import Kernel, apply_to_groups
 
 
+def sorted_groups(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
+    """``rows`` shuffled into groups, each sorted by ``order``."""
+    return rows.repartition(*keys).sortWithinPartitions(*keys, *order)
+
+
 def map_sorted_groups(
     rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], kernel: Kernel, schema: str
 ) -> DataFrame:
-    """Shuffle ``rows`` into groups, sort each by ``order`` and pass them through ``kernel``. No value may be null."""
-    in_order = rows.repartition(*keys).sortWithinPartitions(*keys, *order)
-    return in_order.mapInArrow(partial(apply_to_groups, kernel, list(keys)), schema)
+    """Pass the :func:`sorted_groups` through ``kernel`` whole. They must be of bounded size, and free of nulls."""
+    return sorted_groups(rows, keys, order).mapInArrow(partial(apply_to_groups, kernel, list(keys)), schema)

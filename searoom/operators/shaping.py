@@ -2,23 +2,30 @@
 
 from __future__ import annotations
 
-from functools import partial
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from searoom.functions.geo import distance_m, position_between
 from searoom.kernels import curves
 from searoom.kernels.batches import Kernel
 from searoom.operators.groups import map_sorted_groups
+from searoom.operators.joins import lookup_join
+from searoom.operators.positions import POINT
+from searoom.workspace import materialize, measure
 
 CHUNK_FIXES = 16_384
 # The weight of the squared second derivative against the squared residuals, with time in seconds.
 STIFFNESS = 2500.0
+# A span's worst fix may lie near its end time and again. So now and then a span that must be cut is halved instead.
+STEPS_PER_HALVING = 8
 
+_SPAN = ("mmsi", "chunk")
 
-def _map_chunks(segmented: DataFrame, kernel: Kernel, chunk_fixes: int, lead_in: int, lead_out: int) -> DataFrame:
-    """Run ``kernel`` on chunks that, besides their own fixes, see some fixes before and after them."""
-    first, last = f"floor((fix_no - {lead_out}) / {chunk_fixes})", f"(fix_no + {lead_in}) div {chunk_fixes}"
-    chunks = segmented.selectExpr("*", f"explode(sequence({first}, {last})) AS chunk").where("chunk >= 0")
+
+def _map_chunks(chunks: DataFrame, kernel: Kernel) -> DataFrame:
+    """Run ``kernel`` on each ``chunk`` of a segment. It may also see fixes that are not its ``own``."""
     rows = chunks.selectExpr(
         "mmsi",
         "unix_seconds(segment_start) AS segment_second",
@@ -26,7 +33,7 @@ def _map_chunks(segmented: DataFrame, kernel: Kernel, chunk_fixes: int, lead_in:
         "unix_seconds(ts) AS second",
         "latitude",
         "longitude",
-        f"chunk = fix_no div {chunk_fixes} AS own",
+        "own",
     )
     schema = "mmsi BIGINT, second BIGINT, segment_second BIGINT, latitude DOUBLE, longitude DOUBLE"
     return map_sorted_groups(rows, ["mmsi", "segment_second", "chunk"], ["second"], kernel, schema).selectExpr(
@@ -45,14 +52,49 @@ def smoothed_tracks(segmented: DataFrame, stiffness: float = STIFFNESS, chunk_fi
     overlap by 25 times that, which leaves the result within a millimetre of the spline over the whole segment.
     """
     overlap = int(25 * max((4 * stiffness) ** 0.25, 1))
-    smoothed = _map_chunks(segmented, partial(curves.smooth, stiffness), chunk_fixes, overlap, overlap)
+    first, last = f"floor((fix_no - {overlap}) / {chunk_fixes})", f"(fix_no + {overlap}) div {chunk_fixes}"
+    chunks = segmented.selectExpr("*", f"explode(sequence({first}, {last})) AS chunk").where("chunk >= 0")
+    chunks = chunks.selectExpr("*", f"chunk = fix_no div {chunk_fixes} AS own")
+    smoothed = _map_chunks(chunks, partial(curves.smooth, stiffness))
     return smoothed.selectExpr("mmsi", "ts", "segment_start", "latitude AS smooth_lat", "longitude AS smooth_lon")
 
 
+def _long_spans(fixes: DataFrame, chunk_fixes: int) -> DataFrame:
+    """The ``first`` and ``last`` fix of each span that has more fixes than a kernel may see."""
+    fix = F.struct(*POINT, "fix_no")
+    spans = fixes.groupBy(*_SPAN).agg(F.min(fix).alias("first"), F.max(fix).alias("last"), F.count("*").alias("n"))
+    return materialize(spans.where(F.col("n") > max(chunk_fixes, 2)).drop("n"))
+
+
+def _split(fixes: DataFrame, tolerance_m: float, in_the_middle: bool) -> DataFrame:
+    """Reduce each span that is within the tolerance to its ends, and cut each other one in two at its worst fix."""
+    latitude, longitude = position_between("first", "last", "ts")
+    error_m = distance_m("latitude", "longitude", "due_latitude", "due_longitude")
+    centrality = F.expr("-abs(2 * fix_no - first.fix_no - last.fix_no)")
+    merit = F.struct(centrality if in_the_middle else error_m, centrality, "fix_no")
+    cuts = (
+        fixes.where("fix_no NOT IN (first.fix_no, last.fix_no)")
+        .withColumns({"due_latitude": latitude, "due_longitude": longitude})
+        .groupBy(*_SPAN)
+        .agg(F.when(F.max(error_m) > tolerance_m, F.max_by("ts", merit)).alias("cut"))
+    )
+    fixes = lookup_join(fixes, cuts, _SPAN)
+    earlier = fixes.where("coalesce(ts <= cut, fix_no IN (first.fix_no, last.fix_no))")
+    later = fixes.where("ts >= cut").withColumns({"chunk": F.unix_seconds("cut"), "own": F.expr("own AND ts > cut")})
+    return earlier.union(later).drop("first", "last", "cut")
+
+
 def simplified_tracks(segmented: DataFrame, tolerance_m: float = 25.0, chunk_fixes: int = CHUNK_FIXES) -> DataFrame:
     """The fixes between which all others can be interpolated in time to within ``tolerance_m``.
 
-    This is the Douglas-Peucker method with time-synchronous distances. Neighbouring chunks share one fix, which is
-    always kept.
+    This is the Douglas-Peucker method with time-synchronous distances. Spark takes the first steps of the recursion,
+    until every span fits into a chunk, and the kernel takes the rest. Neighbouring spans share one fix.
     """
-    return _map_chunks(segmented, partial(curves.simplify, tolerance_m), chunk_fixes, 0, 1)
+    whole_segments = ("unix_seconds(segment_start) AS chunk", "true AS own")
+    fixes = materialize(segmented.selectExpr("mmsi", *POINT, "segment_start", "fix_no", *whole_segments))
+    ready: list[DataFrame] = []
+    while measure(spans := _long_spans(fixes, chunk_fixes), "rows"):
+        ready.append(lookup_join(fixes, spans, _SPAN, how="left_anti"))
+        in_the_middle = len(ready) % STEPS_PER_HALVING == 0
+        fixes = materialize(_split(lookup_join(fixes, spans, _SPAN), tolerance_m, in_the_middle))
+    return _map_chunks(reduce(DataFrame.unionByName, ready, fixes), partial(curves.simplify, tolerance_m))

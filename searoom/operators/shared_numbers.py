@@ -9,10 +9,13 @@ from pyspark.sql import functions as F
 
 from searoom.config import Cleaning
 from searoom.functions.clock import DAY_S, time_slot, utc_day
-from searoom.kernels.strands import number_strands
+from searoom.functions.geo import KNOT_IN_METRES_PER_SECOND, cartesian_m
+from searoom.kernels.strands import assign_strands
 from searoom.operators.cleaning import STEP_COLUMNS
+from searoom.operators.components import connected_components, with_component
 from searoom.operators.joins import lookup_join, spread_out
 from searoom.operators.positions import POSITION_KEY
+from searoom.operators.ranking import numbered
 from searoom.workspace import materialize
 
 # A flip is an impossible step longer than this. A day is shared if it has this many, and one in every five points.
@@ -20,6 +23,8 @@ MIN_FLIP_KM = 5
 MIN_FLIPS = 10
 MAX_POINTS_PER_FLIP = 5
 
+_DAY = ("mmsi", "day")
+
 
 def shared_days(diagnosed: DataFrame, rules: Cleaning) -> DataFrame:
     """The vessel numbers and UTC days whose distinct points flip too often to come from one craft."""
@@ -32,27 +37,45 @@ def shared_days(diagnosed: DataFrame, rules: Cleaning) -> DataFrame:
     )
 
 
+def _with_group(points: DataFrame, rules: Cleaning) -> DataFrame:
+    """Add a ``group`` that no strand can leave.
+
+    Cells last as long as the longest gap, and are as wide as a craft can sail in it. A group is a set of occupied
+    cells of one number and day that touch each other.
+    """
+    reach_m = rules.max_implied_knots * KNOT_IN_METRES_PER_SECOND * rules.max_gap_s + 1
+    axes = {axis: F.floor(value / reach_m) for axis, value in zip("xyz", cartesian_m("latitude", "longitude"))}
+    axes["t"] = F.floor(F.col("second") / max(rules.max_gap_s, 1))
+    cell = F.xxhash64(*_DAY, *axes)
+    placed = materialize(points.withColumns(axes).withColumn("cell", cell))
+    around = occupied = materialize(placed.select(*_DAY, *axes, "cell").distinct())
+    for axis in axes:
+        around = around.withColumn(axis, F.explode(F.sequence(F.col(axis) - 1, F.col(axis) + 1)))
+    touching = around.select(F.col("cell").alias("beside"), cell.alias("cell")).join(occupied, "cell", "left_semi")
+    grouped = with_component(placed, connected_components(touching, "cell", "beside"), "cell")
+    return grouped.select(*points.columns, F.col("component").alias("group"))
+
+
 def split_into_strands(diagnosed: DataFrame, rules: Cleaning) -> DataFrame:
     """The points of the shared days, each with the number and the size of its strand.
 
     A point continues the nearest strand that could have reached it, or else opens a new one. Each choice depends on
-    all earlier ones of that day, so one number's day is a single sequence. It is streamed, never held in memory.
+    the earlier ones within reach, so a day is cut into groups that are out of each other's reach in space or time.
+    A group is streamed through one task, which remembers only its open strands.
     """
-    day = ["mmsi", "day"]
     points = materialize(diagnosed.select(*POSITION_KEY, *STEP_COLUMNS))
     shared = shared_days(points, rules).selectExpr("mmsi", "bigint(unix_date(report_date)) AS day")
     dated = points.select(
         "mmsi", time_slot("ts", DAY_S).alias("day"), F.unix_seconds("ts").alias("second"), "latitude", "longitude"
     )
-    stranded = materialize(
-        spread_out(lookup_join(dated, shared, day), *day)
-        .sortWithinPartitions(*dated.columns)
-        .mapInArrow(
-            partial(number_strands, rules.max_implied_knots, rules.max_gap_s),
-            "mmsi BIGINT, day BIGINT, second BIGINT, latitude DOUBLE, longitude DOUBLE, strand_no INT",
-        )
+    group, order = [*_DAY, "group"], ["second", "latitude", "longitude"]
+    grouped = _with_group(lookup_join(dated, shared, _DAY), rules)
+    kernel = partial(assign_strands, rules.max_implied_knots, rules.max_gap_s)
+    in_order = spread_out(grouped, *group).sortWithinPartitions(*group, *order)
+    stranded = materialize(in_order.mapInArrow(kernel, f"{grouped.schema.toDDL()}, strand INT"))
+    strands = stranded.groupBy(*group, "strand").agg(
+        F.min(F.struct(*order)).alias("opening"), F.count("*").alias("strand_points")
     )
-    sizes = stranded.groupBy(*day, "strand_no").agg(F.count("*").alias("strand_points"))
-    return lookup_join(stranded, sizes, [*day, "strand_no"]).selectExpr(
-        "mmsi", "timestamp_seconds(second) AS ts", "latitude", "longitude", "strand_no", "strand_points"
+    return lookup_join(stranded, numbered(strands, ["opening"], "place", _DAY), [*group, "strand"]).selectExpr(
+        "mmsi", "timestamp_seconds(second) AS ts", "latitude", "longitude", "int(place) AS strand_no", "strand_points"
     )

@@ -4,27 +4,31 @@ A segment's footprint is the set of grid cells that it touches, and two footprin
 similarity. In a busy lane nearly all footprints resemble each other, so they are never all paired. Instead:
 
 1. Equal footprints are merged into one shape. If two vessels share it, all its segments have a perfect match.
-2. Every other shape is compared with two delegates from each of its MinHash buckets, which is linear work and
-   settles most shapes of a busy lane.
-3. A shape whose match could still be beaten by more than the slack is looked up in an exact prefix index (Xiao,
-   Wang, Lin and Yu, WWW 2008). The better its match so far, the fewer and rarer the cells that it has to probe.
-
-So every match is within the slack of the best one, whatever the hashes do.
+2. Every other shape meets two delegates from each of its MinHash buckets, and is compared with the few that it meets
+   most often. That is a fixed amount of work for each shape, however busy a lane is.
+3. Only on request, a shape whose match could still be beaten by more than a slack is looked up in an exact prefix
+   index (Xiao, Wang, Lin and Yu, WWW 2008). That work grows with the square of the traffic in the same waters.
 """
 
 from __future__ import annotations
 
+from random import Random
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from searoom.config import Area
 from searoom.functions.geo import plane_cell
+from searoom.functions.projection import with_columns_once
 from searoom.operators.joins import lookup_join, spread_join, spread_out
+from searoom.operators.ranking import top
 from searoom.operators.tracks import SEGMENT_KEY
 from searoom.workspace import materialize
 
 # The number of MinHash values in each band: wide bands find near copies, narrow ones looser matches.
-BAND_WIDTHS = (12, 12, 6, 6, 3, 3)
+BAND_WIDTHS = (2, 3, 3, 4, 4, 6, 8, 12) * 4
+SIGNATURE_HASHES = 64
+COMPARED_PER_SHAPE = 5
 _EPSILON = 1e-9
 
 
@@ -41,18 +45,30 @@ def footprints(segmented: DataFrame, area: Area, cell_km: float = 1.0, min_cells
 
 
 def _bucket_delegates(shapes: DataFrame, seekers: DataFrame) -> DataFrame:
-    """``shape, other``: the shapes with the lowest and the highest vessel number in each bucket of each seeker."""
-    bands = (
-        ", ".join(f"array_min(transform(cells, cell -> xxhash64(cell, {band}, {row})))" for row in range(width))
-        for band, width in enumerate(BAND_WIDTHS)
+    """``shape, other``: for each seeker, the other vessels' shapes that are delegates in most of its buckets.
+
+    A bucket's delegates are the shapes of the first and the last vessel in an order of its own.
+    """
+    min_hash = "array_min(transform(cells, cell -> xxhash64(cell, seed)))"
+    bands = (Random(band).sample(range(SIGNATURE_HASHES), width) for band, width in enumerate(BAND_WIDTHS))
+    buckets = (f"xxhash64({', '.join(f'signature[{place}]' for place in band)})" for band in bands)
+    signature = F.expr(f"transform(sequence(1, {SIGNATURE_HASHES}), seed -> {min_hash})")
+    filed = materialize(
+        with_columns_once(shapes, {"signature": signature}).selectExpr(
+            "shape", "low.mmsi != high.mmsi AS is_shared", f"explode(array({', '.join(buckets)})) AS bucket"
+        )
     )
-    each_bucket = f"explode(array({', '.join(f'xxhash64({band})' for band in bands)})) AS bucket"
-    filed = materialize(shapes.selectExpr("shape", "low.mmsi AS low", "high.mmsi AS high", each_bucket))
-    delegates = F.array(F.min(F.struct("low", "shape"))["shape"], F.max(F.struct("high", "shape"))["shape"])
-    buckets = filed.groupBy("bucket").agg(delegates.alias("delegates"), F.expr("min(low) < max(high) AS is_mixed"))
-    seeking = filed.join(seekers, "shape", "left_semi")
-    found = lookup_join(seeking, buckets.where("is_mixed"), ["bucket"])
-    return found.select("shape", F.explode("delegates").alias("other"))
+    member = F.struct(F.xxhash64("bucket", "shape.mmsi"), F.col("shape").alias("other"), "is_shared")
+    delegates = filed.groupBy("bucket").agg(F.array(F.min(member), F.max(member)).alias("delegates"))
+    seeking = filed.join(seekers, "shape", "left_semi").drop("is_shared")
+    met = (
+        lookup_join(seeking, delegates.where("delegates[0] != delegates[1]"), ["bucket"])
+        .select("shape", F.inline("delegates"))
+        .where("is_shared OR other.mmsi != shape.mmsi")
+        .groupBy("shape", "other")
+        .count()
+    )
+    return top(met, COMPARED_PER_SHAPE, [F.desc("count"), "other"], "place", ["shape"]).select("shape", "other")
 
 
 def _prefix_candidates(shapes: DataFrame, wanted: DataFrame, min_similarity: float) -> DataFrame:
@@ -98,8 +114,12 @@ def _scored(candidates: DataFrame, shapes: DataFrame) -> DataFrame:
     )
 
 
-def similar_tracks(segments: DataFrame, min_similarity: float = 0.5, slack: float = 0.1) -> DataFrame:
-    """For each row of :func:`footprints` with a match of ``min_similarity``, one within ``slack`` of the best."""
+def similar_tracks(segments: DataFrame, min_similarity: float = 0.5, slack: float | None = None) -> DataFrame:
+    """For each row of :func:`footprints`, the best match found, if it has at least ``min_similarity``.
+
+    Well over nine in ten of those with a match of 0.6 get one within 0.1 of their best. With a ``slack``, every one
+    with a match is sure to get one that close to its best.
+    """
     segments = materialize(segments)
     segment = F.struct(*SEGMENT_KEY)
     shapes = materialize(
@@ -110,14 +130,15 @@ def similar_tracks(segments: DataFrame, min_similarity: float = 0.5, slack: floa
     )
     seekers = shapes.where("low.mmsi = high.mmsi").select("shape")
     good_enough = f"match.similarity >= {min_similarity}"
-    quick = materialize(_scored(_bucket_delegates(shapes, seekers), shapes).where(good_enough))
-    wanted = (
-        seekers.join(quick, "shape", "left")
-        .selectExpr("shape", f"coalesce(match.similarity + {slack}, {min_similarity}) AS target")
-        .where("target < 1")
-    )
-    exact = _scored(_prefix_candidates(shapes, wanted, min_similarity), shapes)
-    best = quick.union(exact).groupBy("shape").agg(F.max("match").alias("match"))
+    best = materialize(_scored(_bucket_delegates(shapes, seekers), shapes).where(good_enough))
+    if slack is not None:
+        wanted = (
+            seekers.join(best, "shape", "left")
+            .selectExpr("shape", f"coalesce(match.similarity + {slack}, {min_similarity}) AS target")
+            .where("target < 1")
+        )
+        exact = _scored(_prefix_candidates(shapes, wanted, min_similarity), shapes)
+        best = best.union(exact).groupBy("shape").agg(F.max("match").alias("match"))
 
     twin = F.struct(F.lit(1.0).alias("similarity"), _foreign_owner("mmsi").alias("owner"))
     return (

@@ -8,7 +8,10 @@ from pyspark.sql import functions as F
 from searoom.config import Area, Search
 from searoom.functions.clock import time_slot, utc_day
 from searoom.functions.geo import east_km, north_km, plane_cell
+from searoom.operators.cleaning import keep_moving, with_step_measures
+from searoom.operators.positions import POINT
 from searoom.operators.range_joins import Axis, overlap_join
+from searoom.operators.sequencing import in_sequence
 from searoom.workspace import materialize
 
 BUCKETS = ("bucket_t", "bucket_x", "bucket_y")
@@ -74,22 +77,48 @@ def encounter_hotspots(points: DataFrame, episodes: DataFrame, area: Area, cell_
     )
 
 
-def search_coverage(points: DataFrame, search: Search, cell_km: float = 10.0) -> DataFrame:
+def _crossings(start: str, end: str) -> str:
+    """SQL for the shares of the way from ``start`` to ``end`` at which it passes a whole number."""
+    first, last = f"floor(least({start}, {end})) + 1", f"floor(greatest({start}, {end}))"
+    shares = f"transform(sequence({first}, {last}), line -> (line - {start}) / ({end} - {start}))"
+    return f"if({first} <= {last}, {shares}, array())"
+
+
+def search_coverage(positions: DataFrame, search: Search, cell_km: float = 10.0) -> DataFrame:
     """Per cell: the distance sailed in it, and the share of that on which an encounter could have been seen.
 
-    A vessel that passes close by shows up only near a reported position. So of each step, no more than one encounter
-    radius at either end counts as watched. A step belongs to the cell in which it ends.
+    A step is the straight way to a moving point from the point before it, however long ago that was. A vessel that
+    passes close by shows up only within the radius and the time tolerance of a report, so only that much at either
+    end counts as watched. Each step is cut at the edges of the cells, and every piece counts where it lies.
     """
-    cell = plane_cell(search.area, cell_km)
+    area, thresholds = search.area, search.thresholds
+    neighboured = in_sequence(positions, POINT).withColumn("start", F.col("prev"))
+    steps = keep_moving(with_step_measures(neighboured), search.cleaning).withColumns(
+        {
+            "x0": east_km(area, "start.longitude") / cell_km,
+            "y0": north_km(area, "start.latitude") / cell_km,
+            "x1": east_km(area) / cell_km,
+            "y1": north_km(area) / cell_km,
+            "in_sight": F.least(
+                F.lit(0.5),
+                F.try_divide(F.lit(thresholds.radius_m / 1000), "step_km"),
+                F.try_divide(F.lit(thresholds.tolerance_s), "dt_prev"),
+            ),
+        }
+    )
+    cuts = f"sort_array(concat(array(0D, 1D), {_crossings('x0', 'x1')}, {_crossings('y0', 'y1')})) AS cuts"
+    watched = "greatest(least(leaves, in_sight) - enters, 0) + greatest(leaves - greatest(enters, 1 - in_sight), 0)"
     return (
-        points.where(F.col("dt_prev") <= search.cleaning.max_gap_s)
-        .withColumns(cell)
-        .groupBy(*cell)
+        steps.where("dt_prev IS NOT NULL")
+        .selectExpr("*", cuts)
+        .selectExpr("*", "inline(transform(cuts, (cut, at) -> struct(cut AS enters, get(cuts, at + 1) AS leaves)))")
+        .where("enters < leaves")
+        .groupBy(*(F.expr(f"floor({at}0 + ({at}1 - {at}0) * (enters + leaves) / 2) AS cell_{at}") for at in "xy"))
         .agg(
             F.count("*").alias("n_steps"),
             F.avg("dt_prev").alias("mean_interval_s"),
-            F.sum("step_km").alias("sailed_km"),
-            F.sum(F.least("step_km", F.lit(2 * search.thresholds.radius_m / 1000))).alias("watched_km"),
+            F.expr("sum(step_km * (leaves - enters)) AS sailed_km"),
+            F.expr(f"sum(step_km * ({watched})) AS watched_km"),
         )
         .withColumn("watched_share", F.try_divide("watched_km", "sailed_km"))
     )

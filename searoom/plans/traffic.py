@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from searoom.config import STANDARD, Search
 from searoom.operators import traffic
+from searoom.operators.cleaning import JUDGED_COLUMNS
 from searoom.plans.stages import Stages
 from searoom.workspace import new_folder
 
@@ -29,7 +30,7 @@ def encounter_hotspots(spark: SparkSession, data_dir: str, search: Search = STAN
 
 def search_coverage(spark: SparkSession, data_dir: str, search: Search = STANDARD) -> DataFrame:
     """Where reports lie too far apart for encounters to show, so that a quiet map is not taken for a safe one."""
-    return traffic.search_coverage(Stages(spark, data_dir, search).moving("dt_prev", "step_km"), search)
+    return traffic.search_coverage(Stages(spark, data_dir, search).in_area(*JUDGED_COLUMNS), search)
 
 
 def approx_vessel_counts(

@@ -1,20 +1,27 @@
 """Operators along whole tracks against plain Python, with blocks and chunks so small that tracks span many."""
 
+import math
 import random
 from itertools import pairwise, product
+from unittest import mock
 
 import numpy as np
+import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
-from searoom.config import Cleaning
+from searoom.config import STANDARD, Cleaning
+from searoom.kernels.strands import assign_strands
 from searoom.operators import anchoring, shaping, similarity, tracks
 from searoom.operators.positions import POSITION_KEY
 from searoom.operators.zones import inside_zones
 from searoom.plans.catalogue import jobs
+from searoom.plans.stages import Stages
 from searoom.plans.tracks import similar_tracks
 from searoom.plans.vessels import split_shared_mmsi
 from searoom.session import with_settings
 from searoom.sources.tables import SCHEMAS
+from searoom.workspace import materialize
 from tests import brute
 from tests.building import NAN, at, frame, place, report, rows_of, sail, second_of, wander, write_tables
 from tests.comparing import assert_same_rows, defined
@@ -68,6 +75,8 @@ def test_reanchoring_equals_the_walk_along_the_whole_track(spark, block_s):
 def test_strands_equal_the_greedy_assignment_and_start_anew_each_day(spark, tmp_path):
     craft = [wander(0, 150, seed, (55.0 + seed / 8, 14.0), -3000, steps=(1, 20, 60, 60, 100)) for seed in range(4)]
     shared = [row for track in craft for row in track] + craft[0][:9] + [report(0, 30_000), report(0, 30_000, 1)]
+    dice = random.Random(3)
+    shared += [report(0, dice.randrange(9000), dice.uniform(0, 150_000), origin=(-31.0, 179.0)) for _ in range(400)]
     others = [*wander(1, 100, seed=9), report(None, 0), report(0, 0, latitude=NAN)]
     expected = {}
     for day in brute.tracks(shared, by=lambda row: row["ts"].date()):
@@ -77,6 +86,20 @@ def test_strands_equal_the_greedy_assignment_and_start_anew_each_day(spark, tmp_
     assert {brute.point_key(row): (row["strand_no"], row["strand_points"]) for row in found} == expected
 
 
+def test_twice_the_craft_under_one_number_take_about_twice_the_comparisons():
+    def comparisons(craft):
+        """Craft with 20 reports each, on a grid of 3 km."""
+        starts = [(3000 * (one % 30), 3000 * (one // 30)) for one in range(craft)]
+        fleet = [report(0, 30 * step, east + 90 * step, north) for step in range(20) for east, north in starts]
+        rows = [row | {"day": 0, "group": 0, "second": second_of(row["ts"])} for row in fleet]
+        with mock.patch("math.dist", wraps=math.dist) as distance:
+            (assigned,) = assign_strands(75, 1800, [pa.RecordBatch.from_pylist(rows)])
+        assert assigned["strand"].to_pylist() == list(range(1, craft + 1)) * 20
+        return distance.call_count
+
+    assert comparisons(600) <= 2.2 * comparisons(300)
+
+
 def test_smoothing_in_chunks_stays_within_a_centimetre_of_the_exact_spline(spark):
     all_fixes = [fix for track in winding_tracks() for fix in track]
     smoothed = by_vessel_and_time(shaping.smoothed_tracks(segmented(spark, all_fixes), chunk_fixes=100))
@@ -105,6 +128,13 @@ def test_simplified_tracks_are_faithful_and_about_as_short_as_the_recursion_make
     assert len(kept) <= 1.1 * sum(len(brute.simplified(track, 25)) for track in winding_tracks())
 
 
+def test_a_vessel_that_lies_still_for_many_chunks_keeps_two_fixes(spark):
+    seconds = F.explode(F.sequence(F.lit(at(0)), F.lit(at(49_999)), F.expr("INTERVAL 1 SECOND")))
+    fixes = tracks.track_fixes(frame(spark, [report(1, 0)]).withColumn("ts", seconds), RULES)
+    kept = rows_of(shaping.simplified_tracks(tracks.with_segments(fixes, RULES)))
+    assert sorted(row["ts"] for row in kept) == [at(0), at(49_999)]
+
+
 def test_every_match_is_exactly_scored_and_within_the_slack_of_the_best(spark):
     dice = random.Random(6)
     prints = {}
@@ -118,7 +148,8 @@ def test_every_match_is_exactly_scored_and_within_the_slack_of_the_best(spark):
         return len(prints[one] & prints[other]) / len(prints[one] | prints[other])
 
     rows = [(*segment, sorted(cells)) for segment, cells in prints.items()]
-    found = similarity.similar_tracks(frame(spark, rows, "mmsi BIGINT, segment_start TIMESTAMP, cells ARRAY<BIGINT>"))
+    segments = frame(spark, rows, "mmsi BIGINT, segment_start TIMESTAMP, cells ARRAY<BIGINT>")
+    found = similarity.similar_tracks(segments, slack=0.1)
     matches = by_vessel_and_time(found.withColumnRenamed("segment_start", "ts"))
     for segment in prints:
         best = max(jaccard(segment, other) for other in prints if other[0] != segment[0])
@@ -129,6 +160,21 @@ def test_every_match_is_exactly_scored_and_within_the_slack_of_the_best(spark):
             assert match["similarity"] >= max(0.5, best - 0.1 - 1e-9)
 
 
+def test_min_hash_alone_finds_nine_in_ten_of_the_good_matches(spark, large_tables):
+    segments = materialize(similarity.footprints(Stages(spark, large_tables, STANDARD).segmented(), STANDARD.area))
+    prints = {(mmsi, start): set(cells) for mmsi, start, cells in segments.collect()}
+    found = {row[:2]: row for row in similarity.similar_tracks(segments).collect()}
+
+    def jaccard(one, other):
+        both = len(prints[one] & prints[other])
+        return both / (len(prints[one]) + len(prints[other]) - both)
+
+    best = {one: max(jaccard(one, other) for other in prints if other[0] != one[0]) for one in prints}
+    close = [one in found and found[one].similarity >= best[one] - 0.1 for one in prints if best[one] >= 0.6]
+    assert len(close) > 100 and sum(close) >= 0.9 * len(close)
+    assert all(row.similarity == jaccard(one, row[2:4]) and row.mmsi != row.match_mmsi for one, row in found.items())
+
+
 def test_similarity_ignores_time_and_direction_and_leaves_out_short_segments(spark, tmp_path):
     there = sail(1, range(0, 3000, 60), (100, 500))
     back = sail(2, range(50_000, 53_000, 60), (14_800, 500), (-5, 0), when=50_000)
@@ -159,3 +205,13 @@ def test_corners_and_edges_of_a_concave_zone_count_as_inside(spark, winding):
     expected = [(y, x) for y, x in grid if 14 <= x <= 18 and 0 <= y <= 1 + abs(x - 16) / 2]
     inside = inside_zones(frame(spark, grid, "latitude DOUBLE, longitude DOUBLE"), zone)
     assert sorted(inside.select("latitude", "longitude").collect()) == expected
+
+
+def test_rare_reports_leave_every_cell_on_their_way_unwatched(spark, tmp_path):
+    rare = [row for mmsi in range(10) for row in sail(mmsi, (0, 1860), (5000, 5000), (0, 12))]
+    frequent = sail(10, range(0, 91, 10), (5000, 5000)) + sail(11, range(0, 91, 10), (-5000, 5000))
+    folder = write_tables(tmp_path, ais_reports=rare + frequent)
+    cells = {row[:2]: row for row in jobs()["search_coverage"](spark, folder).collect()}
+    shares = {cell: round(row.watched_share, 2) for cell, row in cells.items()}
+    assert shares == {(0, 0): 0.02, (0, 1): 0, (0, 2): 0.01, (-1, 0): 1}
+    assert sum(row.sailed_km for row in cells.values()) == pytest.approx(10 * 22.32 + 2 * 0.45, abs=0.01)
