@@ -99,7 +99,8 @@ def roughened(tables):
     reports = with_nulls(reports, *(column for column in reports[0] if column != "received_at"))
     reports += dice.sample(reports, 300)
     reports += [row | {"sog": dice.choice([NAN, None, 0.0, 3.0])} for row in dice.sample(reports, 300)]
-    reports += [row | {"mmsi": 0} for row in dice.sample(reports, 300)]
+    # Few enough that these perfect but unsupported encounters leave room for real ones among the candidates.
+    reports += [row | {"mmsi": 0} for row in dice.sample(reports, 40)]
     for mmsi, north in ((-(2**63), 0), (2**63 - 1, 30), (-1, 60)):
         reports += sail(mmsi, range(-300, 300, 20), (0, north), vessel_name=' straße "7", <Å>@@')
     endless = {"request_id": -1, "mmsi": -1, "event_ts": utc(1990, 1, 1), "window_minutes": 2**31 - 1}

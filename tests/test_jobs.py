@@ -38,6 +38,7 @@ def results(request, spark, folders):
 @pytest.mark.parametrize("data", ["rough", "empty"])
 def test_job_returns_what_its_sql_defines(results, folders, name, data):
     expected = defined(folders[data], name)
+    assert expected.num_rows or data == "empty"
     assert_same_rows(results[name, data].result(), expected)
 
 
