@@ -4,7 +4,7 @@ While a vessel is dark its velocity is taken to wander at random. Its expected p
 last known velocity and arrives at the next fix with the next one, and the uncertainty is greatest in between. How
 fast velocities wander is learned from the tracks that were heard. The expected path is held against the other
 vessels' fixes for as long as it is certain enough to say anything: through all of a short silence, and at both ends of
-a long one.
+a long one. Meetings that the reports show anyway are left out, and so are numbers that only echo another vessel.
 """
 
 from __future__ import annotations
@@ -19,9 +19,12 @@ from searoom.functions import motion
 from searoom.functions.clock import MINUTE_S, seconds_between, time_slot
 from searoom.functions.geo import KNOT_IN_METRES_PER_SECOND, cartesian_m
 from searoom.functions.projection import with_columns_once
+from searoom.operators.echoes import echo_numbers
+from searoom.operators.episodes import EPISODE_GAP_S
 from searoom.operators.grid import within_metres
-from searoom.operators.joins import spread_out
-from searoom.operators.positions import POINT
+from searoom.operators.joins import lookup_join, spread_out
+from searoom.operators.pairing import near_pairs
+from searoom.operators.positions import POINT, POSITION_KEY
 from searoom.operators.range_joins import Axis, overlap_join
 from searoom.operators.ranking import first_per_group
 from searoom.operators.timeline import Timeline
@@ -34,6 +37,7 @@ FIX_ERROR_M = 10.0
 TRIAL_S = 1200
 DEFAULT_WANDER = 0.02
 
+_SILENCE = ("dark_mmsi", "t0")
 _WAYS = ("east", "north")
 # The logistic curve of this steepness stays within 0.01 of the normal distribution function.
 _LOGISTIC_SCALE = 1.702
@@ -60,18 +64,19 @@ def learn_wander(fixes: DataFrame) -> float:
     return float(f"{max(quartile / math.sqrt(-2 * math.log(0.25)), 0.001):.2g}")
 
 
-def _expected_paths(fixes: DataFrame, search: Search, wander: float, max_error_m: float) -> DataFrame:
+def _silences(fixes: DataFrame, search: Search) -> DataFrame:
+    """The fixes after which a vessel is dark, from second ``t0`` to ``t1``."""
+    period_end = F.unix_seconds(F.lit(search.period.end))
+    timed = fixes.withColumns({"t0": F.unix_seconds("ts"), "t1": F.coalesce(F.unix_seconds("next.ts"), period_end)})
+    return timed.where(f"t1 - t0 > {search.cleaning.max_gap_s}")
+
+
+def _expected_paths(silences: DataFrame, search: Search, wander: float, max_error_m: float) -> DataFrame:
     """A dark vessel's expected position, velocity and ``error_m`` at whole minutes.
 
     Minutes are left out where the error is too great, or where no vessel could keep up with the path.
     """
-    period_end = F.unix_seconds(F.lit(search.period.end))
-    gaps = (
-        fixes.withColumns({"t0": F.unix_seconds("ts"), "t1": F.coalesce(F.unix_seconds("next.ts"), period_end)})
-        .where(f"t1 - t0 > {search.cleaning.max_gap_s}")
-        .withColumn("way", motion.offset_m("", "next."))
-        .transform(spread_out, "mmsi", "ts")
-    )
+    gaps = spread_out(silences.withColumn("way", motion.offset_m("", "next.")), "mmsi", "ts")
     # This far from both ends of a silence the error is too great, so the minutes there are not even listed.
     reach_s = math.ceil(2 * (max_error_m / wander) ** (2 / 3))
     minutes = (
@@ -100,9 +105,7 @@ def _expected_paths(fixes: DataFrame, search: Search, wander: float, max_error_m
         with_columns_once(moments, expected)
         .where((F.col("error_m") <= max_error_m) & (motion.length("dark_velocity") <= top_speed))
         .withColumn("dark", F.struct(latitude.alias("latitude"), longitude.alias("longitude")))
-        .selectExpr(
-            "mmsi AS dark_mmsi", "ts AS gap_start", "next.ts AS gap_end", "minute", "error_m", "dark", "dark_velocity"
-        )
+        .selectExpr("mmsi AS dark_mmsi", "t0", "t1", "minute", "error_m", "dark", "dark_velocity")
     )
 
 
@@ -135,7 +138,7 @@ def _sightings_near(paths: DataFrame, fixes: DataFrame, doubt_m: Column, cell_m:
     sightings = fixes.select("mmsi", *POINT, "velocity", nearest_minute.alias("minute"))
     sightings = first_per_group(sightings, ["mmsi", "minute"], ["ts"])
     sightings = materialize(sightings.withColumn("reach_m", motion.length("velocity") * 1.5 * MINUTE_S))
-    paths = materialize(paths.withColumn("dark_reach_m", motion.length("dark_velocity") * MINUTE_S + doubt_m))
+    paths = paths.withColumn("dark_reach_m", motion.length("dark_velocity") * MINUTE_S + doubt_m)
 
     heard, dark = ("latitude", "longitude"), ("dark.latitude", "dark.longitude")
     reach, dark_reach = F.col("reach_m"), F.col("dark_reach_m")
@@ -148,44 +151,76 @@ def _sightings_near(paths: DataFrame, fixes: DataFrame, doubt_m: Column, cell_m:
 
 
 def _with_closest_pass(near: DataFrame) -> DataFrame:
-    """Add ``wait_s`` and ``expected_distance_m``: when, up to a minute either way, they are closest, and how close."""
+    """Add ``wait_s`` and ``expected_distance_m``: when they are closest, and how close.
+
+    That is a whole second inside the silence, and at most a minute either way.
+    """
     lead_s = f"(minute * {MINUTE_S} - unix_seconds(ts))"
     relative = {way: F.expr(f"apart.{way} + velocity.{way} * {lead_s}") for way in _WAYS}
     relative |= {f"d_{way}": F.expr(f"velocity.{way} - dark_velocity.{way}") for way in _WAYS}
     wait_s = "-(east * d_east + north * d_north) / (d_east * d_east + d_north * d_north + 1e-9)"
+    earliest = f"greatest(-{MINUTE_S}, t0 + 1 - minute * {MINUTE_S})"
+    latest = f"least({MINUTE_S}, t1 - 1 - minute * {MINUTE_S})"
     return (
         with_columns_once(near.withColumn("apart", motion.offset_m("dark.", "")), relative)
-        .withColumn("wait_s", F.expr(f"greatest(-{MINUTE_S}, least({MINUTE_S}, {wait_s}))"))
+        .withColumn("wait_s", F.expr(f"greatest({earliest}, least({latest}, floor({wait_s} + 0.5)))"))
         .withColumn("expected_distance_m", F.expr("hypot(east + d_east * wait_s, north + d_north * wait_s)"))
     )
 
 
+def _unobserved(passes: DataFrame, fixes: DataFrame, search: Search) -> DataFrame:
+    """The passes that would not merely prolong an episode which the two vessels' fixes show."""
+    slot, keys = f"floor({{}} / {EPISODE_GAP_S})", ["dark_mmsi", "other_mmsi", "slot"]
+    seen = (
+        near_pairs(fixes.select(*POSITION_KEY), search.thresholds.radius_m, search.thresholds.tolerance_s)
+        .withColumn("seen", F.unix_seconds(F.least("ts_a", "ts_b")))
+        .selectExpr("seen", "stack(2, mmsi_a, mmsi_b, mmsi_b, mmsi_a) AS (dark_mmsi, other_mmsi)")
+        .selectExpr("*", "explode(sequence({0} - 1, {0} + 1)) AS slot".format(slot.format("seen")))
+    )
+    close_in_time = F.abs(F.col("second") - F.col("seen")) <= EPISODE_GAP_S
+    slotted = materialize(passes.withColumn("slot", F.expr(slot.format("second"))))
+    return lookup_join(slotted, seen.distinct(), keys, close_in_time, "left_anti")
+
+
 def dark_encounters(fixes: DataFrame, search: Search, min_likelihood: float = MIN_LIKELIHOOD) -> DataFrame:
-    """Per silence and other vessel: the ``likelihood`` that they passed within the encounter radius, when and where."""
+    """Per silence and other vessel: the ``likelihood`` that they passed within the encounter radius, when and where.
+
+    The place is that of the dark vessel at ``likely_ts``. A silence in which no vessel reaches ``min_likelihood`` has
+    one row without another vessel. ``unexamined_minutes`` are those of the silence about which nothing can be said: the
+    path is so uncertain that not even a vessel right on it would reach that likelihood, or it is too fast to sail.
+    """
     rules, radius_m = search.cleaning, search.thresholds.radius_m
     fixes = materialize(_with_velocities(fixes, rules))
-    # With a greater error than this, not even a vessel right on the expected path reaches the least likelihood.
-    max_error_m = _LOGISTIC_SCALE / 2 * radius_m / min_likelihood
-    paths = _expected_paths(fixes, search, learn_wander(fixes), max_error_m)
+    fixes = materialize(lookup_join(fixes, echo_numbers(fixes).select("mmsi"), ["mmsi"], how="left_anti"))
+    silences, max_error_m = _silences(fixes, search), _LOGISTIC_SCALE / 2 * radius_m / min_likelihood
+    paths = materialize(_expected_paths(silences, search, learn_wander(fixes), max_error_m))
 
     doubt_m = F.col("error_m") * (-math.log(min_likelihood) / _LOGISTIC_SCALE) + radius_m
     passes = _with_closest_pass(_sightings_near(paths, fixes, doubt_m, cell_m=6 * max(max_error_m, 1000.0)))
     likelihood = _chance_within(radius_m, F.col("expected_distance_m"), F.col("error_m"))
+    estimate = ("expected_distance_m", "error_m", "likelihood")
+    latitude, longitude = motion.displaced(*(F.expr(f"dark_velocity.{way} * wait_s") for way in _WAYS))
     likely = (
         with_columns_once(passes, {"likelihood": likelihood})
         .where(F.col("likelihood") >= min_likelihood)
+        .selectExpr(*_SILENCE, "mmsi AS other_mmsi", "minute", "wait_s", "dark.*", "dark_velocity", *estimate)
+        .withColumns({"second": F.expr(f"minute * {MINUTE_S} + wait_s"), "latitude": latitude, "longitude": longitude})
+    )
+    likeliest_first = [F.desc("likelihood"), "second", "minute"]
+    likeliest = first_per_group(_unobserved(likely, fixes, search), [*_SILENCE, "other_mmsi"], likeliest_first)
+    return (
+        silences.selectExpr("mmsi AS dark_mmsi", "t0", "t1", "ts AS gap_start", "next.ts AS gap_end")
+        .join(paths.groupBy(*_SILENCE).count(), list(_SILENCE), "left")
+        .join(likeliest, list(_SILENCE), "left")
         .selectExpr(
             "dark_mmsi",
             "gap_start",
             "gap_end",
-            "mmsi AS other_mmsi",
-            f"timestamp_seconds(minute * {MINUTE_S} + floor(wait_s + 0.5)) AS likely_ts",
+            "other_mmsi",
+            "timestamp_seconds(second) AS likely_ts",
             "latitude",
             "longitude",
-            "expected_distance_m",
-            "error_m",
-            "likelihood",
+            *estimate,
+            f"ceil(t1 / {MINUTE_S}) - floor(t0 / {MINUTE_S}) - 1 - coalesce(count, 0) AS unexamined_minutes",
         )
     )
-    likeliest_first = [F.desc("likelihood"), "likely_ts", "error_m"]
-    return first_per_group(likely, ["dark_mmsi", "gap_start", "other_mmsi"], likeliest_first)

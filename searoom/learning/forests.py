@@ -30,7 +30,10 @@ class Forest:
         self.classes = sorted(value for (value,) in training.select("_class").distinct().collect())
         self.model: RandomForestClassificationModel | None = None
         if len(self.classes) > 1:
-            numbered = training.withColumn("label", F.array_position(F.lit(self.classes), F.col("_class")) - 1.0)
+            # Left to count the classes itself, Spark would refuse more than a hundred.
+            nominal = {"ml_attr": {"type": "nominal", "num_vals": len(self.classes)}}
+            number = F.array_position(F.lit(self.classes), F.col("_class")) - 1.0
+            numbered = training.select("*", number.alias("label", metadata=nominal))
             self.model = RandomForestClassifier(**FOREST).fit(_with_vector(numbered, features))
 
     def with_probability(self, rows: DataFrame, of: object, name: str) -> DataFrame:

@@ -65,6 +65,8 @@ def lane_network(spark: SparkSession, data_dir: str, search: Search = STANDARD)
     return lanes.learn_lanes(stages.segmented(), stages.episodes(), search.area).as_one_table()
 
 
-def dark_encounter_likelihood(spark: SparkSession, data_dir: str, search: Search = STANDARD) -> DataFrame:
-    """The vessels that probably had an encounter with one that was not transmitting."""
-    return dark.dark_encounters(Stages(spark, data_dir, search).fixes("sog", "cog"), search)
+def dark_encounter_likelihood(
+    spark: SparkSession, data_dir: str, search: Search = STANDARD, min_likelihood: float = dark.MIN_LIKELIHOOD
+) -> DataFrame:
+    """For every silence, the vessels that the silent one probably met unseen, and how much of it cannot be judged."""
+    return dark.dark_encounters(Stages(spark, data_dir, search).fixes("sog", "cog"), search, min_likelihood)

@@ -8,14 +8,16 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from searoom.config import STANDARD
+from searoom.config import STANDARD, Cleaning, Search
+from searoom.learning.dark import dark_encounters
+from searoom.learning.forests import Forest
 from searoom.operators.tracks import position_at_time
-from searoom.plans import models, sql
+from searoom.plans import encounters, models, sql
 from searoom.plans.models import SPLIT
 from searoom.plans.stages import Stages
 from searoom.workspace import materialize
 from tests import brute
-from tests.building import KNOT, place, report, rows_of, sail, second_of, wander, write_tables
+from tests.building import KNOT, frame, place, report, rows_of, sail, second_of, wander, write_tables
 from tests.comparing import assert_same_rows, run_sql
 
 SPLIT_SECOND = second_of(SPLIT)
@@ -140,3 +142,43 @@ def test_a_vessel_that_crossed_a_silent_one_is_likelier_than_one_that_kept_away(
     assert {row["dark_mmsi"] for row in found} == {1} and set(by_other) == {2, 3}
     assert by_other[2]["likelihood"] > 0.9 and by_other[3]["likelihood"] < 0.5
     assert abs(second_of(by_other[2]["likely_ts"])) <= 15
+    assert brute.metres(by_other[2], place()) < 80 and by_other[2]["unexamined_minutes"] == 0
+
+
+def test_a_meeting_that_was_seen_is_not_dark_and_a_long_silence_is_reported_as_unexamined(spark, tmp_path):
+    silent = sail(1, range(-3000, 1, 50)) + sail(1, range(600_000, 602_000, 50), (0, 40_000), when=600_000)
+    met_at_the_edge = sail(2, range(-3000, 3001, 50), (50, 0), (0, 5))
+    echo = sail(3, range(-2000, -1800, 50))
+    folder = write_tables(tmp_path, ais_reports=silent + met_at_the_edge + echo)
+    found = rows_of(models.dark_encounter_likelihood(spark, folder))
+    assert sorted((row["dark_mmsi"], row["other_mmsi"] or 0) for row in found) == [(1, 0), (1, 0), (2, 0)]
+    (week_long,) = (row for row in found if row["gap_end"])
+    assert 9000 < week_long["unexamined_minutes"] < 9900
+
+
+def test_known_meetings_are_found_again_once_one_vessel_is_silenced_for_twenty_minutes(spark, large_tables):
+    fixes = materialize(Stages(spark, large_tables, STANDARD).fixes("sog", "cog"))
+    brief = encounters.encounter_episodes(spark, large_tables).where("end_ts < start_ts + INTERVAL 2 MINUTES")
+    meetings = brief.selectExpr("mmsi_a AS mmsi", "struct(closest_ts, mmsi_b) AS met")
+    away_s = F.expr("abs(unix_seconds(ts) - unix_seconds(met.closest_ts))")
+    edges = fixes.join(meetings, "mmsi").where(away_s.between(610, 800)).groupBy("mmsi", "met")
+    enclosed = edges.agg(F.expr("count(DISTINCT ts > met.closest_ts) AS sides")).where("sides = 2")
+    hidden = materialize(enclosed.groupBy("mmsi").agg(F.min("met").alias("met")))
+    heard = fixes.join(hidden, "mmsi", "left").where(F.isnull("met") | (away_s >= 610)).drop("met")
+
+    found = dark_encounters(heard, Search(cleaning=Cleaning(max_gap_s=1200))).where("other_mmsi IS NOT NULL").collect()
+    assert all(row.gap_start < row.likely_ts and (row.gap_end is None or row.likely_ts < row.gap_end) for row in found)
+
+    def is_recalled(mmsi, met):
+        times = (row.likely_ts for row in found if (row.dark_mmsi, row.other_mmsi) == (mmsi, met.mmsi_b))
+        return any(abs(time - met.closest_ts).total_seconds() < 300 for time in times)
+
+    recalled = [is_recalled(*meeting) for meeting in hidden.collect()]
+    assert len(recalled) > 50 and sum(recalled) > 0.7 * len(recalled)
+
+
+def test_a_forest_tells_more_than_a_hundred_classes_apart(spark):
+    rows = frame(spark, [(f"type {n % 105}", float(n % 105)) for n in range(1050)], "kind STRING, size DOUBLE")
+    forest = Forest(rows, ["size"], "kind")
+    assert len(forest.classes) == 105
+    assert forest.with_prediction(rows, None, "guess").where("abs(int(substr(guess, 6)) - size) > 5").isEmpty()
