@@ -100,6 +100,11 @@ class Folder:
         self._file_system.deleteOnExit(self._new_path(self / name))
         return self / name
 
+    @staticmethod
+    def staging_name() -> str:
+        """An unused name under which to prepare what :meth:`move_in` is to publish."""
+        return f"incoming/{uuid.uuid4().hex}"
+
     def move_in(self, source: str, name: str) -> None:
         """Make a finished file or folder appear under ``name`` in one step. Nothing is ever replaced."""
         if self.exists(name):

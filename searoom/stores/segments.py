@@ -55,8 +55,9 @@ class SegmentedTable:
         return self._resolve(reduce(DataFrame.union, map(numbered, segments))).drop("segment")
 
     def _publish(self, rows: DataFrame, segment: Segment) -> None:
-        parquet_writer(rows.hint("rebalance")).mode("overwrite").save(self._folder / "next_segment")
-        self._folder.move_in(self._folder / "next_segment", _name(segment))
+        staged = self._folder / Folder.staging_name()
+        parquet_writer(rows.hint("rebalance")).save(staged)
+        self._folder.move_in(staged, _name(segment))
 
     def read(self) -> DataFrame:
         """The rows that count."""

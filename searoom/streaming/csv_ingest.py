@@ -50,8 +50,9 @@ class FolderIngest(StreamingJob):
         noted = {name for page in pages for name in json.loads(self.output.first_line(f"journal/{page}"))}
         arrived = [name for name in csv_files(self.archive) if name not in noted]
         for page, first in enumerate(range(0, len(arrived), self._files_per_batch), start=len(pages)):
-            self.output.write_text("next_page.json", json.dumps(arrived[first : first + self._files_per_batch]))
-            self.output.move_in(self.output / "next_page.json", f"journal/{page:09}.json")
+            staged = Folder.staging_name()
+            self.output.write_text(staged, json.dumps(arrived[first : first + self._files_per_batch]))
+            self.output.move_in(self.output / staged, f"journal/{page:09}.json")
 
     def _on_batch(self, pages: DataFrame, batch_id: int) -> None:
         names = [name for (page,) in pages.collect() for name in json.loads(page)]

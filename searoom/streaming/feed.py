@@ -5,7 +5,6 @@ from __future__ import annotations
 import math
 import re
 import time
-import uuid
 from collections.abc import Iterator, Sequence
 from datetime import datetime
 
@@ -65,7 +64,7 @@ class Feed:
         return reader.option("maxBytesPerTrigger", batch_bytes).parquet(literal_path(self._folder / "deliveries"))
 
     def _new_staging(self) -> Folder:
-        return Folder(self._spark, self._folder / f"incoming/{uuid.uuid4().hex}")
+        return Folder(self._spark, self._folder / Folder.staging_name())
 
     def _staged(self, reports: DataFrame, *partitions: int) -> list[str]:
         """Write reports to files of bounded size, and return their paths in order of arrival."""

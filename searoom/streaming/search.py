@@ -200,10 +200,10 @@ class CandidateBoard(SlicedJob):
 
         best_supported = "min(if(supported, candidate_id, NULL)) OVER ()"
         shown = board.select("*", "support.*").withColumn("selected", F.expr(f"candidate_id <=> {best_supported}"))
-        edition = f"table/batch={now.batch_id:09}"
+        staged, edition = Folder.staging_name(), f"table/batch={now.batch_id:09}"
         if not self.output.exists(edition):
-            self.write(shown, "next_board")
-            self.output.move_in(self.output / "next_board", edition)
+            self.write(shown, staged)
+            self.output.move_in(self.output / staged, edition)
 
     def read(self) -> DataFrame:
         """The latest edition of the board."""
