@@ -54,27 +54,28 @@ def _linked_cells(cores: DataFrame, radius_m: float, cell_m: float) -> DataFrame
     """``cell_a, cell_b`` for every two cells that have a pair of neighbouring core places.
 
     Two boxes link their cells if their sample places are neighbours, and cannot if their bounds are too far apart.
-    Pairs of boxes that are in doubt, of cells that are not linked yet, are looked at again one level finer.
+    Boxes of one place each leave no doubt. Other pairs, of cells not linked yet, are looked at again one level finer.
     """
     longest_chord_m = 2 * EARTH_RADIUS_M * math.sin((radius_m + 0.0005) / (2 * EARTH_RADIUS_M)) + 1e-7
     gap = " + ".join(f"pow(greatest(0, {c}_min_a - {c}_max_b, {c}_min_b - {c}_max_a), 2)" for c in _XYZ)
     may_touch = F.expr(f"sqrt({gap}) <= {longest_chord_m / cell_m}D")
+    has_extent = " OR ".join(f"{c}_min_{side} < {c}_max_{side}" for c in _XYZ for side in SIDES)
 
     cells = materialize(_boxes(cores, 0))
     axes = [Axis(5, F.col(f"box_a.{c}"), (F.col(f"box_b.{c}") - 2, F.col(f"box_b.{c}") + 2)) for c in _XYZ]
     pairs = overlap_join(*(as_side(cells, side) for side in SIDES), axes, F.expr("cell_a < cell_b"), join=equi_join)
     links = []
     for level in range(1, _LEVELS + 1):
-        judged = pairs.where(may_touch).withColumn("linked", _apart_m() <= radius_m)
+        judged = pairs.where(may_touch).withColumn("linked", _apart_m() <= radius_m).where(f"linked OR {has_extent}")
         judged = materialize(judged.selectExpr("cell_a", "cell_b", "box_a AS parent_a", "box_b AS parent_b", "linked"))
         links.append(judged.where("linked").select("cell_a", "cell_b"))
         pairs = materialize(judged.join(links[-1], ["cell_a", "cell_b"], "left_anti").select("parent_a", "parent_b"))
         if not measure(pairs, "rows"):
-            break
+            return reduce(DataFrame.union, links)
         finer = _boxes(cores, level)
         for side in SIDES:
             pairs = pairs.join(as_side(finer, side), f"parent_{side}")
-    return reduce(DataFrame.union, links)
+    raise ArithmeticError("some places lie too exactly at the radius to tell whether they are neighbours")
 
 
 def density_clusters(rows: DataFrame, order: Sequence[str], radius_m: float, min_neighbours: int) -> DataFrame:
