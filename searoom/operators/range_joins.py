@@ -12,6 +12,7 @@ from searoom.config import Period
 from searoom.functions.geo import cartesian_m
 from searoom.operators.grid import CELL, MARGIN_M, Extent, Position, with_cells
 from searoom.operators.joins import probe_join, spread_join
+from searoom.workspace import expanded
 
 Join = Callable[[DataFrame, DataFrame, Sequence[str], Column], DataFrame]
 
@@ -59,7 +60,12 @@ def globe_axes(left: Position, right: Position, radius_m: float | Column, cell_m
 
 
 def points_during(
-    points: DataFrame, periods: DataFrame, first_second: Column, last_second: Column, on: Sequence[str] = ("mmsi",)
+    points: DataFrame,
+    periods: DataFrame,
+    first_second: Column,
+    last_second: Column,
+    on: Sequence[str] = ("mmsi",),
+    join: Join = probe_join,
 ) -> DataFrame:
     """Each row of ``periods`` with the points of its vessel whose ``ts`` lies in it, both ends included.
 
@@ -68,7 +74,7 @@ def points_during(
     second = F.unix_seconds("ts")
     axis = Axis(TRACK_CELL_S, second, (first_second, last_second))
     periods = periods.where(first_second <= last_second)
-    return overlap_join(points, periods, [axis], second.between(first_second, last_second), on, probe_join)
+    return overlap_join(points, periods, [axis], second.between(first_second, last_second), on, join)
 
 
 def points_around(
@@ -89,5 +95,11 @@ def points_around(
     if within is not None:
         first_second = F.greatest(first_second, F.unix_seconds(F.lit(within.start)))
         last_second = F.least(last_second, F.unix_seconds(F.lit(within.end)))
-    joined = points_during(points, events.where(F.isnotnull(moment)), first_second, last_second, on)
+
+    def join(rows: DataFrame, probes: DataFrame, keys: Sequence[str], condition: Column) -> DataFrame:
+        if isinstance(window_s, int):
+            probes = expanded(probes, events, 2 * (2 * window_s // TRACK_CELL_S + 2))
+        return probe_join(rows, probes, keys, condition)
+
+    joined = points_during(points, events.where(F.isnotnull(moment)), first_second, last_second, on, join)
     return joined.withColumn("offset_seconds", F.unix_seconds("ts") - centre)

@@ -1,9 +1,10 @@
 """Put raw reports in order along their vessels' tracks, without repeats, in a single shuffle.
 
-Tracks are cut into blocks of time. A narrow, pre-aggregated pass first finds the size and the two ends of every
-block. The ends are passed to the neighbouring blocks as seeds, so a window within a block sees the same neighbours
-as a window over the whole track would. The sizes show which blocks are too full for one task, be it from copies of
-one report or from a number that thousands of craft share. Only those are thinned out first and cut finer.
+Tracks are cut into blocks of time. A narrow hash aggregate first finds the size and the first and last second of
+every block. The points of those seconds are copied to the neighbouring blocks as seeds, so a window within a block
+sees the same neighbours as a window over the whole track would. The sizes show which blocks are too full for one task,
+be it from copies of one report or from a number that thousands of craft share. Only those are thinned out first and
+cut finer.
 """
 
 from __future__ import annotations
@@ -14,11 +15,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from searoom.functions.clock import MINUTE_S
-from searoom.operators.joins import lookup_join
+from searoom.operators.joins import bloom_filtered, fits_broadcast, lookup_join
 from searoom.operators.positions import POINT, tie_columns
 from searoom.operators.ranking import first_per_group
 from searoom.operators.timeline import BLOCK, BLOCK_S, block_of, neighbour
-from searoom.workspace import materialize, measure
+from searoom.workspace import expanded, materialize, measure
 
 MAX_BLOCK_ROWS = 50_000
 CROWDED_BLOCK_S = MINUTE_S
@@ -28,28 +29,37 @@ def _report_order(positions: DataFrame) -> list[Column | str]:
     return [*POINT, *(F.asc_nulls_last(column) for column in tie_columns(positions))]
 
 
-def _block_ends(blocked: DataFrame, track: Sequence[str], unique: Sequence[str]) -> DataFrame:
-    """Per block its ``size``, and its ``first`` and ``last`` point once the repeats are gone."""
-    lateness = ", ".join(column if column in unique else f"-{column}" for column in POINT)
-    point = f"struct({', '.join(POINT)})"
-    measures = ("count(*) AS size", f"min({point}) AS first", f"max_by({point}, struct({lateness})) AS last")
-    return blocked.groupBy(BLOCK, *track).agg(*map(F.expr, measures))
+def block_extents(blocked: DataFrame, track: Sequence[str]) -> DataFrame:
+    """Per block its ``size``, and its ``first`` and ``last`` time."""
+    return blocked.groupBy(BLOCK, *track).agg(*map(F.expr, ("count(*) AS size", "min(ts) AS first", "max(ts) AS last")))
 
 
 def _in_blocks(positions: DataFrame, track: Sequence[str], unique: Sequence[str]) -> tuple[DataFrame, DataFrame]:
-    """The positions in blocks that one task can sort, and the ends of those blocks."""
+    """The positions in blocks that one task can sort, and the extents of those with the blocks before and after."""
     blocked = positions.withColumn(BLOCK, block_of("ts", BLOCK_S))
-    too_full = f"size > {MAX_BLOCK_ROWS}"
-    ends = materialize(_block_ends(blocked, track, unique), crowded=f"count_if({too_full})")
-    if not measure(ends, "crowded"):
-        return blocked, ends
+    too_full, across_blocks = f"size > {MAX_BLOCK_ROWS}", Window.partitionBy(*track).orderBy(BLOCK)
+    beside = {"before": F.lag(BLOCK).over(across_blocks), "after": F.lead(BLOCK).over(across_blocks)}
+    extents = materialize(block_extents(blocked, track).withColumns(beside), crowded=f"count_if({too_full})")
+    if not measure(extents, "crowded"):
+        return blocked, extents
 
     block = [*track, BLOCK]
-    crowded = materialize(ends.where(too_full).select(*block))
+    crowded = materialize(extents.where(too_full).select(*block))
     heavy, light = (lookup_join(blocked, crowded, block, how=how) for how in ("left_semi", "left_anti"))
     thinned = first_per_group(heavy, [*track, *unique], _report_order(positions))
     thinned = materialize(thinned.withColumn(BLOCK, block_of("ts", CROWDED_BLOCK_S)))
-    return light.unionByName(thinned), ends.where(f"NOT {too_full}").union(_block_ends(thinned, track, unique))
+    extents = extents.where(f"NOT {too_full}").drop(*beside).union(block_extents(thinned, track))
+    return light.unionByName(thinned), materialize(extents.withColumns(beside))
+
+
+def _seeds(blocked: DataFrame, extents: DataFrame, track: Sequence[str]) -> DataFrame:
+    """The points of each block's first second for the block before it, and those of its last for the block after."""
+    edges = extents.selectExpr(*track, f"stack(2, first, before, last, after) AS (ts, {BLOCK})")
+    edges = expanded(edges.where(F.isnotnull(BLOCK)), extents, 2)
+    points, second = blocked.select(*track, *POINT), [*track, "ts"]
+    if not fits_broadcast(edges):
+        points = materialize(bloom_filtered(points, edges, second))
+    return lookup_join(points, edges, second).withColumn("_is_seed", F.lit(True))
 
 
 def in_sequence(positions: DataFrame, unique: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
@@ -57,26 +67,18 @@ def in_sequence(positions: DataFrame, unique: Sequence[str], by: Sequence[str] =
 
     ``unique`` is ``POINT`` to keep every distinct position, or ``("ts",)`` to keep one per second. Of the reports
     that compete, the first by latitude, longitude and the usual tie order is kept. Beyond the ends of a track
-    the fields of ``prev`` and ``next`` are null. ``positions`` is read twice.
+    the fields of ``prev`` and ``next`` are null. ``positions`` is read once in full, and twice for its keys alone.
 
     The result stays partitioned and sorted by vessel and ``BLOCK``, so later windows need no shuffle of their own.
     """
     track = [*by, "mmsi"]
-    blocked, ends = _in_blocks(positions, track, unique)
-    across_blocks = Window.partitionBy(*track).orderBy(BLOCK)
-    beside = F.array(F.lag("last").over(across_blocks), F.lead("first").over(across_blocks))
-    seeds = (
-        ends.withColumn("beside", beside)
-        .selectExpr(*track, BLOCK, "inline(beside)", "true AS _is_seed")
-        .where("ts IS NOT NULL")
-    )
-
+    blocked, extents = _in_blocks(positions, track, unique)
     within_block = Window.partitionBy(*track, BLOCK).orderBy(*_report_order(positions))
     is_repeat = " AND ".join(f"{column} <=> _before.{column}" for column in unique)
     # Repeats of a whole point are all alike, so the row before is already the previous point: one window less.
     previous = F.col("_before") if tuple(unique) == POINT else neighbour(POINT, 1, within_block)
     return (
-        blocked.unionByName(seeds, allowMissingColumns=True)
+        blocked.unionByName(_seeds(blocked, extents, track), allowMissingColumns=True)
         .withColumn("_before", neighbour(unique, 1, within_block))
         .where(f"NOT ({is_repeat})")
         .withColumns({"prev": previous, "next": neighbour(POINT, -1, within_block)})

@@ -13,7 +13,7 @@ from searoom.functions.text import name_or_unknown
 from searoom.operators.pairing import SIDES, VESSEL_PAIR, per_vessel
 from searoom.operators.range_joins import points_around
 from searoom.operators.ranking import first_per_group
-from searoom.workspace import materialize
+from searoom.workspace import expanded, materialize
 
 COUNTS = ("points", "before", "after")
 MEASURES = (*COUNTS, "avg_sog")
@@ -50,7 +50,8 @@ def count_candidate_support(
     track = [*(column for column in by if column in points.columns), "mmsi"]
     vessels = per_vessel(candidates.select(*key, *VESSEL_PAIR, "event_timestamp", F.lit(window_s).alias("_window_s")))
     speeds = points.select(*track, "ts", "sog")
-    nearby = points_around(speeds, vessels, "event_timestamp", F.col("_window_s"), track, within)
+    own_window = window_s if isinstance(window_s, int) else F.col("_window_s")
+    nearby = points_around(speeds, expanded(vessels, candidates, 4), "event_timestamp", own_window, track, within)
     measures = {
         "points": "count(*)",
         "before": "count_if(offset_seconds < 0)",

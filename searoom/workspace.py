@@ -81,3 +81,13 @@ def renamed(stored: DataFrame, *names: str) -> DataFrame:
     view = stored.toDF(*names)
     _measures[view] = _measures[stored]
     return view
+
+
+def expanded(view: DataFrame, source: DataFrame, factor: int) -> DataFrame:
+    """A cheap ``view`` that is at most ``factor`` times as large as its ``source``.
+
+    If that is stored, the view counts as stored too, with the bound for its size, and is not written again.
+    """
+    if source in _measures:
+        _measures[view] = {name: factor * measure(source, name) for name in ("rows", "bytes")}
+    return view

@@ -1,15 +1,19 @@
 """The grid self-join against the comparison of all pairs, and the plans that it makes."""
 
 import random
+from collections import Counter
 from itertools import combinations
 
 import pytest
 from pyspark.sql import functions as F
 
-from searoom.config import Thresholds
+from searoom.config import STANDARD, Thresholds
 from searoom.operators import joins
 from searoom.operators.encounters import ENCOUNTER_KEY, encounter_pairs, ranked_encounters
+from searoom.operators.funnel import condensed, flag_stages
 from searoom.operators.positions import POSITION_KEY
+from searoom.operators.sequencing import block_extents
+from searoom.operators.timeline import Timeline
 from searoom.operators.variants import assign_areas
 from searoom.plans import search
 from searoom.session import with_settings
@@ -105,6 +109,16 @@ def test_period_and_box_reach_the_scan_and_unused_columns_are_not_read(spark, sm
     assert "vessel_name" not in plan and "received_at" not in plan
 
 
+def test_the_first_pass_over_the_reports_sorts_nothing(spark, small_tables):
+    plan = executed_plan(block_extents(Timeline().blocked(read_table(spark, small_tables, "ais_reports")), ["mmsi"]))
+    assert "HashAggregate" in plan and "Sort" not in plan
+
+
+def test_of_the_reports_outside_the_area_only_one_row_per_vessel_is_kept(spark):
+    stored = condensed(flag_stages(frame(spark, crowds()), STANDARD))
+    assert Counter((row.area, row.month) for row in stored.collect()) == {(1, 1): 100, (0, 20): 20}
+
+
 def test_the_periods_and_latitudes_of_many_areas_reach_the_scan(spark, small_tables):
     circles = [(1, 55.5, 14.0, 6.0, at(0), at(9)), (2, -31.5, 0.0, 60.0, at(5), at(99))]
     areas = frame(spark, circles, SCHEMAS["search_areas"])
