@@ -5,15 +5,20 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 COLUMNS = {
-    "documents": ("doc_id", "text", "lang", "source", "n_chars"),
+    "documents": {"doc_id": "bigint", "text": "string", "lang": "string", "source": "string", "n_chars": "bigint"},
     # Verdicts on some of the documents: 1 for good, 0 for bad.
-    "labels": ("doc_id", "quality"),
+    "labels": {"doc_id": "bigint", "quality": "int"},
     # Test items that must not be trained on.
-    "benchmark": ("item_id", "text"),
-    "conversations": ("conv_id", "turn", "role", "text"),
+    "benchmark": {"item_id": "string", "text": "string"},
+    "conversations": {"conv_id": "bigint", "turn": "bigint", "role": "string", "text": "string"},
 }
 
 
+def as_table(rows: DataFrame, name: str) -> DataFrame:
+    """The columns of the table ``name`` and no others. One that holds only nulls gets its proper type too."""
+    return rows.select(*(rows[column].cast(kind) for column, kind in COLUMNS[name].items()))
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """The columns of the table ``name`` that the jobs use."""
-    return spark.read.parquet(f"{data_dir}/{name}.parquet").select(*COLUMNS[name])
+    """The table ``name`` in a data folder."""
+    return as_table(spark.read.parquet(f"{data_dir}/{name}.parquet"), name)

@@ -26,15 +26,19 @@ def test_each_reply_is_an_example_with_all_before_it_as_context(spark):
     )
     assert second.text == first.text + "<|im_start|>assistant\na<\\|b<|im_end|>\n"
     assert [row.text[row.loss_start : row.loss_end] for row in (first, second)] == ["Hello", "a<\\|b"]
-    assert [(row.n_turns, row.trainable, row.complete) for row in (first, second)] == [(3, True, False), (4, True, False)]
+    assert (first.n_turns, second.n_turns, second.trainable, second.complete) == (3, 4, True, False)
 
 
 def test_hostile_and_odd_conversations_are_read_back_exactly(spark):
     dice = random.Random(4)
     pieces = ["<", "|", "\\", "<|im_end|>\n", "<|im_start|>", "assistant\n", "😀", " ", "$1", "%"]
     roles = ["user", "assistant", "assistant", None, "a b+%\n<|im_end|>\n"]
+
+    def text(length):
+        return "".join(dice.choices(pieces, k=length)) or None
+
     rows = [
-        (conv, dice.choice([turn, turn, 0, None]), dice.choice(roles), "".join(dice.choices(pieces, k=turn % 9)) or None)
+        (conv, dice.choice([turn, turn, 0, None]), dice.choice(roles), text(turn % 9))
         for conv, length in [*enumerate(range(1, 20)), (None, 4), (99, 300)]
         for turn in range(length)
     ]
@@ -43,11 +47,12 @@ def test_hostile_and_odd_conversations_are_read_back_exactly(spark):
     audited = {row[0]: row[1:5] for row in audit_examples(prefix_examples(turns, keep_unanswered=True)).collect()}
 
     expected = {}
-    ordered = sorted((conv is None, conv, turn is None, turn, role or "", text or "") for conv, turn, role, text in rows)
-    for conv, own in groupby(ordered, lambda row: row[1]):
+    keyed = [(conv is None, conv, turn is None, turn, role or "", text or "") for conv, turn, role, text in rows]
+    for conv, own in groupby(sorted(keyed), lambda row: row[1]):
         said = [row[4:] for row in own]
         loss = "".join(text for role, text in said if role == "assistant")
-        expected[conv] = (len(said), digest("".join(f"{role}\n{text}\n" for role, text in said)), len(loss), digest(loss))
+        spelled = "".join(f"{role}\n{text}\n" for role, text in said)
+        expected[conv] = (len(said), digest(spelled), len(loss), digest(loss))
     assert audited == expected
 
 

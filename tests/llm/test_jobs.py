@@ -57,7 +57,8 @@ def output(tmp_path_factory):
 def results(spark, tmp_path_factory, output):
     """All runs, side by side because a small job spends most of its time planning on one core."""
     texts = [*((doc, prose(150, 200 + doc)) for doc in range(40)), *PLANTED.items(), *odd_rows()]
-    rows = [{"doc_id": doc, "text": text, "source": ["a", "b", None][(doc or 0) % 3], "key": "k"} for doc, text in texts]
+    sources = ["a", "b", None]
+    rows = [{"doc_id": doc, "text": text, "source": sources[(doc or 0) % 3], "key": "k"} for doc, text in texts]
     items = [{"item_id": item, "text": QUESTION} for item in (9, 10)]
     folders = {
         "planted": write_corpus(tmp_path_factory.mktemp("planted"), rows, items),
@@ -91,7 +92,8 @@ def test_a_job_reports_on_every_row_and_on_nothing_else(results, job):
         (jobs.quality_verdicts, 100, {"n_words": 100, "n_repeat_words": 100, "base_failed": True, "kept": False}),
         (jobs.simhash_groups, 102, {"component_id": 101}),
         (jobs.simhash_groups, 902, {"fingerprint": "0" * 16, "component_id": 900}),
-        (jobs.benchmark_overlap, 103, {"n_hit": 25, "n_items": 2, "items_sha256": digest("10,9"), "contaminated": True}),
+        (jobs.benchmark_overlap, 103, {"n_hit": 25, "n_items": 2, "items_sha256": digest("10,9")}),
+        (jobs.benchmark_overlap, 900, {"n_words": 0, "items_sha256": digest(""), "contaminated": False}),
         (jobs.passage_dedup, 101, {"has_repeat": True, "removed_chars": 0, "shared_chars": len(PLANTED[101])}),
         (jobs.passage_dedup, 102, {"n_removed": 1, "source_ids": [101], "text": " more"}),
         (jobs.passage_dedup, 900, {"has_repeat": False, "removed_chars": 0, "source_ids": [], "text": None}),

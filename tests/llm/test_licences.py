@@ -36,7 +36,7 @@ def test_a_licence_needs_its_words_in_place_and_all_its_key_phrases(spark):
         (f"{grant}\n\nAll rights reserved.", ["all-rights-reserved", "mit"]),
         ("Licensed under the Apache License, Version 1.1", []),
     ]
-    rows = [(doc, f"{prose(doc % 3 * 40, doc)}\n{text}\n{prose(doc % 2 * 40, -doc)}") for doc, (text, _) in enumerate(cases)]
+    rows = [(n, f"{prose(n % 3 * 40, n)}\n{text}\n{prose(n % 2 * 40, -n)}") for n, (text, _) in enumerate(cases)]
     found = find_licences(documents(spark, rows)).orderBy("doc_id").collect()
     assert [[licence.label for licence in row.licences] for row in found] == [labels for _, labels in cases]
     assert {row.licences[0].score for row in found[: len(TEMPLATES)]} == {1.0}

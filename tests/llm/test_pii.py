@@ -88,7 +88,8 @@ def test_the_linear_patterns_equal_the_plain_ones():
 
 @pytest.fixture(scope="module")
 def tagger(spark):
-    return Tagger.train(seed_examples(documents(spark, [*enumerate(prose(90, seed) for seed in range(900)), *odd_rows()])))
+    corpus = documents(spark, [*enumerate(prose(90, seed) for seed in range(900)), *odd_rows()])
+    return Tagger.train(seed_examples(corpus))
 
 
 def test_the_tagger_is_right_on_held_out_examples(tagger):

@@ -17,7 +17,9 @@ TEXTS = st.lists(st.none() | st.text("aB9 \n\t.é😀\x00\x1f\xa0_", max_size=40
 
 
 @pytest.mark.parametrize(
-    "alphabet, pattern", [(NOT_BLANK, r"[^\x20\x09-\x0D]+"), (ALPHANUMERIC, r"[0-9A-Za-z\x80-\U0010ffff]+")], ids=["blank", "letters"]
+    "alphabet, pattern",
+    [(NOT_BLANK, r"[^\x20\x09-\x0D]+"), (ALPHANUMERIC, r"[0-9A-Za-z\x80-\U0010ffff]+")],
+    ids=["blank", "letters"],
 )
 @settings(deadline=None, database=None)
 @given(TEXTS)
