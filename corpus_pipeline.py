@@ -19,13 +19,13 @@ from searoom.llm.mixing import mix
 from searoom.llm.quality_rules import drop_low_quality
 from searoom.llm.secrets import redact_secrets
 from searoom.llm.simhash import drop_near_duplicates
-from searoom.llm.tables import COLUMNS, read_table
+from searoom.llm.tables import as_table, read_table
 from searoom.session import build_session
 from searoom.workspace import new_folder
 
 
 def _documents(rows: DataFrame) -> DataFrame:
-    return rows.select(*COLUMNS["documents"])
+    return as_table(rows, "documents")
 
 
 def _recounted(docs: DataFrame) -> DataFrame:
