@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from searoom.llm.arrays import offsets_of, ranges, runs, scramble
+from searoom.llm.arrays import offsets_of, owners, ranges, runs, scramble
 from searoom.llm.rows import annotate, boxed, chunks, row_key, with_columns
 from searoom.llm.spans import covered, merged, replace_spans
 from searoom.llm.texts import Texts, hash_windows
@@ -51,8 +51,8 @@ class Matching:
     min_hashes: int = 2
 
     def __post_init__(self) -> None:
-        if not (1 <= self.shingle_words <= self.min_words and 1 <= self.min_hashes <= self.hashes):
-            raise ValueError("a passage must hold a shingle, and the hashes asked for must be among those computed")
+        if not (1 <= self.shingle_words < self.min_words and 1 <= self.min_hashes <= self.hashes):
+            raise ValueError("a passage must be longer than a shingle, and no more hashes can agree than there are")
         if not 0 < self.min_similarity <= 1:
             raise ValueError("the similarity must be above 0 and at most 1")
 
@@ -94,6 +94,19 @@ class _Shingled:
         self.high = np.maximum(self.low, words.first[1:] - matching.shingle_words + 1)
         self._texts, self._words, self._overhang = texts, words, matching.shingle_words - 2
 
+    def _tagged(self) -> tuple[np.ndarray, np.ndarray]:
+        """The places of all whole shingles, and hashes of them that also depend on the number of their text."""
+        places = ranges(self.low, self.high - self.low)
+        return places, self.hashes[places] + owners(self.high - self.low).view(np.uint64)
+
+    def shared_with(self, other: _Shingled) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The places of the shingles that the other text of the same number has too, and their first and last there."""
+        (places, wanted), (other_places, offered) = self._tagged(), other._tagged()
+        order = np.argsort(offered, kind="stable")
+        first, stop = (np.searchsorted(offered[order], wanted, side) for side in ("left", "right"))
+        shared = first < stop
+        return places[shared], other_places[order[first[shared]]], other_places[order[stop[shared] - 1]]
+
     def extents(self, low: np.ndarray, high: np.ndarray) -> np.ndarray:
         """Rows ``start, end`` in their texts of half-open ranges of shingles."""
         return self._texts.code_points(np.stack([self._words.starts[low], self._words.ends[high + self._overhang]]))
@@ -116,29 +129,31 @@ def _windows(matching: Matching, texts: Texts) -> list[pa.Array]:
     return [pa.ListArray.from_arrays(offsets.astype(np.int32), column) for column in columns]
 
 
-def _similar_ranges(own: np.ndarray, other: np.ndarray, matching: Matching) -> Iterator[tuple]:
-    """``low, high, other_low, other_high, similarity`` of the passages that two arrays of shingles share."""
-    if np.array_equal(own, other):
-        yield 0, len(own), 0, len(other), 1.0
-        return
+def _similar_ranges(own: _Shingled, other: _Shingled, matching: Matching) -> Iterator[tuple]:
+    """``number, low, high, other_low, other_high, similarity`` of the passages that texts of the same number share."""
     width, least = matching.min_shingles, matching.min_similarity * matching.min_shingles
-    matched = np.isin(own, other)
-    sums = offsets_of(matched)
-    waiting = list(zip(*runs(sums[width:] - sums[:-width] >= least)))
+    hits, earliest, latest = own.shared_with(other)
+    matched, promising = np.zeros((2, len(own.hashes)), bool)
+    matched[hits] = True
+    sums, starts = offsets_of(matched), ranges(own.low, own.high - own.low - width + 1)
+    promising[starts] = sums[starts + width] - sums[starts] >= least
+    waiting = list(zip(*runs(promising)))
     while waiting:
         first, stop = waiting.pop()
-        hits = first + np.flatnonzero(matched[first : stop - 1 + width])
-        passage = own[hits[0] : hits[-1] + 1]
-        if len(passage) < width:
+        within = slice(sums[first], sums[stop - 1 + width])
+        low, high = hits[within.start], hits[within.stop - 1] + 1
+        if high - low < width:
             continue
-        # Its counterpart is the stretch in which shared shingles outnumber the others by the most.
-        lead = offsets_of(2 * np.isin(other, passage) - 1)
-        end = np.argmax(lead - np.minimum.accumulate(lead))
-        start = np.argmin(lead[: end + 1])
-        ours, theirs = set(passage.tolist()), set(other[start:end].tolist())
+        origin = earliest[within].min()
+        ours, there = set(own.hashes[low:high].tolist()), other.hashes[origin : latest[within].max() + 1].tolist()
+        # The counterpart is the stretch in which shared shingles outnumber the others by the most.
+        lead = np.array([0, *(1 if shingle in ours else -1 for shingle in there)]).cumsum()
+        end = (lead - np.minimum.accumulate(lead)).argmax()
+        start = lead[: end + 1].argmin()
+        theirs = set(there[start:end])
         similarity = len(ours & theirs) / len(ours | theirs)
         if similarity >= matching.min_similarity and end - start >= least:
-            yield hits[0], hits[-1] + 1, start, end, similarity
+            yield own.low.searchsorted(low, "right") - 1, low, high, origin + start, origin + end, similarity
         elif stop - first > 1:
             waiting += [(first, (first + stop) // 2), ((first + stop) // 2, stop)]
 
@@ -153,23 +168,18 @@ def _lists(numbers: np.ndarray, count: int, **fields: np.ndarray) -> pa.Array:
 def _compare(matching: Matching, chunk: pa.RecordBatch) -> tuple[pa.Array, pa.Array]:
     """For each candidate its confirmed passages, and the windows of one that is unanimous but has none."""
     own, other = (_Shingled(Texts.of(chunk[name]), matching) for name in ("text", "source_text"))
-    found = [
-        (number, *ranges_found)
-        for number, (low, high, other_low, other_high) in enumerate(zip(own.low, own.high, other.low, other.high))
-        for ranges_found in _similar_ranges(own.hashes[low:high], other.hashes[other_low:other_high], matching)
-    ]
-    found = np.array(found).reshape(-1, 6).T
+    found = np.array(sorted(_similar_ranges(own, other, matching))).reshape(-1, 6).T
     numbers, low, high, other_low, other_high = found[:5].astype(np.int64)
     origin, other_origin = (chunk[name].to_numpy() for name in ("start", "source_start"))
-    start, end = origin[numbers] + own.extents(own.low[numbers] + low, own.low[numbers] + high)
-    there = other_origin[numbers] + other.extents(other.low[numbers] + other_low, other.low[numbers] + other_high)
+    start, end = origin[numbers] + own.extents(low, high)
+    there = other_origin[numbers] + other.extents(other_low, other_high)
     passages = _lists(
         numbers, len(chunk), start=start, end=end, source_start=there[0], source_end=there[1], similarity=found[5]
     )
 
     unexplained = chunk["unanimous"].to_numpy(zero_copy_only=False) & (np.bincount(numbers, minlength=len(chunk)) == 0)
     counts = (own.high - own.low - matching.min_shingles + 1) * unexplained
-    numbers, places = np.repeat(np.arange(len(chunk)), counts), ranges(own.low, counts)
+    numbers, places = owners(counts), ranges(own.low, counts)
     start, end = origin[numbers] + own.extents(places, places + matching.min_shingles)
     hashes = hash_windows(own.hashes, matching.min_shingles)[places].view(np.int64)
     return passages, _lists(numbers, len(chunk), hash=hashes, start=start, end=end)
