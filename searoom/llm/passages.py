@@ -32,7 +32,7 @@ from searoom.llm.arrays import offsets_of, owners, ranges, runs, scramble
 from searoom.llm.rows import annotate, boxed, chunks, row_key, with_columns
 from searoom.llm.spans import covered, merged, replace_spans
 from searoom.llm.texts import Texts, hash_windows
-from searoom.operators.joins import fits_broadcast, lookup_join, probe_join, spread_join
+from searoom.operators.joins import LOOKUP_SLICE_ROWS, bloom_filtered, spread_join
 from searoom.workspace import materialize
 
 _WINDOW_COLUMNS = {"hash": "BIGINT", "first": "INT", "last": "INT", "start": "INT", "end": "INT"}
@@ -186,21 +186,20 @@ def _compare(matching: Matching, chunk: pa.RecordBatch) -> tuple[pa.Array, pa.Ar
 
 
 def _shared_windows(keyed: DataFrame, matching: Matching) -> DataFrame:
-    """The compact windows whose min-hash occurs in several rows. Of the others, only the hashes are shuffled."""
+    """The compact windows whose min-hash occurs in several rows, and a few more. Only hashes are shuffled."""
     lists = ", ".join(f"{name} ARRAY<{kind}>" for name, kind in _WINDOW_COLUMNS.items())
     packed = materialize(annotate(keyed, partial(_windows, matching), lists, ["key"]))
     hashes = packed.select(F.explode(F.array_distinct("hash")).alias("hash"))
     shared = materialize(hashes.groupBy("hash").count().where("count > 1").select("hash"))
-    windows = packed.select("key", F.inline(F.arrays_zip(*_WINDOW_COLUMNS)))
-    # A window meets one row at most, so adaptive execution can split a hot hash by its bytes.
-    return windows.join(F.broadcast(shared) if fits_broadcast(shared) else shared.hint("merge"), "hash", "left_semi")
+    return bloom_filtered(packed.select("key", F.inline(F.arrays_zip(*_WINDOW_COLUMNS))), shared, ["hash"])
 
 
 def _linked_to_first(windows: DataFrame) -> DataFrame:
     """Give each window the place of the first one with its ``hash``, and leave that one out."""
     windows = materialize(windows)
     firsts = windows.groupBy("hash").agg(F.min(F.struct(*_PLACE)).alias("place")).select("hash", "place.*")
-    linked = lookup_join(windows, firsts.toDF("hash", *_SOURCE_PLACE), ["hash"])
+    firsts = materialize(firsts.toDF("hash", *_SOURCE_PLACE))
+    linked = spread_join(windows, firsts, ["hash"], slice_rows=LOOKUP_SLICE_ROWS)
     return linked.where("key != source OR start != source_start").distinct()
 
 
@@ -209,7 +208,7 @@ def _with_enough_hashes(links: DataFrame, matching: Matching) -> DataFrame:
 
     The intervals of one hash function are disjoint, so the depth at a place counts the functions linked there.
     """
-    ends = links.selectExpr("*", "stack(2, first, 1, last + 1, -1) AS (place, step)")
+    ends = links.repartition("key").selectExpr("*", "stack(2, first, 1, last + 1, -1) AS (place, step)")
     forwards = Window.partitionBy("key").orderBy("place")
     backwards = Window.partitionBy("key").orderBy(F.desc("place"))
 
@@ -246,12 +245,13 @@ def _chained(links: DataFrame) -> DataFrame:
 
 
 def _compared(candidates: DataFrame, keyed: DataFrame, matching: Matching) -> DataFrame:
-    """``key, source, passages, windows`` of each candidate. Only the excerpts are moved, and each source's once."""
+    """``key, source, passages, windows`` of each candidate. Texts without a candidate are not moved."""
 
     def with_excerpt(places: DataFrame) -> DataFrame:
-        return probe_join(keyed, places, ["key"]).withColumn("text", F.expr("substring(text, start + 1, end - start)"))
+        texts = bloom_filtered(keyed, places, ["key"])
+        return spread_join(places, texts, ["key"]).withColumn("text", F.expr("substring(text, start + 1, end - start)"))
 
-    sources = with_excerpt(candidates.select(*_SOURCE_PLACE).distinct().toDF(*_PLACE))
+    sources = with_excerpt(materialize(candidates.select(*_SOURCE_PLACE).distinct().toDF(*_PLACE)))
     sources = sources.select(*_PLACE, "text").toDF(*_SOURCE_PLACE, "source_text")
     pairs = spread_join(materialize(with_excerpt(candidates)), sources, _SOURCE_PLACE)
     pairs = pairs.withColumn("source_text", F.expr("if(key = source, NULL, source_text)"))
@@ -309,7 +309,9 @@ def _with_passages(docs: DataFrame, matching: Matching) -> DataFrame:
     }
     both = passages.unionByName(lent, allowMissingColumns=True)
     per_text = both.groupBy("key").agg(*(F.collect_set(value).alias(name) for name, value in found.items()))
-    rows = lookup_join(boxed(docs, row_key("text")), per_text, ["key"], how="left")
+    per_text, rows = materialize(per_text), boxed(docs, row_key("text"))
+    touched, untouched = (bloom_filtered(rows, per_text, ["key"], how) for how in ("left_semi", "left_anti"))
+    rows = touched.join(per_text.hint("merge"), "key", "left").unionByName(untouched, allowMissingColumns=True)
     return rows.withColumns({name: F.coalesce(name, F.array()) for name in found})
 
 
