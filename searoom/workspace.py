@@ -65,9 +65,12 @@ def materialize(rows: DataFrame, **aggregates: str) -> DataFrame:
     aggregates |= {"rows": "count(*)", "bytes": f"coalesce(sum({row_size}), 0)"}
     observed = rows.observe("measures", *(F.expr(f"{sql} AS `{name}`") for name, sql in aggregates.items()))
     stored = observed.checkpoint()
+    execution = observed._jdf.queryExecution()
     # An Observation would wait for the listener bus, which may drop events on a busy cluster.
-    values = observed._jdf.queryExecution().observedMetrics().apply("measures")
+    values = execution.observedMetrics().apply("measures")
     _measures[stored] = {name: values.get(place) for place, name in enumerate(aggregates)}
+    # With the lineage cut, the shuffle files behind it are dead weight, but would stay until a garbage collection.
+    execution.executedPlan().execute().cleanShuffleDependencies(False)
     return stored
 
 
