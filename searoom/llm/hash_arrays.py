@@ -6,7 +6,7 @@ bytes for an entry, where a row per entry would take twenty in a shuffle.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable
 from dataclasses import dataclass
 
 import numpy as np
@@ -54,6 +54,13 @@ def _decode(values: pa.ChunkedArray) -> np.ndarray:
     return numbers
 
 
+def packed_keys(rows: pa.Table) -> np.ndarray:
+    """The keys of one or more packed rows, row after row."""
+    entries, keys = rows["entries"].to_numpy(), np.cumsum(_decode(rows["keys"]))
+    keys[entries[0] :] -= np.repeat(keys[np.cumsum(entries[:-1]) - 1], entries[1:])
+    return keys
+
+
 def _openings(values: np.ndarray) -> np.ndarray:
     """Where each run of equal values starts."""
     return np.flatnonzero(np.concatenate([np.ones(min(1, len(values)), bool), values[1:] != values[:-1]]))
@@ -83,9 +90,7 @@ class HashArray:
     @staticmethod
     def unpack(rows: pa.Table) -> HashArray:
         """The sum of packed rows of one table."""
-        entries = rows["entries"].to_numpy()
-        keys = np.cumsum(_decode(rows["keys"]))
-        keys[entries[0] :] -= np.repeat(keys[np.cumsum(entries[:-1]) - 1], entries[1:])
+        keys = packed_keys(rows)
         return HashArray.summed(keys, _decode(rows["counts"]).view(np.int64).reshape(len(keys), -1))
 
     def pack(self, name: Name, shards: np.ndarray) -> pa.RecordBatch:
@@ -110,7 +115,7 @@ class HashArray:
         return (self.counts[places] * (self.keys[places] == distinct)[:, None])[inverse]
 
 
-def packed_table(batches: Iterator[pa.RecordBatch]) -> pa.Table:
+def packed_table(batches: Iterable[pa.RecordBatch]) -> pa.Table:
     """Packed rows as one Arrow table, which has their columns even if there are none."""
     return pa.Table.from_batches(batches, _SCHEMA)
 

@@ -24,7 +24,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from searoom.llm.arrays import ranges
-from searoom.llm.hash_arrays import PACKED, SHARD, HashArray, Name, packed_table, unpack_all
+from searoom.llm.hash_arrays import PACKED, SHARD, HashArray, Name, packed_keys, packed_table, unpack_all
 from searoom.llm.rows import Step, chunks, with_columns
 from searoom.llm.texts import Texts, Words
 from searoom.operators.joins import spread_out
@@ -156,16 +156,14 @@ class _Layout:
 
 
 def _answer(requests: pa.Table, shard: pa.Table) -> pa.Table:
-    """For each block that asks, the entries of one shard of the model that it asked for."""
-    answers, blocks = [], []
-    for name, table in unpack_all(shard).items():
-        for place, block in enumerate(requests["block"].to_pylist()):
-            keys = HashArray.unpack(requests.slice(place, 1)).keys
-            found = HashArray(keys, table.get(keys))
-            found = found.where(found.counts.any(axis=1))
-            answers.append(found.pack(name, np.zeros(len(found.keys), np.int64)))
-            blocks += [block] * len(answers[-1])
-    return packed_table(answers).append_column("block", pa.array(blocks, pa.int64()))
+    """For each block that asks, the entries that it wants of one shard. An answer's ``shard`` is that block."""
+    if not len(requests) or not len(shard):
+        return packed_table([])
+    ((name, table),) = unpack_all(shard).items()
+    keys, blocks = packed_keys(requests), np.repeat(requests["block"].to_numpy(), requests["entries"].to_numpy())
+    counts = table.get(keys)
+    stored = counts.any(axis=1)
+    return packed_table([HashArray(keys, counts).where(stored).pack(name, blocks[stored])])
 
 
 def _text_bytes(docs: DataFrame) -> int:
@@ -238,5 +236,5 @@ class KneserNey:
         count = math.ceil(_text_bytes(docs) / BLOCK_TEXT_BYTES)
         blocks = docs.withColumn("block", F.pmod(F.xxhash64(*docs.columns), F.lit(count))).groupBy("block")
         requests = blocks.applyInArrow(ask, f"{PACKED}, block BIGINT")
-        answers = requests.groupBy(*SHARD).cogroup(self.shards.groupBy(*SHARD)).applyInArrow(_answer, requests.schema)
-        return blocks.cogroup(answers.groupBy("block")).applyInArrow(score_block, result)
+        answers = requests.groupBy(*SHARD).cogroup(self.shards.groupBy(*SHARD)).applyInArrow(_answer, PACKED)
+        return blocks.cogroup(answers.groupBy("shard")).applyInArrow(score_block, result)
