@@ -15,6 +15,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from searoom.workspace import materialize
+
 SNIPPET_CHARS = 200
 
 # Per kind: the words that lead up to it, where an empty cue means that the form alone is enough, and its forms.
@@ -87,10 +89,13 @@ def made_up_example(snippet: str, random: Random) -> dict:
 def seed_examples(docs: DataFrame, count: int = 12_000, seed: int = 0) -> DataFrame:
     """``count`` rows ``text, spans``, made from one snippet each of at most as many documents, drawn by a hash."""
     draw = F.xxhash64(F.lit(seed), "doc_id")
-    start = 1 + F.pmod(draw, F.greatest(F.length("text") - SNIPPET_CHARS, F.lit(1))).cast("int")
+    start = 1 + F.pmod(F.hash(draw), F.greatest(F.length("text") - SNIPPET_CHARS, F.lit(1))).cast("int")
     snippet = F.substring("text", start, SNIPPET_CHARS)
     drawn = docs.where("text != ''").select(draw.alias("draw"), snippet.alias("snippet"))
-    snippets = [row.snippet for row in drawn.orderBy("draw", "snippet").take(count)] or [""]
+    # Thinning comes first, or every partition would put forward a full sample of its own.
+    one_in = max(1, docs.count() // max(1, count))
+    drawn = drawn.where(F.col("draw") % one_in == 0).orderBy("draw", "snippet").limit(count)
+    snippets = [snippet for _, snippet in sorted(materialize(drawn).collect())] or [""]
     random = Random(seed)
     rows = [made_up_example(snippets[number % len(snippets)], random) for number in range(count)]
     span = pa.struct({"kind": pa.string(), "start": pa.int32(), "end": pa.int32()})
