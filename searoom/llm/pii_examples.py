@@ -52,10 +52,10 @@ KINDS = {
     ),
 }
 LOOK_ALIKES = (
-    "||in|on|at|by|to|is|the|version|page|order|published|updated on|about|number|see|no.|under the",
-    "9|99|999|9999|99999|9.9|9.99.9|99.99|9,999|9999-99-99|99/99/9999|& 99, 9999|99 & 9999|9999-9999|99:99|%|% %|% % %|"
-    "^^|^^^ ^^|^^ ^^-^^ 9.9|99 %|99 % %|~.com|~/~|9999999999999999|999999999|~9~99~9999~|% 9.9|"
-    "% % % % %|% % % % % % % % % % % %|%. %. %.|%. %. %. %. %. %. %. %.|%, %, %, %, %, %, %, %",
+    "|||in|on|at|by|to|is|the|and|or|for|from|with|version|page|order|published|updated on|about|number|see|no.|under the",
+    "9|99|999|9999|99999|9.9|9.99.9|99.9.9.9|99.99|9,999|9999-99-99|99/99/9999|& 99, 9999|99 & 9999|9999-9999|99:99|"
+    "%|% %|% % %|^^|^^^ ^^|^^ ^^-^^ 9.9|99 %|99 % %|~.com|~/~|9999999999999999|999999999|~9~99~9999~|% 9.9|"
+    "% % % % %|% % % % % % % % % % % %|%. %. %.|%. %. %. %. %. %. %. %.|%, %, %, %, %, %, %, %|%. %|%. % %|~. %",
 )
 
 
@@ -81,7 +81,10 @@ def made_up_example(snippet: str, random: Random) -> dict:
     words = [word for word in snippet.split(" ") if word and not re.search("[0-9@]", word)]
     place = random.choice([0, len(words), *[random.randint(0, len(words))] * 4])
     before, item = "".join(f"{word} " for word in [*words[:place], cue] if word), _made_up(form, random)
-    after = random.choice(["", "", ",", "."]) + "".join(f" {word}" for word in words[place:])
+    # Now and then a look-alike follows at once, which teaches where an item ends.
+    link, decoy = (random.choice(choices.split("|")) for choices in LOOK_ALIKES)
+    rest = [link, _made_up(decoy, random), *words[place:]] if link and random.random() < 0.3 else words[place:]
+    after = random.choice(["", "", ",", "."]) + "".join(f" {word}" for word in rest)
     spans = [{"kind": kind, "start": len(before), "end": len(before) + len(item)}] if kind else []
     return {"text": before + item + after, "spans": spans}
 

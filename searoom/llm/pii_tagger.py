@@ -31,7 +31,7 @@ _CLASSES = {
     **dict.fromkeys(string.ascii_lowercase.encode(), "x"),
     **dict.fromkeys(string.ascii_uppercase.encode(), "X"),
     **dict.fromkeys(string.digits.encode(), "d"),
-    **dict.fromkeys((string.whitespace + ',;:!?"<>=|[]{}*#').encode(), " "),
+    **dict.fromkeys((string.whitespace + ',;:!?"<>=|{}*#').encode(), " "),
 }
 _SHAPE = "".join(_CLASSES.get(byte, chr(byte)) for byte in range(256)).encode()
 
