@@ -14,14 +14,14 @@ import pyarrow as pa
 
 from searoom.llm.arrays import offsets_of
 
-# A table is named by the first three columns.
-PACKED = "lang STRING, kind STRING, n BIGINT, shard BIGINT, entries BIGINT, keys BINARY, counts BINARY"
-SHARD = ("lang", "kind", "n", "shard")
+# A table is named by the first two columns.
+PACKED = "kind STRING, n BIGINT, shard BIGINT, entries BIGINT, keys BINARY, counts BINARY"
+SHARD = ("kind", "n", "shard")
 
-Name = tuple[str, str, int]
+Name = tuple[str, int]
 
 _SCHEMA = pa.schema(
-    dict.fromkeys(["lang", "kind"], pa.string())
+    {"kind": pa.string()}
     | dict.fromkeys(["n", "shard", "entries"], pa.int64())
     | dict.fromkeys(["keys", "counts"], pa.binary())
 )
@@ -123,6 +123,6 @@ def packed_table(batches: Iterable[pa.RecordBatch]) -> pa.Table:
 def unpack_all(rows: pa.Table) -> dict[Name, HashArray]:
     """The tables that packed rows belong to, by name."""
     places: dict[Name, list[int]] = {}
-    for place, name in enumerate(zip(*(rows[column].to_pylist() for column in SHARD[:3]))):
+    for place, name in enumerate(zip(rows["kind"].to_pylist(), rows["n"].to_pylist())):
         places.setdefault(name, []).append(place)
     return {name: HashArray.unpack(rows.take(own)) for name, own in places.items()}

@@ -1,4 +1,4 @@
-"""An interpolated, modified Kneser-Ney word model (Chen and Goodman, 1998) for each language of a corpus.
+"""An interpolated, modified Kneser-Ney word model (Chen and Goodman, 1998) of a corpus.
 
 Every n-gram of every document is counted. Tasks tally their share before the shuffle, so a frequent n-gram is one
 entry for each of them. Shards form a grid over an n-gram's first and last word, so the n-grams around a frequent
@@ -12,7 +12,6 @@ scored by the same code on that excerpt.
 from __future__ import annotations
 
 import math
-from collections import defaultdict
 from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 
@@ -76,81 +75,74 @@ class _Layout:
     def context(self, keys: np.ndarray) -> np.ndarray:
         return keys >> np.uint64(self.bits)
 
-    def grams(self, words: Words, langs: pa.Array) -> Iterator[tuple[str, np.ndarray, np.ndarray]]:
-        """For each language, a flag on its words and the key of the longest n-gram that ends in each of them."""
+    def grams(self, words: Words) -> np.ndarray:
+        """The key of the longest n-gram that ends in each word."""
         ids = np.maximum(words.hashes() >> np.uint64(64 - self.bits), np.uint64(1))
         keys, rank = ids.copy(), ranges(0, words.counts)
         for back in range(1, self.order):
             keys[back:] |= (ids[:-back] * (rank[back:] >= back)) << np.uint64(back * self.bits)
-        coded = langs.fill_null("").dictionary_encode()
-        numbers = np.repeat(coded.indices.to_numpy(), words.counts)
-        for number, lang in enumerate(coded.dictionary.to_pylist()):
-            own = numbers == number
-            yield lang, own, keys[own]
-
-    def pack(self, name: Name, table: HashArray) -> pa.RecordBatch:
-        length = name[2] if name[1] == GRAMS else name[2] - 1
+        return keys
+
+    def pack(self, kind: str, n: int, table: HashArray) -> pa.RecordBatch:
+        length = n if kind == GRAMS else n - 1
         first = (table.keys >> np.uint64(max(0, length - 1) * self.bits)).view(np.int64)
         last = self.last(table.keys, 1).view(np.int64)
-        row, column = first * self.side >> self.bits, (last * self.side**2 >> self.bits) % self.side
-        return table.pack(name, row * self.side + column)
-
-    def tallies(self, batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[str, HashArray]]:
-        """The longest n-grams of rows ``lang, text``, counted by language in portions of bounded size."""
-        held: dict[str, list[np.ndarray]] = defaultdict(list)
-
-        def flush() -> Iterator[tuple[str, HashArray]]:
-            return ((lang, HashArray.tally(np.concatenate(held.pop(lang)))) for lang in list(held))
+        shards = (first * self.side >> self.bits) * self.side + (last * self.side**2 >> self.bits) % self.side
+        return table.pack((kind, n), shards)
 
+    def tallies(self, batches: Iterable[pa.RecordBatch]) -> Iterator[HashArray]:
+        """The longest n-grams of the texts, counted in portions of bounded size."""
+        held: list[np.ndarray] = []
         for chunk in chunks(batches):
-            for lang, _, keys in self.grams(Texts.of(chunk["text"]).words(), chunk["lang"]):
-                held[lang].append(keys)
-            if sum(len(keys) for portions in held.values() for keys in portions) >= TALLY_WORDS:
-                yield from flush()
-        yield from flush()
+            held.append(self.grams(Texts.of(chunk["text"]).words()))
+            if sum(map(len, held)) >= TALLY_WORDS:
+                tally, held = HashArray.tally(np.concatenate(held)), []
+                yield tally
+        if held:
+            yield HashArray.tally(np.concatenate(held))
 
     def settle(self, order: int, shard: pa.Table) -> Iterator[pa.RecordBatch]:
         """Sum the rows of a shard. The n-grams of ``order`` are then complete, and give the tables that follow."""
-        (((lang, kind, n), table),) = unpack_all(shard).items()
+        (((kind, n), table),) = unpack_all(shard).items()
         if kind == GRAMS and n == order:
             counts = table.counts[:, 0]
             kept = counts >= self.min_counts[n - 1]
-            shares = [counts, counts * ~kept, kept & (counts == 1), kept & (counts == 2), kept & (counts > 2)]
-            yield self.pack((lang, CONTEXTS, n), HashArray.summed(self.context(table.keys), np.column_stack(shares)))
+            contexts, first = np.unique(self.context(table.keys), return_index=True)
+            shares = (counts, counts * ~kept, kept & (counts == 1), kept & (counts == 2), kept & (counts > 2))
+            sums = np.column_stack([np.add.reduceat(share, first, dtype=np.int64) for share in shares])
+            yield self.pack(CONTEXTS, n, HashArray(contexts, sums))
             spectrum = np.bincount(np.minimum(counts, 5), minlength=6)[None, 1:]
-            yield self.pack((lang, SPECTRUM, n), HashArray(_ONLY_KEY, spectrum))
+            yield self.pack(SPECTRUM, n, HashArray(_ONLY_KEY, spectrum))
             if n > 1:
-                yield self.pack((lang, GRAMS, n - 1), HashArray.tally(self.last(table.keys, n - 1)))
+                yield self.pack(GRAMS, n - 1, HashArray.tally(self.last(table.keys, n - 1)))
             table = table.where(kept)
         elif kind == CONTEXTS:
             table = table.where(table.counts[:, 0] > table.counts[:, 1])
-        yield self.pack((lang, kind, n), table)
+        yield self.pack(kind, n, table)
 
     def requests(self, block: pa.Table) -> Iterator[pa.RecordBatch]:
         """The keys that scoring a block of documents will look up."""
-        for lang, longest in self.tallies(block.to_batches()):
+        for longest in self.tallies(block.to_batches()):
             for n in range(1, self.order + 1):
                 grams = self.last(longest.keys, n)
                 for kind, keys in ((GRAMS, grams), (CONTEXTS, self.context(grams)), (SPECTRUM, _ONLY_KEY)):
-                    yield self.pack((lang, kind, n), HashArray.tally(keys))
+                    yield self.pack(kind, n, HashArray.tally(keys))
 
-    def probabilities(self, tables: dict[Name, HashArray], lang: str, keys: np.ndarray) -> np.ndarray:
+    def probabilities(self, tables: dict[Name, HashArray], keys: np.ndarray) -> np.ndarray:
         """The probability of each n-gram's last word. Order 0 shares evenly among the words and the unknown."""
-        if (lang, SPECTRUM, 1) not in tables:
+        if (SPECTRUM, 1) not in tables:
             return np.full(len(keys), np.nan)
-        chances = np.full(len(keys), 1 / (tables[lang, SPECTRUM, 1].counts.sum() + 1))
-        for n in (n for n in range(1, self.order + 1) if (lang, CONTEXTS, n) in tables):
-            grams, taken = self.last(keys, n), discounts(tables[lang, SPECTRUM, n].counts[0])
-            counts = tables[lang, GRAMS, n].get(grams)[:, 0] if (lang, GRAMS, n) in tables else 0
-            contexts = tables[lang, CONTEXTS, n].get(self.context(grams) if n > 1 else _ONLY_KEY)
+        chances = np.full(len(keys), 1 / (tables[SPECTRUM, 1].counts.sum() + 1))
+        for n in (n for n in range(1, self.order + 1) if (CONTEXTS, n) in tables):
+            grams, taken = self.last(keys, n), discounts(tables[SPECTRUM, n].counts[0])
+            counts = tables[GRAMS, n].get(grams)[:, 0] if (GRAMS, n) in tables else 0
+            contexts = tables[CONTEXTS, n].get(self.context(grams) if n > 1 else _ONLY_KEY)
             total, freed = contexts[:, 0], contexts[:, 1] + contexts[:, 2:] @ taken[1:]
             np.divide(counts - taken[np.minimum(counts, 3)] + freed * chances, total, out=chances, where=total > 0)
         return chances
 
-    def perplexities(self, tables: dict[Name, HashArray], words: Words, langs: pa.Array) -> pa.Array:
-        surprise = np.zeros(len(words))
-        for lang, own, keys in self.grams(words, langs):
-            surprise[own] = -np.log2(self.probabilities(tables, lang, keys))
+    def perplexities(self, tables: dict[Name, HashArray], words: Words) -> pa.Array:
+        surprise = -np.log2(self.probabilities(tables, self.grams(words)))
         values = np.exp2(words.sum_by_text(surprise) / np.maximum(words.counts, 1))
         return pa.array(values, mask=np.isnan(values) | (words.counts == 0))
 
@@ -172,14 +164,14 @@ def _text_bytes(docs: DataFrame) -> int:
 
 @dataclass(frozen=True)
 class KneserNey:
-    """The models of all languages. ``shards`` are their packed hash arrays."""
+    """A counted model. ``shards`` are its packed hash arrays."""
 
     shards: DataFrame
     layout: _Layout
 
     @staticmethod
     def count(docs: DataFrame, min_counts: Sequence[int] = (2, 4)) -> KneserNey:
-        """Count the words between white space of all rows ``lang, text``. A null language is the language ``""``.
+        """Count the words between white space in the ``text`` of all rows, repeated ones too.
 
         ``min_counts`` has one entry for each order, so its length, from 1 to 3, is the order of the model. N-grams with
         a lower count enter all sums and discounts, but are not stored: their probability goes to the order below.
@@ -191,13 +183,13 @@ class KneserNey:
         layout = _Layout(tuple(min_counts), math.ceil(math.sqrt(_text_bytes(docs) / SHARD_TEXT_BYTES)))
 
         def tally(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            return (layout.pack((lang, GRAMS, layout.order), table) for lang, table in layout.tallies(batches))
+            return (layout.pack(GRAMS, layout.order, table) for table in layout.tallies(batches))
 
         def settled(rows: DataFrame, order: int) -> DataFrame:
             by_shard = spread_out(rows, *SHARD).groupBy(*SHARD)
             return by_shard.applyInArrow(lambda shard: packed_table(layout.settle(order, shard)), PACKED)
 
-        shards = docs.select("lang", "text").mapInArrow(tally, PACKED)
+        shards = docs.select("text").mapInArrow(tally, PACKED)
         for order in range(layout.order, -1, -1):
             shards = settled(shards, order)
         return KneserNey(materialize(shards), layout)
@@ -205,21 +197,21 @@ class KneserNey:
     def score(
         self, docs: DataFrame, keep: Sequence[str] = ("doc_id",), step: Step | None = None, columns: str | None = None
     ) -> DataFrame:
-        """The ``keep`` columns and the ``perplexity`` per word of every row ``lang, text``.
+        """The ``keep`` columns and the ``perplexity`` per word of every row's ``text``.
 
-        It is null for a text without words, and for a language that the model has not seen. A further ``step`` with
-        its ``columns`` can share the pass over the texts.
+        It is null for a text without words, or if the model has seen none. A further ``step`` with its
+        ``columns`` can share the pass over the texts.
         """
         layout = self.layout
         added = StructType.fromDDL(", ".join(filter(None, ["perplexity DOUBLE", columns])))
         schema, result = to_arrow_schema(added), StructType([*docs.select(*keep).schema, *added])
-        docs = docs.select(*dict.fromkeys([*keep, "lang", "text"]))
+        docs = docs.select(*dict.fromkeys([*keep, "text"]))
 
         def scored(batches: Iterable[pa.RecordBatch], entries: pa.Table) -> Iterator[pa.RecordBatch]:
             tables = unpack_all(entries)
             for chunk in chunks(batches):
                 texts = Texts.of(chunk["text"])
-                values = [layout.perplexities(tables, texts.words(), chunk["lang"]), *(step(texts) if step else [])]
+                values = [layout.perplexities(tables, texts.words()), *(step(texts) if step else [])]
                 yield with_columns(chunk, keep, schema, values)
 
         if measure(self.shards, "bytes") <= BROADCAST_BYTES:

@@ -1,4 +1,7 @@
-"""Reject documents that are too short, too repetitive, or outside the perplexity band of their language."""
+"""Reject documents that are too short, too repetitive, or outside the perplexity band of their language.
+
+One model serves all languages, so a quotation in another language, or a wrong label, does not look like junk.
+"""
 
 from __future__ import annotations
 
@@ -125,7 +128,7 @@ def judge_quality(docs: DataFrame, rules: Rules = STANDARD_RULES, model: KneserN
     ``n_dup_lines`` the lines with a word that equal an earlier one, and ``n_repeat_words`` the words in any window of
     five that occurs twice. ``base_failed`` says that the text is too short or too repetitive, as a null or blank one
     always is. Without a ``model``, one is counted on all of ``docs``, repeated rows included. Rows without a language
-    share a model and a band. A value on the edge of its band is inside, and so is a null perplexity.
+    share a band. A value on the edge of its band is inside, and so is a null perplexity.
     """
     return _judged(docs, F.col("doc_id"), rules, model)
 

@@ -30,7 +30,7 @@ QUESTION = prose(25, 77)
 PLANTED = {
     100: "spam " * 100,
     101: prose(900, 1),
-    102: prose(900, 1).upper().replace("É", "é") + " more",
+    102: prose(900, 1) + " more",
     103: f"{prose(150, 103)} {QUESTION}",
     104: f"password = hunter2hunter2 {prose(150, 104)}",
     105: f"me@example.org Licensed under CC BY-NC 4.0 or the MIT License {prose(150, 105)}",

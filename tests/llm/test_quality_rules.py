@@ -56,7 +56,7 @@ class TextbookModel:
 @given(st.dictionaries(st.integers(0, 2**64 - 1), st.tuples(*[st.integers(0, 2**61)] * 2), min_size=1))
 def test_packed_rows_add_up_to_their_table(entries):
     table = HashArray.summed(np.array(list(entries), np.uint64), np.array(list(entries.values())))
-    packed = table.pack(("en", "grams", 2), (table.keys % np.uint64(3)).view(np.int64))
+    packed = table.pack(("grams", 2), (table.keys % np.uint64(3)).view(np.int64))
     twice = HashArray.unpack(pa.Table.from_batches([packed, packed]))
     assert twice.keys.tolist() == sorted(entries) and twice.counts.tolist() == (2 * table.counts).tolist()
 
@@ -66,14 +66,13 @@ def test_perplexities_equal_the_textbook(spark, monkeypatch, min_counts, broadca
     limits = {"BROADCAST_BYTES": broadcast_bytes, "SHARD_TEXT_BYTES": 3000, "BLOCK_TEXT_BYTES": 3000, "TALLY_WORDS": 1}
     for name, value in limits.items():
         monkeypatch.setattr(kneser_ney, name, value)
-    rows = [(doc, " ".join(word[:4] for word in words(1 + 3 * doc, doc)), ["en", None][doc % 2]) for doc in range(40)]
-    model = KneserNey.count(documents(spark, [*rows, (50, None, "en"), (51, "", "mute")]), min_counts)
-    textbook = {lang: TextbookModel([row[1] for row in rows if row[2] == lang], min_counts) for lang in ("en", None)}
-
-    rows.append((60, "ka never seen lo mi", "en"))
-    scored = model.score(documents(spark, [*rows, (61, None, "en"), (62, "ka lo", "unseen")]))
-    expected = {doc: textbook[lang].perplexity(text) for doc, text, lang in rows} | {61: None, 62: None}
-    assert dict(scored.collect()) == pytest.approx(expected)
+    rows = [(doc, " ".join(word[:4] for word in words(1 + 3 * doc, doc))) for doc in range(40)]
+    model = KneserNey.count(documents(spark, [*rows, (50, None), (51, "")]), min_counts)
+    textbook = TextbookModel([text for _, text in rows], min_counts)
+
+    rows.append((60, "ka never seen lo mi"))
+    expected = {doc: textbook.perplexity(text) for doc, text in rows} | {61: None}
+    assert dict(model.score(documents(spark, [*rows, (61, None)])).collect()) == pytest.approx(expected)
 
 
 def plain_measures(text):
