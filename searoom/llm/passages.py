@@ -129,6 +129,22 @@ def _windows(matching: Matching, texts: Texts) -> list[pa.Array]:
     return [pa.ListArray.from_arrays(offsets.astype(np.int32), column) for column in columns]
 
 
+def _counterpart(passage: np.ndarray, there: np.ndarray) -> tuple[int, int, float]:
+    """The stretch of ``there`` that corresponds to a passage, and the Jaccard similarity of their shingles.
+
+    Unless the passage occurs verbatim, that is the stretch in which its shingles outnumber the others by the most.
+    """
+    start, misaligned = divmod(there.tobytes().find(passage.tobytes()), there.itemsize)
+    if start >= 0 and not misaligned:
+        return start, start + len(passage), 1.0
+    ours = set(passage.tolist())
+    lead = np.array([0, *(1 if shingle in ours else -1 for shingle in there.tolist())]).cumsum()
+    end = (lead - np.minimum.accumulate(lead)).argmax()
+    start = lead[: end + 1].argmin()
+    theirs = set(there[start:end].tolist())
+    return start, end, len(ours & theirs) / len(ours | theirs)
+
+
 def _similar_ranges(own: _Shingled, other: _Shingled, matching: Matching) -> Iterator[tuple]:
     """``number, low, high, other_low, other_high, similarity`` of the passages that texts of the same number share."""
     width, least = matching.min_shingles, matching.min_similarity * matching.min_shingles
@@ -145,13 +161,7 @@ def _similar_ranges(own: _Shingled, other: _Shingled, matching: Matching) -> Ite
         if high - low < width:
             continue
         origin = earliest[within].min()
-        ours, there = set(own.hashes[low:high].tolist()), other.hashes[origin : latest[within].max() + 1].tolist()
-        # The counterpart is the stretch in which shared shingles outnumber the others by the most.
-        lead = np.array([0, *(1 if shingle in ours else -1 for shingle in there)]).cumsum()
-        end = (lead - np.minimum.accumulate(lead)).argmax()
-        start = lead[: end + 1].argmin()
-        theirs = set(there[start:end])
-        similarity = len(ours & theirs) / len(ours | theirs)
+        start, end, similarity = _counterpart(own.hashes[low:high], other.hashes[origin : latest[within].max() + 1])
         if similarity >= matching.min_similarity and end - start >= least:
             yield own.low.searchsorted(low, "right") - 1, low, high, origin + start, origin + end, similarity
         elif stop - first > 1:

@@ -47,11 +47,14 @@ def texts():
         231: f"{run(100, 5)} {run(100, 6)}",
         240: " ".join([run(70, 9)] * 3),
         **dict.fromkeys((250, 251), "again " * 200),
+        260: f"{'tick ' * 90}{run(70, 13)} {'tick ' * 30}{'tock ' * 30}",
+        261: "tick " * 40 + "tock " * 40,
         # Every shingle of this passage is first seen in a document that has only a scrap of it.
         **{300 + at: " ".join(mosaic[at : at + 12]) for at in range(49)},
         **dict.fromkeys((400, 401), " ".join(mosaic)),
     }
-    return {doc: f"{run(60, -doc)} é{doc} {text} 😀{doc} {run(60, 1000 + doc)}" for doc, text in inserts.items()}
+    within = {doc: f"{run(60, -doc)} é{doc} {text} 😀{doc} {run(60, 1000 + doc)}" for doc, text in inserts.items()}
+    return within | dict.fromkeys((500, 501), run(50, 12))
 
 
 @pytest.fixture(scope="module")
