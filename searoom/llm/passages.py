@@ -32,9 +32,12 @@ from searoom.llm.arrays import offsets_of, owners, ranges, runs, scramble
 from searoom.llm.rows import annotate, boxed, chunks, row_key, with_columns
 from searoom.llm.spans import covered, merged, replace_spans
 from searoom.llm.texts import Texts, hash_windows
-from searoom.operators.joins import LOOKUP_SLICE_ROWS, bloom_filtered, spread_join
+from searoom.operators.joins import bloom_filtered, spread_join
 from searoom.workspace import materialize
 
+# The windows of one hash are dealt to tasks in slices of about this many.
+HASH_SLICE_ROWS = 2000
+
 _WINDOW_COLUMNS = {"hash": "BIGINT", "first": "INT", "last": "INT", "start": "INT", "end": "INT"}
 _PLACE = ("key", "start", "end")
 _SOURCE_PLACE = ("source", "source_start", "source_end")
@@ -209,8 +212,11 @@ def _linked_to_first(windows: DataFrame) -> DataFrame:
     windows = materialize(windows)
     firsts = windows.groupBy("hash").agg(F.min(F.struct(*_PLACE)).alias("place")).select("hash", "place.*")
     firsts = materialize(firsts.toDF("hash", *_SOURCE_PLACE))
-    linked = spread_join(windows, firsts, ["hash"], slice_rows=LOOKUP_SLICE_ROWS)
-    return linked.where("key != source OR start != source_start").distinct()
+    linked = spread_join(windows, firsts, ["hash"], slice_rows=HASH_SLICE_ROWS)
+    later = linked.where("key != source OR start != source_start")
+    # Repeated rows collapse before the shuffle, and the rest of a document's links are bounded by its length.
+    links = F.collect_set(F.struct(*later.drop("key").columns))
+    return later.groupBy("key").agg(links.alias("links")).select("key", F.inline("links"))
 
 
 def _with_enough_hashes(links: DataFrame, matching: Matching) -> DataFrame:
@@ -218,7 +224,7 @@ def _with_enough_hashes(links: DataFrame, matching: Matching) -> DataFrame:
 
     The intervals of one hash function are disjoint, so the depth at a place counts the functions linked there.
     """
-    ends = links.repartition("key").selectExpr("*", "stack(2, first, 1, last + 1, -1) AS (place, step)")
+    ends = links.selectExpr("*", "stack(2, first, 1, last + 1, -1) AS (place, step)")
     forwards = Window.partitionBy("key").orderBy("place")
     backwards = Window.partitionBy("key").orderBy(F.desc("place"))
 
