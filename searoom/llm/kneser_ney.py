@@ -32,10 +32,10 @@ from searoom.workspace import materialize, measure
 # The largest packed model that is broadcast. Unpacked, it is about four times as large.
 BROADCAST_BYTES = 32 << 20
 # The text for which there is one shard of each table, and the text in one block of a lookup by shuffle.
-SHARD_TEXT_BYTES = 16 << 20
+SHARD_TEXT_BYTES = 8 << 20
 BLOCK_TEXT_BYTES = 8 << 20
 # A task hands on its tally after this many words.
-TALLY_WORDS = 2_500_000
+TALLY_WORDS = 1_500_000
 
 # The tables of an order. GRAMS: each n-gram's count, which below the highest order is the number of different words
 # seen before it. CONTEXTS: the sum of the counts after each context, the part of it that was pruned, and how many kept
