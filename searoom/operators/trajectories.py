@@ -8,13 +8,14 @@ from pyspark.sql import functions as F
 from searoom.functions.text import name_or_unknown
 from searoom.operators.pairing import per_vessel
 from searoom.operators.range_joins import points_around
+from searoom.workspace import expanded
 
 TRAJECTORY_COLUMNS = ("mmsi", "vessel_name", "ts", "latitude", "longitude", "sog", "cog")
 
 
 def candidate_trajectories(candidates: DataFrame, points: DataFrame, window_s: int) -> DataFrame:
     """For each candidate, the points of both its vessels within ``window_s`` of the event."""
-    vessels = per_vessel(candidates).select("candidate_id", "side", "mmsi", "event_timestamp")
+    vessels = expanded(per_vessel(candidates).select("candidate_id", "side", "mmsi", "event_timestamp"), candidates, 4)
     nearby = points_around(points.select(*TRAJECTORY_COLUMNS), vessels, "event_timestamp", window_s)
     return nearby.select("candidate_id", "side", *TRAJECTORY_COLUMNS, "offset_seconds")
 
