@@ -8,8 +8,8 @@ have the root as their min-hash. So the few nodes that are as wide as a passage
    passage that n documents share.
 2. An interval join across the hash functions keeps the places where enough links overlap.
 3. Both texts are fetched there, and a passage counts if the Jaccard similarity of its shingles is high enough.
-4. The first document with a min-hash may hold only a scrap of the passage. So where all hashes are linked and yet
-   nothing is confirmed, the stretch is compared, window by window, with all others of that kind.
+4. The first document with a min-hash may hold only a scrap of the passage. So where all hashes are linked, each
+   window that the source does not hold verbatim is compared with all others of that kind.
 
 A verbatim passage shares all its min-hashes. One that is only just long and similar enough shares two of four with a
 chance of 97%, and a longer one has more tries.
@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from searoom.llm.arrays import offsets_of, owners, ranges, runs, scramble
+from searoom.llm.arrays import offsets_of, owners, places_in, ranges, runs, scramble
 from searoom.llm.rows import annotate, boxed, chunks, row_key, with_columns
 from searoom.llm.spans import covered, merged, replace_spans
 from searoom.llm.texts import Texts, hash_windows
@@ -178,8 +178,15 @@ def _lists(numbers: np.ndarray, count: int, **fields: np.ndarray) -> pa.Array:
     return pa.ListArray.from_arrays(offsets, pa.StructArray.from_arrays(list(narrow), list(fields)))
 
 
+def _whole_windows(shingled: _Shingled, chosen: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The text's number, the place and the hash of every ``width`` shingles in a row in the ``chosen`` texts."""
+    counts = np.maximum(shingled.high - shingled.low - width + 1, 0) * chosen
+    places = ranges(shingled.low, counts)
+    return owners(counts), places, hash_windows(shingled.hashes, width)[places].view(np.int64)
+
+
 def _compare(matching: Matching, chunk: pa.RecordBatch) -> tuple[pa.Array, pa.Array]:
-    """For each candidate its confirmed passages, and the windows of one that is unanimous but has none."""
+    """For each candidate its confirmed passages, and if it is unanimous, the windows that its source lacks."""
     own, other = (_Shingled(Texts.of(chunk[name]), matching) for name in ("text", "source_text"))
     found = np.array(sorted(_similar_ranges(own, other, matching))).reshape(-1, 6).T
     numbers, low, high, other_low, other_high = found[:5].astype(np.int64)
@@ -190,21 +197,26 @@ def _compare(matching: Matching, chunk: pa.RecordBatch) -> tuple[pa.Array, pa.Ar
         numbers, len(chunk), start=start, end=end, source_start=there[0], source_end=there[1], similarity=found[5]
     )
 
-    unexplained = chunk["unanimous"].to_numpy(zero_copy_only=False) & (np.bincount(numbers, minlength=len(chunk)) == 0)
-    counts = (own.high - own.low - matching.min_shingles + 1) * unexplained
-    numbers, places = owners(counts), ranges(own.low, counts)
-    start, end = origin[numbers] + own.extents(places, places + matching.min_shingles)
-    hashes = hash_windows(own.hashes, matching.min_shingles)[places].view(np.int64)
+    unanimous, width = chunk["unanimous"].to_numpy(zero_copy_only=False), matching.min_shingles
+    numbers, places, hashes = _whole_windows(own, unanimous, width)
+    other_numbers, _, other_hashes = _whole_windows(other, unanimous, width)
+    lacking = places_in(np.sort(other_hashes + other_numbers), hashes + numbers) == len(other_hashes)
+    numbers, places, hashes = numbers[lacking], places[lacking], hashes[lacking]
+    start, end = origin[numbers] + own.extents(places, places + width)
     return passages, _lists(numbers, len(chunk), hash=hashes, start=start, end=end)
 
 
+def _recurring(packed: DataFrame) -> DataFrame:
+    """Each ``hash`` that is in the lists of several rows, stored."""
+    hashes = packed.select(F.explode(F.array_distinct("hash")).alias("hash"))
+    return materialize(hashes.groupBy("hash").count().where("count > 1").select("hash"))
+
+
 def _shared_windows(keyed: DataFrame, matching: Matching) -> DataFrame:
     """The compact windows whose min-hash occurs in several rows, and a few more. Only hashes are shuffled."""
     lists = ", ".join(f"{name} ARRAY<{kind}>" for name, kind in _WINDOW_COLUMNS.items())
     packed = materialize(annotate(keyed, partial(_windows, matching), lists, ["key"]))
-    hashes = packed.select(F.explode(F.array_distinct("hash")).alias("hash"))
-    shared = materialize(hashes.groupBy("hash").count().where("count > 1").select("hash"))
-    return bloom_filtered(packed.select("key", F.inline(F.arrays_zip(*_WINDOW_COLUMNS))), shared, ["hash"])
+    return bloom_filtered(packed.select("key", F.inline(F.arrays_zip(*_WINDOW_COLUMNS))), _recurring(packed), ["hash"])
 
 
 def _linked_to_first(windows: DataFrame) -> DataFrame:
@@ -283,14 +295,21 @@ def _compared(candidates: DataFrame, keyed: DataFrame, matching: Matching) -> Da
     return pairs.mapInArrow(compare, StructType([*pairs.select(*keep).schema, *added]))
 
 
+def _verbatim(compared: DataFrame) -> DataFrame:
+    """The passages that consist of windows which the candidates' sources lack, and an earlier candidate has."""
+    # Candidates of one document overlap, and its windows must not count as recurring for that.
+    hashes = F.array_distinct(F.flatten(F.collect_list("windows.hash"))).alias("hash")
+    shared = _recurring(compared.where("size(windows) > 0").groupBy("key").agg(hashes))
+    windows = bloom_filtered(compared.select("key", F.inline("windows")), shared, ["hash"])
+    links = _linked_to_first(windows).where("key != source").withColumn("unanimous", F.lit(True))
+    return _chained(links).drop("unanimous").withColumn("similarity", F.lit(1.0))
+
+
 def _passages(docs: DataFrame, matching: Matching) -> DataFrame:
     keyed = docs.select(row_key("text"), "text")
     links = _linked_to_first(_shared_windows(keyed, matching))
     compared = materialize(_compared(materialize(_chained(_with_enough_hashes(links, matching))), keyed, matching))
-    verbatim = _linked_to_first(compared.select("key", F.inline("windows"))).where("key != source")
-    verbatim = _chained(verbatim.withColumn("unanimous", F.lit(True))).drop("unanimous")
-    confirmed = compared.select("key", "source", F.inline("passages"))
-    return confirmed.unionByName(verbatim.withColumn("similarity", F.lit(1.0)))
+    return compared.select("key", "source", F.inline("passages")).unionByName(_verbatim(compared))
 
 
 def repeated_passages(docs: DataFrame, matching: Matching = STANDARD_MATCHING) -> DataFrame:

@@ -87,6 +87,33 @@ def test_every_passage_is_long_and_similar_enough(texts, found):
     assert sum(row.doc_id < 50 for row in found) == 39
 
 
+def amid(doc, text):
+    return f"{run(60, -doc)} é{doc} {text} 😀{doc} {run(60, 100_000 + doc)}"
+
+
+def cut_places(spark, texts):
+    cut = defaultdict(set)
+    for row in repeated_passages(documents(spark, texts.items())).collect():
+        cut[row.doc_id].update(range(row.start, row.end))
+    return cut
+
+
+def places_of(passage, text):
+    return set(range(text.index(passage), text.index(passage) + len(passage)))
+
+
+def test_a_truncated_first_copy_hides_no_verbatim_repeat(spark):
+    # Made up for the test: the first of each three documents breaks off within the passage.
+    texts, passages = {}, {}
+    for doc in range(1000, 1090, 3):
+        lead, passage = run(80, 10_000 + doc), words(52, 20_000 + doc)
+        passages[doc + 2] = whole = " ".join(passage)
+        texts |= {doc: f"{lead} {' '.join(passage[:45])}", doc + 1: f"{lead} {whole}", doc + 2: amid(doc, whole)}
+    cut = cut_places(spark, texts)
+    assert [doc for doc, passage in passages.items() if not places_of(passage, texts[doc]) <= cut[doc]] == []
+    assert all(cut[doc - 1] == set(range(len(texts[doc - 2]))) for doc in passages)
+
+
 def test_the_first_occurrence_stays_and_odd_rows_are_left_alone(spark, cramped):
     shared = run(70, 11)
     rows = [(1, f"First: {shared}"), *[(2, f"😀 {shared.replace(' ', '\n')} end")] * 2, (None, shared), *odd_rows()]
