@@ -10,6 +10,8 @@ have the root as their min-hash. So the few nodes that are as wide as a passage
 3. Both texts are fetched there, and a passage counts if the Jaccard similarity of its shingles is high enough.
 4. The first document with a min-hash may hold only a scrap of the passage. So where all hashes are linked, each
    window that the source does not hold verbatim is compared with all others of that kind.
+5. A node of step 2 that still has words outside every passage tries the other earlier nodes with its min-hash, until
+   those words are in a passage or no node is left. Counts of shared shingles rule most out without a comparison.
 
 A verbatim passage shares all its min-hashes. One that is only just long and similar enough shares two of four with a
 chance of 97%, and a longer one has more tries.
@@ -20,6 +22,7 @@ from __future__ import annotations
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import partial
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -28,19 +31,22 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from searoom.llm.arrays import offsets_of, owners, places_in, ranges, runs, scramble
-from searoom.llm.rows import annotate, boxed, chunks, row_key, with_columns
+from searoom.llm.arrays import depth, offsets_of, owners, places_in, ranges, runs, scramble
+from searoom.llm.rows import CHUNK_BYTES, annotate, boxed, chunks, row_key, with_columns
 from searoom.llm.spans import covered, merged, replace_spans
 from searoom.llm.texts import Texts, hash_windows
-from searoom.operators.joins import bloom_filtered, spread_join
-from searoom.workspace import materialize
+from searoom.operators.joins import bloom_filtered, spread_join, spread_out
+from searoom.workspace import materialize, measure
 
 # The windows of one hash are dealt to tasks in slices of about this many.
 HASH_SLICE_ROWS = 2000
+# A node goes through the earlier ones with its min-hash in blocks of this many.
+SEARCH_BLOCK_ROWS = 256
 
 _WINDOW_COLUMNS = {"hash": "BIGINT", "first": "INT", "last": "INT", "start": "INT", "end": "INT"}
 _PLACE = ("key", "start", "end")
 _SOURCE_PLACE = ("source", "source_start", "source_end")
+_PASSAGE_COLUMNS = "start INT, end INT, source_start INT, source_end INT, similarity DOUBLE"
 
 
 @dataclass(frozen=True)
@@ -87,22 +93,23 @@ def compact_windows(hashes: np.ndarray, low: np.ndarray, high: np.ndarray, width
     return np.hstack(levels)
 
 
-class _Shingled:
-    """Texts with the hash of the shingle that starts at each word, and each word's offsets in code points."""
+class _Shingles:
+    """The ``hashes`` of shingles. Those of each text lie from its ``low`` up to its ``high``."""
 
-    def __init__(self, texts: Texts, matching: Matching) -> None:
-        words = texts.lowered().words()
-        self.hashes = hash_windows(words.hashes(), matching.shingle_words)
-        self.low = words.first[:-1]
-        self.high = np.maximum(self.low, words.first[1:] - matching.shingle_words + 1)
-        self._texts, self._words, self._overhang = texts, words, matching.shingle_words - 2
+    def __init__(self, hashes: np.ndarray, low: np.ndarray, high: np.ndarray) -> None:
+        self.hashes, self.low, self.high = hashes, low, high
+
+    def only(self, number: int) -> _Shingles:
+        """Those of one text, with places that count from its start."""
+        hashes = self.hashes[self.low[number] : self.high[number]]
+        return _Shingles(hashes, np.array([0]), np.array([len(hashes)]))
 
     def _tagged(self) -> tuple[np.ndarray, np.ndarray]:
         """The places of all whole shingles, and hashes of them that also depend on the number of their text."""
         places = ranges(self.low, self.high - self.low)
         return places, self.hashes[places] + owners(self.high - self.low).view(np.uint64)
 
-    def shared_with(self, other: _Shingled) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    def shared_with(self, other: _Shingles) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """The places of the shingles that the other text of the same number has too, and their first and last there."""
         (places, wanted), (other_places, offered) = self._tagged(), other._tagged()
         order = np.argsort(offered, kind="stable")
@@ -110,6 +117,25 @@ class _Shingled:
         shared = first < stop
         return places[shared], other_places[order[first[shared]]], other_places[order[stop[shared] - 1]]
 
+
+class _Shingled(_Shingles):
+    """Texts with the hash of the shingle that starts at each word, and each word's offsets in code points."""
+
+    def __init__(self, texts: Texts, matching: Matching) -> None:
+        words = texts.lowered().words()
+        low = words.first[:-1]
+        high = np.maximum(low, words.first[1:] - matching.shingle_words + 1)
+        super().__init__(hash_windows(words.hashes(), matching.shingle_words), low, high)
+        self._texts, self._words, self._overhang = texts, words, matching.shingle_words - 2
+
+    def words_outside(self, spans: pa.ListArray) -> np.ndarray:
+        """Whether each word starts outside the spans of its text. None does where they are null."""
+        numbers = self._words.text_numbers()
+        places = (numbers << 32) + self._texts.code_points(self._words.starts)
+        origins, flat = spans.value_parent_indices().to_numpy() << 32, spans.flatten()
+        first, stop = (places.searchsorted(origins + flat.field(name).to_numpy()) for name in ("start", "end"))
+        return (depth(first, stop, len(places)) == 0) & spans.is_valid().to_numpy(zero_copy_only=False)[numbers]
+
     def extents(self, low: np.ndarray, high: np.ndarray) -> np.ndarray:
         """Rows ``start, end`` in their texts of half-open ranges of shingles."""
         return self._texts.code_points(np.stack([self._words.starts[low], self._words.ends[high + self._overhang]]))
@@ -148,7 +174,7 @@ def _counterpart(passage: np.ndarray, there: np.ndarray) -> tuple[int, int, floa
     return start, end, len(ours & theirs) / len(ours | theirs)
 
 
-def _similar_ranges(own: _Shingled, other: _Shingled, matching: Matching) -> Iterator[tuple]:
+def _similar_ranges(own: _Shingles, other: _Shingles, matching: Matching) -> Iterator[tuple]:
     """``number, low, high, other_low, other_high, similarity`` of the passages that texts of the same number share."""
     width, least = matching.min_shingles, matching.min_similarity * matching.min_shingles
     hits, earliest, latest = own.shared_with(other)
@@ -206,6 +232,100 @@ def _compare(matching: Matching, chunk: pa.RecordBatch) -> tuple[pa.Array, pa.Ar
     return passages, _lists(numbers, len(chunk), hash=hashes, start=start, end=end)
 
 
+def _reach(matched: np.ndarray, low: np.ndarray, high: np.ndarray, matching: Matching) -> tuple[np.ndarray, np.ndarray]:
+    """The half-open ranges of words in which a passage can lie, if the source has at most the ``matched`` shingles."""
+    width, promising = matching.min_shingles, np.zeros(len(matched), bool)
+    hits, sums, starts = np.flatnonzero(matched), offsets_of(matched), ranges(low, high - low - width + 1)
+    promising[starts] = sums[starts + width] - sums[starts] >= matching.min_similarity * width
+    first, stop = runs(promising)
+    low, high = hits[sums[first]], hits[sums[stop - 1 + width] - 1] + 1
+    wide = high - low >= width
+    return low[wide], high[wide] + matching.shingle_words - 1
+
+
+def _run_starts(*columns: np.ndarray) -> np.ndarray:
+    """For each row of sorted columns, the first row with the same values."""
+    opens = np.append(True, np.any([column[1:] != column[:-1] for column in columns], axis=0))
+    return np.maximum.accumulate(np.arange(len(opens)) * opens)
+
+
+class _Buckets:
+    """The excerpts of nodes, sorted by min-hash and place. Each may repeat those from its ``first`` to its ``stop``."""
+
+    def __init__(self, shingles: _Shingles, first: np.ndarray, stop: np.ndarray, matching: Matching) -> None:
+        self._shingles, self._first, self._stop, self._matching = shingles, first, stop, matching
+        self._sizes = shingles.high - shingles.low
+        places, numbers = ranges(shingles.low, self._sizes), owners(self._sizes)
+        tagged = shingles.hashes[places] + first[numbers].view(np.uint64)
+        order = np.argsort(tagged, kind="stable")
+        places, numbers, tagged = places[order], numbers[order], tagged[order]
+        # Per shingle: the first node of an earlier document that has it, or -1, and how far back its own first has it.
+        self._holder, self._echo = np.full((2, len(shingles.hashes)), -1)
+        holders = numbers[_run_starts(tagged)]
+        self._holder[places] = np.where(holders < stop[numbers], holders, -1)
+        self._echo[places] = places - places[_run_starts(tagged, numbers)]
+
+    def _sources(self, number: int, wanted: np.ndarray) -> Iterator[int]:
+        """The earlier nodes that may put a word in a passage which is ``wanted`` when their turn comes."""
+        shingles, size, stop = self._shingles, self._sizes[number], self._stop[number]
+        own = slice(shingles.low[number], shingles.high[number])
+        known, spelling = np.unique(shingles.hashes[own], return_inverse=True)
+        holders, starts = np.unique(self._holder[own]), range(self._first[number], stop, SEARCH_BLOCK_ROWS)
+        blocks, tried = (np.arange(at, min(at + SEARCH_BLOCK_ROWS, stop)) for at in starts), set()
+        # The first holders of its shingles go ahead, since they mostly leave nothing to search for.
+        for block in chain([holders[holders >= 0]], blocks):
+            if not wanted.any():
+                return
+            sizes, origins = self._sizes[block], np.arange(len(block)) * size
+            places, offsets = ranges(shingles.low[block], sizes), offsets_of(sizes)
+            codes, held = places_in(known, shingles.hashes[places]), np.zeros((len(block), len(known) + 1), bool)
+            held[owners(sizes), codes] = True
+            low, high = _reach(held[:, spelling].ravel(), origins, origins + size, self._matching)
+            rows, sums = low // size, offsets_of(wanted)
+            low, high = low - origins[rows], high - origins[rows]
+            for row, start, end in np.stack([rows, low, high]).T[sums[high] > sums[low]].tolist():
+                if wanted[start:end].any():
+                    # Nodes that differ only in the spelling of what they do not share compare alike.
+                    hits = offsets[row] + np.flatnonzero(codes[offsets[row] : offsets[row + 1]] < len(known))
+                    shared = slice(hits[0], hits[-1] + 1)
+                    shape = codes[shared].tobytes(), self._echo[places[shared]].tobytes()
+                    if shape not in tried:
+                        tried.add(shape)
+                        yield block[row]
+
+    def passages(self, wanted: np.ndarray) -> Iterator[tuple]:
+        """``number, source, low, high, source_low, source_high, similarity`` of passages with ``wanted`` words."""
+        shingles, overhang = self._shingles, self._matching.shingle_words - 1
+        reach = _reach(self._holder >= 0, shingles.low, shingles.high, self._matching)
+        wanted = wanted & (depth(*reach, len(wanted)) > 0)
+        for number in np.flatnonzero(np.logical_or.reduceat(wanted, shingles.low)):
+            own, here = shingles.only(number), shingles.low[number]
+            left = wanted[here : shingles.high[number] + overhang]
+            for source in self._sources(number, left):
+                there = shingles.low[source]
+                for _, low, high, start, end, similarity in _similar_ranges(own, shingles.only(source), self._matching):
+                    if left[low : high + overhang].any():
+                        left[low : high + overhang] = False
+                        yield number, source, here + low, here + high, there + start, there + end, similarity
+
+
+def _search(matching: Matching, nodes: pa.Table) -> pa.Table:
+    """The passages that add to what is ``cut`` of some nodes, given all nodes with their min-hashes."""
+    order = [nodes["hash"], *nodes["key"].flatten(), nodes["start"]]
+    order = [column.to_numpy() for column in order]
+    rows = np.lexsort(order[::-1])
+    hashes, *keys, origins = (column[rows] for column in order)
+    key, text, cut = (nodes[name].take(rows).combine_chunks() for name in ("key", "text", "cut"))
+    shingled = _Shingled(Texts.of(text), matching)
+    buckets = _Buckets(shingled, _run_starts(hashes), _run_starts(hashes, *keys), matching)
+    found = np.array(list(buckets.passages(shingled.words_outside(cut)))).reshape(-1, 7).T
+    numbers, sources, low, high, other_low, other_high = found[:6].astype(np.int64)
+    here = (origins[numbers] + shingled.extents(low, high)).astype(np.int32)
+    there = (origins[sources] + shingled.extents(other_low, other_high)).astype(np.int32)
+    names = ["key", "source", *_PLACE[1:], *_SOURCE_PLACE[1:], "similarity"]
+    return pa.table([key.take(numbers), key.take(sources), *here, *there, found[6]], names=names)
+
+
 def _recurring(packed: DataFrame) -> DataFrame:
     """Each ``hash`` that is in the lists of several rows, stored."""
     hashes = packed.select(F.explode(F.array_distinct("hash")).alias("hash"))
@@ -220,10 +340,13 @@ def _shared_windows(keyed: DataFrame, matching: Matching) -> DataFrame:
 
 
 def _linked_to_first(windows: DataFrame) -> DataFrame:
-    """Give each window the place of the first one with its ``hash``, and leave that one out."""
+    """Give each window the place of the first one with its ``hash``, and leave that one out.
+
+    A window is ``crowded`` if its hash has further ones besides these two.
+    """
     windows = materialize(windows)
-    firsts = windows.groupBy("hash").agg(F.min(F.struct(*_PLACE)).alias("place")).select("hash", "place.*")
-    firsts = materialize(firsts.toDF("hash", *_SOURCE_PLACE))
+    firsts = windows.groupBy("hash").agg(F.min(F.struct(*_PLACE)).alias("place"), F.expr("count(*) > 2 AS crowded"))
+    firsts = materialize(firsts.select("hash", "place.*", "crowded").toDF("hash", *_SOURCE_PLACE, "crowded"))
     linked = spread_join(windows, firsts, ["hash"], slice_rows=HASH_SLICE_ROWS)
     later = linked.where("key != source OR start != source_start")
     # Repeated rows collapse before the shuffle, and the rest of a document's links are bounded by its length.
@@ -272,16 +395,16 @@ def _chained(links: DataFrame) -> DataFrame:
     )
 
 
-def _compared(candidates: DataFrame, keyed: DataFrame, matching: Matching) -> DataFrame:
-    """``key, source, passages, windows`` of each candidate. Texts without a candidate are not moved."""
+def _with_excerpt(places: DataFrame, keyed: DataFrame) -> DataFrame:
+    texts = bloom_filtered(keyed, places, ["key"])
+    return spread_join(places, texts, ["key"]).withColumn("text", F.expr("substring(text, start + 1, end - start)"))
 
-    def with_excerpt(places: DataFrame) -> DataFrame:
-        texts = bloom_filtered(keyed, places, ["key"])
-        return spread_join(places, texts, ["key"]).withColumn("text", F.expr("substring(text, start + 1, end - start)"))
 
-    sources = with_excerpt(materialize(candidates.select(*_SOURCE_PLACE).distinct().toDF(*_PLACE)))
+def _compared(candidates: DataFrame, keyed: DataFrame, matching: Matching) -> DataFrame:
+    """``key, source, passages, windows`` of each candidate. Texts without a candidate are not moved."""
+    sources = _with_excerpt(materialize(candidates.select(*_SOURCE_PLACE).distinct().toDF(*_PLACE)), keyed)
     sources = sources.select(*_PLACE, "text").toDF(*_SOURCE_PLACE, "source_text")
-    pairs = spread_join(materialize(with_excerpt(candidates)), sources, _SOURCE_PLACE)
+    pairs = spread_join(materialize(_with_excerpt(candidates, keyed)), sources, _SOURCE_PLACE)
     pairs = pairs.withColumn("source_text", F.expr("if(key = source, NULL, source_text)"))
     added = StructType.fromDDL(
         """passages ARRAY<STRUCT<start: INT, end: INT, source_start: INT, source_end: INT, similarity: DOUBLE>>,
@@ -305,11 +428,38 @@ def _verbatim(compared: DataFrame) -> DataFrame:
     return _chained(links).drop("unanimous").withColumn("similarity", F.lit(1.0))
 
 
+def _unsettled(links: DataFrame, passages: DataFrame) -> DataFrame:
+    """The nodes that have more partners to try and reach beyond the passages, with what those ``cut`` of them."""
+    spans = passages.groupBy("key").agg(merged(F.collect_set(F.struct("start", "end"))).alias("cut"))
+    cut = """transform(filter(cut, span -> span.start < end AND span.end > start),
+                       span -> struct(span.start - start AS start, span.end - start AS end))"""
+    return (
+        links.where("crowded")
+        .join(spans.hint("merge"), "key", "left")
+        .select("hash", *_PLACE, F.coalesce(F.expr(cut), F.array()).alias("cut"))
+        .where("NOT exists(cut, span -> span.start <= 0 AND span.end >= end - start)")
+    )
+
+
+def _searched(unsettled: DataFrame, windows: DataFrame, keyed: DataFrame, matching: Matching) -> DataFrame:
+    """The further passages of unsettled nodes. All nodes with one min-hash meet in a task, so no pair is a row."""
+    partners = bloom_filtered(windows.select("hash", *_PLACE), unsettled, ["hash"])
+    nodes = unsettled.unionByName(partners, allowMissingColumns=True).groupBy("hash", *_PLACE)
+    nodes = materialize(nodes.agg(F.max("cut").alias("cut")), chars="coalesce(sum(end - start), 0)")
+    part = F.pmod(F.xxhash64("hash"), F.lit(measure(nodes, "chars") // CHUNK_BYTES + 1))
+    parts = spread_out(_with_excerpt(nodes, keyed).drop("end").withColumn("part", part), "part").groupBy("part")
+    result = StructType([*nodes.selectExpr("key", "key AS source").schema, *StructType.fromDDL(_PASSAGE_COLUMNS)])
+    return parts.applyInArrow(lambda nodes: _search(matching, nodes).cast(to_arrow_schema(result)), result).distinct()
+
+
 def _passages(docs: DataFrame, matching: Matching) -> DataFrame:
     keyed = docs.select(row_key("text"), "text")
-    links = _linked_to_first(_shared_windows(keyed, matching))
-    compared = materialize(_compared(materialize(_chained(_with_enough_hashes(links, matching))), keyed, matching))
-    return compared.select("key", "source", F.inline("passages")).unionByName(_verbatim(compared))
+    windows = materialize(_shared_windows(keyed, matching))
+    links = _with_enough_hashes(_linked_to_first(windows), matching)
+    links = materialize(links.select("hash", *_PLACE, *_SOURCE_PLACE, "unanimous", "crowded"))
+    compared = materialize(_compared(materialize(_chained(links)), keyed, matching))
+    found = materialize(compared.select("key", "source", F.inline("passages")).unionByName(_verbatim(compared)))
+    return found.unionByName(_searched(materialize(_unsettled(links, found)), windows, keyed, matching))
 
 
 def repeated_passages(docs: DataFrame, matching: Matching = STANDARD_MATCHING) -> DataFrame:

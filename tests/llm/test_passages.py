@@ -114,6 +114,35 @@ def test_a_truncated_first_copy_hides_no_verbatim_repeat(spark):
     assert all(cut[doc - 1] == set(range(len(texts[doc - 2]))) for doc in passages)
 
 
+def near_repeats(texts):
+    """By brute force, the windows that are similar to one of an earlier document with the same first and last words."""
+    earlier = defaultdict(list)
+    for doc, text in sorted(texts.items()):
+        own = list(re.finditer(r"\S+", text))
+        for window in (own[at : at + 50] for at in range(len(own) - 49)):
+            start, end = window[0].start(), window[-1].end()
+            ours, alike = shingles(text[start:end]), earlier[tuple(word[0] for word in window[:5] + window[-5:])]
+            if any(other < doc and len(ours & theirs) >= 0.8 * len(ours | theirs) for other, theirs in alike):
+                yield doc, set(range(start, end))
+            alike.append((doc, ours))
+
+
+def test_near_repeats_are_found_behind_scraps_and_older_variants(spark):
+    # Made up for the test: scraps of a passage come first, then variants that each change one more of its words.
+    texts = {}
+    for base in range(1000, 2000, 100):
+        passage = words(8, 30_000) + words(52, 30_000 + base)
+        texts |= {base + at: amid(base + at, " ".join(passage[at : at + 12])) for at in range(49)}
+        for doc, place in enumerate((30, 20, 40, 25, 35, 15), base + 50):
+            passage[place] = f"changed{doc}"
+            texts[doc] = amid(doc, " ".join(passage))
+    cut, expected = cut_places(spark, texts), list(near_repeats(texts))
+    repeating = {doc for doc, _ in expected}
+    assert len(repeating) == 50
+    assert sum(places <= cut[doc] for doc, places in expected) >= 0.97 * len(expected)
+    assert {doc for doc, places in cut.items() if places} <= repeating
+
+
 def test_the_first_occurrence_stays_and_odd_rows_are_left_alone(spark, cramped):
     shared = run(70, 11)
     rows = [(1, f"First: {shared}"), *[(2, f"😀 {shared.replace(' ', '\n')} end")] * 2, (None, shared), *odd_rows()]
