@@ -47,10 +47,11 @@ FORMS = (
 )
 CANDIDATE = Form("entropy", "(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{20,}={0,2}")
 
-# Hexadecimal, base 32 or 36, and base 64. About 19 in 20 random windows of a class reach its threshold.
+# Hexadecimal, base 32 or 36 in either case, and base 64. About 19 in 20 random windows of a class reach its threshold.
 CLASSES = (
     CharacterClass(string.hexdigits, 20, 3.0),
     CharacterClass(string.ascii_uppercase + string.digits, 20, 3.5),
+    CharacterClass(string.ascii_lowercase + string.digits, 20, 3.5),
     CharacterClass(string.ascii_letters + string.digits + "+/_-", 20, 3.8),
 )
 

@@ -66,6 +66,15 @@ def test_random_strings_are_secrets_unless_the_allow_list_explains_them(spark):
     assert [row.doc_id for row in find_secrets(docs, ["^(q7|[^s])"]).where("size(spans) > 0").collect()] == [5]
 
 
+def test_keys_in_lower_case_are_found_as_often_as_keys_in_capitals(spark):
+    # Random keys, made up for the test.
+    dice = random.Random(4)
+    keys = ["".join(dice.choices(string.ascii_lowercase + string.digits, k=20)) for _ in range(1000)]
+    docs = documents(spark, [(case, spelled) for key in keys for case, spelled in enumerate((key, key.upper()))])
+    found = Counter(doc for doc, spans in find_secrets(docs).collect() if any(s.kind == "entropy" for s in spans))
+    assert found[0] == found[1] > 900
+
+
 def test_redaction_keeps_every_row_and_all_else(spark):
     leaking = (1, f'😀 token = "0a1b2c3d4e5f6a7b8c9d" and {RANDOM_KEY}')
     rows = redact_secrets(documents(spark, [leaking, *odd_rows()])).collect()
