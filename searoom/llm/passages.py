@@ -11,7 +11,8 @@ have the root as their min-hash. So the few nodes that are as wide as a passage
 4. The first document with a min-hash may hold only a scrap of the passage. So where all hashes are linked, each
    window that the source does not hold verbatim is compared with all others of that kind.
 5. A node of step 2 that still has words outside every passage tries the other earlier nodes with its min-hash, until
-   those words are in a passage or no node is left. Counts of shared shingles rule most out without a comparison.
+   those words are in a passage or no node is left. An index of the shingles leads it to the nodes that share enough
+   with it, so it never looks at the others.
 
 A verbatim passage shares all its min-hashes. One that is only just long and similar enough shares two of four with a
 chance of 97%, and a longer one has more tries.
@@ -19,9 +20,10 @@ chance of 97%, and a longer one has more tries.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
-from functools import partial
+from functools import cached_property, lru_cache, partial
 from itertools import chain
 
 import numpy as np
@@ -36,13 +38,16 @@ from searoom.llm.rows import CHUNK_BYTES, annotate, boxed, chunks, row_key, with
 from searoom.llm.spans import covered, merged, replace_spans
 from searoom.llm.texts import Texts, hash_windows
 from searoom.operators.joins import bloom_filtered, spread_join, spread_out
-from searoom.workspace import materialize, measure
+from searoom.workspace import materialize, measure, release
 
 # The windows of one hash are dealt to tasks in slices of about this many.
 HASH_SLICE_ROWS = 2000
-# A node goes through the earlier ones with its min-hash in blocks of this many.
+# A node goes through the earlier ones with its min-hash in blocks of this many; by an index if one is not enough.
 SEARCH_BLOCK_ROWS = 256
+# The outcomes of this many comparisons are kept for the copies of a node.
+REMEMBERED_COMPARISONS = 4096
 
+_ROUNDING = 1e-6
 _WINDOW_COLUMNS = {"hash": "BIGINT", "first": "INT", "last": "INT", "start": "INT", "end": "INT"}
 _PLACE = ("key", "start", "end")
 _SOURCE_PLACE = ("source", "source_start", "source_end")
@@ -70,6 +75,11 @@ class Matching:
         """The shingles of the shortest passage."""
         return self.min_words - self.shingle_words + 1
 
+    @property
+    def min_shared(self) -> int:
+        """The shingles of the shortest stretch that a passage can repeat."""
+        return max(1, math.ceil(self.min_similarity * self.min_shingles - _ROUNDING))
+
 
 STANDARD_MATCHING = Matching()
 
@@ -99,10 +109,14 @@ class _Shingles:
     def __init__(self, hashes: np.ndarray, low: np.ndarray, high: np.ndarray) -> None:
         self.hashes, self.low, self.high = hashes, low, high
 
+    @staticmethod
+    def of_one(hashes: np.ndarray) -> _Shingles:
+        """The shingles of a single text."""
+        return _Shingles(hashes, np.array([0]), np.array([len(hashes)]))
+
     def only(self, number: int) -> _Shingles:
         """Those of one text, with places that count from its start."""
-        hashes = self.hashes[self.low[number] : self.high[number]]
-        return _Shingles(hashes, np.array([0]), np.array([len(hashes)]))
+        return _Shingles.of_one(self.hashes[self.low[number] : self.high[number]])
 
     def _tagged(self) -> tuple[np.ndarray, np.ndarray]:
         """The places of all whole shingles, and hashes of them that also depend on the number of their text."""
@@ -174,8 +188,13 @@ def _counterpart(passage: np.ndarray, there: np.ndarray) -> tuple[int, int, floa
     return start, end, len(ours & theirs) / len(ours | theirs)
 
 
-def _similar_ranges(own: _Shingles, other: _Shingles, matching: Matching) -> Iterator[tuple]:
-    """``number, low, high, other_low, other_high, similarity`` of the passages that texts of the same number share."""
+def _similar_ranges(
+    own: _Shingles, other: _Shingles, matching: Matching, wanted: np.ndarray | None = None
+) -> Iterator[tuple]:
+    """``number, low, high, other_low, other_high, similarity`` of the passages that texts of the same number share.
+
+    If words are flagged as ``wanted``, only passages that hold one of them are looked for.
+    """
     width, least = matching.min_shingles, matching.min_similarity * matching.min_shingles
     hits, earliest, latest = own.shared_with(other)
     matched, promising = np.zeros((2, len(own.hashes)), bool)
@@ -187,7 +206,7 @@ def _similar_ranges(own: _Shingles, other: _Shingles, matching: Matching) -> Ite
         first, stop = waiting.pop()
         within = slice(sums[first], sums[stop - 1 + width])
         low, high = hits[within.start], hits[within.stop - 1] + 1
-        if high - low < width:
+        if high - low < width or (wanted is not None and not wanted[low : high + matching.shingle_words - 1].any()):
             continue
         origin = earliest[within].min()
         start, end, similarity = _counterpart(own.hashes[low:high], other.hashes[origin : latest[within].max() + 1])
@@ -232,10 +251,29 @@ def _compare(matching: Matching, chunk: pa.RecordBatch) -> tuple[pa.Array, pa.Ar
     return passages, _lists(numbers, len(chunk), hash=hashes, start=start, end=end)
 
 
-def _reach(matched: np.ndarray, low: np.ndarray, high: np.ndarray, matching: Matching) -> tuple[np.ndarray, np.ndarray]:
+def _with_few_misses(
+    matched: np.ndarray, echo: np.ndarray, low: np.ndarray, high: np.ndarray, width: int, similarity: float
+) -> np.ndarray:
+    """The starts of the windows whose distinct misses the distinct ``matched`` shingles of their text can outweigh.
+
+    ``echo`` says how far back a text last had the same shingle, or is 0. Similarity counts distinct shingles, so a
+    repetitive text can afford few misses, however many of its places are matched.
+    """
+    starts, misses = ranges(low, high - low - width + 1), np.flatnonzero(~matched)
+    new_for = np.where(echo[misses] > 0, np.minimum(echo[misses], width), width)
+    missed = depth(np.maximum(misses + 1 - new_for, 0), misses + 1, len(matched))[starts]
+    distinct = offsets_of(matched & (echo == 0))
+    shared = np.repeat(distinct[high] - distinct[low], high - low - width + 1)
+    return starts[shared / (shared + missed) >= similarity]
+
+
+def _reach(
+    matched: np.ndarray, echo: np.ndarray, low: np.ndarray, high: np.ndarray, matching: Matching
+) -> tuple[np.ndarray, np.ndarray]:
     """The half-open ranges of words in which a passage can lie, if the source has at most the ``matched`` shingles."""
     width, promising = matching.min_shingles, np.zeros(len(matched), bool)
-    hits, sums, starts = np.flatnonzero(matched), offsets_of(matched), ranges(low, high - low - width + 1)
+    hits, sums = np.flatnonzero(matched), offsets_of(matched)
+    starts = _with_few_misses(matched, echo, low, high, width, matching.min_similarity)
     promising[starts] = sums[starts + width] - sums[starts] >= matching.min_similarity * width
     first, stop = runs(promising)
     low, high = hits[sums[first]], hits[sums[stop - 1 + width] - 1] + 1
@@ -243,6 +281,26 @@ def _reach(matched: np.ndarray, low: np.ndarray, high: np.ndarray, matching: Mat
     return low[wide], high[wide] + matching.shingle_words - 1
 
 
+def _similar_enough(
+    sources: np.ndarray, places: np.ndarray, foreign: np.ndarray, wanted: np.ndarray, matching: Matching
+) -> np.ndarray:
+    """The sources that may be similar enough around a ``wanted`` word of a text in which no shingle repeats.
+
+    Given are the shingles that the ``sources`` share with it, in their order there: their ``places`` in the text, and a
+    running count of the other distinct shingles. If both orders agree, the sizes of intersection and union between any
+    two of them are differences of running sums. A source with another order always passes.
+    """
+    similarity, lag = matching.min_similarity, matching.min_shared - 1
+    passing = [sources[1:][(np.diff(sources) == 0) & (np.diff(places) <= 0)]]
+    # Each source starts far below the one before it, which restarts the running minimum.
+    surplus = np.arange(len(places)) - similarity * (places + foreign) - sources * 8 * matching.min_shingles
+    for first, stop in zip(*runs(wanted)):
+        opening = np.minimum.accumulate(surplus + similarity * np.maximum(places - stop + 1, 0))
+        closing = (surplus - similarity * np.maximum(first - places - matching.shingle_words + 1, 0))[lag:]
+        passing.append(sources[lag:][closing + 1 - similarity + _ROUNDING >= opening[: len(closing)]])
+    return np.concatenate(passing)
+
+
 def _run_starts(*columns: np.ndarray) -> np.ndarray:
     """For each row of sorted columns, the first row with the same values."""
     opens = np.append(True, np.any([column[1:] != column[:-1] for column in columns], axis=0))
@@ -259,51 +317,117 @@ class _Buckets:
         tagged = shingles.hashes[places] + first[numbers].view(np.uint64)
         order = np.argsort(tagged, kind="stable")
         places, numbers, tagged = places[order], numbers[order], tagged[order]
-        # Per shingle: the first node of an earlier document that has it, or -1, and how far back its own first has it.
+        # Per shingle: the first node of an earlier document that has it, or -1, and how far back its own last had it.
         self._holder, self._echo = np.full((2, len(shingles.hashes)), -1)
-        holders = numbers[_run_starts(tagged)]
+        opening = _run_starts(tagged)
+        holders = numbers[opening]
         self._holder[places] = np.where(holders < stop[numbers], holders, -1)
-        self._echo[places] = places - places[_run_starts(tagged, numbers)]
+        self._echo[places] = np.diff(places, prepend=0) * (places != places[_run_starts(tagged, numbers)])
+        self._by_shingle = places, numbers, opening
+
+    @cached_property
+    def _index(self) -> tuple[np.ndarray, np.ndarray]:
+        """The nodes that hold each shingle, list after list, and per place the range that lists those before its own.
+
+        Nodes that differ only in shingles which no other node has compare alike, so just the first of them is listed.
+        """
+        (places, numbers, opening), count = self._by_shingle, len(self._shingles.hashes)
+        echo = self._echo[places]
+        shared = np.bincount(opening, echo == 0)[opening] > 1
+        origins, shapes = np.full(len(self._sizes), count), self._first.astype(np.uint64)
+        np.minimum.at(origins, numbers[shared], places[shared])
+        for chosen, values in ((shared, self._shingles.hashes), (echo > 0, self._echo.view(np.uint64))):
+            distances = (places[chosen] - origins[numbers[chosen]]).view(np.uint64)
+            np.add.at(shapes, numbers[chosen], scramble(values[places[chosen]] + scramble(distances)))
+        listed = np.isin(numbers, np.unique(shapes, return_index=True)[1]) & (echo == 0)
+        before, bounds = offsets_of(listed), np.zeros((2, count), np.int64)
+        bounds[0, places], bounds[1, places] = before[opening], before[:-1]
+        return numbers[listed], bounds
+
+    def _reaches(self, number: int, matched: np.ndarray) -> np.ndarray:
+        """Rows ``case, low, high``: where a passage can lie in a node, for several cases of ``matched`` shingles."""
+        (cases, size), here = matched.shape, self._shingles.low[number]
+        origins, echo = np.arange(cases) * size, np.tile(self._echo[here : here + size], cases)
+        low, high = _reach(matched.ravel(), echo, origins, origins + size, self._matching)
+        return np.stack([low // size, low % size, low % size + high - low])
+
+    def _earlier(self, number: int, wanted: np.ndarray) -> Iterator[np.ndarray]:
+        """The earlier nodes in ascending blocks, less some that share too little to put a ``wanted`` word in a passage.
+
+        If the node's commonest shingles are not enough for that, a source must hold one of the rarer ones.
+        """
+        if self._stop[number] - self._first[number] <= SEARCH_BLOCK_ROWS:
+            yield np.arange(self._first[number], self._stop[number])
+            return
+        (holders, bounds), here = self._index, self._shingles.low[number]
+        _, places, spelling = np.unique(self._shingles.only(number).hashes, return_index=True, return_inverse=True)
+        first, stop = bounds[:, here + places]
+        rarity = np.argsort(np.argsort(first - stop))
+        needed, low, high = self._reaches(number, rarity[spelling] <= np.arange(len(places))[:, None])
+        while True:
+            sums = offsets_of(wanted)
+            rare = rarity >= needed[sums[high] > sums[low]].min(initial=len(places))
+            sizes = np.minimum(stop - first, SEARCH_BLOCK_ROWS) * rare
+            heads = holders[ranges(first, sizes)]
+            block = np.unique(heads[heads < self._stop[number]])[:SEARCH_BLOCK_ROWS]
+            if not len(block):
+                return
+            yield block
+            first = first + np.bincount(owners(sizes)[heads <= block[-1]], minlength=len(first))
 
     def _sources(self, number: int, wanted: np.ndarray) -> Iterator[int]:
         """The earlier nodes that may put a word in a passage which is ``wanted`` when their turn comes."""
-        shingles, size, stop = self._shingles, self._sizes[number], self._stop[number]
+        shingles, matching = self._shingles, self._matching
         own = slice(shingles.low[number], shingles.high[number])
-        known, spelling = np.unique(shingles.hashes[own], return_inverse=True)
-        holders, starts = np.unique(self._holder[own]), range(self._first[number], stop, SEARCH_BLOCK_ROWS)
-        blocks, tried = (np.arange(at, min(at + SEARCH_BLOCK_ROWS, stop)) for at in starts), set()
+        known, own_places, spelling = np.unique(shingles.hashes[own], return_index=True, return_inverse=True)
+        holders, tried = np.unique(self._holder[own][self._holder[own] >= 0]), set()
+        others = self._earlier(number, wanted) if len(holders) < self._stop[number] - self._first[number] else ()
         # The first holders of its shingles go ahead, since they mostly leave nothing to search for.
-        for block in chain([holders[holders >= 0]], blocks):
-            if not wanted.any():
-                return
-            sizes, origins = self._sizes[block], np.arange(len(block)) * size
-            places, offsets = ranges(shingles.low[block], sizes), offsets_of(sizes)
-            codes, held = places_in(known, shingles.hashes[places]), np.zeros((len(block), len(known) + 1), bool)
-            held[owners(sizes), codes] = True
-            low, high = _reach(held[:, spelling].ravel(), origins, origins + size, self._matching)
-            rows, sums = low // size, offsets_of(wanted)
-            low, high = low - origins[rows], high - origins[rows]
-            for row, start, end in np.stack([rows, low, high]).T[sums[high] > sums[low]].tolist():
+        for block in chain([holders], others):
+            sizes = self._sizes[block]
+            places, offsets, rows = ranges(shingles.low[block], sizes), offsets_of(sizes), owners(sizes)
+            codes, echo = places_in(known, shingles.hashes[places]), self._echo[places]
+            shared, hopeful = codes < len(known), np.zeros(len(block), bool)
+            if len(known) == len(spelling):
+                foreign = np.cumsum(~shared & (echo == 0))[shared]
+                hopeful[_similar_enough(rows[shared], own_places[codes[shared]], foreign, wanted, matching)] = True
+            else:
+                limits = matching.min_shared, matching.min_similarity
+                hopeful[rows[_with_few_misses(shared, echo, offsets[:-1], offsets[1:], *limits)]] = True
+            if not hopeful.any():
+                continue
+            held = np.zeros((len(block), len(known) + 1), bool)
+            held[rows, codes] = True
+            reaches, sums = self._reaches(number, held[hopeful][:, spelling]), offsets_of(wanted)
+            reaches[0] = np.flatnonzero(hopeful)[reaches[0]]
+            for row, start, end in reaches.T[sums[reaches[2]] > sums[reaches[1]]].tolist():
                 if wanted[start:end].any():
                     # Nodes that differ only in the spelling of what they do not share compare alike.
-                    hits = offsets[row] + np.flatnonzero(codes[offsets[row] : offsets[row + 1]] < len(known))
-                    shared = slice(hits[0], hits[-1] + 1)
-                    shape = codes[shared].tobytes(), self._echo[places[shared]].tobytes()
+                    hits = offsets[row] + np.flatnonzero(shared[offsets[row] : offsets[row + 1]])
+                    shape = codes[hits[0] : hits[-1] + 1].tobytes(), echo[hits[0] : hits[-1] + 1].tobytes()
                     if shape not in tried:
                         tried.add(shape)
                         yield block[row]
+            if not wanted.any():
+                return
 
     def passages(self, wanted: np.ndarray) -> Iterator[tuple]:
         """``number, source, low, high, source_low, source_high, similarity`` of passages with ``wanted`` words."""
         shingles, overhang = self._shingles, self._matching.shingle_words - 1
-        reach = _reach(self._holder >= 0, shingles.low, shingles.high, self._matching)
+
+        @lru_cache(REMEMBERED_COMPARISONS)
+        def compared(hashes: bytes, left: bytes, source: int) -> list[tuple]:
+            own, other = _Shingles.of_one(np.frombuffer(hashes, np.uint64)), shingles.only(source)
+            return list(_similar_ranges(own, other, self._matching, np.frombuffer(left, bool)))
+
+        reach = _reach(self._holder >= 0, self._echo, shingles.low, shingles.high, self._matching)
         wanted = wanted & (depth(*reach, len(wanted)) > 0)
         for number in np.flatnonzero(np.logical_or.reduceat(wanted, shingles.low)):
-            own, here = shingles.only(number), shingles.low[number]
+            hashes, here = shingles.only(number).hashes.tobytes(), shingles.low[number]
             left = wanted[here : shingles.high[number] + overhang]
             for source in self._sources(number, left):
                 there = shingles.low[source]
-                for _, low, high, start, end, similarity in _similar_ranges(own, shingles.only(source), self._matching):
+                for _, low, high, start, end, similarity in compared(hashes, left.tobytes(), source):
                     if left[low : high + overhang].any():
                         left[low : high + overhang] = False
                         yield number, source, here + low, here + high, there + start, there + end, similarity
@@ -333,10 +457,13 @@ def _recurring(packed: DataFrame) -> DataFrame:
 
 
 def _shared_windows(keyed: DataFrame, matching: Matching) -> DataFrame:
-    """The compact windows whose min-hash occurs in several rows, and a few more. Only hashes are shuffled."""
+    """The compact windows whose min-hash occurs in several rows, and a few more, stored. Only hashes are shuffled."""
     lists = ", ".join(f"{name} ARRAY<{kind}>" for name, kind in _WINDOW_COLUMNS.items())
     packed = materialize(annotate(keyed, partial(_windows, matching), lists, ["key"]))
-    return bloom_filtered(packed.select("key", F.inline(F.arrays_zip(*_WINDOW_COLUMNS))), _recurring(packed), ["hash"])
+    windows, recurring = packed.select("key", F.inline(F.arrays_zip(*_WINDOW_COLUMNS))), _recurring(packed)
+    shared = materialize(bloom_filtered(windows, recurring, ["hash"]))
+    release(packed, recurring)
+    return shared
 
 
 def _linked_to_first(windows: DataFrame) -> DataFrame:
@@ -401,10 +528,11 @@ def _with_excerpt(places: DataFrame, keyed: DataFrame) -> DataFrame:
 
 
 def _compared(candidates: DataFrame, keyed: DataFrame, matching: Matching) -> DataFrame:
-    """``key, source, passages, windows`` of each candidate. Texts without a candidate are not moved."""
+    """``key, source, passages, windows`` of each candidate, stored. Texts without a candidate are not moved."""
     sources = _with_excerpt(materialize(candidates.select(*_SOURCE_PLACE).distinct().toDF(*_PLACE)), keyed)
     sources = sources.select(*_PLACE, "text").toDF(*_SOURCE_PLACE, "source_text")
-    pairs = spread_join(materialize(_with_excerpt(candidates, keyed)), sources, _SOURCE_PLACE)
+    excerpts = materialize(_with_excerpt(candidates, keyed))
+    pairs = spread_join(excerpts, sources, _SOURCE_PLACE)
     pairs = pairs.withColumn("source_text", F.expr("if(key = source, NULL, source_text)"))
     added = StructType.fromDDL(
         """passages ARRAY<STRUCT<start: INT, end: INT, source_start: INT, source_end: INT, similarity: DOUBLE>>,
@@ -415,7 +543,9 @@ def _compared(candidates: DataFrame, keyed: DataFrame, matching: Matching) -> Da
     def compare(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return (with_columns(chunk, keep, schema, _compare(matching, chunk)) for chunk in chunks(batches))
 
-    return pairs.mapInArrow(compare, StructType([*pairs.select(*keep).schema, *added]))
+    compared = materialize(pairs.mapInArrow(compare, StructType([*pairs.select(*keep).schema, *added])))
+    release(excerpts)
+    return compared
 
 
 def _verbatim(compared: DataFrame) -> DataFrame:
@@ -441,11 +571,15 @@ def _unsettled(links: DataFrame, passages: DataFrame) -> DataFrame:
     )
 
 
-def _searched(unsettled: DataFrame, windows: DataFrame, keyed: DataFrame, matching: Matching) -> DataFrame:
-    """The further passages of unsettled nodes. All nodes with one min-hash meet in a task, so no pair is a row."""
+def _with_partners(unsettled: DataFrame, windows: DataFrame) -> DataFrame:
+    """The unsettled nodes and all others with their min-hashes, stored with the ``chars`` of their excerpts."""
     partners = bloom_filtered(windows.select("hash", *_PLACE), unsettled, ["hash"])
     nodes = unsettled.unionByName(partners, allowMissingColumns=True).groupBy("hash", *_PLACE)
-    nodes = materialize(nodes.agg(F.max("cut").alias("cut")), chars="coalesce(sum(end - start), 0)")
+    return materialize(nodes.agg(F.max("cut").alias("cut")), chars="coalesce(sum(end - start), 0)")
+
+
+def _searched(nodes: DataFrame, keyed: DataFrame, matching: Matching) -> DataFrame:
+    """The further passages of unsettled nodes. All nodes with one min-hash meet in a task, so no pair is a row."""
     part = F.pmod(F.xxhash64("hash"), F.lit(measure(nodes, "chars") // CHUNK_BYTES + 1))
     parts = spread_out(_with_excerpt(nodes, keyed).drop("end").withColumn("part", part), "part").groupBy("part")
     result = StructType([*nodes.selectExpr("key", "key AS source").schema, *StructType.fromDDL(_PASSAGE_COLUMNS)])
@@ -454,12 +588,16 @@ def _searched(unsettled: DataFrame, windows: DataFrame, keyed: DataFrame, matchi
 
 def _passages(docs: DataFrame, matching: Matching) -> DataFrame:
     keyed = docs.select(row_key("text"), "text")
-    windows = materialize(_shared_windows(keyed, matching))
+    windows = _shared_windows(keyed, matching)
     links = _with_enough_hashes(_linked_to_first(windows), matching)
     links = materialize(links.select("hash", *_PLACE, *_SOURCE_PLACE, "unanimous", "crowded"))
-    compared = materialize(_compared(materialize(_chained(links)), keyed, matching))
+    compared = _compared(materialize(_chained(links)), keyed, matching)
     found = materialize(compared.select("key", "source", F.inline("passages")).unionByName(_verbatim(compared)))
-    return found.unionByName(_searched(materialize(_unsettled(links, found)), windows, keyed, matching))
+    unsettled = materialize(_unsettled(links, found))
+    release(compared, links)
+    nodes = _with_partners(unsettled, windows)
+    release(unsettled, windows)
+    return found.unionByName(_searched(nodes, keyed, matching))
 
 
 def repeated_passages(docs: DataFrame, matching: Matching = STANDARD_MATCHING) -> DataFrame:

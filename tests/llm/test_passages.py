@@ -3,12 +3,15 @@
 import random
 import re
 from collections import Counter, defaultdict
+from unittest import mock
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from searoom.llm import passages as passage_search
 from searoom.llm.passages import compact_windows, remove_repeated_passages, repeated_passages
 from tests.llm.building import assert_passed_through, documents, edited, odd_rows, words
 
@@ -149,3 +152,53 @@ def test_the_first_occurrence_stays_and_odd_rows_are_left_alone(spark, cramped):
     cleaned = remove_repeated_passages(documents(spark, rows)).collect()
     assert Counter(row[:2] for row in cleaned) == Counter([rows[0], *[(2, "😀  end")] * 2, (None, ""), *odd_rows()])
     assert_passed_through(cleaned)
+
+
+def crowded_bucket(kind):
+    # Made up for the test: stuttering junk, or copies of one passage that each have a few words changed.
+    dice, texts = random.Random(3), []
+    for doc in range(300):
+        if kind == "junk":
+            own = [word for word in ("a", *dice.choices("abcdefgh", k=4)) for _ in range(dice.randint(12, 18))]
+        else:
+            own = words(80, 14)
+            for place in dice.sample(range(80), dice.randint(2, 5)):
+                own[place] = dice.choice(["", "often", f"changed{doc}", f"added{doc} {own[place]}"])
+        texts.append(" ".join(own))
+    return texts
+
+
+def searched(texts):
+    uncut = pa.array([[]] * len(texts), pa.list_(pa.struct({"start": pa.int32(), "end": pa.int32()})))
+    keys, zeros = [{"id": doc} for doc in range(len(texts))], [0] * len(texts)
+    nodes = pa.table({"hash": zeros, "key": keys, "start": zeros, "text": texts, "cut": uncut})
+    found = passage_search._search(passage_search.STANDARD_MATCHING, nodes).to_pylist()
+    return {
+        (row["key"]["id"], place)
+        for row in found
+        for place, word in enumerate(re.finditer(r"\S+", texts[row["key"]["id"]]))
+        if row["start"] <= word.start() < row["end"]
+    }
+
+
+@pytest.mark.parametrize("kind", ["junk", "variants"])
+def test_a_crowded_bucket_takes_few_comparisons_for_each_member(kind):
+    texts = crowded_bucket(kind)
+    with mock.patch.object(passage_search, "_similar_ranges", wraps=passage_search._similar_ranges) as compare:
+        assert searched(texts)
+    assert compare.call_count < 4 * len(texts)
+
+
+@pytest.mark.parametrize("kind", ["junk", "variants"])
+def test_the_search_of_a_bucket_cuts_the_same_words_as_comparing_all_pairs(kind, monkeypatch):
+    monkeypatch.setattr(passage_search, "SEARCH_BLOCK_ROWS", 8)
+    texts, matching = crowded_bucket(kind)[:100], passage_search.STANDARD_MATCHING
+    shingled = passage_search._Shingled(passage_search.Texts.of(texts), matching)
+    expected = {
+        (doc, place)
+        for doc in range(len(texts))
+        for source in range(doc)
+        for _, low, high, *_ in passage_search._similar_ranges(shingled.only(doc), shingled.only(source), matching)
+        for place in range(low, high + matching.shingle_words - 1)
+    }
+    assert expected and searched(texts) == expected
