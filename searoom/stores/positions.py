@@ -2,13 +2,19 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from searoom.functions.clock import utc_day
 from searoom.functions.ordering import nulls_last
 from searoom.operators.positions import POSITION_KEY, REPORT_SCHEMA, TIE_ORDER
 from searoom.stores.table import PartitionedTable, by_day
 
+# A task merges about this many rows at most, which it can sort in memory.
+MERGE_TASK_ROWS = 500_000
+
 
 class PositionStore:
     """Partitioned by UTC day. A merge takes only minima and maxima, so batches may come twice and in any order."""
@@ -22,14 +28,20 @@ class PositionStore:
         return self._table.read()
 
     def merge(self, positions: DataFrame) -> None:
-        """Insert new positions and update known ones, rewriting only the days that the batch has reports of."""
-        days = self._table.partitions_of(positions)
-        if not days:
+        """Insert new positions and update known ones, rewriting only the days that the batch has reports of.
+
+        The rows are shuffled once, into stretches of time. That brings together both a key's reports and a day's rows.
+        """
+        per_day = dict(positions.groupBy(utc_day("ts")).count().collect())
+        if not per_day:
             return
         arrivals = dict.fromkeys(("first_received_at", "last_received_at"), F.col("received_at"))
-        stored = self._table.read(days)
+        stored = self._table.read(list(per_day))
+        tasks = math.ceil((stored.count() + sum(per_day.values())) / MERGE_TASK_ROWS)
+        tasks = max(tasks, positions.sparkSession.sparkContext.defaultParallelism)
         merged = (
             stored.union(positions.withColumns(arrivals).select(*stored.columns))
+            .repartitionByRange(tasks, "ts", "mmsi", "latitude", "longitude")
             .groupBy(*POSITION_KEY)
             .agg(
                 F.min(nulls_last(*TIE_ORDER)).alias("report"),
@@ -37,4 +49,4 @@ class PositionStore:
                 F.max("last_received_at").alias("last_received_at"),
             )
         )
-        self._table.replace(merged.select("*", "report.*"))
+        self._table.replace(merged.select("*", "report.*"), is_clustered=True)

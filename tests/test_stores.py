@@ -2,6 +2,7 @@
 
 from datetime import date
 from functools import partial
+from unittest import mock
 
 import pyarrow.parquet as pq
 import pytest
@@ -9,6 +10,7 @@ from pyspark.sql import functions as F
 
 from searoom.operators.ranking import first_per_group
 from searoom.sources.folders import Folder
+from searoom.sources.parquet import parquet_writer
 from searoom.sources.tables import SCHEMAS
 from searoom.stores import segments
 from searoom.stores.encounters import EncounterStore
@@ -49,6 +51,20 @@ def test_positions_merge_in_any_order_and_untouched_days_are_not_rewritten(spark
     assert (merged["first_received_at"], merged["last_received_at"]) == (at(15), at(9005))
 
 
+def test_a_merge_shuffles_its_rows_once_and_writes_few_files_for_a_day(spark, tmp_path, capsys):
+    def explained(rows):
+        rows.explain()
+        return parquet_writer(rows)
+
+    store = PositionStore(spark, str(tmp_path))
+    reports = [report(mmsi, hour * 3600) for mmsi in range(5) for hour in range(10 * 24)]
+    with mock.patch("searoom.stores.table.parquet_writer", explained):
+        store.merge(frame(spark, reports * 2))
+    assert capsys.readouterr().out.count("Exchange") == 1
+    assert store.read().count() == len(reports)
+    assert len(store.read().inputFiles()) < 10 + spark.sparkContext.defaultParallelism
+
+
 def test_late_messages_split_and_rejoin_versions(spark, tmp_path):
     history = VesselHistory(spark, str(tmp_path))
 
