@@ -35,13 +35,18 @@ def on_time() -> Column:
     return seconds_between("ts", "received_at").between(0, MAX_DELAY_S)
 
 
+def punctual(feed: DataFrame, wanted: Column) -> DataFrame:
+    """The on-time reports for which ``wanted`` holds, and the heartbeats."""
+    return feed.where(F.col("is_heartbeat") | (on_time() & wanted))
+
+
 def watermarked(feed: DataFrame, wanted: Column) -> DataFrame:
     """The on-time reports for which ``wanted`` holds, and the heartbeats, with a watermark on ``ts``.
 
     No on-time report can be behind this watermark, as long as deliveries keep the order of arrival. Reports with a
     wrong clock are filtered out before they could push it ahead. Heartbeats can be told by their null ``mmsi``.
     """
-    return feed.where(F.col("is_heartbeat") | (on_time() & wanted)).withWatermark("ts", f"{WATERMARK_DELAY_S} seconds")
+    return punctual(feed, wanted).withWatermark("ts", f"{WATERMARK_DELAY_S} seconds")
 
 
 class Feed:

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import json
 from abc import ABC, abstractmethod
 
 from pyspark.sql import DataFrame, SparkSession
@@ -40,11 +39,6 @@ class StreamingJob(ABC):
             "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
         }
 
-    def watermark_s(self, name: str, batch_id: int) -> int:
-        """The watermark of a query's micro-batch, which the checkpoint fixes before the batch first runs."""
-        header = self.output.first_line(f"checkpoints/{name}/offsets/{batch_id}", starting_with="{")
-        return json.loads(header)["batchWatermarkMs"] // 1000
-
     def start(self, **trigger: str | bool) -> list[StreamingQuery]:
         """Start the queries with the given trigger, such as ``processingTime="1 minute"``."""
         with with_settings(self.spark, self.settings()):

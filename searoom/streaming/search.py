@@ -1,8 +1,8 @@
 """The search on the live feed: moving points, alerts, episodes and the board of candidates.
 
-Reports arrive out of order, but a point must be judged against its true predecessor. So the stream first runs
-through a watermarked aggregation by position. It settles repeats, and it holds each point back until no on-time
-report can come before it. What leaves it is the feed in consecutive slices of time.
+Reports arrive out of order, but a point must be judged against its true predecessor. So each micro-batch holds
+back its last hour of reports, before which an on-time report can still come, and they wait for the next one. What is
+let through is the feed in consecutive slices of time. Only the waiting reports are kept as state.
 
 Each slice then goes through the very operators of the batch search, together with a small carry-over from the
 slices before it: the last minutes of points and each vessel's point before those, the open episodes, the board.
@@ -20,13 +20,13 @@ from pyspark.sql.types import StructType
 
 from searoom.functions.ordering import nulls_last
 from searoom.operators import episodes
-from searoom.operators.cleaning import JUDGED_COLUMNS, STEP_COLUMNS, with_steps, with_verdicts
+from searoom.operators.cleaning import JUDGED_COLUMNS, STEP_COLUMNS, track_diagnostics, with_verdicts
 from searoom.operators.encounters import RANKING_TIES, encounter_pairs, ranked_encounters
 from searoom.operators.positions import POSITION_KEY, narrowed, tie_columns
 from searoom.operators.support import candidate_support
 from searoom.sources.folders import Folder
 from searoom.sources.parquet import parquet_writer, read_parquet
-from searoom.streaming.feed import watermarked
+from searoom.streaming.feed import WATERMARK_DELAY_S, punctual
 from searoom.streaming.monitors import FeedJob
 from searoom.workspace import materialize
 
@@ -75,14 +75,9 @@ class SlicedJob(FeedJob):
         """Handle the moving points of one slice and of the overlap before it."""
 
     def writers(self) -> dict[str, DataStreamWriter]:
-        positions = narrowed(watermarked(self.feed, self.is_in_area()), *self.NEEDS)
-        ties = tie_columns(positions)
-        settled = (
-            positions.groupBy(*POSITION_KEY)
-            .agg(F.min(nulls_last(*ties)).alias("report"))
-            .select(*POSITION_KEY, *(f"report.{column}" for column in ties))
-        )
-        return {"table": settled.writeStream.outputMode("append").foreachBatch(self._on_batch)}
+        positions = narrowed(punctual(self.feed, self.is_in_area()), *self.NEEDS)
+        positions = positions.select(*POSITION_KEY, *tie_columns(positions))
+        return {"table": positions.writeStream.foreachBatch(self._on_batch)}
 
     def _finished_slices(self) -> list[tuple[int, int, int]]:
         """Batch, last second and folder number of each complete carry-over, oldest first."""
@@ -90,20 +85,24 @@ class SlicedJob(FeedJob):
         return sorted((*map(int, name.split("_")), turn) for name, turn in marks)
 
     def _on_batch(self, batch: DataFrame, batch_id: int) -> None:
-        # The stateful part of the query is run once, by this write, however often the slice is read afterwards.
+        # The feed is filtered once, by this write, however often the slice is read afterwards.
         parquet_writer(batch).mode("overwrite").save(self.output / "slice")
-        settled = read_parquet(self.spark, self.output / "slice", batch.schema.toDDL())
+        arrived = read_parquet(self.spark, self.output / "slice", batch.schema.toDDL())
+        (latest,) = arrived.agg(F.max(F.unix_seconds("ts"))).first()
+        if latest is None:
+            return
         earlier = [finished for finished in self._finished_slices() if finished[0] < batch_id]
         _, since, turn = earlier[-1] if earlier else (None, int(self.search.period.start.timestamp()) - 1, 1)
-        until = self.watermark_s("table", batch_id)
-        if until <= since:
-            return
+        until = max(since, latest - WATERMARK_DELAY_S)
         now = Slice(batch_id, since, until, self.output / f"carry/{turn}", self.output / f"carry/{1 - turn}")
-        self.process(self._moving_points(settled.where("mmsi IS NOT NULL"), now), now)
+        reports = now.with_inherited("waiting", arrived.where(f"mmsi IS NOT NULL AND unix_seconds(ts) > {since}"))
+        is_settled = F.unix_seconds("ts") <= until
+        self.process(self._moving_points(reports.where(is_settled), now), now)
+        now.hand_on("waiting", reports.where(~is_settled))
         Folder(self.spark, now.handed_on).touch(f"{_FINISHED}/{batch_id}_{until}")
 
     def _moving_points(self, settled: DataFrame, now: Slice) -> DataFrame:
-        judged = with_verdicts(with_steps(now.with_inherited("points", settled)), self.search.cleaning)
+        judged = with_verdicts(track_diagnostics(now.with_inherited("points", settled)), self.search.cleaning)
         roles = {
             "is_given": F.expr(f"kept AND unix_seconds(ts) > {now.since - self.overlap_s}"),
             "is_carried": F.expr(f"next_ts IS NULL OR unix_seconds(next_ts) > {now.until - self.overlap_s}"),

@@ -128,6 +128,18 @@ def test_an_episode_is_written_once_the_watermark_has_passed_it(spark, tmp_path)
     assert [(row["mmsi_a"], second_of(row["end_ts"])) for row in rows_of(job.read())] == [(1, 90)]
 
 
+def test_the_live_search_holds_back_only_the_last_hour_of_a_batch(spark, tmp_path):
+    feed = Feed(spark, str(tmp_path / "feed"))
+    job = EncounterEpisodes(feed.read(), str(tmp_path / "job"))
+    feed.deliver(frame(spark, sail(1, range(0, 36_001, 600))))
+    (query,) = job.start(availableNow=True)
+    query.awaitTermination()
+    assert not any(batch["stateOperators"] for batch in query.recentProgress)
+    (waiting,) = tmp_path.glob("job/carry/*/waiting")
+    held_back = sorted(second_of(row["ts"]) for row in rows_of(spark.read.parquet(str(waiting))))
+    assert held_back == list(range(32_400, 36_001, 600))
+
+
 def test_a_backlog_is_taken_in_bounded_batches_with_state_off_the_heap(spark, tmp_path, recording, recorded_tables):
     feed = Feed(spark, str(tmp_path / "feed"))
     with mock.patch("searoom.streaming.feed.FILE_ROWS", 100):
