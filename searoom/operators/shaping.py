@@ -78,10 +78,15 @@ def _split(fixes: DataFrame, tolerance_m: float, in_the_middle: bool) -> DataFra
         .groupBy(*_SPAN)
         .agg(F.when(F.max(error_m) > tolerance_m, F.max_by("ts", merit)).alias("cut"))
     )
-    fixes = lookup_join(fixes, cuts, _SPAN)
-    earlier = fixes.where("coalesce(ts <= cut, fix_no IN (first.fix_no, last.fix_no))")
-    later = fixes.where("ts >= cut").withColumns({"chunk": F.unix_seconds("cut"), "own": F.expr("own AND ts > cut")})
-    return earlier.union(later).drop("first", "last", "cut")
+    # Both halves come from one pass over the fixes. A union of them would double the partitions at every step.
+    return (
+        lookup_join(fixes, cuts, _SPAN)
+        .withColumn("is_later", F.expr("explode(array(false, true))"))
+        .where("if(is_later, ts >= cut, coalesce(ts <= cut, fix_no IN (first.fix_no, last.fix_no)))")
+        .withColumn("chunk", F.expr("if(is_later, unix_seconds(cut), chunk)"))
+        .withColumn("own", F.expr("own AND (NOT is_later OR ts > cut)"))
+        .drop("first", "last", "cut", "is_later")
+    )
 
 
 def simplified_tracks(segmented: DataFrame, tolerance_m: float = 25.0, chunk_fixes: int = CHUNK_FIXES) -> DataFrame:
@@ -96,5 +101,6 @@ def simplified_tracks(segmented: DataFrame, tolerance_m: float = 25.0, chunk_fix
     while measure(spans := _long_spans(fixes, chunk_fixes), "rows"):
         ready.append(lookup_join(fixes, spans, _SPAN, how="left_anti"))
         in_the_middle = len(ready) % STEPS_PER_HALVING == 0
-        fixes = materialize(_split(lookup_join(fixes, spans, _SPAN), tolerance_m, in_the_middle))
+        # Few fixes are in long spans, so they do not keep as many partitions as all tracks together need.
+        fixes = materialize(_split(lookup_join(fixes, spans, _SPAN), tolerance_m, in_the_middle).hint("rebalance"))
     return _map_chunks(reduce(DataFrame.unionByName, ready, fixes), partial(curves.simplify, tolerance_m))

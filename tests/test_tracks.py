@@ -128,6 +128,21 @@ def test_simplified_tracks_are_faithful_and_about_as_short_as_the_recursion_make
     assert len(kept) <= 1.1 * sum(len(brute.simplified(track, 25)) for track in winding_tracks())
 
 
+def test_cutting_long_spans_again_and_again_does_not_multiply_the_tasks(spark):
+    partitions = []
+
+    def counted(rows):
+        stored = materialize(rows)
+        if "own" in stored.columns:
+            partitions.append(stored.rdd.getNumPartitions())
+            assert partitions[-1] <= partitions[0]
+        return stored
+
+    with mock.patch.object(shaping, "materialize", counted):
+        shaping.simplified_tracks(segmented(spark, wander(1, 300, seed=1)), chunk_fixes=100)
+    assert len(partitions) > 2
+
+
 def test_a_vessel_that_lies_still_for_many_chunks_keeps_two_fixes(spark):
     seconds = F.explode(F.sequence(F.lit(at(0)), F.lit(at(49_999)), F.expr("INTERVAL 1 SECOND")))
     fixes = tracks.track_fixes(frame(spark, [report(1, 0)]).withColumn("ts", seconds), RULES)
