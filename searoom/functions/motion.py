@@ -56,9 +56,9 @@ def difference(first: str, second: str) -> Column:
     return F.expr(f"hypot({first}.east - {second}.east, {first}.north - {second}.north)")
 
 
-def displaced(east_m: Column, north_m: Column) -> tuple[Column, Column]:
-    """The valid latitude and longitude that lie at an offset from a row's position."""
-    latitude = F.col("latitude") + north_m / METRES_PER_ARC_DEGREE
-    metres_per_degree_east = F.expr(f"{METRES_PER_ARC_DEGREE}D * greatest(cos(radians(latitude)), 1e-6)")
-    longitude = F.col("longitude") + east_m / metres_per_degree_east
+def displaced(east_m: Column, north_m: Column, point: str = "") -> tuple[Column, Column]:
+    """The valid latitude and longitude that lie at an offset from a point."""
+    latitude = F.col(f"{point}latitude") + north_m / METRES_PER_ARC_DEGREE
+    metres_per_degree_east = F.expr(f"{METRES_PER_ARC_DEGREE}D * greatest(cos(radians({point}latitude)), 1e-6)")
+    longitude = F.col(f"{point}longitude") + east_m / metres_per_degree_east
     return F.least(F.greatest(latitude, F.lit(-90.0)), F.lit(90.0)), wrap_degrees(longitude)

@@ -10,11 +10,12 @@ a long one. Meetings that the reports show anyway are left out, and so are numbe
 from __future__ import annotations
 
 import math
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from searoom.config import Cleaning, Search
+from searoom.config import Search
 from searoom.functions import motion
 from searoom.functions.clock import MINUTE_S, seconds_between, time_slot
 from searoom.functions.geo import KNOT_IN_METRES_PER_SECOND, cartesian_m
@@ -22,23 +23,33 @@ from searoom.functions.projection import with_columns_once
 from searoom.operators.echoes import echo_numbers
 from searoom.operators.episodes import EPISODE_GAP_S
 from searoom.operators.grid import within_metres
-from searoom.operators.joins import lookup_join, spread_out
+from searoom.operators.joins import bloom_filtered, fits_broadcast, lookup_join, spread_out
 from searoom.operators.pairing import near_pairs
 from searoom.operators.positions import POINT, POSITION_KEY
 from searoom.operators.range_joins import Axis, overlap_join
 from searoom.operators.ranking import first_per_group
 from searoom.operators.timeline import Timeline
 from searoom.operators.tracks import continues
-from searoom.workspace import materialize
+from searoom.workspace import expanded, materialize
 
 MIN_LIKELIHOOD = 0.02
 # The error of a fix itself, the length of the stretches from which wander is learned, and its value without any.
 FIX_ERROR_M = 10.0
 TRIAL_S = 1200
 DEFAULT_WANDER = 0.02
+# This much of an expected path is shuffled as one row.
+LEG_MINUTES = 15
 
 _SILENCE = ("dark_mmsi", "t0")
 _WAYS = ("east", "north")
+# What fixes an expected path: where it starts, the way to its end, and the velocities at both.
+_CURVE = {f"from_{name}": name for name in ("latitude", "longitude")} | {
+    f"{name}_{way}": f"{vector}.{way}"
+    for name, vector in {"way": "way", "leaving": "velocity", "arriving": "next_velocity"}.items()
+    for way in _WAYS
+}
+_AXES = ("x", "y", "z")
+_HEARD, _DARK = ("latitude", "longitude"), ("dark.latitude", "dark.longitude")
 # The logistic curve of this steepness stays within 0.01 of the normal distribution function.
 _LOGISTIC_SCALE = 1.702
 
@@ -64,49 +75,54 @@ def learn_wander(fixes: DataFrame) -> float:
     return float(f"{max(quartile / math.sqrt(-2 * math.log(0.25)), 0.001):.2g}")
 
 
+def _silence_ends(search: Search) -> tuple[Column, Column]:
+    """The second of a fix, and that of the ``next`` one or of the period's end."""
+    return F.unix_seconds("ts"), F.unix_seconds(F.coalesce("next.ts", F.lit(search.period.end)))
+
+
 def _silences(fixes: DataFrame, search: Search) -> DataFrame:
     """The fixes after which a vessel is dark, from second ``t0`` to ``t1``."""
-    period_end = F.unix_seconds(F.lit(search.period.end))
-    timed = fixes.withColumns({"t0": F.unix_seconds("ts"), "t1": F.coalesce(F.unix_seconds("next.ts"), period_end)})
-    return timed.where(f"t1 - t0 > {search.cleaning.max_gap_s}")
+    silences = fixes.where("silence IS NOT NULL").select(*POSITION_KEY, "velocity", "silence.*")
+    return silences.withColumns(dict(zip(("t0", "t1"), _silence_ends(search))))
 
 
-def _expected_paths(silences: DataFrame, search: Search, wander: float, max_error_m: float) -> DataFrame:
-    """A dark vessel's expected position, velocity and ``error_m`` at whole minutes.
-
-    Minutes are left out where the error is too great, or where no vessel could keep up with the path.
-    """
-    gaps = spread_out(silences.withColumn("way", motion.offset_m("", "next.")), "mmsi", "ts")
+def _dark_minutes(silences: DataFrame, wander: float, max_error_m: float) -> DataFrame:
+    """The whole minutes of each silence, with the curve that the vessel is expected to follow."""
+    curve = (f"{value} AS {name}" for name, value in _CURVE.items())
+    gaps = silences.withColumn("way", motion.offset_m("", "next.")).selectExpr("mmsi AS dark_mmsi", "t0", "t1", *curve)
     # This far from both ends of a silence the error is too great, so the minutes there are not even listed.
     reach_s = math.ceil(2 * (max_error_m / wander) ** (2 / 3))
     minutes = (
         f"sequence(floor({first} / {MINUTE_S}), floor({last} / {MINUTE_S}))"
         for first, last in (("t0", f"least(t1, t0 + {reach_s})"), (f"greatest(t0, t1 - {reach_s})", "t1"))
     )
+    moments = spread_out(gaps, *_SILENCE).selectExpr("*", "explode(array_union({}, {})) AS minute".format(*minutes))
+    return moments.where(f"minute * {MINUTE_S} > t0 AND minute * {MINUTE_S} < t1")
+
+
+def _expected_paths(moments: DataFrame, search: Search, wander: float, max_error_m: float) -> DataFrame:
+    """Add a dark vessel's expected position ``dark``, its ``dark_velocity`` and ``error_m`` at the ``minute``.
+
+    Minutes are left out where the error is too great, or where no vessel could keep up with the path.
+    """
     # The cubic Hermite curve. For a vessel that is never heard again u stays 0, which leaves dead reckoning.
-    offset = """velocity.{0} * t * pow(1 - u, 2)
-        + coalesce(way.{0} * u * u * (3 - 2 * u) - next_velocity.{0} * t * u * (1 - u), 0)"""
-    velocity = """velocity.{0} * (1 - u) * (1 - 3 * u)
-        + coalesce(way.{0} * 6 * u * (1 - u) / (t1 - t0) - next_velocity.{0} * u * (2 - 3 * u), 0) AS {0}"""
-    moments = (
-        gaps.selectExpr("*", "explode(array_union({}, {})) AS minute".format(*minutes))
-        .selectExpr("*", f"minute * {MINUTE_S} - t0 AS t")
-        .where("t > 0 AND t < t1 - t0")
-        .selectExpr("*", "if(next IS NULL, 0, t / (t1 - t0)) AS u")
-    )
+    offset = """leaving_{0} * t * pow(1 - u, 2)
+        + coalesce(way_{0} * u * u * (3 - 2 * u) - arriving_{0} * t * u * (1 - u), 0)"""
+    velocity = """leaving_{0} * (1 - u) * (1 - 3 * u)
+        + coalesce(way_{0} * 6 * u * (1 - u) / (t1 - t0) - arriving_{0} * u * (2 - 3 * u), 0) AS {0}"""
+    timed = moments.selectExpr("*", f"minute * {MINUTE_S} - t0 AS t")
+    timed = timed.selectExpr("*", "if(way_north IS NULL, 0, t / (t1 - t0)) AS u")
     expected = {
         **{way: F.expr(offset.format(way)) for way in _WAYS},
         "dark_velocity": F.struct(*(F.expr(velocity.format(way)) for way in _WAYS)),
         "error_m": F.expr(f"hypot({FIX_ERROR_M}, {wander} * pow(t * (1 - u), 1.5))"),
     }
-    latitude, longitude = motion.displaced(F.col("east"), F.col("north"))
+    latitude, longitude = motion.displaced(F.col("east"), F.col("north"), "from_")
     top_speed = search.cleaning.max_implied_knots * KNOT_IN_METRES_PER_SECOND
-    return (
-        with_columns_once(moments, expected)
-        .where((F.col("error_m") <= max_error_m) & (motion.length("dark_velocity") <= top_speed))
-        .withColumn("dark", F.struct(latitude.alias("latitude"), longitude.alias("longitude")))
-        .selectExpr("mmsi AS dark_mmsi", "t0", "t1", "minute", "error_m", "dark", "dark_velocity")
-    )
+    is_examined = (F.col("error_m") <= max_error_m) & (motion.length("dark_velocity") <= top_speed)
+    dark = F.struct(latitude.alias("latitude"), longitude.alias("longitude"))
+    paths = with_columns_once(with_columns_once(timed, expected).where(is_examined), {"dark": dark})
+    return paths.drop("t", "u", *_WAYS)
 
 
 def _chance_within(radius_m: float, expected_m: Column, error_m: Column) -> Column:
@@ -115,8 +131,26 @@ def _chance_within(radius_m: float, expected_m: Column, error_m: Column) -> Colu
     return (far - near) / 2
 
 
-def _with_velocities(fixes: DataFrame, rules: Cleaning) -> DataFrame:
-    """Each fix with the ``next`` one and the velocity at both: as reported, else as sailed, else none."""
+def _doubt_m(radius_m: float, min_likelihood: float) -> Column:
+    """An expected passing distance beyond which :func:`_chance_within` is below ``min_likelihood``."""
+    scale_m = F.col("error_m") / _LOGISTIC_SCALE
+    bound = F.sinh(radius_m / scale_m) / min_likelihood - F.cosh(radius_m / scale_m)
+    # The exact inverse gets a margin, since passing distances are measured on a plane and nearness on the globe.
+    inverse_m = 1.1 * scale_m * F.acosh(F.greatest(bound, F.lit(1.0)))
+    return F.least(inverse_m, scale_m * -math.log(min_likelihood)) + radius_m
+
+
+def _nearest_minute(moment: str) -> Column:
+    return F.expr(f"floor(unix_seconds({moment}) / {MINUTE_S} + 0.5D)")
+
+
+def _with_velocities(fixes: DataFrame, search: Search) -> DataFrame:
+    """Each fix with its velocity: as reported, else as sailed, else none.
+
+    Before a ``silence``, that struct has the ``next`` fix and its velocity. A vessel's first fix within half a minute
+    of a whole minute ``is_sighting``.
+    """
+    rules, (t0, t1) = search.cleaning, _silence_ends(search)
 
     def known_velocity(point: str, *steps: tuple[str, str]) -> Column:
         sailed = (F.when(continues(*step, rules), motion.step_velocity(*step)) for step in steps)
@@ -126,28 +160,47 @@ def _with_velocities(fixes: DataFrame, rules: Cleaning) -> DataFrame:
     fixes = Timeline().with_neighbours(reporting, [*POINT, "reported"], reach=2)
     fixes = with_columns_once(fixes, {"velocity": known_velocity("", ("prev.", ""), ("", "next."))})
     fixes = with_columns_once(fixes, {"next_velocity": known_velocity("next.", ("next.", "next2."))})
-    return fixes.select("mmsi", *POINT, F.col("next").dropFields("reported").alias("next"), "velocity", "next_velocity")
+    silence = F.struct(F.col("next").dropFields("reported").alias("next"), "next_velocity")
+    return fixes.select(
+        *POSITION_KEY,
+        "velocity",
+        F.when(t1 - t0 > rules.max_gap_s, silence).alias("silence"),
+        (~_nearest_minute("ts").eqNullSafe(_nearest_minute("prev.ts"))).alias("is_sighting"),
+    )
 
 
-def _sightings_near(paths: DataFrame, fixes: DataFrame, doubt_m: Column, cell_m: float) -> DataFrame:
-    """Each expected position with the other vessels that can come within ``doubt_m`` of it in a minute either way.
+def _without_echoes(fixes: DataFrame) -> DataFrame:
+    """The fixes of real vessels, stored. They are written a second time only if it takes a shuffle to find them."""
+    fixes = materialize(fixes)
+    echoes = materialize(echo_numbers(fixes).select("mmsi"))
+    real = lookup_join(fixes, echoes, ["mmsi"], how="left_anti")
+    return expanded(real, fixes, 1) if fits_broadcast(echoes) else materialize(real)
 
-    A vessel is taken at its first fix within half a minute of the expected position's time.
-    """
-    nearest_minute = F.expr(f"floor(unix_seconds(ts) / {MINUTE_S} + 0.5D)")
-    sightings = fixes.select("mmsi", *POINT, "velocity", nearest_minute.alias("minute"))
-    sightings = first_per_group(sightings, ["mmsi", "minute"], ["ts"])
-    sightings = materialize(sightings.withColumn("reach_m", motion.length("velocity") * 1.5 * MINUTE_S))
-    paths = paths.withColumn("dark_reach_m", motion.length("dark_velocity") * MINUTE_S + doubt_m)
-
-    heard, dark = ("latitude", "longitude"), ("dark.latitude", "dark.longitude")
-    reach, dark_reach = F.col("reach_m"), F.col("dark_reach_m")
+
+def _legs(paths: DataFrame, dark_reach_m: Column) -> DataFrame:
+    """One row for the ``n_minutes`` of a path in each ``leg`` of time: its curve, and a box around all it can reach."""
+    paths = with_columns_once(paths, {"reach_m": dark_reach_m, **dict(zip(_AXES, cartesian_m(*_DARK)))})
+    return paths.groupBy(*_SILENCE, "t1", *_CURVE, F.floor(F.col("minute") / LEG_MINUTES).alias("leg")).agg(
+        *map(F.expr, ("count(*) AS n_minutes", "min(minute) AS first_minute", "max(minute) AS last_minute")),
+        *(F.expr(f"floor(min({axis} - reach_m)) AS low_{axis}") for axis in _AXES),
+        *(F.expr(f"ceil(max({axis} + reach_m)) AS high_{axis}") for axis in _AXES),
+    )
+
+
+def _sightings_near(legs: DataFrame, fixes: DataFrame, cell_m: float) -> DataFrame:
+    """Each leg's curve with the sightings of other vessels that can get into its box in a minute either way."""
+    sightings = fixes.where("is_sighting").select(*POSITION_KEY, "velocity")
+    minute, reach = _nearest_minute("ts"), motion.length("velocity") * 1.5 * MINUTE_S
     axes = [
-        Axis(cell_m, (here - reach, here + reach), (there - dark_reach, there + dark_reach))
-        for here, there in zip(cartesian_m(*heard), cartesian_m(*dark))
+        Axis(cell_m, (here - reach, here + reach), (F.col(f"low_{axis}"), F.col(f"high_{axis}")))
+        for here, axis in zip(cartesian_m(*_HEARD), _AXES)
     ]
-    near = F.expr("mmsi != dark_mmsi") & within_metres(heard, dark, reach + dark_reach)
-    return overlap_join(sightings, paths, axes, near, ["minute"])
+    near = minute.between(F.col("first_minute"), F.col("last_minute")) & F.expr("mmsi != dark_mmsi")
+    # The polar axis goes first, as it is the cheapest to work out.
+    for axis in reversed(axes):
+        near &= (axis.left[0] <= axis.right[1]) & (axis.right[0] <= axis.left[1])
+    joined = overlap_join(sightings.withColumn("leg", F.floor(minute / LEG_MINUTES)), legs, axes, near, ["leg"])
+    return joined.select(*sightings.columns, *_SILENCE, "t1", *_CURVE, minute.alias("minute"), reach.alias("reach_m"))
 
 
 def _with_closest_pass(near: DataFrame) -> DataFrame:
@@ -171,15 +224,20 @@ def _with_closest_pass(near: DataFrame) -> DataFrame:
 def _unobserved(passes: DataFrame, fixes: DataFrame, search: Search) -> DataFrame:
     """The passes that would not merely prolong an episode which the two vessels' fixes show."""
     slot, keys = f"floor({{}} / {EPISODE_GAP_S})", ["dark_mmsi", "other_mmsi", "slot"]
-    seen = (
-        near_pairs(fixes.select(*POSITION_KEY), search.thresholds.radius_m, search.thresholds.tolerance_s)
+    points = expanded(fixes.select(*POSITION_KEY), fixes, 1)
+    seen = materialize(
+        near_pairs(points, search.thresholds.radius_m, search.thresholds.tolerance_s)
         .withColumn("seen", F.unix_seconds(F.least("ts_a", "ts_b")))
         .selectExpr("seen", "stack(2, mmsi_a, mmsi_b, mmsi_b, mmsi_a) AS (dark_mmsi, other_mmsi)")
         .selectExpr("*", "explode(sequence({0} - 1, {0} + 1)) AS slot".format(slot.format("seen")))
+        .distinct()
     )
     close_in_time = F.abs(F.col("second") - F.col("seen")) <= EPISODE_GAP_S
     slotted = materialize(passes.withColumn("slot", F.expr(slot.format("second"))))
-    return lookup_join(slotted, seen.distinct(), keys, close_in_time, "left_anti")
+    if fits_broadcast(seen):
+        return lookup_join(slotted, seen, keys, close_in_time, "left_anti")
+    doubtful, unseen = (bloom_filtered(slotted, seen, keys, how) for how in ("left_semi", "left_anti"))
+    return lookup_join(doubtful, seen, keys, close_in_time, "left_anti").unionByName(unseen)
 
 
 def dark_encounters(fixes: DataFrame, search: Search, min_likelihood: float = MIN_LIKELIHOOD) -> DataFrame:
@@ -189,14 +247,17 @@ def dark_encounters(fixes: DataFrame, search: Search, min_likelihood: float = MI
     one row without another vessel. ``unexamined_minutes`` are those of the silence about which nothing can be said: the
     path is so uncertain that not even a vessel right on it would reach that likelihood, or it is too fast to sail.
     """
-    rules, radius_m = search.cleaning, search.thresholds.radius_m
-    fixes = materialize(_with_velocities(fixes, rules))
-    fixes = materialize(lookup_join(fixes, echo_numbers(fixes).select("mmsi"), ["mmsi"], how="left_anti"))
+    radius_m = search.thresholds.radius_m
+    fixes = _without_echoes(_with_velocities(fixes, search))
     silences, max_error_m = _silences(fixes, search), _LOGISTIC_SCALE / 2 * radius_m / min_likelihood
-    paths = materialize(_expected_paths(silences, search, learn_wander(fixes), max_error_m))
-
-    doubt_m = F.col("error_m") * (-math.log(min_likelihood) / _LOGISTIC_SCALE) + radius_m
-    passes = _with_closest_pass(_sightings_near(paths, fixes, doubt_m, cell_m=6 * max(max_error_m, 1000.0)))
+    wander = learn_wander(fixes)
+    on_path = partial(_expected_paths, search=search, wander=wander, max_error_m=max_error_m)
+    dark_reach_m = motion.length("dark_velocity") * MINUTE_S + _doubt_m(radius_m, min_likelihood)
+
+    # A path travels as a few legs, and is worked out again for the minutes in which another vessel is about.
+    legs = materialize(_legs(on_path(_dark_minutes(silences, wander, max_error_m)), dark_reach_m))
+    near = on_path(_sightings_near(legs, fixes, cell_m=6 * max(max_error_m, 1000.0)))
+    passes = _with_closest_pass(near.where(within_metres(_HEARD, _DARK, F.col("reach_m") + dark_reach_m)))
     likelihood = _chance_within(radius_m, F.col("expected_distance_m"), F.col("error_m"))
     estimate = ("expected_distance_m", "error_m", "likelihood")
     latitude, longitude = motion.displaced(*(F.expr(f"dark_velocity.{way} * wait_s") for way in _WAYS))
@@ -210,7 +271,7 @@ def dark_encounters(fixes: DataFrame, search: Search, min_likelihood: float = MI
     likeliest = first_per_group(_unobserved(likely, fixes, search), [*_SILENCE, "other_mmsi"], likeliest_first)
     return (
         silences.selectExpr("mmsi AS dark_mmsi", "t0", "t1", "ts AS gap_start", "next.ts AS gap_end")
-        .join(paths.groupBy(*_SILENCE).count(), list(_SILENCE), "left")
+        .join(legs.groupBy(*_SILENCE).agg(F.sum("n_minutes").alias("count")), list(_SILENCE), "left")
         .join(likeliest, list(_SILENCE), "left")
         .selectExpr(
             "dark_mmsi",

@@ -9,7 +9,7 @@ from searoom.operators.joins import lookup_join
 from searoom.operators.pairing import VESSEL_PAIR, near_pairs
 from searoom.operators.positions import POSITION_KEY
 from searoom.operators.ranking import first_per_group
-from searoom.workspace import materialize, renamed
+from searoom.workspace import expanded, materialize, renamed
 
 # An echo lies this close to a position of the same second, and makes up at least this much of its number's track.
 ECHO_RADIUS_M = 30.0
@@ -18,7 +18,7 @@ MIN_ECHO_SHARE = 0.75
 
 def echo_numbers(fixes: DataFrame, radius_m: float = ECHO_RADIUS_M, min_share: float = MIN_ECHO_SHARE) -> DataFrame:
     """The numbers whose fixes mostly coincide with those of one better-heard vessel, which ``echo_of`` names."""
-    fixes = materialize(fixes.select(*POSITION_KEY))
+    fixes = materialize(expanded(fixes.select(*POSITION_KEY), fixes, 1))
     heard = materialize(fixes.groupBy("mmsi").agg(F.count("*").alias("n_fixes")))
     together = (
         near_pairs(fixes, radius_m, tolerance_s=0)

@@ -3,12 +3,14 @@
 import math
 from collections import Counter
 from itertools import product
+from unittest import mock
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from searoom.config import STANDARD, Cleaning, Search
+from searoom.learning import dark
 from searoom.learning.dark import dark_encounters
 from searoom.learning.forests import Forest
 from searoom.operators.tracks import position_at_time
@@ -145,6 +147,28 @@ def test_a_vessel_that_crossed_a_silent_one_is_likelier_than_one_that_kept_away(
     assert brute.metres(by_other[2], place()) < 80 and by_other[2]["unexamined_minutes"] == 0
 
 
+def test_a_dark_path_is_joined_as_a_few_legs_and_misses_no_vessel_at_the_edge_of_likelihood(spark, tmp_path):
+    silent = sail(1, range(-1200, 1, 60))
+    beside = {mmsi: 100.0 * mmsi for mmsi in range(2, 30)}
+    heard_once = [report(mmsi, 1800, 9000, north, sog=5 / KNOT) for mmsi, north in beside.items()]
+    folder = write_tables(tmp_path, ais_reports=silent + heard_once)
+    with (
+        mock.patch.object(dark, "learn_wander", return_value=0.02),
+        mock.patch.object(dark, "overlap_join", wraps=dark.overlap_join) as join,
+    ):
+        found = rows_of(models.dark_encounter_likelihood(spark, folder).where("dark_mmsi = 1"))
+
+    steepness = 1.702 / 2 / math.hypot(dark.FIX_ERROR_M, 0.02 * 1800**1.5)
+    chances = {
+        mmsi: (math.tanh(steepness * (north + 80)) - math.tanh(steepness * (north - 80))) / 2
+        for mmsi, north in beside.items()
+    }
+    likely = {mmsi: chance for mmsi, chance in chances.items() if chance >= dark.MIN_LIKELIHOOD}
+    assert 0 < len(likely) < len(beside)
+    assert {row["other_mmsi"]: row["likelihood"] for row in found} == pytest.approx(likely, rel=1e-3)
+    assert join.call_args.args[1].count() <= 5 * (1 + len(beside))
+
+
 def test_a_meeting_that_was_seen_is_not_dark_and_a_long_silence_is_reported_as_unexamined(spark, tmp_path):
     silent = sail(1, range(-3000, 1, 50)) + sail(1, range(600_000, 602_000, 50), (0, 40_000), when=600_000)
     met_at_the_edge = sail(2, range(-3000, 3001, 50), (50, 0), (0, 5))
