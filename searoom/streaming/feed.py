@@ -25,6 +25,8 @@ FEED_SCHEMA = f"{SCHEMAS['ais_reports']}, is_heartbeat BOOLEAN"
 
 BATCH_BYTES_PER_CORE = 8 << 20
 FILE_ROWS = 250_000
+# A task puts about this many reports in order at most, however large a delivery is.
+SORT_TASK_ROWS = 900_000
 
 # Spark names a file after its task, and its number within that task.
 _PART_FILE = re.compile(r"part-(\d+)-.*-c(\d+)\..*parquet")
@@ -71,10 +73,10 @@ class Feed:
     def _new_staging(self) -> Folder:
         return Folder(self._spark, self._folder / Folder.staging_name())
 
-    def _staged(self, reports: DataFrame, *partitions: int) -> list[str]:
+    def _staged(self, reports: DataFrame, min_tasks: int = 1) -> list[str]:
         """Write reports to files of bounded size, and return their paths in order of arrival."""
-        staging = self._new_staging()
-        in_order = reports.repartitionByRange(*partitions, "received_at").sortWithinPartitions("received_at")
+        staging, tasks = self._new_staging(), max(min_tasks, math.ceil(reports.count() / SORT_TASK_ROWS))
+        in_order = reports.repartitionByRange(tasks, "received_at").sortWithinPartitions("received_at")
         parquet_writer(in_order).option("maxRecordsPerFile", FILE_ROWS).save(staging.path)
         parts = filter(None, map(_PART_FILE.fullmatch, staging.names()))
         return [staging / part[0] for part in sorted(parts, key=lambda part: (int(part[1]), int(part[2])))]
@@ -89,7 +91,7 @@ class Feed:
 
     def _heartbeat(self, clock: datetime) -> list[str]:
         fields = {"ts": F.lit(clock), "received_at": F.lit(clock), "is_heartbeat": F.lit(True)}
-        return self._staged(self._spark.range(1, numPartitions=1).withColumns(fields).drop("id"), 1)
+        return self._staged(self._spark.range(1, numPartitions=1).withColumns(fields).drop("id"))
 
     def deliver(self, reports: DataFrame) -> None:
         """Add reports, none of which arrived before a report of an earlier delivery."""

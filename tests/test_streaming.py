@@ -8,10 +8,12 @@ from unittest import mock
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from searoom import cli
 from searoom.config import utc
 from searoom.sources.folders import Folder
+from searoom.sources.parquet import parquet_writer
 from searoom.streaming.feed import FEED_SCHEMA, Feed
 from searoom.streaming.monitors import AreaTraffic, DistinctReports, LatestPositions, SilenceAlerts
 from searoom.streaming.search import CandidateBoard, EncounterAlerts, EncounterEpisodes, MovingPoints, Slice
@@ -160,3 +162,14 @@ def test_a_replay_delivers_every_report_once_in_order_of_arrival(spark, tmp_path
     arrivals = sorted(row["received_at"] for row in recording)
     assert len(seen) == 5 and seen[-1] == arrivals
     assert all(so_far == arrivals[: len(so_far)] for so_far in seen)
+
+
+def test_a_long_recording_is_sorted_by_more_tasks_instead_of_larger_ones(spark, tmp_path):
+    recording = frame(spark, sail(1, range(2000)))
+    with (
+        mock.patch("searoom.streaming.feed.SORT_TASK_ROWS", 100),
+        mock.patch("searoom.streaming.feed.parquet_writer", wraps=parquet_writer) as writer,
+    ):
+        list(Feed(spark, str(tmp_path)).replay(recording, utc(2023, 1, 1)))
+    sizes = [size for _, size in writer.call_args_list[0].args[0].groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == 2000 and max(sizes) <= 150
