@@ -133,7 +133,7 @@ def test_an_episode_is_written_once_the_watermark_has_passed_it(spark, tmp_path)
 def test_the_live_search_holds_back_only_the_last_hour_of_a_batch(spark, tmp_path):
     feed = Feed(spark, str(tmp_path / "feed"))
     job = EncounterEpisodes(feed.read(), str(tmp_path / "job"))
-    feed.deliver(frame(spark, sail(1, range(0, 36_001, 600))))
+    feed.deliver(frame(spark, sail(1, range(0, 36_001, 600), velocity=(1.0, 0.0))))
     (query,) = job.start(availableNow=True)
     query.awaitTermination()
     assert not any(batch["stateOperators"] for batch in query.recentProgress)
