@@ -23,8 +23,8 @@ from __future__ import annotations
 import math
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
-from functools import cached_property, lru_cache, partial
-from itertools import chain
+from functools import cached_property, partial
+from itertools import chain, islice
 
 import numpy as np
 import pyarrow as pa
@@ -33,22 +33,29 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from searoom.llm.arrays import depth, offsets_of, owners, places_in, ranges, runs, scramble
+from searoom.llm.arrays import GOLDEN, depth, offsets_of, owners, places_in, ranges, runs, scramble
 from searoom.llm.rows import CHUNK_BYTES, annotate, boxed, chunks, row_key, with_columns
 from searoom.llm.spans import covered, merged, replace_spans
 from searoom.llm.texts import Texts, hash_windows
-from searoom.operators.joins import bloom_filtered, spread_join, spread_out
+from searoom.operators.joins import bloom_filtered, lookup_join, spread_join, spread_out
 from searoom.workspace import materialize, measure, release
 
-# The windows of one hash are dealt to tasks in slices of about this many.
+# The windows of a hash meet in one task only if there are at most this many.
 HASH_SLICE_ROWS = 2000
 # A node goes through the earlier ones with its min-hash in blocks of this many; by an index if one is not enough.
 SEARCH_BLOCK_ROWS = 256
-# The outcomes of this many comparisons are kept for the copies of a node.
-REMEMBERED_COMPARISONS = 4096
+# This many nodes search side by side, each comparing up to so many sources in a turn.
+SEARCHING_NODES = 64
+SOURCES_PER_TURN = 8
+# Stretches are compared in batches of about this many shingles. A longer one is still compared whole.
+COMPARED_SHINGLES = 1 << 16
 
 _ROUNDING = 1e-6
-_WINDOW_COLUMNS = {"hash": "BIGINT", "first": "INT", "last": "INT", "start": "INT", "end": "INT"}
+_GOLDEN_INVERSE = np.uint64(pow(int(GOLDEN), -1, 1 << 64))
+_WINDOW_COLUMNS = {
+    **dict.fromkeys(("hash", "fingerprint"), "BIGINT"),
+    **dict.fromkeys(("function", "first", "last", "start", "end"), "INT"),
+}
 _PLACE = ("key", "start", "end")
 _SOURCE_PLACE = ("source", "source_start", "source_end")
 _PASSAGE_COLUMNS = "start INT, end INT, source_start INT, source_end INT, similarity DOUBLE"
@@ -84,25 +91,50 @@ class Matching:
 STANDARD_MATCHING = Matching()
 
 
+def _sliding(pick: np.ufunc, values: np.ndarray, width: int) -> np.ndarray:
+    """The minimum or maximum of every ``width`` values in a row."""
+    reach = 1
+    while step := min(reach, width - reach):
+        values, reach = pick(values[:-step], values[step:]), reach + step
+    return values
+
+
+def _local_minima(hashes: np.ndarray, width: int) -> np.ndarray:
+    """The places of the hashes that are the least of some ``width`` in a row."""
+    if len(hashes) < width:
+        return np.zeros(0, np.int64)
+    least = np.pad(_sliding(np.minimum, hashes, width), width - 1, "edge")
+    return np.flatnonzero(_sliding(np.maximum, least, width) == hashes)
+
+
 def compact_windows(hashes: np.ndarray, low: np.ndarray, high: np.ndarray, width: int) -> np.ndarray:
     """Rows ``low, root, high``: the nodes, at least ``width`` wide, of the Cartesian trees over half-open ranges.
 
     All trees grow together, a level at a time. Of equal minima the middle one is the root, which keeps the tree of a
-    repetitive text shallow.
+    repetitive text shallow. Only a local minimum can be the root of a wide node, so the levels look at nothing else.
     """
-    levels = [np.zeros((3, 0), np.int64)]
+    levels, roots = [np.zeros((3, 0), np.int64)], _local_minima(hashes, width)
     while (wide := high - low >= width).any():
         low, high = low[wide], high[wide]
-        places, offsets = ranges(low, high - low), offsets_of(high - low)
+        before = roots.searchsorted(low)
+        sizes = roots.searchsorted(high) - before
+        places, offsets = roots[ranges(before, sizes)], offsets_of(sizes)
         values = hashes[places]
-        minima = np.flatnonzero(values == np.repeat(np.minimum.reduceat(values, offsets[:-1]), high - low))
+        minima = np.flatnonzero(values == np.repeat(np.minimum.reduceat(values, offsets[:-1]), sizes))
         first = np.searchsorted(minima, offsets)
         root = places[minima[(first[:-1] + first[1:]) // 2]]
         levels.append(np.stack([low, root, high]))
-        low, high = np.concatenate([low, root + 1]), np.concatenate([root, high])
+        low, high = np.column_stack([low, root + 1]).ravel(), np.column_stack([root, high]).ravel()
     return np.hstack(levels)
 
 
+def _run_starts(*columns: np.ndarray) -> np.ndarray:
+    """For each row of sorted columns, the first row with the same values."""
+    opens = np.ones(len(columns[0]), bool)
+    opens[1:] = np.any([column[1:] != column[:-1] for column in columns], axis=0)
+    return np.maximum.accumulate(np.arange(len(opens)) * opens)
+
+
 class _Shingles:
     """The ``hashes`` of shingles. Those of each text lie from its ``low`` up to its ``high``."""
 
@@ -118,18 +150,28 @@ class _Shingles:
         """Those of one text, with places that count from its start."""
         return _Shingles.of_one(self.hashes[self.low[number] : self.high[number]])
 
-    def _tagged(self) -> tuple[np.ndarray, np.ndarray]:
-        """The places of all whole shingles, and hashes of them that also depend on the number of their text."""
-        places = ranges(self.low, self.high - self.low)
-        return places, self.hashes[places] + owners(self.high - self.low).view(np.uint64)
+    def take(self, numbers: np.ndarray, overhang: int) -> tuple[_Shingles, np.ndarray]:
+        """Those of some texts with room for the ``overhang`` of words after each, and the places they come from."""
+        sizes = self.high[numbers] - self.low[numbers] + overhang
+        places, offsets = ranges(self.low[numbers], sizes), offsets_of(sizes)
+        return _Shingles(self.hashes[places], offsets[:-1], offsets[1:] - overhang), places
 
-    def shared_with(self, other: _Shingles) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """The places of the shingles that the other text of the same number has too, and their first and last there."""
-        (places, wanted), (other_places, offered) = self._tagged(), other._tagged()
-        order = np.argsort(offered, kind="stable")
-        first, stop = (np.searchsorted(offered[order], wanted, side) for side in ("left", "right"))
-        shared = first < stop
-        return places[shared], other_places[order[first[shared]]], other_places[order[stop[shared] - 1]]
+    def fingerprints(self, low: np.ndarray, high: np.ndarray) -> np.ndarray:
+        """A hash of each half-open range of shingles that depends on them and their order, but not on their place."""
+        powers, inverses = (np.full(len(self.hashes), base).cumprod() for base in (GOLDEN, _GOLDEN_INVERSE))
+        sums = np.append(np.uint64(0), np.cumsum(self.hashes * powers))
+        return scramble((sums[high] - sums[low]) * inverses[low]).view(np.int64)
+
+    def grouped(self, groups: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Places of all whole shingles and hashes that also depend on their text's group, by hash and then place."""
+        places = ranges(self.low, self.high - self.low)
+        tagged = self.hashes[places] + np.repeat(groups.view(np.uint64) * GOLDEN, self.high - self.low)
+        # Sorting the leading bits together with the row is far faster, and leaves the stable sort next to nothing.
+        mask = np.uint64((1 << len(places).bit_length()) - 1)
+        order = (np.sort(tagged & ~mask | np.arange(len(places), dtype=np.uint64)) & mask).view(np.int64)
+        places, tagged = places[order], tagged[order]
+        order = np.argsort(tagged, kind="stable")
+        return places[order], tagged[order]
 
 
 class _Shingled(_Shingles):
@@ -144,11 +186,11 @@ class _Shingled(_Shingles):
 
     def words_outside(self, spans: pa.ListArray) -> np.ndarray:
         """Whether each word starts outside the spans of its text. None does where they are null."""
-        numbers = self._words.text_numbers()
-        places = (numbers << 32) + self._texts.code_points(self._words.starts)
-        origins, flat = spans.value_parent_indices().to_numpy() << 32, spans.flatten()
-        first, stop = (places.searchsorted(origins + flat.field(name).to_numpy()) for name in ("start", "end"))
-        return (depth(first, stop, len(places)) == 0) & spans.is_valid().to_numpy(zero_copy_only=False)[numbers]
+        numbers, flat = spans.value_parent_indices().to_numpy(), spans.flatten()
+        points = np.stack([flat.field(name).to_numpy() for name in ("start", "end")]).clip(0)
+        bounds = np.minimum(self._texts.positions(numbers, points), self._texts.offsets[numbers + 1])
+        outside = depth(*self._words.starts.searchsorted(bounds), len(self._words)) == 0
+        return outside & np.repeat(spans.is_valid().to_numpy(zero_copy_only=False), self._words.counts)
 
     def extents(self, low: np.ndarray, high: np.ndarray) -> np.ndarray:
         """Rows ``start, end`` in their texts of half-open ranges of shingles."""
@@ -156,64 +198,147 @@ class _Shingled(_Shingles):
 
 
 def _windows(matching: Matching, texts: Texts) -> list[pa.Array]:
-    """Per text and node: its hash, the ``first`` and ``last`` start of a shortest passage in it, and their extent."""
+    """Per text and node: its hash, the ``first`` and ``last`` start of a shortest passage in it, and their extent.
+
+    The ``fingerprint`` is that of all shingles in the extent, and ``function`` numbers the hash function.
+    """
     shingled, width = _Shingled(texts, matching), matching.min_shingles
     found = []
     for function in range(matching.hashes):
         hashes = scramble(shingled.hashes + np.uint64(function)).view(np.int64)
         low, root, high = compact_windows(hashes, shingled.low, shingled.high, width)
-        found.append(np.stack([hashes[root], np.maximum(low, root - width + 1), np.minimum(root, high - width)]))
+        first, last = np.maximum(low, root - width + 1), np.minimum(root, high - width)
+        found.append(np.stack([hashes[root], first, last, np.full(len(root), function)]))
     nodes = np.hstack(found)
-    hashes, first, last = nodes[:, np.argsort(nodes[1], kind="stable")]
+    hashes, first, last, functions = nodes[:, np.argsort(nodes[1], kind="stable")]
     offsets = np.append(np.searchsorted(first, shingled.low), len(first))
     origin = np.repeat(shingled.low, np.diff(offsets))
-    places = (first - origin, last - origin, *shingled.extents(first, last + width))
-    columns = (hashes, *(column.astype(np.int32) for column in places))
+    places = (functions, first - origin, last - origin, *shingled.extents(first, last + width))
+    columns = (hashes, shingled.fingerprints(first, last + width), *(column.astype(np.int32) for column in places))
     return [pa.ListArray.from_arrays(offsets.astype(np.int32), column) for column in columns]
 
 
-def _counterpart(passage: np.ndarray, there: np.ndarray) -> tuple[int, int, float]:
-    """The stretch of ``there`` that corresponds to a passage, and the Jaccard similarity of their shingles.
+class _Occurrences:
+    """The ``places`` of each of the ``distinct`` shingles of some texts, in lists that start at the ``offsets``."""
 
-    Unless the passage occurs verbatim, that is the stretch in which its shingles outnumber the others by the most.
-    """
-    start, misaligned = divmod(there.tobytes().find(passage.tobytes()), there.itemsize)
-    if start >= 0 and not misaligned:
-        return start, start + len(passage), 1.0
-    ours = set(passage.tolist())
-    lead = np.array([0, *(1 if shingle in ours else -1 for shingle in there.tolist())]).cumsum()
-    end = (lead - np.minimum.accumulate(lead)).argmax()
-    start = lead[: end + 1].argmin()
-    theirs = set(there[start:end].tolist())
-    return start, end, len(ours & theirs) / len(ours | theirs)
-
-
-def _similar_ranges(
-    own: _Shingles, other: _Shingles, matching: Matching, wanted: np.ndarray | None = None
-) -> Iterator[tuple]:
+    def __init__(self, shingles: _Shingles) -> None:
+        self.places, tagged = shingles.grouped(np.arange(len(shingles.low)))
+        opens = np.ones(len(tagged) + 1, bool)
+        opens[1:-1] = tagged[1:] != tagged[:-1]
+        self.offsets, again = np.flatnonzero(opens), np.flatnonzero(~opens)
+        self.distinct, self.spelling = tagged[self.offsets[:-1]], shingles.hashes.tobytes()
+        # Per place: where its text last had the same shingle, or -1.
+        self.previous = np.full(len(shingles.hashes), -1)
+        self.previous[self.places[again]] = self.places[again - 1]
+
+    def labelled(self, lists: np.ndarray) -> np.ndarray:
+        """For each place, which of some ``lists`` has it, or their count if none does."""
+        labels, by_place = np.full(len(self.distinct), len(lists)), np.full(len(self.previous), len(lists))
+        labels[lists] = np.arange(len(lists))
+        by_place[self.places] = np.repeat(labels, np.diff(self.offsets))
+        return by_place
+
+    def ends(self, lists: np.ndarray) -> list[np.ndarray]:
+        """The first and the last place in each of some ``lists``, followed by -1."""
+        return [np.append(self.places[rows], -1) for rows in (self.offsets[lists], self.offsets[lists + 1] - 1)]
+
+
+class _Pairs:
+    """Texts, each beside the other text of the same number. A shingle is ``matched`` if that has it too."""
+
+    def __init__(self, own: _Shingles, other: _Shingles) -> None:
+        self._own, self._other = _Occurrences(own), _Occurrences(other)
+        theirs = places_in(self._other.distinct, self._own.distinct)
+        ours = np.flatnonzero(theirs < len(self._other.distinct))
+        self._labels, self._other_labels = self._own.labelled(ours), self._other.labelled(theirs[ours])
+        self._ends, self._other_ends = self._own.ends(ours), self._other.ends(theirs[ours])
+        self._other_ends[0][-1] = len(other.hashes)
+        self.matched = self._labels < len(ours)
+
+    @cached_property
+    def _by_label(self) -> np.ndarray:
+        """The matched places in ascending order, each with its label in the upper half."""
+        places = self._own.places[self.matched[self._own.places]]
+        return (self._labels[places] << 32) + places
+
+    def _held(self, other_places: np.ndarray, low: np.ndarray, high: np.ndarray) -> np.ndarray:
+        """Whether each of some shingles of the other texts is in a half-open range of the own ones."""
+        labels = self._other_labels[other_places]
+        first, last = (ends[labels] for ends in self._ends)
+        held, around = (first < high) & (last >= low), np.flatnonzero((first < low) & (last >= high))
+        if len(around):
+            origins = labels[around] << 32
+            held[around] = self._by_label[self._by_label.searchsorted(origins + low[around])] < origins + high[around]
+        return held
+
+    def surroundings(self, low: np.ndarray, high: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """For each stretch, the half-open range of the other text outside which none of its shingles stands."""
+        labels, offsets = self._labels[ranges(low, high - low)], offsets_of(high - low)[:-1]
+        first, last = (ends[labels] for ends in self._other_ends)
+        return np.minimum.reduceat(first, offsets), np.maximum.reduceat(last, offsets) + 1
+
+    def verbatim(self, *bounds: np.ndarray) -> list[int]:
+        """Where each stretch first occurs in its surroundings, or -1."""
+        own, other = self._own.spelling, self._other.spelling
+        found = (other.find(own[low:high], *there) for low, high, *there in (8 * np.column_stack(bounds)).tolist())
+        return [-1 if position % 8 else position // 8 for position in found]
+
+    def counterparts(self, low: np.ndarray, high: np.ndarray, origin: np.ndarray, limit: np.ndarray) -> tuple:
+        """``start, end`` of the part of its surroundings that corresponds to each stretch, and the Jaccard similarity.
+
+        That is the first part in which the stretch's shingles outnumber the others by the most.
+        """
+        sizes = limit - origin
+        places, offsets, rows = ranges(origin, sizes), offsets_of(sizes)[:-1], owners(sizes)
+        held = self._held(places, low[rows], high[rows])
+        steps = 2 * held - 1
+        # Each row starts far below the one before it, which restarts the running minimum.
+        lead = np.cumsum(steps) - rows * (len(places) + 1)
+        floor = np.minimum.accumulate(lead - steps)
+        peaks = np.flatnonzero(lead - floor == np.maximum.reduceat(lead - floor, offsets)[rows])
+        last = peaks[peaks.searchsorted(offsets)]
+        start, end = places[np.searchsorted(-floor, -floor[last])], places[last] + 1
+        new = (self._other.previous[places] < start[rows]) & (start[rows] <= places) & (places < end[rows])
+        own_new = self._own.previous[ranges(low, high - low)] < np.repeat(low, high - low)
+        ours = np.add.reduceat(own_new, offsets_of(high - low)[:-1])
+        return start, end, np.add.reduceat(new & held, offsets) / (ours + np.add.reduceat(new & ~held, offsets))
+
+
+def _batches(rows: np.ndarray, sizes: np.ndarray, size: int) -> list[np.ndarray]:
+    """The ``rows`` in pieces whose ``sizes`` add up to about ``size``. No piece is empty."""
+    return np.split(rows, np.flatnonzero(np.diff(offsets_of(sizes)[:-1] // size)) + 1) if len(rows) else []
+
+
+def _similar_ranges(own: _Shingles, other: _Shingles, matching: Matching, wanted: np.ndarray | None = None) -> list:
     """``number, low, high, other_low, other_high, similarity`` of the passages that texts of the same number share.
 
-    If words are flagged as ``wanted``, only passages that hold one of them are looked for.
+    They come from the last to the first. A run of promising starts that fails is halved, and all runs of one level are
+    compared together. If words are flagged as ``wanted``, only passages that hold one of them are looked for.
     """
     width, least = matching.min_shingles, matching.min_similarity * matching.min_shingles
-    hits, earliest, latest = own.shared_with(other)
-    matched, promising = np.zeros((2, len(own.hashes)), bool)
-    matched[hits] = True
-    sums, starts = offsets_of(matched), ranges(own.low, own.high - own.low - width + 1)
+    pairs, promising, found = _Pairs(own, other), np.zeros(len(own.hashes), bool), []
+    hits, sums = np.flatnonzero(pairs.matched), offsets_of(pairs.matched)
+    starts = ranges(own.low, own.high - own.low - width + 1)
     promising[starts] = sums[starts + width] - sums[starts] >= least
-    waiting = list(zip(*runs(promising)))
-    while waiting:
-        first, stop = waiting.pop()
-        within = slice(sums[first], sums[stop - 1 + width])
-        low, high = hits[within.start], hits[within.stop - 1] + 1
-        if high - low < width or (wanted is not None and not wanted[low : high + matching.shingle_words - 1].any()):
-            continue
-        origin = earliest[within].min()
-        start, end, similarity = _counterpart(own.hashes[low:high], other.hashes[origin : latest[within].max() + 1])
-        if similarity >= matching.min_similarity and end - start >= least:
-            yield own.low.searchsorted(low, "right") - 1, low, high, origin + start, origin + end, similarity
-        elif stop - first > 1:
-            waiting += [(first, (first + stop) // 2), ((first + stop) // 2, stop)]
+    words = np.arange(len(own.hashes) + matching.shingle_words) if wanted is None else offsets_of(wanted)
+    first, stop = runs(promising)
+    while len(first):
+        low, high = hits[sums[first]], hits[sums[stop - 1 + width] - 1] + 1
+        worthwhile = (high - low >= width) & (words[high + matching.shingle_words - 1] > words[low])
+        first, stop, low, high = (column[worthwhile] for column in (first, stop, low, high))
+        origin, limit = pairs.surroundings(low, high)
+        start, whole = np.full(len(low), -1), sums[high] - sums[low] == high - low
+        start[whole] = pairs.verbatim(low[whole], high[whole], origin[whole], limit[whole])
+        end, similarity, inexact = start + high - low, np.ones(len(low)), np.flatnonzero(start < 0)
+        for at in _batches(inexact, (high - low + limit - origin)[inexact], COMPARED_SHINGLES):
+            start[at], end[at], similarity[at] = pairs.counterparts(low[at], high[at], origin[at], limit[at])
+        similar = (similarity >= matching.min_similarity) & (end - start >= least)
+        columns = first, own.low.searchsorted(low, "right") - 1, low, high, start, end, similarity
+        found += zip(*(column[similar].tolist() for column in columns))
+        halved = ~similar & (stop - first > 1)
+        first, middle, stop = first[halved], (first + stop)[halved] // 2, stop[halved]
+        first, stop = np.concatenate([first, middle]), np.concatenate([middle, stop])
+    return [passage[1:] for passage in sorted(found, reverse=True)]
 
 
 def _lists(numbers: np.ndarray, count: int, **fields: np.ndarray) -> pa.Array:
@@ -227,7 +352,7 @@ def _whole_windows(shingled: _Shingled, chosen: np.ndarray, width: int) -> tuple
     """The text's number, the place and the hash of every ``width`` shingles in a row in the ``chosen`` texts."""
     counts = np.maximum(shingled.high - shingled.low - width + 1, 0) * chosen
     places = ranges(shingled.low, counts)
-    return owners(counts), places, hash_windows(shingled.hashes, width)[places].view(np.int64)
+    return owners(counts), places, shingled.fingerprints(places, places + width)
 
 
 def _compare(matching: Matching, chunk: pa.RecordBatch) -> tuple[pa.Array, pa.Array]:
@@ -245,7 +370,9 @@ def _compare(matching: Matching, chunk: pa.RecordBatch) -> tuple[pa.Array, pa.Ar
     unanimous, width = chunk["unanimous"].to_numpy(zero_copy_only=False), matching.min_shingles
     numbers, places, hashes = _whole_windows(own, unanimous, width)
     other_numbers, _, other_hashes = _whole_windows(other, unanimous, width)
-    lacking = places_in(np.sort(other_hashes + other_numbers), hashes + numbers) == len(other_hashes)
+    order = np.argsort(hashes + numbers)
+    counterparts = places_in(np.sort(other_hashes + other_numbers), (hashes + numbers)[order])
+    lacking = np.sort(order[counterparts == len(other_hashes)])
     numbers, places, hashes = numbers[lacking], places[lacking], hashes[lacking]
     start, end = origin[numbers] + own.extents(places, places + width)
     return passages, _lists(numbers, len(chunk), hash=hashes, start=start, end=end)
@@ -301,22 +428,18 @@ def _similar_enough(
     return np.concatenate(passing)
 
 
-def _run_starts(*columns: np.ndarray) -> np.ndarray:
-    """For each row of sorted columns, the first row with the same values."""
-    opens = np.append(True, np.any([column[1:] != column[:-1] for column in columns], axis=0))
-    return np.maximum.accumulate(np.arange(len(opens)) * opens)
-
-
 class _Buckets:
     """The excerpts of nodes, sorted by min-hash and place. Each may repeat those from its ``first`` to its ``stop``."""
 
     def __init__(self, shingles: _Shingles, first: np.ndarray, stop: np.ndarray, matching: Matching) -> None:
         self._shingles, self._first, self._stop, self._matching = shingles, first, stop, matching
         self._sizes = shingles.high - shingles.low
-        places, numbers = ranges(shingles.low, self._sizes), owners(self._sizes)
-        tagged = shingles.hashes[places] + first[numbers].view(np.uint64)
-        order = np.argsort(tagged, kind="stable")
-        places, numbers, tagged = places[order], numbers[order], tagged[order]
+        places, tagged = shingles.grouped(first)
+        numbers = owners(np.diff(shingles.low, append=len(shingles.hashes)))[places]
+        # Of the nodes in a bucket that have the same shingles, only the first is of use as a source.
+        self._fingerprints = shingles.fingerprints(shingles.low, shingles.high)
+        self._original = np.zeros(len(first), bool)
+        self._original[np.unique(self._fingerprints + first, return_index=True)[1]] = True
         # Per shingle: the first node of an earlier document that has it, or -1, and how far back its own last had it.
         self._holder, self._echo = np.full((2, len(shingles.hashes)), -1)
         opening = _run_starts(tagged)
@@ -383,7 +506,8 @@ class _Buckets:
         holders, tried = np.unique(self._holder[own][self._holder[own] >= 0]), set()
         others = self._earlier(number, wanted) if len(holders) < self._stop[number] - self._first[number] else ()
         # The first holders of its shingles go ahead, since they mostly leave nothing to search for.
-        for block in chain([holders], others):
+        others = (block[self._original[block] & (places_in(holders, block) == len(holders))] for block in others)
+        for block in filter(len, chain([holders], others)):
             sizes = self._sizes[block]
             places, offsets, rows = ranges(shingles.low[block], sizes), offsets_of(sizes), owners(sizes)
             codes, echo = places_in(known, shingles.hashes[places]), self._echo[places]
@@ -411,26 +535,47 @@ class _Buckets:
             if not wanted.any():
                 return
 
+    def _settle(self, pairs: list[tuple[int, int]], wanted: np.ndarray) -> Iterator[tuple]:
+        """Compare nodes with sources in this order. Yield the passages with ``wanted`` words, and strike those off."""
+        # Passages come from the last to the first, so the pairs go in backwards.
+        (numbers, sources), overhang = np.array(pairs[::-1]).T, self._matching.shingle_words - 1
+        (own, here), (other, there) = self._shingles.take(numbers, overhang), self._shingles.take(sources, 0)
+        for pair, low, high, start, end, similarity in _similar_ranges(own, other, self._matching, wanted[here]):
+            low, high, start, end = here[low], here[high - 1] + 1, there[start], there[end - 1] + 1
+            if wanted[low : high + overhang].any():
+                wanted[low : high + overhang] = False
+                yield numbers[pair], sources[pair], low, high, start, end, similarity
+
     def passages(self, wanted: np.ndarray) -> Iterator[tuple]:
         """``number, source, low, high, source_low, source_high, similarity`` of passages with ``wanted`` words."""
         shingles, overhang = self._shingles, self._matching.shingle_words - 1
-
-        @lru_cache(REMEMBERED_COMPARISONS)
-        def compared(hashes: bytes, left: bytes, source: int) -> list[tuple]:
-            own, other = _Shingles.of_one(np.frombuffer(hashes, np.uint64)), shingles.only(source)
-            return list(_similar_ranges(own, other, self._matching, np.frombuffer(left, bool)))
-
         reach = _reach(self._holder >= 0, self._echo, shingles.low, shingles.high, self._matching)
         wanted = wanted & (depth(*reach, len(wanted)) > 0)
+
+        def left(number: int) -> np.ndarray:
+            return wanted[shingles.low[number] : shingles.high[number] + overhang]
+
+        # One search serves the nodes of a document that have the same shingles and want the same words.
+        alike: dict[tuple, list[int]] = {}
         for number in np.flatnonzero(np.logical_or.reduceat(wanted, shingles.low)):
-            hashes, here = shingles.only(number).hashes.tobytes(), shingles.low[number]
-            left = wanted[here : shingles.high[number] + overhang]
-            for source in self._sources(number, left):
-                there = shingles.low[source]
-                for _, low, high, start, end, similarity in compared(hashes, left.tobytes(), source):
-                    if left[low : high + overhang].any():
-                        left[low : high + overhang] = False
-                        yield number, source, here + low, here + high, there + start, there + end, similarity
+            kind = self._stop[number], self._fingerprints[number], left(number).tobytes()
+            alike.setdefault(kind, []).append(number)
+        twins = {numbers[0]: numbers for numbers in alike.values()}
+        waiting, searching = ((number, self._sources(number, left(number)), 0) for number in twins), []
+        while searching := [*searching, *islice(waiting, SEARCHING_NODES - len(searching))]:
+            pairs, unfinished = [], []
+            for number, sources, tried in searching:
+                # Sources behind one that settles a node are compared in vain, so a turn grows only with those tried.
+                count = min(1 + tried // 4, SOURCES_PER_TURN)
+                turn = [(number, source) for source in islice(sources, count)]
+                pairs += turn
+                if len(turn) == count:
+                    unfinished.append((number, sources, tried + count))
+            for number, source, low, high, *rest in self._settle(pairs, wanted) if pairs else ():
+                for twin in twins[number]:
+                    shift = shingles.low[twin] - shingles.low[number]
+                    yield twin, source, low + shift, high + shift, *rest
+            searching = unfinished
 
 
 def _search(matching: Matching, nodes: pa.Table) -> pa.Table:
@@ -450,54 +595,88 @@ def _search(matching: Matching, nodes: pa.Table) -> pa.Table:
     return pa.table([key.take(numbers), key.take(sources), *here, *there, found[6]], names=names)
 
 
-def _recurring(packed: DataFrame) -> DataFrame:
-    """Each ``hash`` that is in the lists of several rows, stored."""
-    hashes = packed.select(F.explode(F.array_distinct("hash")).alias("hash"))
-    return materialize(hashes.groupBy("hash").count().where("count > 1").select("hash"))
+def _excerpts(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The ``places`` of each text as rows, with the ``text`` from their start to their end."""
+    for chunk in chunks(batches):
+        texts, places = Texts.of(chunk["text"]), chunk["places"].flatten()
+        points = np.stack([places.field(name).to_numpy() for name in _PLACE[1:]])
+        bounds = texts.positions(owners(chunk["places"].value_lengths().to_numpy()), points)
+        for rows in _batches(np.arange(len(places)), bounds[1] - bounds[0], CHUNK_BYTES):
+            pieces = pa.array([texts.data[start:end] for start, end in zip(*bounds[:, rows].tolist())], pa.binary())
+            columns = [*places.take(rows).flatten(), pieces.view(pa.string())]
+            yield pa.record_batch(columns, names=[*(field.name for field in places.type), "text"])
+
 
+def _recurring(lists: DataFrame, holder: str, hashes: str) -> DataFrame:
+    """Each ``hash`` that is among the ``hashes`` of more than one ``holder``, and the ``count`` of it, stored."""
+    found = lists.select(holder, F.explode(hashes).alias("hash")).groupBy("hash")
+    found = found.agg(F.count("*").alias("count"), (F.min(holder) < F.max(holder)).alias("recurs"))
+    return materialize(found.where("recurs").drop("recurs"))
 
-def _shared_windows(keyed: DataFrame, matching: Matching) -> DataFrame:
-    """The compact windows whose min-hash occurs in several rows, and a few more, stored. Only hashes are shuffled."""
+
+def _numbered(packed: DataFrame) -> DataFrame:
+    """Each ``document`` with its first ``row``, its ``copies``, and a number as ``key`` that sorts alike, stored."""
+    documents = packed.groupBy("document").agg(F.min("row").alias("row"), F.count("*").alias("copies"))
+    return materialize(documents.orderBy("document").withColumn("key", F.monotonically_increasing_id()))
+
+
+def _shared_windows(texts: DataFrame, matching: Matching) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """The compact windows whose min-hash occurs in several rows and a few more, those hashes, and the documents' keys.
+
+    All are stored, and no text is shuffled.
+    """
     lists = ", ".join(f"{name} ARRAY<{kind}>" for name, kind in _WINDOW_COLUMNS.items())
-    packed = materialize(annotate(keyed, partial(_windows, matching), lists, ["key"]))
-    windows, recurring = packed.select("key", F.inline(F.arrays_zip(*_WINDOW_COLUMNS))), _recurring(packed)
+    packed = annotate(texts, partial(_windows, matching), lists, ["document"])
+    packed = materialize(packed.withColumn("row", F.monotonically_increasing_id()))
+    recurring, keys = _recurring(packed, "row", "hash"), _numbered(packed)
+    distinct = packed.drop("document").join(keys.hint("merge"), "row")
+    windows = distinct.select("key", "copies", *_WINDOW_COLUMNS, F.posexplode("hash"))
+    windows = windows.select("key", "copies", *(F.col(name)[F.col("pos")].alias(name) for name in _WINDOW_COLUMNS))
     shared = materialize(bloom_filtered(windows, recurring, ["hash"]))
-    release(packed, recurring)
-    return shared
+    release(packed)
+    return shared, recurring, keys
 
 
-def _linked_to_first(windows: DataFrame) -> DataFrame:
-    """Give each window the place of the first one with its ``hash``, and leave that one out.
+def _linked_to_first(windows: DataFrame, recurring: DataFrame) -> DataFrame:
+    """Give each stored window the place of the first one with its ``hash``, and leave that one out.
 
-    A window is ``crowded`` if its hash has further ones besides these two.
+    A window is ``crowded`` if its hash has further ones besides these two. The windows of a frequent hash look their
+    first one up, so they need not meet.
     """
-    windows = materialize(windows)
-    firsts = windows.groupBy("hash").agg(F.min(F.struct(*_PLACE)).alias("place"), F.expr("count(*) > 2 AS crowded"))
-    firsts = materialize(firsts.select("hash", "place.*", "crowded").toDF("hash", *_SOURCE_PLACE, "crowded"))
-    linked = spread_join(windows, firsts, ["hash"], slice_rows=HASH_SLICE_ROWS)
-    later = linked.where("key != source OR start != source_start")
-    # Repeated rows collapse before the shuffle, and the rest of a document's links are bounded by its length.
-    links = F.collect_set(F.struct(*later.drop("key").columns))
-    return later.groupBy("key").agg(links.alias("links")).select("key", F.inline("links"))
+    frequent = materialize(recurring.where(F.col("count") > HASH_SLICE_ROWS))
+    totals = {"origin": F.min(F.struct(*_PLACE)), "count": F.sum("copies")}
+    known = bloom_filtered(windows, frequent, ["hash"]).groupBy("hash")
+    known = known.agg(*(total.alias(name) for name, total in totals.items()))
+    group = Window.partitionBy(F.when(F.isnull("count"), F.col("hash")).otherwise(F.xxhash64("hash", "key")))
+    source = (F.col("origin")[name].alias(alias) for name, alias in zip(_PLACE, _SOURCE_PLACE))
+    return (
+        lookup_join(windows, known, ["hash"], how="left")
+        .withColumns({name: F.coalesce(name, total.over(group)) for name, total in totals.items()})
+        .select(*windows.columns, *source, F.expr("count > 2 AS crowded"))
+        .where("key != source OR start != source_start")
+    )
 
 
 def _with_enough_hashes(links: DataFrame, matching: Matching) -> DataFrame:
-    """The links whose interval overlaps with enough others, by a sweep over each document's interval ends.
+    """The links whose interval overlaps with enough others, by a sweep over each document's interval starts.
 
-    The intervals of one hash function are disjoint, so the depth at a place counts the functions linked there.
+    The depth at a start counts the hash functions whose latest interval reaches that far.
     """
-    ends = links.selectExpr("*", "stack(2, first, 1, last + 1, -1) AS (place, step)")
-    forwards = Window.partitionBy("key").orderBy("place")
-    backwards = Window.partitionBy("key").orderBy(F.desc("place"))
+    forwards = Window.partitionBy("key").orderBy("first")
+    backwards = Window.partitionBy("key").orderBy(F.desc("first"))
+
+    def linked(function: int) -> Column:
+        latest = F.max(F.when(F.col("function") == function, F.col("last"))).over(forwards)
+        return F.when(latest >= F.col("first"), 1).otherwise(0)
 
     def reaches(least: int) -> Column:
-        next_place = F.min(F.when(F.col("depth") >= least, F.col("place"))).over(backwards)
+        next_place = F.min(F.when(F.col("depth") >= least, F.col("first"))).over(backwards)
         return F.coalesce(next_place <= F.col("last"), F.lit(False))
 
     return (
-        ends.withColumn("depth", F.sum("step").over(forwards))
+        links.withColumn("depth", sum(map(linked, range(matching.hashes))))
         .withColumns({"enough": reaches(matching.min_hashes), "unanimous": reaches(matching.hashes)})
-        .where("step = 1 AND enough")
+        .where("enough")
     )
 
 
@@ -522,17 +701,22 @@ def _chained(links: DataFrame) -> DataFrame:
     )
 
 
-def _with_excerpt(places: DataFrame, keyed: DataFrame) -> DataFrame:
-    texts = bloom_filtered(keyed, places, ["key"])
-    return spread_join(places, texts, ["key"]).withColumn("text", F.expr("substring(text, start + 1, end - start)"))
+def _with_excerpt(places: DataFrame, texts: DataFrame, keys: DataFrame) -> DataFrame:
+    """Stored places with their ``text``. A document meets all its places in one row, and stays put if it has none."""
+    wanted = materialize(keys.select("key", "document").join(places.select("key").distinct().hint("merge"), "key"))
+    texts = bloom_filtered(texts, wanted, ["document"])
+    lists = places.groupBy("key").agg(F.collect_list(F.struct(*places.columns)).alias("places"))
+    rows = lists.join(wanted.hint("merge"), "key").join(texts.dropDuplicates(["document"]).hint("merge"), "document")
+    return rows.select("places", "text").mapInArrow(_excerpts, StructType([*places.schema, texts.schema["text"]]))
 
 
-def _compared(candidates: DataFrame, keyed: DataFrame, matching: Matching) -> DataFrame:
+def _compared(candidates: DataFrame, texts: DataFrame, keys: DataFrame, matching: Matching) -> DataFrame:
     """``key, source, passages, windows`` of each candidate, stored. Texts without a candidate are not moved."""
-    sources = _with_excerpt(materialize(candidates.select(*_SOURCE_PLACE).distinct().toDF(*_PLACE)), keyed)
-    sources = sources.select(*_PLACE, "text").toDF(*_SOURCE_PLACE, "source_text")
-    excerpts = materialize(_with_excerpt(candidates, keyed))
-    pairs = spread_join(excerpts, sources, _SOURCE_PLACE)
+    sources = candidates.select(*_SOURCE_PLACE).distinct().toDF(*_PLACE)
+    places = materialize(candidates.unionByName(sources, allowMissingColumns=True))
+    excerpts = materialize(_with_excerpt(places, texts, keys))
+    sources = excerpts.where("source IS NULL").select(*_PLACE, "text").toDF(*_SOURCE_PLACE, "source_text")
+    pairs = spread_join(excerpts.where("source IS NOT NULL"), sources, _SOURCE_PLACE)
     pairs = pairs.withColumn("source_text", F.expr("if(key = source, NULL, source_text)"))
     added = StructType.fromDDL(
         """passages ARRAY<STRUCT<start: INT, end: INT, source_start: INT, source_end: INT, similarity: DOUBLE>>,
@@ -544,17 +728,17 @@ def _compared(candidates: DataFrame, keyed: DataFrame, matching: Matching) -> Da
         return (with_columns(chunk, keep, schema, _compare(matching, chunk)) for chunk in chunks(batches))
 
     compared = materialize(pairs.mapInArrow(compare, StructType([*pairs.select(*keep).schema, *added])))
-    release(excerpts)
+    release(places, excerpts)
     return compared
 
 
 def _verbatim(compared: DataFrame) -> DataFrame:
     """The passages that consist of windows which the candidates' sources lack, and an earlier candidate has."""
     # Candidates of one document overlap, and its windows must not count as recurring for that.
-    hashes = F.array_distinct(F.flatten(F.collect_list("windows.hash"))).alias("hash")
-    shared = _recurring(compared.where("size(windows) > 0").groupBy("key").agg(hashes))
+    shared = _recurring(compared, "key", "windows.hash")
     windows = bloom_filtered(compared.select("key", F.inline("windows")), shared, ["hash"])
-    links = _linked_to_first(windows).where("key != source").withColumn("unanimous", F.lit(True))
+    links = _linked_to_first(materialize(windows).withColumn("copies", F.lit(1)), shared)
+    links = links.where("key != source").withColumn("unanimous", F.lit(True))
     return _chained(links).drop("unanimous").withColumn("similarity", F.lit(1.0))
 
 
@@ -566,38 +750,51 @@ def _unsettled(links: DataFrame, passages: DataFrame) -> DataFrame:
     return (
         links.where("crowded")
         .join(spans.hint("merge"), "key", "left")
+        .where("cut IS NULL OR NOT exists(cut, span -> span.start <= start AND span.end >= end)")
         .select("hash", *_PLACE, F.coalesce(F.expr(cut), F.array()).alias("cut"))
-        .where("NOT exists(cut, span -> span.start <= 0 AND span.end >= end - start)")
     )
 
 
 def _with_partners(unsettled: DataFrame, windows: DataFrame) -> DataFrame:
-    """The unsettled nodes and all others with their min-hashes, stored with the ``chars`` of their excerpts."""
-    partners = bloom_filtered(windows.select("hash", *_PLACE), unsettled, ["hash"])
+    """The unsettled nodes and the others with their min-hashes, stored with the ``chars`` of their excerpts.
+
+    Others that have the same shingles compare alike, so the first stands for them all.
+    """
+    alike = bloom_filtered(windows, unsettled, ["hash"]).groupBy(F.xxhash64("hash", "fingerprint"))
+    partners = alike.agg(F.min(F.struct(*_PLACE, "hash")).alias("first")).select("first.*")
     nodes = unsettled.unionByName(partners, allowMissingColumns=True).groupBy("hash", *_PLACE)
     return materialize(nodes.agg(F.max("cut").alias("cut")), chars="coalesce(sum(end - start), 0)")
 
 
-def _searched(nodes: DataFrame, keyed: DataFrame, matching: Matching) -> DataFrame:
+def _searched(nodes: DataFrame, texts: DataFrame, keys: DataFrame, matching: Matching) -> DataFrame:
     """The further passages of unsettled nodes. All nodes with one min-hash meet in a task, so no pair is a row."""
     part = F.pmod(F.xxhash64("hash"), F.lit(measure(nodes, "chars") // CHUNK_BYTES + 1))
-    parts = spread_out(_with_excerpt(nodes, keyed).drop("end").withColumn("part", part), "part").groupBy("part")
+    parts = spread_out(_with_excerpt(nodes, texts, keys).drop("end").withColumn("part", part), "part").groupBy("part")
     result = StructType([*nodes.selectExpr("key", "key AS source").schema, *StructType.fromDDL(_PASSAGE_COLUMNS)])
     return parts.applyInArrow(lambda nodes: _search(matching, nodes).cast(to_arrow_schema(result)), result).distinct()
 
 
+def _with_documents(passages: DataFrame, keys: DataFrame) -> DataFrame:
+    """Put the documents back in place of the numbers in ``key`` and ``source``."""
+    for name in ("key", "source"):
+        documents = keys.select("key", "document").toDF(name, "document")
+        passages = lookup_join(passages, documents, [name]).withColumn(name, F.col("document")).drop("document")
+    return passages
+
+
 def _passages(docs: DataFrame, matching: Matching) -> DataFrame:
-    keyed = docs.select(row_key("text"), "text")
-    windows = _shared_windows(keyed, matching)
-    links = _with_enough_hashes(_linked_to_first(windows), matching)
+    texts = docs.select(row_key("text").alias("document"), "text")
+    windows, recurring, keys = _shared_windows(texts, matching)
+    links = _with_enough_hashes(_linked_to_first(windows, recurring), matching)
     links = materialize(links.select("hash", *_PLACE, *_SOURCE_PLACE, "unanimous", "crowded"))
-    compared = _compared(materialize(_chained(links)), keyed, matching)
+    release(recurring)
+    compared = _compared(materialize(_chained(links)), texts, keys, matching)
     found = materialize(compared.select("key", "source", F.inline("passages")).unionByName(_verbatim(compared)))
     unsettled = materialize(_unsettled(links, found))
     release(compared, links)
     nodes = _with_partners(unsettled, windows)
     release(unsettled, windows)
-    return found.unionByName(_searched(nodes, keyed, matching))
+    return _with_documents(materialize(found.unionByName(_searched(nodes, texts, keys, matching))), keys)
 
 
 def repeated_passages(docs: DataFrame, matching: Matching = STANDARD_MATCHING) -> DataFrame:

@@ -8,7 +8,7 @@ from unittest import mock
 import numpy as np
 import pyarrow as pa
 import pytest
-from hypothesis import given, settings
+from hypothesis import assume, given, settings
 from hypothesis import strategies as st
 
 from searoom.llm import passages as passage_search
@@ -202,3 +202,55 @@ def test_the_search_of_a_bucket_cuts_the_same_words_as_comparing_all_pairs(kind,
         for place in range(low, high + matching.shingle_words - 1)
     }
     assert expected and searched(texts) == expected
+
+
+@pytest.mark.parametrize("kind", ["junk", "variants"])
+def test_a_crowded_bucket_compares_its_few_pairs_in_batches(kind):
+    texts = crowded_bucket(kind)
+    with mock.patch.object(passage_search, "_similar_ranges", wraps=passage_search._similar_ranges) as compare:
+        assert searched(texts)
+    pairs = sum(len(call.args[0].low) for call in compare.call_args_list)
+    assert 5 * compare.call_count < pairs < 4 * len(texts)
+
+
+@settings(deadline=None, database=None)
+@given(*[st.lists(st.integers(0, 7), min_size=1, max_size=14)] * 2)
+def test_a_counterpart_is_where_the_shingles_of_a_stretch_lead_by_the_most(own, other):
+    pairs = passage_search._Pairs(*(passage_search._Shingles.of_one(np.uint64(text)) for text in (own, other)))
+    stretches = [(low, high) for high in range(len(own) + 1) for low in range(high) if set(own[low:high]) & set(other)]
+    assume(stretches)
+    bounds = np.array(stretches).T
+    for (low, high), *counterpart in zip(stretches, *pairs.counterparts(*bounds, *pairs.surroundings(*bounds))):
+        ours = set(own[low:high])
+        parts = (slice(start, end) for end in range(len(other) + 1) for start in range(end))
+        best = max(parts, key=lambda part, ours=ours: sum(1 if shingle in ours else -1 for shingle in other[part]))
+        theirs = set(other[best])
+        assert counterpart == [best.start, best.stop, len(ours & theirs) / len(ours | theirs)]
+
+
+def test_repeated_rows_do_not_multiply_the_passages(spark):
+    rows = [(doc, amid(doc, run(70, 15))) for doc in (1, 2)] * 12
+    assert [(row.doc_id, row.source_id) for row in repeated_passages(documents(spark, rows)).collect()] == [(2, 1)]
+
+
+def test_copies_add_no_partners_and_no_join_repeats_a_whole_text(spark, monkeypatch):
+    # Made up for the test: many copies of one text, and then a document that quotes it.
+    copied = run(200, 16)
+    docs = documents(spark, [*((doc, copied) for doc in range(40)), (40, amid(40, copied))])
+    join, joins = type(docs).join, []
+
+    def recorded(*arguments):
+        joins.append(join(*arguments))
+        return joins[-1]
+
+    monkeypatch.setattr(type(docs), "join", recorded)
+    monkeypatch.setattr(passage_search, "release", mock.Mock())
+    with mock.patch.object(passage_search, "_searched", wraps=passage_search._searched) as search:
+        assert {row.doc_id for row in repeated_passages(docs).collect()} == set(range(1, 41))
+    assert max(rows.where(rows.text == amid(40, copied)).count() for rows in joins if "text" in rows.columns) == 1
+    assert search.call_args.args[0].select("key").distinct().count() == 2
+
+
+def test_frequent_hashes_give_the_same_passages(spark, texts, found, cramped, monkeypatch):
+    monkeypatch.setattr(passage_search, "HASH_SLICE_ROWS", 3)
+    assert Counter(repeated_passages(documents(spark, texts.items())).collect()) == Counter(found)

@@ -44,3 +44,11 @@ def test_spans_are_merged_counted_and_replaced(spark):
         masked = "".join("#" if any(start <= at < end for start, end in own) else sign for at, sign in enumerate(text))
         assert (replaced, count) == (re.sub("#+", "#", masked), masked.count("#"))
         assert sums == np.cumsum([end for _, end in own]).tolist()
+
+
+def test_offsets_in_code_points_become_byte_positions():
+    values = ["é😀 a", "", "plain", "語é"]
+    texts = Texts.of(values)
+    for number, value in enumerate(values):
+        positions = texts.positions(np.full(len(value) + 1, number), np.arange(len(value) + 1))
+        assert [texts.data[start:end].decode() for start, end in zip(positions, positions[1:])] == list(value)

@@ -1,7 +1,7 @@
 """Intermediate results are stored, and given up once they have served."""
 
 from searoom.sources.folders import Folder
-from searoom.workspace import materialize, release, shared_folder
+from searoom.workspace import materialize, measure, release, shared_folder
 
 
 def test_releasing_a_frame_removes_its_files_and_spares_what_was_made_from_it(spark):
@@ -13,3 +13,14 @@ def test_releasing_a_frame_removes_its_files_and_spares_what_was_made_from_it(sp
     release(numbers)
     assert not folder.exists(written)
     assert even.count() == 5
+
+
+def test_arrays_are_measured_by_their_items(spark):
+    sizes = {
+        "array(1, 2, 3)": 24 + 3 * 8,
+        "array(struct(1, 2), NULL)": 24 + 2 * 32,
+        "array(struct('abc', 2))": 24 + 16 + 19 + 8,
+        "CAST(NULL AS ARRAY<INT>)": 8,
+    }
+    for value, size in sizes.items():
+        assert measure(materialize(spark.range(1).selectExpr(f"{value} AS items")), "bytes") == 16 + size
