@@ -1,7 +1,9 @@
 """Stores take batches in any order, more than once, and after a stop."""
 
+from concurrent.futures import ThreadPoolExecutor, wait
 from datetime import date
 from functools import partial
+from threading import Event
 from unittest import mock
 
 import pyarrow.parquet as pq
@@ -133,3 +135,24 @@ def test_a_refresh_adds_changes_and_removes_encounters_also_across_midnight(spar
         store.apply(changes)
         assert_same_rows(store.read(), after)
     assert untouched and files_of(tmp_path / "store/day=2021-12-19") == untouched
+
+
+def test_a_write_keeps_its_settings_when_one_in_another_thread_ends(spark, tmp_path):
+    setting, rows = "spark.sql.maxConcurrentOutputFileWriters", frame(spark, [report(1, 0)])
+    early, late = (PartitionedTable(spark, str(tmp_path / name), "ts TIMESTAMP", by_day()) for name in "ab")
+    before, begun, overlapping, seen = spark.conf.get(setting), Event(), Event(), []
+
+    def save(_):
+        if begun.is_set():
+            overlapping.set()
+            wait([first])
+        else:
+            begun.set()
+            overlapping.wait(2)
+        seen.append(spark.conf.get(setting))
+
+    with mock.patch.object(type(rows.write), "save", side_effect=save), ThreadPoolExecutor(1) as pool:
+        first = pool.submit(early.append, rows)
+        assert begun.wait(60)
+        late.append(rows)
+    assert seen == ["16", "16"] and spark.conf.get(setting) == before
