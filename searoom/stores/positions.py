@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import math
+from collections import Counter
+from itertools import accumulate
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from searoom.functions.clock import utc_day
@@ -16,6 +18,27 @@ from searoom.stores.table import PartitionedTable, by_day
 MERGE_TASK_ROWS = 500_000
 
 
+def _rows_per_day(rows: DataFrame) -> Counter:
+    return Counter(dict(rows.groupBy(utc_day("ts")).count().collect()))
+
+
+def _task_of(per_day: Counter, tasks: int) -> Column:
+    """The task that a row falls to when the days are laid end to end and cut into ``tasks`` equal shares.
+
+    A hash of the key places a row within its day, so a crowded day is shared out too. Rows without a day go anywhere.
+    """
+    days, total = sorted(day for day in per_day if day is not None), per_day.total()
+    sizes = [per_day[day] for day in days]
+
+    def of_day(values: list[int]) -> Column:
+        lookup = F.map_from_arrays(F.lit(days).cast("ARRAY<DATE>"), F.lit(values))
+        return F.coalesce(lookup[utc_day("ts")], F.lit(total))
+
+    size, end = of_day(sizes), of_day(list(accumulate(sizes)))
+    place = end - size + F.pmod(F.xxhash64(*POSITION_KEY), size)
+    return F.floor(place / math.ceil(total / tasks)).cast("int")
+
+
 class PositionStore:
     """Partitioned by UTC day. A merge takes only minima and maxima, so batches may come twice and in any order."""
 
@@ -30,19 +53,22 @@ class PositionStore:
     def merge(self, positions: DataFrame) -> None:
         """Insert new positions and update known ones, rewriting only the days that the batch has reports of.
 
-        The rows are shuffled once, into stretches of time. That brings together both a key's reports and a day's rows.
+        The rows are shuffled once, into stretches of days. That brings together both a key's reports and a day's rows.
+        The stretches follow from the counts per day; a partitioning by range would read all rows again to find them.
         """
-        per_day = dict(positions.groupBy(utc_day("ts")).count().collect())
+        per_day = _rows_per_day(positions)
         if not per_day:
             return
         arrivals = dict.fromkeys(("first_received_at", "last_received_at"), F.col("received_at"))
         stored = self._table.read(list(per_day))
-        tasks = math.ceil((stored.count() + sum(per_day.values())) / MERGE_TASK_ROWS)
+        per_day += _rows_per_day(stored)
+        tasks = math.ceil(per_day.total() / MERGE_TASK_ROWS)
         tasks = max(tasks, positions.sparkSession.sparkContext.defaultParallelism)
         merged = (
             stored.union(positions.withColumns(arrivals).select(*stored.columns))
-            .repartitionByRange(tasks, "ts", "mmsi", "latitude", "longitude")
-            .groupBy(*POSITION_KEY)
+            .withColumn("_task", _task_of(per_day, tasks))
+            .repartitionById(tasks, "_task")
+            .groupBy(*POSITION_KEY, "_task")
             .agg(
                 F.min(nulls_last(*TIE_ORDER)).alias("report"),
                 F.min("first_received_at").alias("first_received_at"),

@@ -6,6 +6,7 @@ from datetime import timedelta
 
 import pyarrow as pa
 import pyarrow.parquet as pq
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -72,6 +73,17 @@ def frame(spark, rows, schema=SCHEMAS["ais_reports"]):
     return spark.createDataFrame(as_arrow([r if isinstance(r, dict) else dict(zip(names, r)) for r in rows], schema))
 
 
+def counted(rows):
+    """The same rows, and an accumulator that goes up by one whenever one of them is read."""
+    reads = rows.sparkSession.sparkContext.accumulator(0)
+
+    def passes():
+        reads.add(1)
+        return True
+
+    return rows.where(F.udf(passes, "boolean").asNondeterministic()()), reads
+
+
 def rows_of(result):
     """A DataFrame's rows as dictionaries, with timestamps that know their zone."""
     return result.toArrow().to_pylist()

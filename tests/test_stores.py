@@ -19,7 +19,7 @@ from searoom.stores.encounters import EncounterStore
 from searoom.stores.positions import PositionStore
 from searoom.stores.table import PartitionedTable, by_day
 from searoom.stores.vessel_history import VesselHistory
-from tests.building import at, frame, report, rows_of, second_of, write_tables
+from tests.building import NAN, at, counted, frame, report, rows_of, second_of, write_tables
 from tests.comparing import assert_same_rows, defined
 from tests.stopping import Stop, stopping_after
 
@@ -67,6 +67,37 @@ def test_a_merge_shuffles_its_rows_once_and_writes_few_files_for_a_day(spark, tm
     assert len(store.read().inputFiles()) < 10 + spark.sparkContext.defaultParallelism
 
 
+def test_a_merge_reads_its_batch_only_to_count_and_to_shuffle_it(spark, tmp_path):
+    batch, reads = counted(frame(spark, [report(mmsi, hour * 3600) for mmsi in range(5) for hour in range(60)]))
+    PositionStore(spark, str(tmp_path)).merge(batch)
+    assert reads.value == 2 * 300
+
+
+def test_a_crowded_day_is_merged_in_even_tasks_even_for_one_late_report(spark, tmp_path, monkeypatch):
+    def measured(_, rows, **__):
+        sizes.extend(size for _, size in rows.groupBy(F.spark_partition_id()).count().collect())
+
+    store, sizes = PositionStore(spark, str(tmp_path)), []
+    store.merge(frame(spark, [report(1, 0, east=metres) for metres in range(4000)]))
+    monkeypatch.setattr("searoom.stores.positions.MERGE_TASK_ROWS", 200)
+    monkeypatch.setattr(PartitionedTable, "replace", measured)
+    store.merge(frame(spark, [report(2, day * 86_400) for day in range(-5, 5)]))
+    assert sum(sizes) == 4010 and max(sizes) <= 250
+
+
+def test_a_merge_takes_empty_batches_null_keys_and_both_zeros(spark, tmp_path):
+    odd = [report(None, 0), report(1, 0, latitude=None), report(1, 0, latitude=NAN), report(1, 0, ts=None)]
+    zeros = [report(2, 0, latitude=0.0, delay=5), report(2, 0, latitude=-0.0, delay=9)]
+    store, timeless = PositionStore(spark, str(tmp_path / "a")), PositionStore(spark, str(tmp_path / "b"))
+    for batch in ([], odd * 2 + zeros, [], odd):
+        store.merge(frame(spark, batch))
+    timeless.merge(frame(spark, [report(mmsi, 0, ts=None) for mmsi in (1, 1, 2)]))
+
+    assert (store.read().count(), timeless.read().count()) == (5, 2)
+    (equator,) = rows_of(store.read().where("mmsi = 2"))
+    assert (equator["first_received_at"], equator["last_received_at"]) == (at(5), at(9))
+
+
 def test_late_messages_split_and_rejoin_versions(spark, tmp_path):
     history = VesselHistory(spark, str(tmp_path))
 
