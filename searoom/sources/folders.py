late_report_merge: stop reading back rows that the store has just written

Symptom: every merge copied all its rows a second time to publish them, and scanned the stored days once more only to count them.
Evidence: 4M reports took 23,497,388 rows read in 24 scans and 34 stages; 5,650,837 of those rows were publishing copies and 2,195,714 were counts of stored days.
Fix: stage by day and move days that are new to the table into place; days that exist are overwritten as before, and their sizes come from the Parquet footers.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1062 -> 1145 s, shuffle 3.44 -> 3.72 GB, spill 0.00 -> 0.00 GB, read 11.40 -> 7.41 GB, longest task 9 -> 10 s, peak JVM execution memory of a task 268 -> 268 MB; at 6 GB of input CPU 5228 -> 4718 s, shuffle 20.58 -> 25.91 GB, spill 0.00 -> 0.00 GB, read 69.14 -> 46.56 GB, longest task 14 -> 11 s, peak JVM execution memory of a task 302 -> 268 MB; with hot keys, at 1 GB of input CPU 1277 -> 1043 s, shuffle 3.67 -> 3.97 GB, spill 0.00 -> 0.00 GB, read 11.63 -> 7.56 GB, longest task 11 -> 9 s, peak JVM execution memory of a task 268 -> 268 MB.

@@ -73,6 +73,16 @@ class Folder:
         finally:
             stream.close()
 
+    def parquet_rows(self, name: str) -> int:
+        """The number of rows that the footer of a Parquet file states."""
+        parquet = self._jvm.org.apache.parquet.hadoop
+        file = parquet.util.HadoopInputFile.fromPath(self._new_path(self / name), self._file_system.getConf())
+        reader = parquet.ParquetFileReader.open(file)
+        try:
+            return reader.getRecordCount()
+        finally:
+            reader.close()
+
     def create(self, subfolder: str = "") -> None:
         """Make the folder, or one below it, if it is not there yet."""
         self._file_system.mkdirs(self._new_path(self / subfolder))

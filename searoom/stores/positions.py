@@ -61,7 +61,7 @@ class PositionStore:
             return
         arrivals = dict.fromkeys(("first_received_at", "last_received_at"), F.col("received_at"))
         stored = self._table.read(list(per_day))
-        per_day += _rows_per_day(stored)
+        per_day += Counter({day: self._table.row_count(day) for day in per_day})
         tasks = math.ceil(per_day.total() / MERGE_TASK_ROWS)
         tasks = max(tasks, positions.sparkSession.sparkContext.defaultParallelism)
         merged = (

@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from threading import Lock
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -35,6 +35,7 @@ class PartitionedTable:
 
     Spark replaces a partition by first removing the old files, so a stop in between would lose it. New contents are
     therefore written in full to a staging folder first. If they were never published, the next access does so.
+    A partition that the table does not have yet is published by moving its folder, without reading it again.
     """
 
     def __init__(self, spark: SparkSession, path: str, schema: StructType | str, partitioning: Partitioning) -> None:
@@ -66,10 +67,24 @@ class PartitionedTable:
         """The partitions from ``first`` on."""
         return self._where(F.col(self._column) >= first)
 
+    def row_count(self, partition: object) -> int:
+        """The rows in a partition, going by the footers of its files."""
+        self._publish()
+        folder = f"{self._column}={partition}"
+        files = (name for name in self._folder.names(folder) if not name.startswith(("_", ".")))
+        return sum(self._folder.parquet_rows(f"{folder}/{name}") for name in files)
+
+    def _save(self, writer: DataFrameWriter, path: str) -> None:
+        with _WRITING, with_settings(self._spark, _UNSORTED_WRITES):
+            writer.partitionBy(self._column).save(path)
+
     def _write(self, partitioned: DataFrame, mode: str) -> None:
         writer = parquet_writer(partitioned).option("partitionOverwriteMode", "dynamic")
-        with _WRITING, with_settings(self._spark, _UNSORTED_WRITES):
-            writer.mode(mode).partitionBy(self._column).save(self._folder.path)
+        self._save(writer.mode(mode), self._folder.path)
+
+    def _stage(self, partitioned: DataFrame) -> None:
+        writer = parquet_writer(partitioned).option("partitionOverwriteMode", "static")
+        self._save(writer.mode("overwrite"), self._folder / _STAGED)
 
     def append(self, rows: DataFrame) -> None:
         """Add ``rows`` to what the table holds."""
@@ -83,8 +98,7 @@ class PartitionedTable:
         that each task already holds rows of just a few partitions, which saves a shuffle.
         """
         self._publish()
-        staged = self._partitioned(rows) if is_clustered else self._clustered(rows)
-        parquet_writer(staged).mode("overwrite").save(self._folder / _STAGED)
+        self._stage(self._partitioned(rows) if is_clustered else self._clustered(rows))
         if covering:
             for partition in set(covering) - set(self.partitions_of(self._staged())):
                 self._folder.touch(f"{_STAGED}/_emptied/{partition}")
@@ -97,7 +111,12 @@ class PartitionedTable:
     def _publish(self) -> None:
         if not self._folder.exists(f"{_STAGED}/_complete") or self._folder.exists(f"{_STAGED}/_published"):
             return
-        self._write(self._staged(), "overwrite")
+        for name in self._folder.names(_STAGED):
+            if name.startswith(f"{self._column}=") and not self._folder.exists(name):
+                self._folder.move_in(self._folder / f"{_STAGED}/{name}", name)
+        replacements = self._staged()
+        if replacements.inputFiles():
+            self._write(replacements, "overwrite")
         for partition in self._folder.names(f"{_STAGED}/_emptied"):
             self._empty.write.mode("overwrite").parquet(self._folder / f"{self._column}={partition}")
         self._folder.touch(f"{_STAGED}/_published")

@@ -11,8 +11,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from searoom.operators.ranking import first_per_group
+from searoom.session import with_settings
 from searoom.sources.folders import Folder
-from searoom.sources.parquet import parquet_writer
+from searoom.sources.parquet import parquet_writer, read_parquet
 from searoom.sources.tables import SCHEMAS
 from searoom.stores import segments
 from searoom.stores.encounters import EncounterStore
@@ -36,6 +37,28 @@ def test_a_replacement_that_was_staged_before_a_stop_is_published_on_the_next_ac
     assert sorted(row.mmsi for row in table.read().collect()) == [1, 4]
 
 
+def test_a_replacement_that_stopped_between_two_new_days_is_completed_on_the_next_access(spark, tmp_path):
+    table = PartitionedTable(spark, str(tmp_path), "mmsi BIGINT, ts TIMESTAMP", by_day())
+    table.append(frame(spark, [report(1, -1), report(2, 0)]))
+    with stopping_after(Folder, "move_in"), pytest.raises(Stop):
+        table.replace(frame(spark, [report(3, 0), report(4, 86_400), report(5, 2 * 86_400), report(6, 2 * 86_400)]))
+    assert [table.row_count(date(2021, 12, day)) for day in range(9, 14)] == [1, 1, 1, 2, 0]
+    assert sorted(row.mmsi for row in table.read().collect()) == [1, 3, 4, 5, 6]
+
+
+def test_replacements_take_repeated_rows_no_rows_and_rows_without_a_day(spark, tmp_path):
+    def replaced(*reports):
+        table.replace(frame(spark, reports))
+        return sorted(row.mmsi for row in table.read().collect())
+
+    table = PartitionedTable(spark, str(tmp_path), "mmsi BIGINT, ts TIMESTAMP", by_day())
+    with with_settings(spark, {"spark.sql.sources.partitionOverwriteMode": "dynamic"}):
+        assert replaced() == []
+        assert replaced(report(1, 0), report(1, 0), report(2, 0, ts=None)) == [1, 1, 2]
+        assert replaced(report(3, 0, ts=None)) == [1, 1, 3]
+        assert replaced() == [1, 1, 3]
+
+
 def test_positions_merge_in_any_order_and_untouched_days_are_not_rewritten(spark, tmp_path):
     first = frame(spark, [report(1, -5), report(1, 5, sog=None, delay=10), report(1, 5, sog=9.0, cog=1.0, delay=20)])
     second = frame(spark, [report(1, 5, sog=3.0, cog=None, delay=9000), report(2, 6)])
@@ -73,6 +96,21 @@ def test_a_merge_reads_its_batch_only_to_count_and_to_shuffle_it(spark, tmp_path
     assert reads.value == 2 * 300
 
 
+def test_a_merge_reads_back_no_new_day_and_a_known_one_only_to_merge_and_to_replace_it(spark, tmp_path):
+    def tallied(*arguments):
+        rows, reads = counted(read_parquet(*arguments))
+        tallies.append(reads)
+        return rows
+
+    store, tallies = PositionStore(spark, str(tmp_path)), []
+    with mock.patch("searoom.stores.table.read_parquet", tallied):
+        store.merge(frame(spark, [report(1, second) for second in range(50)]))
+        assert sum(reads.value for reads in tallies) == 0
+        store.merge(frame(spark, [report(2, 0), *(report(1, 86_400 + second) for second in range(200))]))
+        assert sum(reads.value for reads in tallies) == 50 + 51
+    assert store.read().count() == 251
+
+
 def test_a_crowded_day_is_merged_in_even_tasks_even_for_one_late_report(spark, tmp_path, monkeypatch):
     def measured(_, rows, **__):
         sizes.extend(size for _, size in rows.groupBy(F.spark_partition_id()).count().collect())
