@@ -13,7 +13,7 @@ from __future__ import annotations
 from abc import abstractmethod
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
@@ -28,7 +28,7 @@ from searoom.sources.folders import Folder
 from searoom.sources.parquet import parquet_writer, read_parquet
 from searoom.streaming.feed import WATERMARK_DELAY_S, punctual
 from searoom.streaming.monitors import FeedJob
-from searoom.workspace import materialize
+from searoom.workspace import expanded, is_reported, materialize
 
 # The mark of a complete carry-over lies in the table that is handed on first, so it goes as soon as that is rewritten.
 _FINISHED = "points/_finished"
@@ -79,16 +79,26 @@ class SlicedJob(FeedJob):
         positions = positions.select(*POSITION_KEY, *tie_columns(positions))
         return {"table": positions.writeStream.foreachBatch(self._on_batch)}
 
+    def settings(self) -> dict[str, str]:
+        """Times are written with statistics, so the last hour of a batch is found without reading the rest."""
+        return super().settings() | {"spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS"}
+
     def _finished_slices(self) -> list[tuple[int, int, int]]:
         """Batch, last second and folder number of each complete carry-over, oldest first."""
         marks = ((name, turn) for turn in (0, 1) for name in self.output.names(f"carry/{turn}/{_FINISHED}"))
         return sorted((*map(int, name.split("_")), turn) for name, turn in marks)
 
-    def _on_batch(self, batch: DataFrame, batch_id: int) -> None:
+    def _stored(self, batch: DataFrame) -> tuple[DataFrame, int | None]:
+        """A batch as it is read back from Parquet, and its latest second, which is noted while it is written."""
+        observation, last_second = Observation(), F.max(F.unix_seconds("ts")).alias("latest")
         # The feed is filtered once, by this write, however often the slice is read afterwards.
-        parquet_writer(batch).mode("overwrite").save(self.output / "slice")
+        parquet_writer(batch.observe(observation, last_second)).mode("overwrite").save(self.output / "slice")
         arrived = read_parquet(self.spark, self.output / "slice", batch.schema.toDDL())
-        (latest,) = arrived.agg(F.max(F.unix_seconds("ts"))).first()
+        noted = observation.get if is_reported(observation) else arrived.agg(last_second).first()
+        return arrived, noted["latest"]
+
+    def _on_batch(self, batch: DataFrame, batch_id: int) -> None:
+        arrived, latest = self._stored(batch)
         if latest is None:
             return
         earlier = [finished for finished in self._finished_slices() if finished[0] < batch_id]
@@ -96,7 +106,8 @@ class SlicedJob(FeedJob):
         until = max(since, latest - WATERMARK_DELAY_S)
         now = Slice(batch_id, since, until, self.output / f"carry/{turn}", self.output / f"carry/{1 - turn}")
         reports = now.with_inherited("waiting", arrived.where(f"mmsi IS NOT NULL AND unix_seconds(ts) > {since}"))
-        is_settled = F.unix_seconds("ts") <= until
+        # Only a test of the bare column reaches the Parquet scan.
+        is_settled = F.col("ts") < F.timestamp_seconds(F.lit(until + 1))
         self.process(self._moving_points(reports.where(is_settled), now), now)
         now.hand_on("waiting", reports.where(~is_settled))
         Folder(self.spark, now.handed_on).touch(f"{_FINISHED}/{batch_id}_{until}")
@@ -110,7 +121,7 @@ class SlicedJob(FeedJob):
         columns = dict.fromkeys((*settled.columns, *self.POINT_COLUMNS, *roles))
         points = materialize(judged.withColumns(roles).where("is_given OR is_carried").select(*columns))
         now.hand_on("points", points.where("is_carried").select(*settled.columns))
-        return points.where("is_given").select(*POSITION_KEY, *self.POINT_COLUMNS)
+        return expanded(points.where("is_given").select(*POSITION_KEY, *self.POINT_COLUMNS), points, 1)
 
     def new_encounters(self, points: DataFrame, now: Slice) -> DataFrame:
         """The encounters whose later point belongs to this slice."""

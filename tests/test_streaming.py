@@ -6,20 +6,23 @@ from datetime import timedelta
 from itertools import pairwise
 from unittest import mock
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from searoom import cli
 from searoom.config import utc
+from searoom.session import with_settings
 from searoom.sources.folders import Folder
-from searoom.sources.parquet import parquet_writer
+from searoom.sources.parquet import parquet_writer, read_parquet
 from searoom.streaming.feed import FEED_SCHEMA, Feed
 from searoom.streaming.monitors import AreaTraffic, DistinctReports, LatestPositions, SilenceAlerts
 from searoom.streaming.search import CandidateBoard, EncounterAlerts, EncounterEpisodes, MovingPoints, Slice
+from searoom.workspace import is_reported, materialize
 from tests import brute
-from tests.building import frame, report, rows_of, sail, second_of, write_tables
-from tests.comparing import assert_same_rows, defined
+from tests.building import counted, frame, report, rows_of, sail, second_of, write_tables
+from tests.comparing import assert_same_rows, defined, executed_plan
 from tests.stopping import stopping_after
 
 # Arrival times at which a delivery ends. An hour behind them, the watermark cuts right through the meetings.
@@ -142,6 +145,55 @@ def test_the_live_search_holds_back_only_the_last_hour_of_a_batch(spark, tmp_pat
     assert held_back == list(range(32_400, 36_001, 600))
 
 
+def test_a_slice_is_not_read_again_for_its_latest_second(spark, tmp_path):
+    def tallied(session, path, schema):
+        rows, reads[path.rpartition("/")[2]] = counted(read_parquet(session, path, schema))
+        return rows
+
+    feed, reads = Feed(spark, str(tmp_path / "feed")), {}
+    feed.deliver(frame(spark, sail(1, range(0, 30_000, 600), velocity=(1.0, 0.0))))
+    with (
+        mock.patch("searoom.streaming.search.read_parquet", tallied),
+        mock.patch("searoom.streaming.search.is_reported", lambda seen: seen.get and is_reported(seen)),
+    ):
+        MovingPoints(feed.read(), str(tmp_path / "job")).catch_up()
+    assert reads["slice"].value <= 4 * 50
+
+
+def test_the_last_hour_is_found_by_statistics_and_points_are_stored_once(spark, tmp_path):
+    feed = Feed(spark, str(tmp_path / "feed"))
+    feed.deliver(frame(spark, sail(1, range(0, 30_000, 600), velocity=(1.0, 0.0))))
+    with (
+        with_settings(spark, {"spark.sql.parquet.outputTimestampType": "INT96"}),
+        mock.patch.object(CandidateBoard, "process") as process,
+        mock.patch.object(Slice, "hand_on") as hand_on,
+    ):
+        CandidateBoard(feed.read(), str(tmp_path / "job")).catch_up()
+
+    (points, _), (name, waiting) = process.call_args.args, hand_on.call_args.args
+    assert materialize(points) is points
+    with with_settings(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
+        assert name == "waiting" and "GreaterThanOrEqual(ts," in executed_plan(waiting)
+    files = [pq.read_metadata(path) for path in tmp_path.glob("job/slice/*.parquet")]
+    assert files and all(file.row_group(0).column(file.schema.names.index("ts")).is_stats_set for file in files)
+
+
+@pytest.mark.parametrize("reported", [True, False], ids=["noted", "metrics lost"])
+def test_slices_take_odd_reports_and_end_with_a_whole_second(spark, tmp_path, reported):
+    feed = Feed(spark, str(tmp_path / "feed"))
+    job = MovingPoints(feed.read(), str(tmp_path / "job"))
+    unusable = [report(None, 0), report(1, 0, ts=None), report(1, 0, latitude=None)]
+    around_the_end = [report(1, 99.5), report(1, 99.5), report(2, 100, nav_status=None), report(3, 3700.5)]
+    with mock.patch("searoom.streaming.search.is_reported", return_value=reported):
+        for reports, settled in ((unusable, []), (around_the_end, [1])):
+            feed.deliver(frame(spark, reports))
+            job.catch_up()
+            assert [row["mmsi"] for row in rows_of(job.read())] == settled
+        feed.heartbeat(utc(2023, 1, 1))
+        job.catch_up()
+    assert sorted(row["mmsi"] for row in rows_of(job.read())) == [1, 2, 3]
+
+
 def test_a_backlog_is_taken_in_bounded_batches_with_state_off_the_heap(spark, tmp_path, recording, recorded_tables):
     feed = Feed(spark, str(tmp_path / "feed"))
     with mock.patch("searoom.streaming.feed.FILE_ROWS", 100):
